@@ -23,16 +23,21 @@ EDGES_IN_MEMORY = 500_000
 
 
 def cluster_by_shared_tokens(
-    records: DataFrame, tokens: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY
+    records: DataFrame,
+    tokens: DataFrame,
+    valid_tokens: DataFrame | None = None,
+    edges_in_memory: int = EDGES_IN_MEMORY,
 ) -> DataFrame:
     """Group the `_id`s of `records` that chains of shared tokens connect.
 
-    `tokens` has rows of (`_id`, non-null `token`). Returns `_id`, `cluster_id` (the cluster's
-    smallest `_id`) and `cluster_size`. The holders of a token are tied to one of them rather than
-    to each other, so a token held by n records costs n edges.
+    `tokens` has rows of (`_id`, non-null `token`); given `valid_tokens`, only those connect.
+    Returns `_id`, `cluster_id` (the cluster's smallest `_id`) and `cluster_size`. The holders of a
+    token are tied to one of them rather than to each other, so n holders cost n edges.
     """
     holders = tokens.groupBy("token").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
     anchors = holders.where(F.col("first") != F.col("last")).select("token", "first")
+    if valid_tokens is not None:
+        anchors = anchors.join(valid_tokens, "token", "left_semi")
     edges = spread_join(tokens, anchors, "token").select(
         F.col("first").alias("a"), F.col("_id").alias("b")
     )

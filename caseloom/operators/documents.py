@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,15 +36,19 @@ def decode_documents(
     return parsed.where(F.col("parsed").isNotNull()).select(*keep, *fields)
 
 
-def unnest_fields(parsed: DataFrame, keep: Sequence[str], text: str = "doc") -> DataFrame:
-    """One row per top-level field of every readable document, whatever its name.
+def described_fields(text: str = "doc") -> Column:
+    """A parsed document's top-level fields, as a map from name to JSON `kind` and `valor`.
 
-    `campo` is the name, `kind` the JSON kind and `valor` the value as text (see `written_fields`).
+    `valor` is the value as text; see `written_fields`.
     """
-    described = F.map_zip_with(
+    return F.map_zip_with(
         fields_of(F.col("parsed")),
         written_fields(F.col(text)),
         lambda _, value, written: F.struct(json_kind(value).alias("kind"), written.alias("valor")),
     )
-    fields = parsed.select(*keep, F.explode(described).alias("campo", "field"))
+
+
+def unnest_fields(parsed: DataFrame, keep: Sequence[str], text: str = "doc") -> DataFrame:
+    """One row per top-level field (`campo`, `kind`, `valor`) of every readable document."""
+    fields = parsed.select(*keep, F.explode(described_fields(text)).alias("campo", "field"))
     return fields.select(*keep, "campo", "field.*")

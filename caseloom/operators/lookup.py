@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.reshape import as_column
-from caseloom.operators.skew import spread_join
+from caseloom.operators.skew import broadcast_if_small, spread_join
 
 _KEY = "_lookup_key"
 _MATCH = "_match"
@@ -54,5 +54,8 @@ def _match(
 ) -> DataFrame:
     wanted = F.struct(*[as_column(value).alias(name) for name, value in values.items()])
     offered = table.select(as_column(table_key).alias(_KEY), wanted.alias(_MATCH))
-    spread_by = ["_id"] if "_id" in rows.columns else None
-    return spread_join(rows.withColumn(_KEY, as_column(key)), offered, _KEY, "left", spread_by)
+    keyed = rows.withColumn(_KEY, as_column(key))
+    if isinstance(key, str) and key == "_id":
+        # A table's own id is unique, so it cannot be a hot key.
+        return keyed.join(broadcast_if_small(offered), _KEY, "left")
+    return spread_join(keyed, offered, _KEY, "left", ["_id"] if "_id" in rows.columns else None)

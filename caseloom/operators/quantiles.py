@@ -8,21 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.sequences import Sequences
+from caseloom.operators.skew import reusable
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def ranked_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, measured: Column | None = None
+) -> DataFrame:
     """One row per group and distinct `value`, null included, with its `occurrences`.
 
-    Group the result by `keys` and aggregate it with `quantile`, next to any other measure that
-    can be weighted by `occurrences`.
+    Only values that pass `measured` (default: the non-null ones) are ranked. Group the result by
+    `keys` and aggregate it with `quantile`, next to any measure weighted by `occurrences`.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
-    measured = F.when(F.col(value).isNotNull(), F.col("occurrences"))
-    ranked = Sequences.of(histogram, keys, [value])
-    return ranked.look_back(total={"_below": measured}, overall={"_measured": measured}).rows()
+    measured = F.col(value).isNotNull() if measured is None else measured
+    weight = F.when(measured, F.col("occurrences"))
+    ranked = Sequences.of(reusable(histogram, "histogram"), keys, [value]).look_back(
+        total={"_rank": weight}, overall={"_measured": weight}
+    )
+    return ranked.rows().withColumn("_rank", F.col("_rank") + weight)
 
 
 def quantile(value: str, percent: int) -> Column:
-    """The ceil(n * percent / 100)-th smallest of a group's n non-null values; null if n is 0."""
-    reached = (F.col("_below") + F.col("occurrences")) * 100 >= F.col("_measured") * percent
-    return F.min(F.when(reached, F.col(value)))
+    """The ceil(n * percent / 100)-th smallest of a group's n ranked values; null if n is 0."""
+    return F.min(F.when(F.col("_rank") * 100 >= F.col("_measured") * percent, F.col(value)))
+
+
+def occurrences_where(condition: Column) -> Column:
+    """How many of a group's rows have a value that passes `condition`."""
+    return F.sum(F.when(condition, F.col("occurrences")).otherwise(0))

@@ -54,6 +54,11 @@ def unnest(
     return unnested.withColumn("ordinal", F.col("ordinal") + 1)
 
 
+def stacked(name: str, rows: Mapping[str, Column]) -> Column:
+    """A generator of one row per entry of `rows`: its struct's fields and its key as `name`."""
+    return F.inline(F.array(*[row.withField(name, F.lit(key)) for key, row in rows.items()]))
+
+
 @dataclass(frozen=True)
 class Attribute:
     """Where a pivoted column comes from: column `field` of the rows of type `type_name`."""

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseloom.operators.skew import pieces_per_key
+from caseloom.operators.skew import pieces_per_key, reusable
 from caseloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -100,6 +100,14 @@ def with_previous(
     return Sequences.of(rows, keys, order).look_back(last={"previous": F.struct(*columns)}).rows()
 
 
+def with_group_totals(
+    counts: DataFrame, keys: Sequence[str], members: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Add sums over each group to aggregated rows, which `members` tell apart within it."""
+    groups = Sequences.of(reusable(counts, "counts"), keys, members)
+    return groups.look_back(overall=totals).rows()
+
+
 def with_runs(
     rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, max_gap: Column
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.sources.scratch import materialize
+
 # Input of at most this many bytes is light work for one task, so its keys are not counted.
 SMALL_INPUT_SETTING = "spark.caseloom.skew.smallInputBytes"
 _SMALL_INPUT_BYTES = 8 * 1024 * 1024
@@ -30,6 +32,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
+    return input_bytes(rows) <= int(limit)
+
+
+def reusable(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows`, cheap to pass over again: stored if they come from large input, else as they are.
+
+    Counting keys takes a pass of its own, which should not repeat the joins that made the rows.
+    """
+    return rows if is_small(rows) else materialize(rows, purpose)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the input of `rows` is within the session's broadcast threshold.
 
@@ -51,9 +66,9 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     shuffle, and their number is fixed whatever the data. Keys that share a bucket with a hot one
     are treated as hot too, which costs a little time and nothing else.
     """
-    conf = rows.sparkSession.conf
-    if input_bytes(rows) <= int(conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))):
+    if is_small(rows):
         return None
+    conf = rows.sparkSession.conf
     tasks = int(conf.get("spark.sql.shuffle.partitions"))
     buckets = min(max(8 * tasks, _MIN_BUCKETS), _MAX_BUCKETS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))

@@ -47,15 +47,15 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(self._is_finished(write) for write in self._writes() if write.label == label)
+        return bool(self._labelled(label))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled `before`."""
-        folders = self.folders(before)
-        if not folders:
-            raise FileNotFoundError(f"No finished write in {self.path}")
-        schema = files.read_text(self.spark, files.join_path(folders[0], _SCHEMA_FILE))
-        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*folders)
+        return self._read(self.folders(before))
+
+    def read_written(self, label: str) -> DataFrame:
+        """Only the rows that the write with this label stored."""
+        return self._read(self._labelled(label))
 
     def read_or_none(self) -> DataFrame | None:
         return self.read() if self.exists() else None
@@ -92,6 +92,12 @@ class Table:
         latest = next((write.number for write in self._finished() if write.replaces), 0)
         return [write.folder for write in self._writes() if write.number < latest]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"No such finished write in {self.path}")
+        schema = files.read_text(self.spark, files.join_path(folders[0], _SCHEMA_FILE))
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*folders)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label takes letters, digits, '.', '_' and '-': {label!r}")
@@ -112,6 +118,9 @@ class Table:
         ]
         return sorted(writes, reverse=True)
 
+    def _labelled(self, label: str) -> list[str]:
+        return [w.folder for w in self._writes() if w.label == label and self._is_finished(w)]
+
     def _finished(self) -> Iterator[_Write]:
         return filter(self._is_finished, self._writes())
 
