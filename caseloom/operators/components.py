@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.lookup import look_up, update_from
 from caseloom.operators.skew import spread_join
-from caseloom.sources.scratch import materialize, materialize_measuring
+from caseloom.sources.scratch import materialize
 
 EDGES_IN_MEMORY = 500_000
 
@@ -61,9 +61,8 @@ def _label_components(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-        edges = edges.where(F.col("a") != F.col("b")).select(ends).distinct()
-        edges, counts = materialize_measuring(edges, "edges", edges=F.count("*"))
-        if not counts["edges"]:
+        edges = materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct(), "edges")
+        if edges.isEmpty():
             break
         seed = F.lit(len(merges))
         ranked = edges.select("a", "b", *[F.xxhash64(e, seed).alias(f"rank_{e}") for e in "ab"])

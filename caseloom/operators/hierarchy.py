@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caseloom.operators.lookup import look_up, update_from
 from caseloom.operators.sequences import number_rows
-from caseloom.sources.scratch import materialize_measuring
+from caseloom.sources.scratch import materialize
 
 # Sorting `walk_hierarchy` by these columns puts every parent before its children.
 PARENTS_FIRST = ("first_below", "depth")
@@ -34,20 +34,16 @@ def walk_hierarchy(nodes: DataFrame, parent: str, totals: Sequence[str] = ()) ->
         *[F.col("_id").alias(name) for name in ("top", "first_above", "first_below")],
         *totals,
     )
-    reach, targets = 1, None
+    reach, targets_before = 1, None
     while True:
-        state, counts = materialize_measuring(
-            _double_reach(state, totals),
-            "hierarchy",
-            climbing=F.count("jump"),
-            targets=F.count_if("pointed_at"),
-        )
+        state = materialize(_double_reach(state, totals), "hierarchy")
         reach *= 2
+        climbing, targets = state.agg(F.count("jump"), F.count_if("pointed_at")).first()
         # The set of nodes pointed at shrinks until only the nodes on loops are left.
-        only_loops_left = counts["targets"] == targets and reach >= targets
-        if not counts["climbing"] or only_loops_left:
+        only_loops_left = targets == targets_before and reach >= targets
+        if not climbing or only_loops_left:
             return _settle(nodes, state, totals)
-        targets = counts["targets"]
+        targets_before = targets
 
 
 def _double_reach(state: DataFrame, totals: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.model.dimensions import DIMENSIONS, USERS, Dimension
@@ -53,11 +53,9 @@ def reload_dimensions(
 
 def report_loops(warehouse: Warehouse, table: str, placed: DataFrame) -> None:
     """Store the ids that never reach a root as the report `<table>_loops`."""
-    found = Observation()
     trapped = placed.where(F.col("depth").isNull()).select("_id")
-    warehouse.report(f"{table}_loops").replace(trapped.observe(found, F.count("*").alias("rows")))
-    if found.get["rows"]:
-        log.warning("%d rows of %s are on or below a loop of parents", found.get["rows"], table)
+    if count := warehouse.report(f"{table}_loops").replace(trapped).count():
+        log.warning("%d rows of %s are on or below a loop of parents", count, table)
 
 
 def refresh_users(spark: SparkSession, source_dir: str) -> DataFrame:

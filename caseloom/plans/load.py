@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.model.entities import AFFECTED, APPLICANTS, PROGRESS, REQUESTS, RESPONSIBLE, Entity
@@ -48,10 +48,8 @@ def merge_documents(warehouse: Warehouse, staged: Staged, label: str = "") -> in
 
 def report_submitted(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
     """Store the rows submitted per file as the report `<table>_files`; return their total."""
-    total = Observation()
-    per_file = count_by_file(rows).observe(total, F.sum("submitted").alias("rows"))
-    warehouse.report(f"{table}_files").replace(per_file)
-    submitted = total.get["rows"] or 0
+    per_file = warehouse.report(f"{table}_files").replace(count_by_file(rows))
+    submitted = per_file.agg(F.sum("submitted")).first()[0] or 0
     log.info("%d rows submitted to %s", submitted, table)
     return submitted
 

@@ -8,9 +8,8 @@ may come in any order, in any number of loads and more than once.
 from __future__ import annotations
 
 import logging
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.documents import string_field
@@ -37,15 +36,15 @@ def apply_patches(warehouse: Warehouse, collection: str, patches: DataFrame, key
         fields = unnest_fields(parsed.where(F.col(key).isNotNull()), [key, "seq"])
         table.replace(_merge_fields(table.read_or_none(), fields, key))
 
-    reason = F.when(F.col("parsed").isNull(), "unreadable").otherwise("keyless")
-    dropped, count = parsed.where(F.col(key).isNull()), Observation()
-    dropped = dropped.select("seq", "doc", reason.alias("reason"))
-    dropped = dropped.observe(count, F.count("*").alias("rows"))
-    report = partial(warehouse.report(f"{collection}_dropped").replace, dropped)
-    run_together(warehouse.spark, [merge, report])
-    if count.get["rows"]:
-        log.warning("Dropped %d patches to %s", count.get["rows"], collection)
-    return count.get["rows"]
+    def report() -> int:
+        reason = F.when(F.col("parsed").isNull(), "unreadable").otherwise("keyless")
+        dropped = parsed.where(F.col(key).isNull()).select("seq", "doc", reason.alias("reason"))
+        return warehouse.report(f"{collection}_dropped").replace(dropped).count()
+
+    _, count = run_together(warehouse.spark, [merge, report])
+    if count:
+        log.warning("Dropped %d patches to %s", count, collection)
+    return count
 
 
 def _merge_fields(stored: DataFrame | None, fields: DataFrame, key: str) -> DataFrame:
