@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.functions.dates import leading_date, seconds
+from caseloom.functions.ages import age_in_years
+from caseloom.functions.dates import clock_time, iso_timestamp, leading_date, seconds
 from caseloom.functions.text import MISSING_MARKERS
 from caseloom.operators.lookup import look_up
-from caseloom.operators.reshape import unnest
+from caseloom.operators.reshape import stacked, unnest
 from caseloom.operators.sequences import with_runs
 from caseloom.operators.skew import reusable
 from caseloom.sources.collections import Source
 
+Parser = Callable[[Column], Column]
+
 TYPED_PERSON_FIELDS = (
     "identificacion",
     "nombre",
@@ -80,6 +83,23 @@ def find_date_problems(collections: Mapping[str, DataFrame], types: DataFrame) -
     return typed.select(*elements.columns, problem.alias("problem")).dropna(subset="problem")
 
 
+def count_unreadable(rows: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
+    """Per field, the texts that its parser turns into null, grouped by their `pattern`.
+
+    A pattern is the text with every digit as 9, so that `7/5/2024` and its like count as one habit
+    to correct or to teach the parser.
+    """
+    tried = {
+        path: F.struct(F.col(path).alias("text"), parse(F.col(path)).isNull().alias("failed"))
+        for path, parse in parsers.items()
+    }
+    failed = rows.select(stacked("campo", tried)).where(F.col("failed")).dropna(subset="text")
+    pattern = F.translate("text", "012345678", "9" * 9).alias("pattern")
+    return failed.groupBy("campo", pattern).agg(
+        F.count("*").alias("occurrences"), F.min("text").alias("example")
+    )
+
+
 def find_resent_entries(entries: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
     """Entries that repeat the content of one just before them, each with the run's first entry.
 
@@ -115,3 +135,11 @@ def metadata_date_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def double_submitted_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Progress entries that were sent more than once and inflate the marts."""
     return find_resent_entries(Source(spark, source_dir).read("avances"))
+
+
+def unreadable_value_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ways of typing dates, times and ages that the warehouse cannot read and leaves blank."""
+    read = Source(spark, source_dir).read
+    moments = count_unreadable(read("peticions"), {"fecha": iso_timestamp, "hora": clock_time})
+    ages = count_unreadable(read("personaafectadas"), {"infoDemografica.edad": age_in_years})
+    return moments.unionByName(ages)

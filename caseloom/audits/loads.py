@@ -1,4 +1,4 @@
-"""What the version guard did with each document, and what the warehouse missed because of it."""
+"""What the loads did with each document, and where that leaves the warehouse unlike its source."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from caseloom.functions.documents import decode_field
 from caseloom.model.entities import ENTITIES, REQUESTS, VERSION
+from caseloom.model.schemas import STAMP
 from caseloom.operators.merge import upsert
 from caseloom.operators.reshape import stacked
 from caseloom.operators.sequences import Sequences
 from caseloom.operators.skew import reusable
+from caseloom.plans.attributes import unnest_attributes
 from caseloom.plans.load import load_table
 from caseloom.plans.nightly import ACCEPTED, staged_readings, triage
 from caseloom.sources.collections import Source
@@ -92,6 +95,36 @@ def find_stale_values(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def find_kept_deletions(readings: DataFrame) -> DataFrame:
+    """Documents whose last reading carries a valid `deletedAt`, with the night that said so."""
+    deleted_at = decode_field(F.col("parsed"), StructField("deletedAt", STAMP))
+    reading = F.struct(deleted_at.alias("deleted_at"), "corrida")
+    last = (
+        triage(readings)
+        .where(F.col("verdict") == ACCEPTED)
+        .select("coleccion", F.col("document_id").alias("_id"), "seq", reading.alias("reading"))
+        .groupBy("coleccion", "_id")
+        .agg(F.max_by("reading", "seq").alias("last"))
+    )
+    return last.select("coleccion", "_id", "last.*").dropna(subset="deleted_at")
+
+
+def find_shared_attributes(entries: DataFrame) -> DataFrame:
+    """Element ids that several entries carry, of which the attribute table keeps only one."""
+    elements = unnest_attributes(entries, [F.col("_id").alias("avance_id")], with_ids=True)
+    carried = elements.dropna(subset=["_id", "tipometadato_id"]).groupBy("_id", "avance_id").count()
+    return (
+        carried.groupBy("_id")
+        .agg(
+            F.min("avance_id").alias("kept_under"),
+            F.max("avance_id").alias("values_from"),
+            F.count("*").alias("entries"),
+            (F.sum("count") - 1).alias("rows_lost"),
+        )
+        .where(F.col("entries") > 1)
+    )
+
+
 def load_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per night, how many documents were inserted, replaced, rolled back or ignored."""
     source = Source(spark, source_dir)
@@ -104,3 +137,13 @@ def reconcile_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     stored = load_table(Source(spark, source_dir), warehouse, REQUESTS)
     return find_stale_values(stored, staged_readings(warehouse, REQUESTS).rows)
+
+
+def deleted_documents_kept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that the source has deleted but the marts still count, as loads never delete."""
+    return find_kept_deletions(Source(spark, source_dir).read("relecturas"))
+
+
+def shared_attribute_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attributes copied between entries, which the merge on their id collapses into one row."""
+    return find_shared_attributes(Source(spark, source_dir).read("avances"))

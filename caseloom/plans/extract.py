@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,13 @@ from caseloom.model import entities
 from caseloom.model.entities import Entity
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
-from caseloom.sources.parquet_files import FILE_ORDER, ROWS_PER_FILE, read_parquet, write_parquet
+from caseloom.sources.parquet_files import (
+    FILE_ORDER,
+    ROWS_PER_FILE,
+    count_by_file,
+    read_parquet,
+    write_parquet,
+)
 from caseloom.sources.tables import Warehouse
 
 
@@ -111,3 +117,16 @@ def extract_filtered_collection(
     folder = Warehouse.scratch(spark).folder("staging", "selection")
     recent = F.col("updatedAt") >= moment(changed_since)
     return stage_selection(Source(spark, source_dir), "peticions", folder, recent, fields)
+
+
+def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all five collections and count the rows that their files would submit to each table."""
+    warehouse = Warehouse.scratch(spark)
+    stage_collections(Source(spark, source_dir), warehouse)
+
+    def total(entity: Entity) -> DataFrame:
+        per_file = count_by_file(staged_full_reading(warehouse, entity).rows)
+        submitted = F.coalesce(F.sum("submitted"), F.lit(0)).alias("submitted")
+        return per_file.agg(F.lit(entity.table).alias("tabla"), submitted)
+
+    return reduce(DataFrame.unionByName, map(total, entities.ENTITIES))

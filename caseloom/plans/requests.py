@@ -178,3 +178,11 @@ def relabel_requests_star(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Source(spark, source_dir)
     labels = [name for name in LABELS if name not in ("estado", "complejo")]
     return relabel_requests(source.rows(REQUESTS), source.dimension).select("_id", *labels)
+
+
+def first_progress_creator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each request's own user beside the creator that its first progress entry gives it."""
+    source = Source(spark, source_dir)
+    requests = source.rows(REQUESTS).withColumn("recorded_usuario_id", F.col("usuario_id"))
+    created = with_creator(requests, source.rows(PROGRESS))
+    return created.select("_id", "recorded_usuario_id", "usuario_id")

@@ -1,0 +1,5 @@
+SELECT 'solicitudes' AS tabla, count(*) AS submitted FROM peticions
+UNION ALL SELECT 'avances', count(*) FROM avances
+UNION ALL SELECT 'afectada', count(*) FROM personaafectadas
+UNION ALL SELECT 'responsable', count(*) FROM personaresponsables
+UNION ALL SELECT 'solicitante', count(*) FROM solicitantes

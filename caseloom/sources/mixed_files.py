@@ -73,6 +73,7 @@ def load_files(
         log.warning("Skipped unreadable file %s", name)
     log.info("%d rows submitted from %s", submitted, folder)
     rows = _read_by_layout(spark, footers.where(intact), schema, lenient=False)
+    rows = rows.drop(*parquet_files.FILE_ORDER)
     return FileLoad(rows, report.orderBy("source_file"), submitted, skipped)
 
 
