@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.ages import age_in_years
 from caseloom.functions.dates import clock_time, iso_timestamp, leading_date, seconds
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import MISSING_MARKERS
 from caseloom.operators.lookup import look_up
 from caseloom.operators.reshape import stacked, unnest
@@ -80,7 +81,7 @@ def find_date_problems(collections: Mapping[str, DataFrame], types: DataFrame) -
         .when(written & leading_date(F.col("fecha")).isNull(), "bad_date")
         .when(written & ~F.col("dated"), "unexpected_date")
     )
-    return typed.select(*elements.columns, problem.alias("problem")).dropna(subset="problem")
+    return typed.select(*elements.columns, problem.alias("problem")).where(not_null("problem"))
 
 
 def count_unreadable(rows: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
@@ -93,7 +94,7 @@ def count_unreadable(rows: DataFrame, parsers: Mapping[str, Parser]) -> DataFram
         path: F.struct(F.col(path).alias("text"), parse(F.col(path)).isNull().alias("failed"))
         for path, parse in parsers.items()
     }
-    failed = rows.select(stacked("campo", tried)).where(F.col("failed")).dropna(subset="text")
+    failed = rows.select(stacked("campo", tried)).where(F.col("failed")).where(not_null("text"))
     pattern = F.translate("text", "012345678", "9" * 9).alias("pattern")
     return failed.groupBy("campo", pattern).agg(
         F.count("*").alias("occurrences"), F.min("text").alias("example")
@@ -106,7 +107,7 @@ def find_resent_entries(entries: DataFrame, max_gap_seconds: int = 300) -> DataF
     Content is compared by its SHA-256 digest, so that long descriptions stay out of the shuffle.
     """
     content = F.to_json(F.struct("usuario", "estado", "descripcion"))
-    forms = entries.dropna(subset=["peticion", "fecha"]).select(
+    forms = entries.where(not_null("peticion", "fecha")).select(
         "_id", "peticion", "fecha", F.unhex(F.sha2(content, 256)).alias("content")
     )
     runs = with_runs(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import present_ids
 from caseloom.operators.skew import reusable, spread_join
 from caseloom.sources.collections import Source
@@ -115,7 +116,7 @@ def find_lost_links(requests: DataFrame, people: DataFrame) -> DataFrame:
 def find_stale_states(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Requests whose state or last-progress date is not that of their latest dated entry."""
     latest = (
-        entries.dropna(subset="fecha")
+        entries.where(not_null("fecha"))
         .groupBy(F.col("peticion").alias("_id"))
         .agg(F.max(F.struct("fecha", "_id", "estado")).alias("entry"))
     )

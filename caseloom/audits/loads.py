@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from caseloom.functions.documents import decode_field
+from caseloom.functions.nulls import not_null
 from caseloom.model.entities import ENTITIES, REQUESTS, VERSION
 from caseloom.model.schemas import STAMP
 from caseloom.operators.merge import upsert
@@ -106,15 +107,17 @@ def find_kept_deletions(readings: DataFrame) -> DataFrame:
         .groupBy("coleccion", "_id")
         .agg(F.max_by("reading", "seq").alias("last"))
     )
-    return last.select("coleccion", "_id", "last.*").dropna(subset="deleted_at")
+    return last.select("coleccion", "_id", "last.*").where(not_null("deleted_at"))
 
 
 def find_shared_attributes(entries: DataFrame) -> DataFrame:
     """Element ids that several entries carry, of which the attribute table keeps only one."""
     elements = unnest_attributes(entries, [F.col("_id").alias("avance_id")], with_ids=True)
-    carried = elements.dropna(subset=["_id", "tipometadato_id"]).groupBy("_id", "avance_id").count()
     return (
-        carried.groupBy("_id")
+        elements.where(not_null("_id", "tipometadato_id"))
+        .groupBy("_id", "avance_id")
+        .count()
+        .groupBy("_id")
         .agg(
             F.min("avance_id").alias("kept_under"),
             F.max("avance_id").alias("values_from"),

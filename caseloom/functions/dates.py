@@ -37,7 +37,7 @@ def iso_timestamp(text: Column) -> Column:
 
 def utc_timestamp(instant: Column) -> Column:
     """A zone-aware timestamp as the UTC wall clock."""
-    return F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(date(1970, 1, 1)))
 
 
 def clock_time(text: Column) -> Column:

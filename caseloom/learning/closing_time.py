@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import day_of, moment
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import fold
 from caseloom.learning.models import TRAIN_UNTIL, report_measure, store_model, stored_model
 from caseloom.model.vocabulary import CLOSED_STATES
@@ -42,9 +43,9 @@ def _known_at_intake() -> dict[str, Column]:
 
 def with_days_to_close(requests: DataFrame, entries: DataFrame, states: DataFrame) -> DataFrame:
     """Requests that have an intake, with `actual_days` to their first closing entry, or null."""
-    closing = states.where(F.col("nombre").isin(*CLOSED_STATES)).select(F.col("_id").alias("estado"))
+    closing = states.where(F.col("nombre").isin(*CLOSED_STATES)).select("_id").toDF("estado")
     closings = spread_join(entries.select("peticion", "estado", "fecha"), closing, "estado")
-    taken_in = requests.dropna(subset="fechaIngreso")
+    taken_in = requests.where(not_null("fechaIngreso"))
     intakes = taken_in.select(F.col("_id").alias("peticion"), "fechaIngreso")
     days = (
         spread_join(closings, intakes, "peticion")
@@ -73,8 +74,8 @@ def predict_days(
     train_rows, mean_target = train.agg(F.count("*"), F.avg(target)).first()
     if not train_rows:
         return cases.select(*shown, F.lit(None).cast("double").alias("predicted_days"))
-    merged = train.groupBy(*features).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    merged = materialize(merged, "combinations")
+    weighted_mean = [F.avg(target).alias("label"), F.count("*").alias("weight")]
+    merged = materialize(train.groupBy(*features).agg(*weighted_mean), "combinations")
     store_model(warehouse, NAME, _fit(merged, list(features), train_rows))
 
     days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import week_of
+from caseloom.functions.nulls import not_null
 from caseloom.learning.models import report_measure
 from caseloom.operators.skew import broadcast_if_small
 from caseloom.sources.collections import Source
@@ -31,7 +32,7 @@ def back_test(
     that the forecast could see.
     """
     known = broadcast_if_small(areas.select(F.col("_id").alias("area_id")))
-    weekly = requests.dropna(subset="fechaIngreso").groupBy(
+    weekly = requests.where(not_null("fechaIngreso")).groupBy(
         F.col("area").alias("area_id"), week_of("fechaIngreso").alias("week_start")
     )
     weekly = materialize(weekly.count().join(known, "area_id", "left_semi"), "weekly")
@@ -47,7 +48,7 @@ def back_test(
         .select("area_id", "week_start", actual, "baseline", "forecast")
     )
     tested = warehouse.table(NAME).replace(tested)
-    errors = [F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)) for name in ("forecast", "baseline")]
+    errors = [F.sqrt(F.avg((F.col(n) - F.col("actual")) ** 2)) for n in ("forecast", "baseline")]
     report_measure(warehouse, NAME, tested, "root mean squared error", *errors)
     return tested
 

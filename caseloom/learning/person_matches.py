@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import moment
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import fold, paper_number
 from caseloom.learning.models import TRAIN_UNTIL, report_measure, store_model, stored_model
 from caseloom.linkage.identities import PLACEHOLDERS
@@ -118,19 +119,21 @@ def _standardise(people: DataFrame) -> DataFrame:
 
 def _candidates(records: DataFrame) -> DataFrame:
     """Distinct pairs of `_id` and the `candidate_id` that one of its clues points to."""
-    born = F.col("nacimiento")
+    born, letters = F.col("nacimiento"), F.array_distinct(F.split("apellido", ""))
     parts = {name: F.col(name) for name in TEXT_FIELDS} | {
         "cohort": F.floor(born / 4),
         "next_cohort": F.floor((born + 2) / 4),
-        "surname_letters": F.array_join(F.sort_array(F.array_distinct(F.split("apellido", ""))), ""),
+        "surname_letters": F.array_join(F.sort_array(letters), ""),
     }
     texts = {name: F.concat(F.lit("|"), part.cast("string")) for name, part in parts.items()}
     clues = F.array(*[F.concat(F.lit(str(n)), *clue) for n, clue in enumerate(CLUES)])
     held = records.withColumns(texts).select("_id", "number", F.explode(clues).alias("clue"))
-    held = held.dropna(subset="clue").withColumn("clue", F.xxhash64("clue"))
+    held = held.where(not_null("clue")).withColumn("clue", F.xxhash64("clue"))
 
     number, own = F.col("number"), F.col("_id")
-    holders = held.groupBy("clue", "number").agg(F.min(own).alias("first"), F.max(own).alias("last"))
+    holders = held.groupBy("clue", "number").agg(
+        F.min(own).alias("first"), F.max(own).alias("last")
+    )
     human = F.when(number.isNotNull(), F.struct("number", "first", "last"))
     groups = holders.groupBy("clue").agg(
         F.count(number).alias("humans"),

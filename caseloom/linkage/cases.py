@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.operators.components import cluster_by_shared_tokens
 from caseloom.plans.people import ROLES
 from caseloom.sources.collections import Source
@@ -24,7 +25,7 @@ def cluster_requests(requests: DataFrame, people: Mapping[str, DataFrame]) -> Da
 
     def named(id_list: str) -> DataFrame:
         pairs = requests.select("_id", F.explode(F.array_distinct(id_list)).alias("person"))
-        return pairs.dropna().select("_id", token(id_list, "person"))
+        return pairs.where(not_null("person")).select("_id", token(id_list, "person"))
 
     tokens = reduce(DataFrame.union, map(named, people))
     known = reduce(DataFrame.union, [rows.select(token(n, "_id")) for n, rows in people.items()])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import day_of, seconds
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import paper_number
 from caseloom.operators.components import cluster_by_shared_tokens
 from caseloom.operators.overlaps import recent_sharers
@@ -32,14 +33,15 @@ def find_humans(people: DataFrame) -> DataFrame:
     is_complete = reduce(and_, [~part.isin(*PLACEHOLDERS) for part in parts])
     address = F.when(is_complete, F.to_json(F.array(*parts)))
     tokens = people.select("_id", F.explode(F.array(paper_identity(), address)).alias("token"))
-    clusters = cluster_by_shared_tokens(people, reusable(tokens.dropna(), "tokens"))
-    return clusters.toDF("_id", "human_id", "records")
+    tokens = reusable(tokens.where(not_null("token")), "tokens")
+    return cluster_by_shared_tokens(people, tokens).toDF("_id", "human_id", "records")
 
 
 def find_repeats(requests: DataFrame, people: DataFrame, within_days: int = 365) -> DataFrame:
     """Requests that follow others of the same type for someone with the same identity paper."""
-    papers = people.select(F.col("_id").alias("person"), paper_identity().alias("paper")).dropna()
-    named = requests.dropna(subset=["tipo", "fechaIngreso"]).select(
+    papers = people.select(F.col("_id").alias("person"), paper_identity().alias("paper"))
+    papers = papers.where(not_null("paper"))
+    named = requests.where(not_null("tipo", "fechaIngreso")).select(
         "_id", F.col("fechaIngreso").alias("at"), "tipo", F.explode("afectadas").alias("person")
     )
     matters = spread_join(named, papers, "person", spread_by=["_id"]).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import fold
 from caseloom.operators.fuzzy import edit_distance_join
 from caseloom.operators.skew import broadcast_if_small, reusable, spread_join
@@ -17,8 +18,8 @@ def match_places(requests: DataFrame, units: DataFrame, max_distance: int = 2) -
 
     Each distinct spelling is matched once, whatever the number of requests that use it.
     """
-    facilities = complexes_by_name(units).dropna(subset="nombre")
-    typed = requests.select("_id", F.col("lugar.nombre").alias("lugar")).dropna()
+    facilities = complexes_by_name(units).where(not_null("nombre"))
+    typed = requests.select("_id", F.col("lugar.nombre").alias("lugar")).where(not_null("lugar"))
     exact = broadcast_if_small(facilities.select(F.col("nombre").alias("lugar")))
     spellings = typed.select("lugar").distinct().join(exact, "lugar", "left_anti")
     spellings = reusable(spellings.withColumn("place", fold(F.col("lugar"))), "spellings")

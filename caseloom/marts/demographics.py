@@ -17,6 +17,7 @@ from caseloom.plans.people import AS_AFFECTED, enrich_people
 from caseloom.plans.requests import with_classification, with_state
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
+from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
 TABLE = "da_afectadaedadgenero"
@@ -59,25 +60,26 @@ def build_timeline(
     """One row per linked person, entry of their request and attribute of that entry.
 
     `requests` has `id_solicitud` and any columns to repeat on each row. Everything is labelled
-    before the one join that multiplies rows. A request without entries gets a blank step in
-    advance, so that this join is an inner one and a hot request can be spread over many tasks.
+    before the one join that multiplies rows. People whose request has no entries bypass that join,
+    so it is an inner one and a request with many entries or people can be spread over many tasks.
     """
     person = [F.col(field).alias(name) for name, field in PERSON_COLUMNS.items()]
     linked = people.select(F.col("solicitud_id").alias("id_solicitud"), *person)
-    linked = linked.dropna(subset="id_solicitud")
-    subjects = spread_join(linked, requests, "id_solicitud", spread_by=["id_afectada"])
+    entries = progress.groupBy(F.col("solicitud_id").alias("id_solicitud"))
+    sized = requests.join(entries.agg(F.count("*").alias("entries")), "id_solicitud", "left")
+    subjects = materialize(linked.join(sized, "id_solicitud"), "subjects")
 
     steps = activity.withColumnsRenamed({"solicitud_id": "id_solicitud", "detalle": "metadato"})
     states, types = dimensions("avanceestados"), dimensions("tipometadato")
     steps = look_up(steps, "estado_id", states, {"avance_estado": "nombre"})
     steps = look_up(steps, "tipometadato_id", types, {"tipo_metadato": "nombre"})
-    started = progress.select(F.col("solicitud_id").alias("id_solicitud")).distinct()
-    blank = requests.select("id_solicitud").join(started, "id_solicitud", "left_anti")
-    steps = steps.select("id_solicitud", *STEP_COLUMNS, F.hash("avance_id").alias("entry_hash"))
-    steps = steps.unionByName(blank, allowMissingColumns=True)
+    steps = steps.select("id_solicitud", "avance_id", *STEP_COLUMNS)
 
+    started = F.col("entries").isNotNull()
+    timeline = spread_join(
+        steps, subjects.where(started), "id_solicitud", spread_by=["avance_id"], partners="entries"
+    ).unionByName(subjects.where(~started), allowMissingColumns=True)
     repeated = [name for name in requests.columns if name != "id_solicitud"]
-    timeline = spread_join(steps, subjects, "id_solicitud", spread_by=["entry_hash"])
     return timeline.select("id_solicitud", *STEP_COLUMNS, *PERSON_COLUMNS, *repeated)
 
 
@@ -117,7 +119,8 @@ def refresh_request_columns(
 
 def affected_people_of_source(source: Source) -> DataFrame:
     """The source's affected people with their link, labels and age bands."""
-    return enrich_people(source.rows(AFFECTED), source.rows(REQUESTS), AS_AFFECTED, source.dimension)
+    people, requests = source.rows(AFFECTED), source.rows(REQUESTS)
+    return enrich_people(people, requests, AS_AFFECTED, source.dimension)
 
 
 def _store_mart(source: Source, warehouse: Warehouse) -> DataFrame:

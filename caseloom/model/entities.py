@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,9 @@ class Entity:
         }
         return clean.lower_case_columns(clean.scrub_missing(derive_columns(documents, derived)))
 
-    def flat_schema(self, spark: SparkSession) -> StructType:
-        return self.flatten(no_rows(spark, self.schema)).schema
+    @cached_property
+    def flat_schema(self) -> StructType:
+        return self.flatten(no_rows(SparkSession.active(), self.schema)).schema
 
 
 REQUESTS = Entity(
@@ -178,6 +180,12 @@ APPLICANTS = Entity(
 
 ENTITIES = (REQUESTS, PROGRESS, AFFECTED, RESPONSIBLE, APPLICANTS)
 
+# The tables that are merged on `_id`.
+KEYED_TABLES = (
+    *[entity.table for entity in ENTITIES],
+    *[entity.attributes.table for entity in ENTITIES if entity.attributes],
+)
+
 
 def entity_named(collection: str) -> Entity:
     for entity in ENTITIES:

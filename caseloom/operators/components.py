@@ -57,7 +57,7 @@ def cluster_by_shared_tokens(
 def _label_components(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     """One (`_id`, `label`) per node with an edge; connected nodes have the same label."""
     node_type = edges.schema["a"].dataType.simpleString()
-    contract = _contraction(edges_in_memory)
+    propose_labels = _local_contraction(edges_in_memory)
     merges: list[DataFrame] = []
     while True:
         ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
@@ -66,7 +66,7 @@ def _label_components(edges: DataFrame, edges_in_memory: int) -> DataFrame:
             break
         seed = F.lit(len(merges))
         ranked = edges.select("a", "b", *[F.xxhash64(e, seed).alias(f"rank_{e}") for e in "ab"])
-        proposed = ranked.mapInArrow(contract, f"_id {node_type}, label {node_type}")
+        proposed = ranked.mapInArrow(propose_labels, f"_id {node_type}, label {node_type}")
         best = F.min_by("label", F.xxhash64("label", seed)).alias("label")
         merges.append(materialize(proposed.groupBy("_id").agg(best), "merges"))
         for end in "ab":
@@ -80,7 +80,7 @@ def _label_components(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     return labels
 
 
-def _contraction(edges_in_memory: int) -> Callable:
+def _local_contraction(edges_in_memory: int) -> Callable:
     """The step before the shuffle: connect what a bounded batch of edges connects.
 
     The functions are nested so that they travel with the task and executors need not have this
@@ -102,7 +102,7 @@ def _contraction(edges_in_memory: int) -> Callable:
                 root = root[root]
         yield pa.record_batch({"_id": nodes.take(by_rank), "label": nodes.take(by_rank[root])})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
             held.append(batch)
@@ -113,4 +113,4 @@ def _contraction(edges_in_memory: int) -> Callable:
         if count:
             yield from lowest_connected(pa.Table.from_batches(held))
 
-    return contract
+    return propose_labels

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.operators.skew import spread_join
 
 
@@ -25,13 +26,18 @@ def edit_distance_join(
         piece = F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
         return F.xxhash64(length, "part", piece).alias("segment")
 
-    indexed = right.select(right_text).dropna().distinct().withColumn("part", segments)
-    indexed = indexed.select(right_text, segment(right_text, F.length(right_text), F.lit(0)))
+    indexed = (
+        right.select(right_text)
+        .where(not_null(right_text))
+        .distinct()
+        .withColumn("part", segments)
+        .select(right_text, segment(right_text, F.length(right_text), F.lit(0)))
+    )
 
     shift, longer_by = F.col("shift"), F.col("longer_by")
     probes = (
         left.select(left_text)
-        .dropna()
+        .where(not_null(left_text))
         .distinct()
         .withColumn("longer_by", slack)
         .withColumn("shift", slack)

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.operators.sequences import Sequences
 
 
@@ -55,7 +56,7 @@ def effective_changes(
     change = F.when(F.col("_known").isNull(), F.col("_if_new")).when(
         _replaces(version), F.col("_if_known")
     )
-    return joined.select(key, change.alias("_row")).dropna(subset="_row").select(key, "_row.*")
+    return joined.select(key, change.alias("_row")).where(not_null("_row")).select(key, "_row.*")
 
 
 def _value_columns(incoming: DataFrame, key: str, order: Sequence[str]) -> list[str]:

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseloom.operators.clean import column
-
 
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, in order: missing ones are null and others are dropped.

@@ -9,10 +9,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseloom.operators.skew import pieces_per_key, reusable
+from caseloom.functions.nulls import not_null
+from caseloom.operators.skew import is_small, pieces_per_key, reusable
+from caseloom.session import shuffle_tasks
 from caseloom.sources.scratch import materialize
 
 _SLICE = "_slice"
+_KEY = "_sliced_key"
 _CARRIED = "_carried"
 
 Named = Mapping[str, Column]
@@ -31,16 +34,19 @@ class Sequences:
     order: tuple[str, ...]
     ordinary: DataFrame
     sliced: DataFrame | None
+    is_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        pieces = pieces_per_key(rows, keys)
+        pieces = None if is_small(rows) else pieces_per_key(rows, keys)
         if pieces is None:
             return cls(tuple(keys), tuple(order), rows, None)
-        place = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))
-        hot = rows.where(pieces > 1).repartitionByRange(*keys, *order).withColumn(_SLICE, place)
+        tasks = shuffle_tasks(rows.sparkSession)
+        hot = rows.where(pieces > 1).repartitionByRange(tasks, *keys, *order)
         # Range bounds are drawn anew on each evaluation, so the slices have to be pinned down.
-        return cls(tuple(keys), tuple(order), rows.where(pieces == 1), materialize(hot, "slices"))
+        sliced = materialize(hot.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        sliced = sliced.withColumn(_KEY, F.struct(*keys))
+        return cls(tuple(keys), tuple(order), rows.where(pieces == 1), sliced)
 
     def look_back(
         self, last: Named | None = None, total: Named | None = None, overall: Named | None = None
@@ -54,33 +60,42 @@ class Sequences:
         last, total, overall = last or {}, total or {}, overall or {}
         found = _over(Window.partitionBy(*self.keys).orderBy(*self.order), last, total, overall)
         sliced = None if self.sliced is None else self._across_slices(last, total, overall)
-        return replace(self, ordinary=self.ordinary.withColumns(found), sliced=sliced)
+        ordinary = self.ordinary.withColumns(found)
+        return replace(self, ordinary=ordinary, sliced=sliced, is_placed=True)
 
     def rows(self) -> DataFrame:
         if self.sliced is None:
             return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        return self.ordinary.unionByName(self.sliced.drop(_KEY, _SLICE))
 
     def _across_slices(self, last: Named, total: Named, overall: Named) -> DataFrame:
         position = F.struct(*self.order)
-        per_slice = self.sliced.groupBy(_SLICE).agg(
+        per_slice = self.sliced.groupBy(_SLICE, _KEY).agg(
             *[F.max_by(v, F.when(v.isNotNull(), position)).alias(n) for n, v in last.items()],
             *[F.sum(v).alias(n) for n, v in {**total, **overall}.items()],
         )
-        slices = Window.partitionBy(f"{_SLICE}.key").orderBy(f"{_SLICE}.number")
-        carry = _over(slices, *[{n: F.col(n) for n in named} for named in (last, total, overall)])
-        carried = per_slice.select(
-            _SLICE, F.struct(*[v.alias(n) for n, v in carry.items()]).alias(_CARRIED)
-        )
-
-        own = _over(Window.partitionBy(_SLICE).orderBy(*self.order), last, total, {})
-        before = F.col(_CARRIED)
+        of_key = Window.partitionBy(_KEY)
+        summaries = [{name: F.col(name) for name in named} for named in (last, total, overall)]
+        carry = [v.alias(n) for n, v in _over(of_key.orderBy(_SLICE), *summaries).items()]
+        is_cut = F.count("*").over(of_key) > 1
+        carried = per_slice.select(_SLICE, _KEY, F.when(is_cut, F.struct(*carry)).alias(_CARRIED))
+        # Only a slice's first and last key can be cut, which bounds this at two rows per slice.
+        carried = F.broadcast(carried.where(not_null(_CARRIED)))
+
+        own = _over(Window.partitionBy(_SLICE, _KEY).orderBy(*self.order), last, total, overall)
+        others = F.col(_CARRIED)
         combined = {
-            **{name: F.coalesce(own[name], before[name]) for name in last},
-            **{name: own[name] + before[name] for name in total},
-            **{name: before[name] for name in overall},
+            **{name: F.coalesce(own[name], others[name]) for name in last},
+            **{name: own[name] + F.coalesce(others[name], F.lit(0)) for name in total},
+            **{name: F.coalesce(others[name], own[name]) for name in overall},
         }
-        return self.sliced.join(carried, _SLICE).withColumns(combined).drop(_CARRIED)
+        placed = self.sliced if self.is_placed else _one_task_per_slice(self.sliced)
+        return placed.join(carried, [_SLICE, _KEY], "left").withColumns(combined).drop(_CARRIED)
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing the slice numbers would put several slices in one task and none in others."""
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), _SLICE)
 
 
 def _over(window: WindowSpec, last: Named, total: Named, overall: Named) -> dict[str, Column]:
@@ -140,4 +155,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     start = F.lit(list(starts)).cast("array<long>")[F.col(_SLICE)]
     within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    return ranges.withColumn(name, start + within).drop(_SLICE)
+    return _one_task_per_slice(ranges).withColumn(name, start + within).drop(_SLICE)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.session import shuffle_tasks
+from caseloom.sources.files import input_bytes
 from caseloom.sources.scratch import materialize
 
 # Input of at most this many bytes is light work for one task, so its keys are not counted.
@@ -26,15 +28,14 @@ _MIN_BUCKETS, _MAX_BUCKETS = 1024, 65_536
 _SALT = "_salt"
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` reads; huge if a source's size is unknown."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+def _reads_at_most(rows: DataFrame, limit: int) -> bool:
+    size = input_bytes(rows)
+    return size is not None and size <= limit
 
 
 def is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
-    return input_bytes(rows) <= int(limit)
+    return _reads_at_most(rows, int(limit))
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
@@ -51,7 +52,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     That bounds `rows` itself as long as it is built without multiplying joins.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return _reads_at_most(rows, limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -59,20 +60,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def pieces_per_key(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> Column | None:
     """An expression for the number of tasks a row's key needs; None if one is enough for all.
 
     Rows are counted per hash bucket of the key rather than per key. The counts combine before the
     shuffle, and their number is fixed whatever the data. Keys that share a bucket with a hot one
-    are treated as hot too, which costs a little time and nothing else.
+    are treated as hot too, which costs a little time and nothing else. A row counts as `weight`
+    rows if that column is named.
     """
-    if is_small(rows):
-        return None
-    conf = rows.sparkSession.conf
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    conf, tasks = rows.sparkSession.conf, shuffle_tasks(rows.sparkSession)
     buckets = min(max(8 * tasks, _MIN_BUCKETS), _MAX_BUCKETS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    counts = dict(rows.groupBy(bucket).count().collect())
+    size = F.coalesce(F.sum(weight), F.lit(0)) if weight else F.count("*")
+    counts = dict(rows.groupBy(bucket).agg(size).collect())
 
     fair_share = sum(counts.values()) / min(tasks, buckets // 8)
     piece_rows = max(fair_share / 2, int(conf.get(MIN_PIECE_SETTING, str(_MIN_PIECE_ROWS))))
@@ -89,19 +91,26 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    partners: str | None = None,
 ) -> DataFrame:
     """Equi-join `many`, whose keys may be hot, to `few`, which has few rows per key.
 
     A small `few` is broadcast. Otherwise the rows of each hot key are dealt over several tasks and
     its partners in `few` are copied to each of them. Rows are dealt by a hash of `spread_by`
     (default: all columns), not at random, so that a retried task sends them the same way.
+
+    If the join multiplies rows, name in `partners` a column of `few` that says how many rows of
+    `many` each one meets. Keys are then judged by the rows they give, not by the rows they bring.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(few):
         return many.join(F.broadcast(few), keys, how)
-    pieces = None if many.isStreaming else pieces_per_key(many, keys)
+    if partners:
+        pieces = pieces_per_key(few, keys, partners)
+    else:
+        pieces = None if many.isStreaming or is_small(many) else pieces_per_key(many, keys)
     if pieces is None:
         return many.join(few, keys, how)
     dealt = many.withColumn(_SALT, F.pmod(F.hash(*(spread_by or many.columns)), pieces))

@@ -61,12 +61,12 @@ def merge_attributes(warehouse: Warehouse, staged: Staged, label: str = "") -> i
     def merge() -> None:
         order = ["reading", "ordinal"]
         incoming = elements.where(usable).select("_id", target.owner, *VALUE_COLUMNS, *order)
-        merged = upsert(table.read_or_none(), incoming, "_id", order, insert_only=[target.owner])
-        table.replace(merged, label)
+        table.update(lambda old: upsert(old, incoming, "_id", order, None, [target.owner]), label)
 
     def put_aside() -> None:
         rejected = elements.where(~usable).select(target.owner, "ordinal", "_id", *VALUE_COLUMNS)
-        warehouse.report(f"{target.table}_rejected").append(rejected, label)
+        report = warehouse.report(f"{target.table}_rejected")
+        report.update(lambda old: (rejected if old is None else old.union(rejected)).distinct())
 
     report = partial(report_submitted, warehouse, target.table, elements.where(usable))
     return run_together(warehouse.spark, [report, merge, put_aside])[0]

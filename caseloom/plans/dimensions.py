@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.model.dimensions import DIMENSIONS, USERS, Dimension
+from caseloom.model.schemas import SCHEMAS
 from caseloom.operators.clean import lower_case_columns
 from caseloom.operators.hierarchy import PARENTS_FIRST, order_parents_first, walk_hierarchy
 from caseloom.operators.reshape import conform_columns, unnest
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
 from caseloom.sources.files import no_rows
-from caseloom.sources.json_files import take_snapshot
+from caseloom.sources.json_files import read_snapshot, take_snapshot, write_json_lines
 from caseloom.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,8 @@ def order_areas_parents_first(spark: SparkSession, source_dir: str) -> DataFrame
 def snapshot_collection_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the progress entries as JSON and list every value restored from the snapshot."""
     folder = Warehouse.scratch(spark).folder("snapshots", "avances")
-    restored = take_snapshot(Source(spark, source_dir).read("avances"), folder)
+    write_json_lines(Source(spark, source_dir).read("avances"), folder)
+    restored = read_snapshot(spark, folder, SCHEMAS["avances"])
     entries = restored.withColumn("elements", F.array_size("metadatos"))
     own = [name for name in entries.columns if name != "metadatos"]
     return unnest(entries, "metadatos", own, pad_empty=True).select(

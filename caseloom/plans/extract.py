@@ -54,8 +54,7 @@ def stage_collections(
 
 
 def staged_full_reading(warehouse: Warehouse, entity: Entity) -> Staged:
-    schema = entity.flat_schema(warehouse.spark)
-    rows = read_parquet(warehouse.spark, _folder(warehouse, entity), schema)
+    rows = read_parquet(warehouse.spark, _folder(warehouse, entity), entity.flat_schema)
     return Staged(entity, rows, FILE_ORDER, "_id")
 
 

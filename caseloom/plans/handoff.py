@@ -48,4 +48,5 @@ def multi_person_handoff(spark: SparkSession, source_dir: str) -> DataFrame:
         export_shared_requests(requests, role, folder)
         return import_pairs(spark, role, folder)[0]
 
-    return reduce(DataFrame.unionByName, run_together(spark, [partial(hand_over, r) for r in ROLES]))
+    pairs = run_together(spark, [partial(hand_over, role) for role in ROLES])
+    return reduce(DataFrame.unionByName, pairs)

@@ -47,7 +47,9 @@ class NightlyLoad:
         for night in self.pending():
             self.merge(night)
             self.record(night)
-        return self.ledger.read() if self.ledger.exists() else no_rows(self.warehouse.spark, _LEDGER)
+        if not self.ledger.exists():
+            return no_rows(self.warehouse.spark, _LEDGER)
+        return self.ledger.read()
 
     def pending(self) -> list[date]:
         nights = staged_readings(self.warehouse, self.entity).rows.select("corrida").distinct()

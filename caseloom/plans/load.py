@@ -35,13 +35,10 @@ def merge_documents(warehouse: Warehouse, staged: Staged, label: str = "") -> in
 
     Columns that later jobs added to the table, such as links and labels, are left as they are.
     """
-    entity, table = staged.entity, warehouse.table(staged.entity.table)
-
-    def merge() -> None:
-        incoming = staged.rows.select(*entity.stored_columns, *staged.document_order)
-        stored = table.read_or_none()
-        table.replace(upsert(stored, incoming, "_id", staged.document_order, entity.version), label)
-
+    entity, order = staged.entity, staged.document_order
+    incoming = staged.rows.select(*entity.stored_columns, *order)
+    merged = partial(upsert, incoming=incoming, key="_id", order=order, version=entity.version)
+    merge = partial(warehouse.table(entity.table).update, merged, label)
     report = partial(report_submitted, warehouse, entity.table, staged.rows)
     return run_together(warehouse.spark, [report, merge])[0]
 

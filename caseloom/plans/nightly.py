@@ -109,7 +109,7 @@ def stage_readings(
 
 def staged_readings(warehouse: Warehouse, entity: Entity, nights: Column | None = None) -> Staged:
     """The staged documents of every night, or of those whose `corrida` passes `nights`."""
-    schema = entity.flat_schema(warehouse.spark).add(_READINGS["seq"]).add(_READINGS["corrida"])
+    schema = StructType([*entity.flat_schema, _READINGS["seq"], _READINGS["corrida"]])
     rows = read_parquet(warehouse.spark, _staged_folder(warehouse, entity.collection), schema)
     return Staged(entity, rows if nights is None else rows.where(nights), ("seq",), "seq")
 

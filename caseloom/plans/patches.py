@@ -34,7 +34,7 @@ def apply_patches(warehouse: Warehouse, collection: str, patches: DataFrame, key
 
     def merge() -> None:
         fields = unnest_fields(parsed.where(F.col(key).isNotNull()), [key, "seq"])
-        table.replace(_merge_fields(table.read_or_none(), fields, key))
+        table.update(lambda stored: _merge_fields(stored, fields, key))
 
     def report() -> int:
         reason = F.when(F.col("parsed").isNull(), "unreadable").otherwise("keyless")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.ages import AGE_BANDS, CHILD_AGE_BANDS, age_band, age_in_years
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import present_ids
 from caseloom.model.dimensions import Dimensions
 from caseloom.model.entities import AFFECTED, REQUESTS, RESPONSIBLE, Entity
@@ -58,20 +59,19 @@ def link_people(people: DataFrame, requests: DataFrame, role: Role) -> DataFrame
     shared = requests.where(F.size(ids) > 1).select(
         F.explode(role.id_list).alias("person"), F.lit(True).alias("shared"), "_id"
     )
-    sole = with_single_ids(requests, [role]).select(
-        F.col(role.single_id).alias("person"), F.lit(False).alias("shared"), "_id"
-    )
-    return _apply_claims(people, shared.unionByName(sole))
+    return _apply_claims(people, shared.unionByName(_sole_claims(requests, role)))
 
 
 def link_batch(people: DataFrame, requests: DataFrame, role: Role, batch_size: int) -> DataFrame:
     """Link people from only the `batch_size` single-person requests with the smallest ids."""
     if batch_size < 0:
         raise ValueError("batch_size must not be negative")
-    sole = with_single_ids(requests, [role]).select(
-        F.col(role.single_id).alias("person"), F.lit(False).alias("shared"), "_id"
-    )
-    return _apply_claims(people, sole.dropna(subset="person").orderBy("_id").limit(batch_size))
+    return _apply_claims(people, _sole_claims(requests, role).orderBy("_id").limit(batch_size))
+
+
+def _sole_claims(requests: DataFrame, role: Role) -> DataFrame:
+    claim = [F.col(role.single_id).alias("person"), F.lit(False).alias("shared"), "_id"]
+    return with_single_ids(requests, [role]).select(claim).where(not_null("person"))
 
 
 def _apply_claims(people: DataFrame, claims: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def band_ages(people: DataFrame) -> DataFrame:
         "rango_etario": age_band(years, AGE_BANDS),
         "rango_etario_infantil": age_band(years, CHILD_AGE_BANDS),
     }
-    return people.withColumn("_years", age_in_years(F.col("edad"))).withColumns(bands).drop("_years")
+    aged = people.withColumn("_years", age_in_years(F.col("edad")))
+    return aged.withColumns(bands).drop("_years")
 
 
 def enrich_people(
@@ -122,7 +123,9 @@ def store_people(
     run_together(warehouse.spark, [partial(store, role) for role in roles])
 
 
-def store_links(warehouse: Warehouse, dimensions: Dimensions, roles: Sequence[Role] = ROLES) -> None:
+def store_links(
+    warehouse: Warehouse, dimensions: Dimensions, roles: Sequence[Role] = ROLES
+) -> None:
     """Write both ends of the links: single ids on the requests, derived columns on the people."""
     singles = partial(warehouse.table(REQUESTS.table).update, partial(with_single_ids, roles=roles))
     run_together(warehouse.spark, [singles, partial(store_people, warehouse, dimensions, roles)])

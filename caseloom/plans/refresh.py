@@ -47,7 +47,7 @@ def refresh_warehouse(
 ) -> None:
     """Run the job on a full reading of the source's collections, or on raw `readings`."""
     stage = partial(_stage, source, warehouse, readings)
-    staged, _ = run_together(source.spark, [stage, partial(reload_dimensions, source, warehouse)])
+    _, staged = run_together(source.spark, [partial(reload_dimensions, source, warehouse), stage])
     _merge(warehouse, staged, f"{run_id}-load")
     _enrich(warehouse, source.read("unidades"), f"{run_id}-enrich")
     rebuild_marts(warehouse, f"{run_id}-marts")

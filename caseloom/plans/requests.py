@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import full_name, judicial_department
 from caseloom.model.dimensions import Dimensions
 from caseloom.model.entities import PROGRESS, REQUESTS
@@ -115,7 +116,7 @@ def with_classification(requests: DataFrame, dimensions: Dimensions) -> DataFram
 
 def with_state(requests: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Set `estado`, unless the state is unknown or has no name."""
-    named = dimensions("avanceestados").dropna(subset="nombre")
+    named = dimensions("avanceestados").where(not_null("nombre"))
     return update_from(requests, "estado_id", named, {"estado": "nombre"})
 
 
@@ -126,8 +127,8 @@ def label_requests(
     requests = with_creator(requests, progress)
     for lookup in [*_classification(dimensions), _user(dimensions)]:
         requests = update_from(requests, lookup.key, lookup.table, lookup.labels)
-    requests = with_state(requests, dimensions)
-    return update_from(requests, "lugar", complexes_by_name(units), {"complejo": "complejo"}, "nombre")
+    requests, complexes = with_state(requests, dimensions), complexes_by_name(units)
+    return update_from(requests, "lugar", complexes, {"complejo": "complejo"}, "nombre")
 
 
 def relabel_requests(requests: DataFrame, dimensions: Dimensions) -> DataFrame:

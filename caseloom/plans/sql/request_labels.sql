@@ -1,15 +1,26 @@
 -- What each lookup finds for every request, after the full reading (run 1) and after the later
 -- nights (run 2). A group of labels is null when its lookup finds no row.
--- uses: extract_requests, extract_progress, load_requests, load_progress
-WITH requests AS (
-    SELECT 1 AS run, * FROM extract_requests UNION ALL SELECT 2, * FROM load_requests
-), first_entries AS (
+-- uses: extract_requests, extract_progress, load_requests, load_progress, guard_steps
+WITH first_entries AS (
     SELECT run, solicitud_id, usuario_id
     FROM (SELECT 1 AS run, * FROM extract_progress UNION ALL SELECT 2, * FROM load_progress)
     QUALIFY row_number() OVER (PARTITION BY run, solicitud_id ORDER BY fecha NULLS LAST, _id) = 1
-), created AS (
+), first_run AS (
     SELECT r.* REPLACE (if(f.run IS NULL, r.usuario_id, f.usuario_id) AS usuario_id)
-    FROM requests r LEFT JOIN first_entries f ON f.run = r.run AND f.solicitud_id = r._id
+    FROM extract_requests r LEFT JOIN first_entries f ON f.run = 1 AND f.solicitud_id = r._id
+), never_replaced AS (
+    SELECT r._id, r.usuario_id
+    FROM first_run r JOIN guard_steps g USING (_id)
+    WHERE g.coleccion = 'peticions' AND g.is_last AND g.stored_seq IS NULL
+), created AS (
+    SELECT 1 AS run, * FROM first_run
+    UNION ALL
+    SELECT 2, r.* REPLACE (CASE WHEN f.run IS NOT NULL THEN f.usuario_id
+                                WHEN k._id IS NOT NULL THEN k.usuario_id
+                                ELSE r.usuario_id END AS usuario_id)
+    FROM load_requests r
+    LEFT JOIN first_entries f ON f.run = 2 AND f.solicitud_id = r._id
+    LEFT JOIN never_replaced k ON k._id = r._id
 ), named AS (
     SELECT c.coleccion, c._id, {'name': c.nombre, 'above': p.nombre} AS found
     FROM catalogos c LEFT JOIN catalogos p ON p.coleccion = c.coleccion AND p._id = c.tipo

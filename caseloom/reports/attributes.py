@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.operators.lookup import look_up
 from caseloom.operators.reshape import Attribute, pivot_attributes
 from caseloom.operators.skew import reusable, spread_join
@@ -53,10 +54,12 @@ def dominant_values(entries: DataFrame, min_share: float = 0.02) -> DataFrame:
     Frequent values collapse before the shuffle, so counting exactly costs no more than a sketch's
     second pass would.
     """
-    values = unnest_attributes(entries, []).select(F.col("tipometadato_id").alias("tipo"), "detalle")
-    counts = values.dropna().groupBy("tipo", "detalle").agg(F.count("*").alias("occurrences"))
+    values = unnest_attributes(entries, []).select("tipometadato_id", "detalle")
+    values = values.where(not_null(*values.columns))
+    counts = values.groupBy(values.columns).count().toDF("tipo", "detalle", "occurrences")
     counts = reusable(counts, "value-counts")
-    totals = reusable(counts.groupBy("tipo").agg(F.sum("occurrences").alias("type_total")), "totals")
+    totals = counts.groupBy("tipo").agg(F.sum("occurrences").alias("type_total"))
+    totals = reusable(totals, "type-totals")
     share = F.col("occurrences") / F.col("type_total")
     return spread_join(counts, totals, "tipo").where(share >= min_share)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import whole_seconds
+from caseloom.functions.nulls import not_null
 from caseloom.operators.lookup import look_up
 from caseloom.operators.sequences import Sequences, with_previous
 from caseloom.sources.collections import Source
@@ -15,12 +16,12 @@ _ENTRY_ORDER = ["fecha", "_id"]
 
 def count_transitions(entries: DataFrame, states: DataFrame) -> DataFrame:
     """Moves from one entry's state to the next entry's: how many, how likely and how slow."""
-    dated = entries.dropna(subset=["peticion", "fecha"])
+    dated = entries.where(not_null("peticion", "fecha"))
     named = look_up(dated, "estado", states, {"state": "nombre"})
     named = named.select("peticion", "state", *_ENTRY_ORDER)
     moves = (
         with_previous(named, ["peticion"], _ENTRY_ORDER, ["state", "fecha"])
-        .dropna(subset="previous")
+        .where(not_null("previous"))
         .groupBy(F.col("previous.state").alias("from_state"), F.col("state").alias("to_state"))
         .agg(
             F.count("*").alias("transitions"),
@@ -35,8 +36,8 @@ def count_transitions(entries: DataFrame, states: DataFrame) -> DataFrame:
 
 def count_handoffs(entries: DataFrame, users: DataFrame) -> DataFrame:
     """Passes between the areas whose staff write consecutive entries, and how many come back."""
-    dated = entries.dropna(subset=["peticion", "fecha"])
-    placed = look_up(dated, "usuario", users, {"area": "area"}).dropna(subset="area")
+    dated = entries.where(not_null("peticion", "fecha"))
+    placed = look_up(dated, "usuario", users, {"area": "area"}).where(not_null("area"))
     here, before = F.col("area"), F.col("area_before")
     passes = (
         Sequences.of(placed.select("peticion", "area", *_ENTRY_ORDER), ["peticion"], _ENTRY_ORDER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import month_of, week_of
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import MISSING_MARKERS
 from caseloom.operators.lookup import look_up
 from caseloom.operators.skew import reusable
@@ -20,7 +21,7 @@ def count_by_month(requests: DataFrame, areas: DataFrame, channels: DataFrame) -
 
     The windows run over monthly counts, so a series has no more rows than the calendar has months.
     """
-    dated = requests.dropna(subset="fechaIngreso")
+    dated = requests.where(not_null("fechaIngreso"))
     named = look_up(dated, "area", areas, {"area": "nombre"})
     named = look_up(named, "canal", channels, {"canal": "nombre"})
     counts = named.groupBy("area", "canal", month_of("fechaIngreso").alias("month")).count()
@@ -50,7 +51,8 @@ def rank_subtypes(
     named = look_up(requests, "lugar.nombre", complexes, {"complejo": "complejo"}, "nombre")
     named = look_up(named, "tipo", types, {"subtipo": "nombre"})
     cells = named.select("complejo", F.year("fechaIngreso").alias("intake_year"), "subtipo")
-    counts = cells.dropna().groupBy(cells.columns).agg(F.count("*").alias("requests"))
+    cells = cells.where(not_null(*cells.columns))
+    counts = cells.groupBy(cells.columns).agg(F.count("*").alias("requests"))
     group = Window.partitionBy("complejo", "intake_year")
     return counts.select(
         "complejo",
@@ -67,10 +69,10 @@ def find_spikes(requests: DataFrame, min_requests: int = 2, factor: float = 3) -
 
     The data's first eight weeks have no full past to compare with and are never flagged.
     """
-    weeks = requests.select(
+    weeks = requests.where(not_null("fechaIngreso")).select(
         F.col("lugar.nombre").alias("lugar"), week_of("fechaIngreso").alias("week_start")
     )
-    weeks = weeks.dropna().where(~F.col("lugar").isin("", *MISSING_MARKERS))
+    weeks = weeks.where(~F.col("lugar").isin("", *MISSING_MARKERS))
     counts = reusable(weeks.groupBy(weeks.columns).agg(F.count("*").alias("requests")), "weeks")
     days = 7 * _BASELINE_WEEKS
     past = Window.partitionBy("lugar").orderBy(F.unix_date("week_start")).rangeBetween(-days, -1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import month_of
+from caseloom.functions.nulls import not_null
 from caseloom.marts.demographics import affected_people_of_source
 from caseloom.operators.lookup import look_up
 from caseloom.operators.skew import spread_join
@@ -100,7 +101,7 @@ def count_mentions(
 
 def sketch_people(requests: DataFrame) -> DataFrame:
     """Per area and month: the mentions of affected people and a HyperLogLog sketch of their ids."""
-    mentions = requests.dropna(subset="fechaIngreso").select(
+    mentions = requests.where(not_null("fechaIngreso")).select(
         F.col("area").alias("area_id"),
         month_of("fechaIngreso").alias("month_start"),
         F.explode("afectadas").alias("person"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import day_of, moment, whole_seconds
+from caseloom.functions.nulls import not_null
 from caseloom.model.vocabulary import CLOSED_STATES
 from caseloom.operators.lookup import look_up
 from caseloom.operators.quantiles import occurrences_where, quantile, ranked_histogram
@@ -25,8 +26,8 @@ def entry_ages(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
     Entries dated before the intake, or not at all, are left out.
     """
-    intakes = requests.select(F.col("_id").alias("peticion"), "fechaIngreso").dropna()
-    dated = entries.select("peticion", "estado", "fecha").dropna(subset=["peticion", "fecha"])
+    intakes = requests.select(F.col("_id").alias("peticion"), "fechaIngreso")
+    dated = entries.select("peticion", "estado", "fecha").where(not_null("peticion", "fecha"))
     age = whole_seconds(F.col("fechaIngreso"), F.col("fecha")).alias("age")
     joined = spread_join(dated, intakes, "peticion", spread_by=["fecha"])
     return joined.where(F.col("fecha") >= F.col("fechaIngreso")).select("peticion", "estado", age)
@@ -36,7 +37,7 @@ def response_times(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Per area and urgency: exact median and 90th percentile of the wait for a first entry."""
     first = entry_ages(requests, entries).groupBy(F.col("peticion").alias("_id"))
     waits = (
-        requests.dropna(subset="fechaIngreso")
+        requests.where(not_null("fechaIngreso"))
         .select("_id", F.col("area").alias("area_id"), "urgencia")
         .join(first.agg(F.min("age").alias("wait")), "_id", "left")
     )
@@ -75,14 +76,14 @@ def open_backlog(requests: DataFrame, entries: DataFrame, states: DataFrame) ->
     daily rows, so neither grows beyond the calendar.
     """
     closing = states.where(F.col("nombre").isin(*CLOSED_STATES))
-    flagged = look_up(entries.dropna(subset="fecha"), "estado", closing, {"closed": F.lit(1)})
+    flagged = look_up(entries.where(not_null("fecha")), "estado", closing, {"closed": F.lit(1)})
     day_ends = flagged.groupBy("peticion", day_of("fecha").alias("day")).agg(
         F.max_by(F.coalesce("closed", F.lit(0)), F.struct("fecha", "_id")).alias("closed")
     )
     closed_before = F.lag("closed", 1, 0).over(Window.partitionBy("peticion").orderBy("day"))
     turns = day_ends.withColumn("change", closed_before - F.col("closed"))
 
-    intakes = requests.dropna(subset="fechaIngreso").select(
+    intakes = requests.where(not_null("fechaIngreso")).select(
         F.col("_id").alias("peticion"),
         F.col("area").alias("area_id"),
         day_of("fechaIngreso").alias("intake"),

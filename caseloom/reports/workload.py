@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import month_of, seconds
+from caseloom.functions.nulls import not_null
 from caseloom.marts.interventions import interventions_of_source
 from caseloom.model import vocabulary as names
 from caseloom.operators.hierarchy import walk_hierarchy
@@ -18,7 +19,7 @@ def rank_users(interventions: DataFrame) -> DataFrame:
     """Each user's events per month, with their share of the month and their rank in it."""
     kind = F.col("tipo_intervencion")
     months = (
-        interventions.dropna(subset="fecha")
+        interventions.where(not_null("fecha"))
         .groupBy(month_of("fecha").alias("month_start"), "id_usuario", "nombre_usuario")
         .agg(
             F.count_if(kind == names.INTAKE_EVENT).alias("cargas"),
@@ -38,7 +39,8 @@ def rank_users(interventions: DataFrame) -> DataFrame:
 
 def find_sessions(entries: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     """Each user's entries grouped into sessions that end at a longer gap than the given one."""
-    dated = entries.dropna(subset=["usuario", "fecha"]).select("_id", "usuario", "fecha", "peticion")
+    dated = entries.where(not_null("usuario", "fecha"))
+    dated = dated.select("_id", "usuario", "fecha", "peticion")
     return (
         with_runs(dated, ["usuario"], "fecha", "_id", seconds(60 * max_gap_minutes))
         .groupBy("usuario", F.col("run.fecha").alias("session_start"))

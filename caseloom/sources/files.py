@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# What Spark reports for a source that cannot tell its size.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -61,6 +64,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The stored size of everything that `rows` reads; None if some source's size is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return total if total < _UNKNOWN_SIZE else None
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What reading a missing folder gives: the declared columns and no rows."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,18 +49,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return lines.select([decode_field(F.col("parsed"), field) for field in schema])
 
 
-def _reader(spark: SparkSession, schema: StructType):
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema).option("mode", "FAILFAST")
 
 
 def _array_files(spark: SparkSession, path: str) -> list[str]:
-    """The files whose first visible character opens an array."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        place.alias("place"),
-        F.regexp_extract("value", r"[\[{]", 0).alias("opens"),
-    )
-    first = lines.where(F.col("opens") != "").groupBy("file_path").agg(F.min_by("opens", "place"))
-    arrays = first.toDF("file_path", "opens").where(F.col("opens") == "[")
-    return [row.file_path for row in arrays.collect()]
+    """The files with an array that spans lines; one on a single line reads like any other line."""
+    line = F.col("value")
+    unclosed = spark.read.text(path).where(line.rlike(r"\A\s*\[") & ~line.rlike(r"\]\s*\z"))
+    return [uri for (uri,) in unclosed.select("_metadata.file_path").distinct().collect()]

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
@@ -23,23 +25,24 @@ from pyspark.sql.pandas.types import from_arrow_type
 from caseloom.operators.clean import column, parse_timestamps, scrub_missing
 from caseloom.operators.reshape import conform_columns
 from caseloom.sources import files, parquet_files
-from caseloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_LISTING = T.StructType().add("source_file", "string").add("content", "binary")
 _TICKS_PER_SECOND = {"ms": 10**3, "us": 10**6, "ns": 10**9}
 
 
 @dataclass(frozen=True)
 class FileLoad:
-    """The loaded rows, and one report row per file: `source_file`, `submitted` and `skipped`."""
+    """The loaded rows, the rows `submitted` by each file and the `skipped` files, in name order."""
 
     rows: DataFrame
-    report: DataFrame
-    submitted: int
+    submitted: dict[str, int]
     skipped: list[str]
 
+    @property
+    def total(self) -> int:
+        return sum(self.submitted.values())
+
 
 def load_files(
     spark: SparkSession, folder: str, schema: T.StructType, prefix: str = "", skip_bad: bool = False
@@ -47,38 +50,45 @@ def load_files(
     """Conform every `<prefix>*.parquet` file in `folder` to `schema`.
 
     Absent columns are null, extra ones are dropped and types are converted. A damaged file fails
-    the load, unless `skip_bad` is set: then all of it is left out and it is reported by name.
+    the load, unless `skip_bad` is set: then all of it is left out and it is reported by name. What
+    is collected is one entry per file, like the listing that Spark keeps for any scan.
     """
-    footers = materialize(_read_footers(spark, folder, prefix, schema.names), "footers")
-    intact = F.col("layout").isNotNull()
+    if not files.exists(spark, folder):
+        return FileLoad(files.no_rows(spark, schema), {}, [])
+    options = {"pathGlobFilter": parquet_files.name_pattern(prefix), "recursiveFileLookup": True}
+    contents = spark.read.load(folder, "binaryFile", **options)
+    healthy = sorted(footer for footer in _read_footers(contents, schema.names) if footer.layout)
     if skip_bad:
         # A sound footer does not prove sound pages, so decode every value once and count.
-        trial = _read_by_layout(spark, footers.where(intact), schema, lenient=True)
-        decoded = trial.groupBy("source_file").agg(
-            F.count("*").alias("decoded"), F.max(F.hash(*map(column, schema.names))).alias("digest")
-        )
-        footers = materialize(footers.join(decoded, "source_file", "left"), "footers")
-        intact &= F.coalesce("decoded", F.lit(0)) == F.col("row_count")
-
-    report = footers.select(
-        "source_file",
-        F.when(intact, F.col("row_count")).otherwise(0).alias("submitted"),
-        (~intact).alias("skipped"),
-    )
-    bad_names = F.sort_array(F.collect_list(F.when(F.col("skipped"), F.col("source_file"))))
-    submitted, skipped = report.agg(F.coalesce(F.sum("submitted"), F.lit(0)), bad_names).first()
+        trial = _read_by_layout(spark, healthy, schema, lenient=True).groupBy("source_file")
+        decoded = trial.agg(F.count("*"), F.max(F.hash(*map(column, schema.names)))).collect()
+        counts = {uri: count for uri, count, _ in decoded}
+        healthy = [footer for footer in healthy if counts.get(footer.uri, 0) == footer.row_count]
+
+    submitted = {_plain_path(footer.uri): footer.row_count for footer in healthy}
+    skipped = sorted(set(map(_plain_path, contents.inputFiles())) - submitted.keys())
     if skipped and not skip_bad:
         raise OSError(f"Unreadable Parquet files: {', '.join(skipped)}")
-    for name in skipped:
-        log.warning("Skipped unreadable file %s", name)
-    log.info("%d rows submitted from %s", submitted, folder)
-    rows = _read_by_layout(spark, footers.where(intact), schema, lenient=False)
-    rows = rows.drop(*parquet_files.FILE_ORDER)
-    return FileLoad(rows, report.orderBy("source_file"), submitted, skipped)
+    rows = _read_by_layout(spark, healthy, schema, lenient=False)
+    load = FileLoad(rows.drop(*parquet_files.FILE_ORDER), submitted, skipped)
+    _log_load(load)
+    return load
+
 
+def _log_load(load: FileLoad) -> None:
+    for name in load.skipped:
+        log.warning("Skipped the unreadable file %s", name)
+    for name, count in load.submitted.items():
+        log.info("%d rows submitted by %s", count, name)
+    log.info("%d rows submitted in total", load.total)
 
-def _read_footers(spark: SparkSession, folder: str, prefix: str, wanted: list[str]) -> DataFrame:
-    """Each file's `row_count` and `layout`, the Spark schema of its wanted columns; null if bad.
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _read_footers(contents: DataFrame, wanted: list[str]) -> list[Row]:
+    """Each file's `uri`, `row_count` and `layout`: its wanted columns' schema, null if it is bad.
 
     The files come through Spark's own reader, so they are reached with the cluster's file systems
     and credentials. Only the footer is handed to Python.
@@ -104,14 +114,11 @@ def _read_footers(spark: SparkSession, folder: str, prefix: str, wanted: list[st
     def describe_all(footers: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(describe, footers), columns=["row_count", "layout"])
 
-    listing = files.no_rows(spark, _LISTING)
-    if files.exists(spark, folder):
-        reader = spark.read.format("binaryFile").options(
-            pathGlobFilter=parquet_files.name_pattern(prefix), recursiveFileLookup=True
-        )
-        listing = reader.load(folder).select("_metadata.file_path", "content").toDF(*_LISTING.names)
-    described = describe_all(_footer(F.col("content"))).alias("footer")
-    return listing.select("source_file", described).select("source_file", "footer.*")
+    footers = contents.select(
+        F.col("_metadata.file_path").alias("uri"), _footer(F.col("content")).alias("footer")
+    )
+    described = footers.withColumn("footer", describe_all("footer"))
+    return described.select("uri", "footer.*").collect()
 
 
 def _footer(content: Column) -> Column:
@@ -123,12 +130,14 @@ def _footer(content: Column) -> Column:
 
 
 def _read_by_layout(
-    spark: SparkSession, footers: DataFrame, schema: T.StructType, lenient: bool
+    spark: SparkSession, footers: list[Row], schema: T.StructType, lenient: bool
 ) -> DataFrame:
-    """One scan per distinct layout. Only file names are collected, as any scan has to."""
+    """One scan per distinct layout."""
     nothing = parquet_files.no_files(spark, schema)
-    scans = []
-    for text, uris in footers.groupBy("layout").agg(F.collect_list("source_file")).collect():
+    groups, scans = defaultdict(list), []
+    for footer in footers:
+        groups[footer.layout].append(footer.uri)
+    for text, uris in groups.items():
         layout = T.StructType.fromJson(json.loads(text))
         reader = spark.read.schema(layout).option("ignoreCorruptFiles", lenient)
         scan = parquet_files.with_origin(reader.parquet(*map(files.from_uri, uris)))

@@ -1,10 +1,10 @@
 """Stored tables: Parquet folders that are replaced or extended without being half-written.
 
 Overwriting a Parquet folder in place destroys it if the job fails, or if the job reads the folder
-too, as every merge does. So each write goes to a new numbered folder, which counts only once its
-schema file has been published beside the data:
+too, as every merge does. So each write goes to a new numbered folder, which counts only once a
+small file describing it has been published beside the data:
 
-    solicitudes/000001-whole-first/    solicitudes/000002-whole-night-2025-03-03/
+    solicitudes/000001-whole-seed/    solicitudes/000002-whole-night-2025-03-03/
 
 A table has one writer at a time. Nothing here deletes data; see `Table.superseded`.
 """
@@ -19,10 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caseloom.model.entities import KEYED_TABLES
 from caseloom.sources import files
+from caseloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from caseloom.sources.scratch import scratch_folder
 
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
 _LABEL = r"[\w.-]*"
 _FOLDER_NAME = re.compile(rf"(\d+)-(whole|added)-?({_LABEL})")
 
@@ -37,17 +39,22 @@ class _Write:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. A write with a `label` happens once, however often it is retried."""
+    """A stored table. A write with a `label` happens once, however often it is retried.
+
+    A table with a unique `key` is bucketed by it once it is large. From then on, a merge shuffles
+    only the incoming rows.
+    """
 
     spark: SparkSession
     path: str
+    key: str | None = None
 
     def exists(self) -> bool:
         return any(self._finished())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._labelled(label))
+        return bool(label and self._labelled(label))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled `before`."""
@@ -57,23 +64,31 @@ class Table:
         """Only the rows that the write with this label stored."""
         return self._read(self._labelled(label))
 
-    def read_or_none(self) -> DataFrame | None:
-        return self.read() if self.exists() else None
-
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make `rows`, which may be computed from this table, its content; return it read back."""
-        self._write(rows, "whole", label)
+        """Make `rows` the table's content and return it read back."""
+        if not self.has(label):
+            buckets = self._buckets_for(rows)
+            placed = rows.repartition(buckets, self.key) if buckets else rows
+            self._write(placed, "whole", label, buckets)
         return self.read()
 
-    def update(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
-        """Replace the rows with `change` of them."""
-        if label and self.has(label):
+    def update(self, change: Callable[[DataFrame | None], DataFrame], label: str = "") -> DataFrame:
+        """Replace the rows with `change` of them, or of None if the table does not exist yet."""
+        if self.has(label):
             return self.read()
-        return self.replace(change(self.read()), label)
+        if not self.exists():
+            return self.replace(change(None), label)
+        stored, had = self.read(), self._layout(self.folders()[0])["buckets"]
+        rows, buckets = change(stored), max(had, self._buckets_for(stored))
+        # Rows derived from a bucketed table by joins on its key are still in their buckets.
+        placed = rows if buckets == had else rows.repartition(buckets, self.key)
+        self._write(placed, "whole", label, buckets)
+        return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`, duplicates included, without touching earlier files."""
-        self._write(rows, "added", label)
+        if not self.has(label):
+            self._write(rows, "added", label, buckets=0)
 
     def folders(self, before: str | None = None) -> list[str]:
         """The Parquet folders that hold the table's rows, newest first."""
@@ -92,22 +107,32 @@ class Table:
         latest = next((write.number for write in self._finished() if write.replaces), 0)
         return [write.folder for write in self._writes() if write.number < latest]
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return bucket_count(self.spark, files.input_bytes(rows) or 0) if self.key else 0
+
+    def _layout(self, folder: str) -> dict:
+        return json.loads(files.read_text(self.spark, files.join_path(folder, _LAYOUT_FILE)))
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"No such finished write in {self.path}")
-        schema = files.read_text(self.spark, files.join_path(folders[0], _SCHEMA_FILE))
-        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*folders)
+        layout = self._layout(folders[0])
+        schema = StructType.fromJson(layout["schema"])
+        if layout["buckets"]:
+            return read_bucketed(self.spark, folders[0], schema, layout["key"], layout["buckets"])
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, buckets: int) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label takes letters, digits, '.', '_' and '-': {label!r}")
-        if label and self.has(label):
-            return
         number = max((write.number for write in self._writes()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:06d}", kind, label]))
-        folder = files.join_path(self.path, name)
-        rows.write.parquet(folder)
-        files.publish_text(self.spark, files.join_path(folder, _SCHEMA_FILE), rows.schema.json())
+        folder = files.join_path(self.path, "-".join(filter(None, [f"{number:06d}", kind, label])))
+        if buckets:
+            write_bucketed(rows, folder, self.key, buckets)
+        else:
+            rows.write.parquet(folder)
+        layout = {"schema": rows.schema.jsonValue(), "key": self.key, "buckets": buckets}
+        files.publish_text(self.spark, files.join_path(folder, _LAYOUT_FILE), json.dumps(layout))
 
     def _writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
@@ -125,7 +150,7 @@ class Table:
         return filter(self._is_finished, self._writes())
 
     def _is_finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, files.join_path(write.folder, _SCHEMA_FILE))
+        return files.exists(self.spark, files.join_path(write.folder, _LAYOUT_FILE))
 
 
 @dataclass(frozen=True)
@@ -144,7 +169,8 @@ class Warehouse:
         return files.join_path(self.root, *names)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.folder("tables", name))
+        key = "_id" if name in KEYED_TABLES else None
+        return Table(self.spark, self.folder("tables", name), key)
 
     def report(self, name: str) -> Table:
         """A table of what a job counted, skipped or measured."""

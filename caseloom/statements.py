@@ -26,7 +26,8 @@ def statement(name: str) -> str:
             lines = re.findall(r"^-- uses: (.+)$", texts[current], re.MULTILINE)
             needs[current] = [used for line in lines for used in line.split(", ")]
             pending.extend(needs[current])
-    tables = [f"{n} AS MATERIALIZED (\n{texts[n]})" for n in TopologicalSorter(needs).static_order()]
+    ordered = TopologicalSorter(needs).static_order()
+    tables = [f"{table} AS MATERIALIZED (\n{texts[table]})" for table in ordered]
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
 
 

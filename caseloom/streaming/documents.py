@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.model.entities import REQUESTS, Entity
 from caseloom.model.schemas import DAY, LONG, TEXT, record
-from caseloom.operators.merge import upsert
-from caseloom.operators.skew import reusable, spread_join
+from caseloom.operators.merge import effective_changes
+from caseloom.operators.skew import broadcast_if_small, reusable, spread_join
 from caseloom.plans.nightly import ACCEPTED, documents_of, triage
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
@@ -51,24 +51,25 @@ def upsert_documents(
     """Keep `live_table` equal to `first_rows` with all readings so far applied in `seq` order.
 
     Under the version guard a late reading can make any other reading of its document the one that
-    counts. So every flattened reading is kept, and each batch settles anew the documents that it
-    touches. Unusable documents go to the report `<table>_skipped`.
+    counts, though never the first row again once that has been replaced. So the job keeps the
+    first rows' stamps and every flattened reading, and each batch settles anew the documents that
+    it touches. Unusable documents go to the report `<table>_skipped`.
     """
     live, history = live_table(warehouse, entity), warehouse.table(f"{entity.table}_lecturas")
     skipped = warehouse.report(f"{entity.table}_skipped")
-    first_rows = first_rows.select(*entity.columns)
-    unnumbered = first_rows.withColumn("seq", F.lit(None).cast("long"))
-    starts = [partial(live.start_with, first_rows), partial(history.append, unnumbered, "seed")]
-    run_together(warehouse.spark, starts)
+    live.start_with(first_rows.select(*entity.columns))
+    first_stamps = first_rows.select("_id", *filter(None, [entity.version]))
+    first_stamps = warehouse.table(f"{entity.table}_sellos").replace(first_stamps, "seed")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        arrived = entity.flatten(documents_of(batch, entity)).select(unnumbered.columns)
-        history.append(arrived, label)
+        arrived = entity.flatten(documents_of(batch, entity))
+        history.append(arrived.select(*entity.columns, "seq"), label)
         touched = history.read_written(label).select("_id").distinct()
         known = spread_join(history.read(), touched, "_id", "left_semi", ["seq"]).distinct()
-        settled = upsert(None, reusable(known, "readings"), "_id", ["seq"], entity.version)
-        live.update(settled, batch_id)
+        stamps = first_stamps.join(broadcast_if_small(touched), "_id", "left_semi")
+        known = reusable(known, "readings")
+        live.update(effective_changes(stamps, known, "_id", ["seq"], entity.version), batch_id)
 
     def report(batch: DataFrame, batch_id: int) -> None:
         judged = triage(batch).where(F.col("verdict") != ACCEPTED)

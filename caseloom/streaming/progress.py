@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.functions.dates import day_of, seconds, whole_seconds
+from caseloom.functions.nulls import not_null
 from caseloom.functions.text import count_elements
 from caseloom.marts import interventions
 from caseloom.marts.activity import embedded_activity, of_types
@@ -42,7 +43,7 @@ def count_daily_activity(
     entries: DataFrame, users: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Keep the entries and attributes written per day and author's area."""
-    placed = look_up(entries.dropna(subset="fecha"), "usuario", users, {"area_id": "area"})
+    placed = look_up(entries.where(not_null("fecha")), "usuario", users, {"area_id": "area"})
     counts = placed.groupBy(day_of("fecha").alias("calendar_day"), "area_id").agg(
         F.count("*").alias("entries"),
         F.sum(count_elements(F.col("metadatos"))).alias("elements"),
@@ -55,7 +56,7 @@ def count_daily_activity(
 def track_request_status(entries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each request's creator, from its first entry, and its state, from its latest."""
     status = (
-        entries.dropna(subset="peticion")
+        entries.where(not_null("peticion"))
         .groupBy(F.col("peticion").alias("solicitud_id"))
         .agg(
             F.count("*").alias("entries"),
@@ -148,7 +149,7 @@ def pair_timely_follow_ups(
         .withColumn("period", F.explode(F.sequence(period(intake), period(deadline))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    dated = entries.dropna(subset=["peticion", "fecha"]).select(
+    dated = entries.where(not_null("peticion", "fecha")).select(
         F.col("_id").alias("avance_id"),
         F.col("peticion").alias("solicitud_id"),
         F.col("usuario").alias("usuario_id"),

@@ -18,6 +18,8 @@ from caseloom.sources.tables import Table, Warehouse
 
 _BATCH = "_batch"
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -69,8 +71,8 @@ def update_live_table(
     """Write the groups of a streaming aggregate that each batch changes, after `finish`."""
     live = LiveTable(warehouse.table(name), keys)
     live.start_with(no_rows(warehouse.spark, finish(aggregated).schema))
-    writer = writer_for(aggregated, warehouse, name).outputMode("update")
-    return writer.foreachBatch(lambda changed, batch_id: live.update(finish(changed), batch_id))
+    update = _once(live.table, lambda rows, number: live.update(finish(rows), number))
+    return writer_for(aggregated, warehouse, name).outputMode("update").foreachBatch(update)
 
 
 def append_to_table(
@@ -83,8 +85,19 @@ def append_to_table(
     table = warehouse.table(name)
     if not table.exists():
         table.replace(no_rows(warehouse.spark, finish(stream).schema))
-    writer = writer_for(stream, warehouse, name).outputMode("append")
-    return writer.foreachBatch(lambda rows, number: table.append(finish(rows), batch_label(number)))
+    append = _once(table, lambda rows, number: table.append(finish(rows), batch_label(number)))
+    return writer_for(stream, warehouse, name).outputMode("append").foreachBatch(append)
+
+
+def _once(table: Table, write: BatchWriter) -> BatchWriter:
+    def write_unless_stored(rows: DataFrame, batch_id: int) -> None:
+        if table.has(batch_label(batch_id)):
+            # Spark saves a batch's state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(rows, batch_id)
+
+    return write_unless_stored
 
 
 def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -22,6 +22,10 @@ from caseloom.statements import statement
 NIGHT = date(2025, 3, 3)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
