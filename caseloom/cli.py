@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from caseloom.catalog import all_queries
-from caseloom.plans.refresh import refresh_warehouse, table_sizes
+from caseloom.plans.publish import publish_tables
+from caseloom.plans.refresh import MARTS, refresh_warehouse, table_sizes
 from caseloom.session import build_session
 from caseloom.sources.collections import Source
+from caseloom.sources.database import Database
 from caseloom.sources.tables import Warehouse
 
 
@@ -47,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DATE",
         help="load the raw documents of these nights, or of all, instead of a full reading",
     )
+    refresh.add_argument("--jdbc-url", help="database to copy the finished marts to")
     refresh.set_defaults(command=_refresh)
     return parser
 
@@ -72,4 +75,6 @@ def _refresh(arguments: argparse.Namespace) -> None:
     if arguments.nights:
         readings = readings.where(F.col("corrida").isin(arguments.nights))
     refresh_warehouse(source, warehouse, arguments.run_id, readings)
+    if arguments.jdbc_url:
+        publish_tables(warehouse, Database(spark, arguments.jdbc_url), MARTS)
     table_sizes(warehouse).show(truncate=False)

@@ -1 +1 @@
-"""Models fitted to the case history, each reported against a held-out baseline."""
+"""Models fitted to the case history."""

@@ -1,14 +1,22 @@
 """Finding recurring themes in the notes of progress entries.
 
-A note is a sentence or two about one thing, so it gets one theme: k-means over unit-length TF-IDF
+A sentence is about one thing, so themes are learned from sentences: k-means over unit-length TF-IDF
 vectors. The model sees each distinct wording once, or a much-pasted note would claim the themes.
+Each whole note then gets the theme that is nearest to it.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    CountVectorizerModel,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +30,8 @@ from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
 NAME = "temas_avances"
-_VOCABULARY_SIZE = 20_000
+_SENTENCE_END = r"[.!?]\s"
+_MODEL_TERMS = 2**16
 _MIN_WORDINGS_PER_TERM = 2
 _TERMS_SHOWN = 4
 
@@ -30,30 +39,30 @@ _TERMS_SHOWN = 4
 def assign_topics(
     notes: DataFrame, warehouse: Warehouse, topics: int = 16, seed: int = 1
 ) -> DataFrame:
-    """Fit and store a model on distinct rows of (`note`, `descripcion`); add `topic` and `terms`.
+    """Fit and store a model on distinct (`note`, `descripcion`); give each a `topic` and `terms`.
 
     Both are null for a note that shares no word with any other.
     """
-    notes = materialize(notes.select("note", _terms(F.col("descripcion")).alias("words")), "notes")
-    uses = notes.select(F.explode("words").alias("term")).groupBy("term").count()
-    uses = uses.where(F.col("count") >= _MIN_WORDINGS_PER_TERM).orderBy(F.desc("count"), "term")
-    vocabulary = [row.term for row in uses.take(_VOCABULARY_SIZE)]
-    blank = {"topic": F.lit(None).cast("int"), "terms": F.lit(None).cast("string")}
+    sentences = notes.select(F.explode(F.split("descripcion", _SENTENCE_END)).alias("text"))
+    wordings = sentences.select(F.sort_array(_terms(F.col("text"))).alias("words")).distinct()
+    wordings = materialize(wordings, "wordings")
+    counter = CountVectorizer(
+        inputCol="words", outputCol="counts", minDF=_MIN_WORDINGS_PER_TERM, vocabSize=_MODEL_TERMS
+    ).fit(wordings)
+    vocabulary = counter.vocabulary
     if not vocabulary:
+        blank = {"topic": F.lit(None).cast("int"), "terms": F.lit(None).cast("string")}
         return notes.select("note").withColumns(blank)
 
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    is_known = F.exists("words", lambda word: word.isin(vocabulary))
-    model = _fit(notes.where(is_known), counts, topics, seed)
+    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
+    examples = counter.transform(wordings).where(has_known_word).drop("counts")
+    model = _fit(examples, counter, topics, seed)
     store_model(warehouse, NAME, model)
 
-    names = [
-        ", ".join(vocabulary[i] for i in (-centre).argsort()[:_TERMS_SHOWN] if centre[i] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    assigned = model.transform(notes.where(is_known))
-    assigned = assigned.select("note", "topic", F.lit(names)[F.col("topic")].alias("terms"))
-    return assigned.unionByName(notes.where(~is_known).select("note").withColumns(blank))
+    names = [_leading_terms(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
+    assigned = model.transform(notes.select("note", _terms(F.col("descripcion")).alias("words")))
+    topic = F.when(has_known_word, F.col("topic"))
+    return assigned.select("note", topic.alias("topic"), F.get(F.lit(names), topic).alias("terms"))
 
 
 def track_topics(
@@ -79,6 +88,12 @@ def _terms(text: Column) -> Column:
     return F.array_except(words(text), F.split(fold(stop_words), " "))
 
 
+def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> str:
+    """A theme's heaviest terms, down to a third of the weight of its first."""
+    heaviest = np.argsort(-centre, kind="stable")[:_TERMS_SHOWN]
+    return ", ".join(vocabulary[i] for i in heaviest if 3 * centre[i] >= centre.max())
+
+
 def _fit(notes: DataFrame, counts: CountVectorizerModel, topics: int, seed: int) -> PipelineModel:
     stages = [
         counts,

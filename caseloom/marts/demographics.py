@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.marts.activity import embedded_activity
 from caseloom.model.dimensions import Dimensions
 from caseloom.model.entities import AFFECTED, PROGRESS, REQUESTS
 from caseloom.operators.lookup import look_up, update_from
-from caseloom.operators.skew import spread_join
+from caseloom.operators.skew import reusable, spread_join
 from caseloom.plans.load import load_table
 from caseloom.plans.people import AS_AFFECTED, enrich_people
 from caseloom.plans.requests import with_classification, with_state
@@ -65,9 +66,11 @@ def build_timeline(
     """
     person = [F.col(field).alias(name) for name, field in PERSON_COLUMNS.items()]
     linked = people.select(F.col("solicitud_id").alias("id_solicitud"), *person)
+    linked = linked.where(not_null("id_solicitud"))
     entries = progress.groupBy(F.col("solicitud_id").alias("id_solicitud"))
     sized = requests.join(entries.agg(F.count("*").alias("entries")), "id_solicitud", "left")
-    subjects = materialize(linked.join(sized, "id_solicitud"), "subjects")
+    subjects = spread_join(reusable(linked, "people"), sized, "id_solicitud")
+    subjects = materialize(subjects, "subjects")
 
     steps = activity.withColumnsRenamed({"solicitud_id": "id_solicitud", "detalle": "metadato"})
     states, types = dimensions("avanceestados"), dimensions("tipometadato")

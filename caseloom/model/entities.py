@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +59,11 @@ class Entity:
     def stored_columns(self) -> list[str]:
         return [*self.columns, *self.id_lists]
 
+    def with_column(self, name: str, path: str, compute: Callable[[Column], Column]) -> Entity:
+        """This entity with one more table column, computed from the document field at `path`."""
+        columns, computed = {**self.columns, name: path}, {**self.computed, name: compute}
+        return replace(self, columns=columns, computed=computed)
+
     def flatten(self, documents: DataFrame) -> DataFrame:
         """Add the table's columns to cleaned documents, keeping their other fields."""
         documents = clean.parse_audit_stamps(clean.normalize_ids(documents))
@@ -67,7 +72,7 @@ class Entity:
         derived = {
             name: self.computed[name](F.col(path)) if name in self.computed else path
             for name, path in self.columns.items()
-            if name != path.lower()
+            if name in self.computed or name != path.lower()
         }
         return clean.lower_case_columns(clean.scrub_missing(derive_columns(documents, derived)))
 

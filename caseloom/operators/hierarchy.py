@@ -34,16 +34,18 @@ def walk_hierarchy(nodes: DataFrame, parent: str, totals: Sequence[str] = ()) ->
         *[F.col("_id").alias(name) for name in ("top", "first_above", "first_below")],
         *totals,
     )
-    reach, targets_before = 1, None
+    reach, climbing_before, targets_before = 1, None, None
     while True:
         state = materialize(_double_reach(state, totals), "hierarchy")
         reach *= 2
         climbing, targets = state.agg(F.count("jump"), F.count_if("pointed_at")).first()
-        # The set of nodes pointed at shrinks until only the nodes on loops are left.
+        # If no node reached a root in this pass, the others never will. Totals have to wait until
+        # the set of nodes pointed at has shrunk to the loops and each loop has been gone around.
         only_loops_left = targets == targets_before and reach >= targets
-        if not climbing or only_loops_left:
+        settled = only_loops_left if totals else climbing == climbing_before
+        if settled or not climbing:
             return _settle(nodes, state, totals)
-        targets_before = targets
+        climbing_before, targets_before = climbing, targets
 
 
 def _double_reach(state: DataFrame, totals: Sequence[str]) -> DataFrame:

@@ -38,13 +38,14 @@ class Staged:
 def stage_collections(
     source: Source,
     warehouse: Warehouse,
-    collections: Sequence[str] | None = None,
+    collections: Sequence[str | Entity] = entities.ENTITIES,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Replace the staged files of the named main collections, by default of all five."""
-    chosen = entities.ENTITIES
-    if collections is not None:
-        chosen = [entities.entity_named(name) for name in dict.fromkeys(collections)]
+    """Replace the staged files of the given main collections, by default of all five.
+
+    Pass an `Entity` instead of a name to stage columns of your own; see `Entity.with_column`.
+    """
+    chosen = {entities.entity_named(one) if isinstance(one, str) else one for one in collections}
 
     def stage(entity: Entity) -> None:
         flat = entity.flatten(source.read(entity.collection))

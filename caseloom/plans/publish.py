@@ -1,10 +1,11 @@
-"""Loading staged documents into the relational database that dashboards read."""
+"""Loading staged documents and finished marts into the relational database that dashboards read."""
 
 from __future__ import annotations
 
 import logging
 import re
 import uuid
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,13 @@ def publish_documents(database: Database, staged: Staged, batch_rows: int = BATC
     return written
 
 
+def publish_tables(warehouse: Warehouse, database: Database, tables: Iterable[str]) -> None:
+    """Replace the database's copy of each named warehouse table, such as the marts."""
+    for table in tables:
+        written = database.replace(table, warehouse.read(table))
+        log.info("%d rows written to the database table %s", written, table)
+
+
 def trial_database(spark: SparkSession) -> Database:
     """A new in-memory Derby database inside Spark's own process; no server and no port."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):

@@ -27,6 +27,8 @@ from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
+MARTS = (demographics.TABLE, interventions.TABLE, benefits.TABLE)
+
 # The tables that a run maintains, each with the column that holds a request's id, if any.
 REQUEST_ID_COLUMNS = {
     "solicitudes": "_id",

@@ -129,7 +129,7 @@ def feed_follow_ups(
 
 
 def pair_timely_follow_ups(
-    requests: DataFrame, entries: DataFrame, warehouse: Warehouse, hours: int = 48, salts: int = 4
+    requests: DataFrame, entries: DataFrame, warehouse: Warehouse, hours: int = 48, salts: int = 8
 ) -> DataStreamWriter:
     """Append each entry that follows an urgent request within `hours`, whichever arrives first.
 

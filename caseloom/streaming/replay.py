@@ -12,10 +12,11 @@ from caseloom.sources.collections import Source
 from caseloom.sources.scratch import scratch_folder
 
 BATCHES = 3
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def replay(source: Source, collection: str, batches: int = BATCHES) -> DataFrame:
-    """A collection as a stream of about `batches` batches, with its declared schema.
+    """A collection as a stream of about `batches` batches, more if it is very large.
 
     A file stream takes whole files. A collection kept in enough Parquet files is read where it is;
     any other is first dealt into files in the shared folder, which needs no shuffle.
@@ -28,7 +29,7 @@ def replay(source: Source, collection: str, batches: int = BATCHES) -> DataFrame
         dealt.write.parquet(folder, partitionBy="delivery")
         file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    per_batch = max(1, math.ceil(file_count / batches))
+    per_batch = min(max(1, math.ceil(file_count / batches)), _MAX_FILES_PER_BATCH)
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 

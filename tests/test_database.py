@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from caseloom.plans.publish import load_into_database, trial_database
+from caseloom.plans.publish import load_into_database, publish_tables, trial_database
 from caseloom.sources.database import Database
 from tests.support import frame, reading, tuples
 
@@ -50,6 +50,15 @@ def test_rows_that_a_retried_task_inserts_twice_are_merged_once(spark, database)
     assert tuples(database.read("t", "_id")) == [("a", "x"), ("b", "y")]
 
 
+def test_a_published_mart_replaces_the_last_one_and_keeps_equal_rows(spark, database, warehouse):
+    at = datetime(2024, 3, 1, 1, 2, 3, 456789)
+    for rows in ([("old", None)], [(None, None), ("x", at), ("x", at)], []):
+        warehouse.table("mart").replace(frame(spark, "Texto string, at timestamp_ntz", rows))
+        publish_tables(warehouse, database, ["mart"])
+        copy = spark.read.option("preferTimestampNTZ", True).jdbc(database.url, "mart")
+        assert (copy.columns, tuples(copy)) == (["texto", "at"], rows)
+
+
 def test_unsafe_names_are_refused(spark, database):
     with pytest.raises(ValueError, match="table name"):
         database.merge("t; DROP TABLE t", frame(spark, ROW, []), "_id")

@@ -39,6 +39,14 @@ def test_staging_keeps_other_fields_and_is_replaced_even_by_nothing(make_source,
         stage_collections(source, warehouse, [""])
 
 
+def test_a_callers_own_column_is_staged_and_loaded(make_source, warehouse):
+    entity = REQUESTS.with_column("lugar_mayusculas", "lugar.nombre", F.upper)
+    source = make_source(peticions=[{"_id": "r", "lugar": {"nombre": "Azul"}}])
+    stage_collections(source, warehouse, [entity])
+    merge_documents(warehouse, staged_full_reading(warehouse, entity))
+    assert tuples(warehouse.read("solicitudes"), "lugar", "lugar_mayusculas") == [("Azul", "AZUL")]
+
+
 def test_every_delivered_row_is_accounted_for(spark, warehouse):
     delivered = [
         *[reading(1, "avances", {"_id": "v"})] * 3,
