@@ -44,7 +44,7 @@ def _known_at_intake() -> dict[str, Column]:
 def with_days_to_close(requests: DataFrame, entries: DataFrame, states: DataFrame) -> DataFrame:
     """Requests that have an intake, with `actual_days` to their first closing entry, or null."""
     closing = states.where(F.col("nombre").isin(*CLOSED_STATES)).select("_id").toDF("estado")
-    closings = spread_join(entries.select("peticion", "estado", "fecha"), closing, "estado")
+    closings = spread_join(entries.select("_id", "peticion", "estado", "fecha"), closing, "estado")
     taken_in = requests.where(not_null("fechaIngreso"))
     intakes = taken_in.select(F.col("_id").alias("peticion"), "fechaIngreso")
     days = (

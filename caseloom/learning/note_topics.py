@@ -74,7 +74,7 @@ def track_topics(
     wordings = written.select("note", "descripcion").distinct()
     themes = materialize(assign_topics(wordings, warehouse, topics), "themes")
 
-    dated = written.select("note", "peticion", month_of("fecha").alias("month_start"))
+    dated = written.select("_id", "note", "peticion", month_of("fecha").alias("month_start"))
     themed = spread_join(dated, themes, "note").groupBy("peticion", "month_start", "topic", "terms")
     placed = look_up(themed.count(), "peticion", requests, {"area_id": "area"})
     counts = placed.groupBy("area_id", "month_start", "topic", "terms")

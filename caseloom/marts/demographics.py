@@ -108,13 +108,16 @@ def build_demographics(
 def refresh_request_columns(
     mart: DataFrame, requests: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
-    """The same mart rows with the request columns brought up to date.
+    """The stored mart's rows with the request columns brought up to date.
 
     A request that has no state label leaves the mart's as it is.
     """
     current = request_attributes(requests, dimensions)
     values = {name: name for name in REQUEST_COLUMNS}
-    before = mart.withColumn("_state_before", F.col("ultimo_estado"))
+    # Equal rows need an id to be dealt over tasks by. Their place in the stored files is one.
+    before = mart.withColumns(
+        {"_id": F.monotonically_increasing_id(), "_state_before": F.col("ultimo_estado")}
+    )
     after = update_from(before, "id_solicitud", current, values, "id_solicitud")
     state = F.coalesce("ultimo_estado", "_state_before")
     return after.withColumn("ultimo_estado", state).select(mart.columns)

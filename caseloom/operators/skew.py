@@ -97,7 +97,8 @@ def spread_join(
 
     A small `few` is broadcast. Otherwise the rows of each hot key are dealt over several tasks and
     its partners in `few` are copied to each of them. Rows are dealt by a hash of `spread_by`
-    (default: all columns), not at random, so that a retried task sends them the same way.
+    (default: all columns), which should tell them apart. A random salt would not do: a retried
+    task has to send its rows the same way.
 
     If the join multiplies rows, name in `partners` a column of `few` that says how many rows of
     `many` each one meets. Keys are then judged by the rows they give, not by the rows they bring.

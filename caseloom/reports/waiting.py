@@ -27,9 +27,9 @@ def entry_ages(requests: DataFrame, entries: DataFrame) -> DataFrame:
     Entries dated before the intake, or not at all, are left out.
     """
     intakes = requests.select(F.col("_id").alias("peticion"), "fechaIngreso")
-    dated = entries.select("peticion", "estado", "fecha").where(not_null("peticion", "fecha"))
+    dated = entries.select("_id", "peticion", "estado", "fecha")
     age = whole_seconds(F.col("fechaIngreso"), F.col("fecha")).alias("age")
-    joined = spread_join(dated, intakes, "peticion", spread_by=["fecha"])
+    joined = spread_join(dated, intakes, "peticion", spread_by=["_id"])
     return joined.where(F.col("fecha") >= F.col("fechaIngreso")).select("peticion", "estado", age)
 
 

@@ -17,14 +17,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, under the cluster's shared checkpoint folder.
 
-    Only a session on a single machine may leave that folder unset; it gets a temporary one.
+    Each application has one sub-folder there, which can be expired once it has ended. Only a
+    session on a single machine may leave the checkpoint folder unset; it gets a temporary one.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = f"file://{_local_folder().name}"
-    return join_path(root, f"{purpose}-{uuid.uuid4().hex}")
+    application = f"caseloom-{spark.sparkContext.applicationId}"
+    return join_path(root, application, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
