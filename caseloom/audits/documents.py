@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import iso_timestamp
-from caseloom.functions.documents import fields_of, json_kind
+from caseloom.functions.documents import fields_of, string_at
 from caseloom.operators.clean import AUDIT_STAMP_MARK
 from caseloom.operators.documents import described_fields, parse_documents
 from caseloom.operators.sequences import with_group_totals
@@ -22,8 +22,7 @@ def find_audit_stamps(readings: DataFrame, names: Sequence[str] | None = None) -
     )
     name, value = F.col("campo"), F.col("value")
     wanted = F.lower(name).contains(AUDIT_STAMP_MARK) if names is None else name.isin(list(names))
-    text = F.when(json_kind(value) == "string", value.cast("string"))
-    stamps = fields.where(wanted).withColumn("value", text).distinct()
+    stamps = fields.where(wanted).withColumn("value", string_at(value)).distinct()
     return stamps.select("seq", "coleccion", "campo", iso_timestamp(value).alias("instante"))
 
 

@@ -112,9 +112,10 @@ def find_kept_deletions(readings: DataFrame) -> DataFrame:
 
 def find_shared_attributes(entries: DataFrame) -> DataFrame:
     """Element ids that several entries carry, of which the attribute table keeps only one."""
-    elements = unnest_attributes(entries, [F.col("_id").alias("avance_id")], with_ids=True)
+    required = ["_id", "tipometadato_id"]
     return (
-        elements.where(not_null("_id", "tipometadato_id"))
+        unnest_attributes(entries, [F.col("_id").alias("avance_id")], required)
+        .where(not_null(*required))
         .groupBy("_id", "avance_id")
         .count()
         .groupBy("_id")

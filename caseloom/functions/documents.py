@@ -6,7 +6,7 @@ field has the wrong kind. Parsing into a variant first lets each field be judged
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def parse_object(text: Column) -> Column:
         whole = (_get(items, "$[1]", "string") == seal) & _is_object(items, "$[0]")
         return F.when(whole, _get(items, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return _computed_once(sealed, unseal)
 
 
 def decode_field(
@@ -57,26 +57,31 @@ def decode_field(
 
 
 def _decode_scalar(value: Column, path: str, wanted: T.DataType, takes_integer: bool) -> Column:
-    text = _get(value, path, "string")
-    kind = F.schema_of_variant(_get(value, path, "variant"))
+    def is_kind(kind: str) -> Column:
+        return F.schema_of_variant(_get(value, path, "variant")) == kind
+
     if isinstance(wanted, T.StringType):
-        plain = kind.isin("STRING", "BIGINT") if takes_integer else kind == "STRING"
-        wrapped = kind == "OBJECT<`$oid`: STRING>"
-        return F.when(plain, text).when(wrapped, _get(value, f'{path}["$oid"]', "string"))
-    if isinstance(wanted, T.TimestampNTZType):
-        return F.when(kind == "STRING", F.transform(F.array(text), iso_timestamp)[0])
+        other = F.when(is_kind("OBJECT<`$oid`: STRING>"), string_at(value, f'{path}["$oid"]'))
+        if takes_integer:
+            other = other.when(is_kind("BIGINT"), _get(value, path, "string"))
+        return F.coalesce(string_at(value, path), other)
+    if isinstance(wanted, (T.TimestampNTZType, T.DateType)):
+        return _computed_once(string_at(value, path), iso_timestamp).cast(wanted)
     if isinstance(wanted, T.BooleanType):
-        return F.when(kind == "BOOLEAN", text == "true")
+        return F.when(is_kind("BOOLEAN"), _get(value, path, "boolean"))
     if isinstance(wanted, T.IntegralType):
+        text = _get(value, path, "string")
         whole = text.rlike(r"\A-?[0-9]+(\.0+)?\z")
         return F.when(whole, F.substring_index(text, ".", 1).try_cast(wanted))
     raise TypeError(f"Documents cannot hold a field of type {wanted.simpleString()}")
 
 
-def string_field(document: Column, name: str) -> Column:
-    """A top-level field if its value is a JSON string, else null."""
-    value = _get(document, f'$["{name}"]', "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_at(value: Column, path: str = "$") -> Column:
+    """The JSON string at `path`, null for any other kind of value.
+
+    Every kind of value converts to text, but only a string converts to bytes.
+    """
+    return _get(value, path, "binary").cast("string")
 
 
 def fields_of(document: Column) -> Column:
@@ -107,6 +112,11 @@ def json_kind(value: Column) -> Column:
     return F.coalesce(F.try_element_at(kinds, outer_type), F.lit("number"))
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without evaluating `value` again in each branch that mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _get(value: Column, path: str, as_type: str) -> Column:
     return F.try_variant_get(value, path, as_type)
 

@@ -20,26 +20,24 @@ from caseloom.sources.collections import Source
 from caseloom.sources.tables import Table, Warehouse
 
 VALUE_COLUMNS = ("tipometadato_id", "detalle", "fecha")
+_ELEMENT_FIELDS = {"_id": "_id", "tipometadato_id": "tipo", "detalle": "detalle", "fecha": "fecha"}
 
 
 def unnest_attributes(
     documents: DataFrame,
     keep: Sequence[Column | str],
-    with_ids: bool = False,
+    columns: Sequence[str] = VALUE_COLUMNS,
     pad_empty: bool = False,
 ) -> DataFrame:
-    """One row per element of `metadatos`: `keep`, `ordinal`, the `VALUE_COLUMNS` and maybe `_id`.
+    """One row per element of `metadatos`: `keep`, `ordinal` and the element's `columns`.
 
     Zipping the wanted fields, rather than exploding whole elements, keeps the others out of the
     scan.
     """
-    names = {"tipometadato_id": "tipo", "detalle": "detalle", "fecha": "fecha"}
-    if with_ids:
-        names = {"_id": "_id", **names}
-    elements = F.arrays_zip(*[F.col(f"metadatos.{field}").alias(n) for n, field in names.items()])
-    unnested = unnest(documents, elements, keep, pad_empty=pad_empty)
+    fields = [F.col(f"metadatos.{_ELEMENT_FIELDS[name]}").alias(name) for name in columns]
+    unnested = unnest(documents, F.arrays_zip(*fields), keep, pad_empty=pad_empty)
     flat = unnested.select(*unnested.columns[:-1], "element.*")
-    return flat.withColumn("fecha", leading_date(F.col("fecha")))
+    return flat.withColumn("fecha", leading_date(F.col("fecha"))) if "fecha" in columns else flat
 
 
 def merge_attributes(warehouse: Warehouse, staged: Staged, label: str = "") -> int:
@@ -55,7 +53,7 @@ def merge_attributes(warehouse: Warehouse, staged: Staged, label: str = "") -> i
         F.col(staged.attribute_order).alias("reading"),
         "source_file",
     ]
-    elements = unnest_attributes(staged.rows, keep, with_ids=True)
+    elements = unnest_attributes(staged.rows, keep, ["_id", *VALUE_COLUMNS])
     usable = F.col("_id").isNotNull() & F.col("tipometadato_id").isNotNull()
 
     def merge() -> None:

@@ -45,6 +45,8 @@ def stage_collections(
 
     Pass an `Entity` instead of a name to stage columns of your own; see `Entity.with_column`.
     """
+    if isinstance(collections, str):
+        collections = [collections]
     chosen = {entities.entity_named(one) if isinstance(one, str) else one for one in collections}
 
     def stage(entity: Entity) -> None:

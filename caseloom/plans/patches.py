@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.functions.documents import string_field
+from caseloom.functions.documents import string_at
 from caseloom.operators.documents import parse_documents, unnest_fields
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
@@ -30,7 +30,7 @@ def apply_patches(warehouse: Warehouse, collection: str, patches: DataFrame, key
     unreadable or have no text `key` go to the report `<collection>_dropped`.
     """
     table = warehouse.table(collection)
-    parsed = parse_documents(patches).withColumn(key, string_field(F.col("parsed"), key))
+    parsed = parse_documents(patches).withColumn(key, string_at(F.col("parsed"), f'$["{key}"]'))
 
     def merge() -> None:
         fields = unnest_fields(parsed.where(F.col(key).isNotNull()), [key, "seq"])

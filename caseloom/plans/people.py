@@ -56,25 +56,23 @@ def link_people(people: DataFrame, requests: DataFrame, role: Role) -> DataFrame
     Claims are reduced to one per person before the shuffle, however many requests name someone.
     """
     ids = present_ids(F.col(role.id_list))
-    shared = requests.where(F.size(ids) > 1).select(
-        F.explode(role.id_list).alias("person"), F.lit(True).alias("shared"), "_id"
-    )
-    return _apply_claims(people, shared.unionByName(_sole_claims(requests, role)))
+    named = F.concat(F.array(role.single_id), F.when(F.size(ids) > 1, ids).otherwise(F.array()))
+    claims = with_single_ids(requests, [role]).select("_id", F.posexplode(named))
+    return _apply_claims(people, claims.select("_id", "col", F.col("pos") > 0))
 
 
 def link_batch(people: DataFrame, requests: DataFrame, role: Role, batch_size: int) -> DataFrame:
     """Link people from only the `batch_size` single-person requests with the smallest ids."""
     if batch_size < 0:
         raise ValueError("batch_size must not be negative")
-    return _apply_claims(people, _sole_claims(requests, role).orderBy("_id").limit(batch_size))
-
-
-def _sole_claims(requests: DataFrame, role: Role) -> DataFrame:
-    claim = [F.col(role.single_id).alias("person"), F.lit(False).alias("shared"), "_id"]
-    return with_single_ids(requests, [role]).select(claim).where(not_null("person"))
+    singles = with_single_ids(requests, [role]).where(not_null(role.single_id))
+    claims = singles.select("_id", role.single_id, F.lit(False))
+    return _apply_claims(people, claims.orderBy("_id").limit(batch_size))
 
 
 def _apply_claims(people: DataFrame, claims: DataFrame) -> DataFrame:
+    """`claims` has a request's id, a person's id and whether the request names several people."""
+    claims = claims.toDF("_id", "person", "shared")
     winners = claims.groupBy("person").agg(F.max(F.struct("shared", "_id")).alias("winner"))
     return update_from(people, "_id", winners, {"solicitud_id": "winner._id"}, "person")
 

@@ -54,7 +54,7 @@ def dominant_values(entries: DataFrame, min_share: float = 0.02) -> DataFrame:
     Frequent values collapse before the shuffle, so counting exactly costs no more than a sketch's
     second pass would.
     """
-    values = unnest_attributes(entries, []).select("tipometadato_id", "detalle")
+    values = unnest_attributes(entries, [], ["tipometadato_id", "detalle"]).drop("ordinal")
     values = values.where(not_null(*values.columns))
     counts = values.groupBy(values.columns).count().toDF("tipo", "detalle", "occurrences")
     counts = reusable(counts, "value-counts")

@@ -16,7 +16,7 @@ from caseloom.plans.nightly import ACCEPTED, documents_of, triage
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
 from caseloom.sources.tables import Warehouse
-from caseloom.streaming.replay import drain, replay
+from caseloom.streaming.replay import backfill
 from caseloom.streaming.sinks import LiveTable, batch_label, writer_for
 
 QUARANTINE = "quarantine"
@@ -85,7 +85,8 @@ def upsert_documents(
 def stream_document_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the stream of raw documents and list every reading with its verdict."""
     warehouse = Warehouse.scratch(spark)
-    drain(land_documents(replay(Source(spark, source_dir), "relecturas"), warehouse))
+    job = partial(land_documents, warehouse=warehouse)
+    backfill(Source(spark, source_dir), ["relecturas"], job)
     landed = landed_documents(warehouse)
     return landed.select("seq", "coleccion", "corrida", "document_id", "verdict")
 
@@ -93,6 +94,7 @@ def stream_document_intake(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_request_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The request table kept current from the stream; it ends as the nightly load would."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    readings = replay(source, "relecturas")
-    drain(upsert_documents(readings, source.rows(REQUESTS), warehouse, REQUESTS))
+    first_rows = source.rows(REQUESTS)
+    job = partial(upsert_documents, first_rows=first_rows, warehouse=warehouse, entity=REQUESTS)
+    backfill(source, ["relecturas"], job)
     return live_table(warehouse, REQUESTS).read()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from caseloom.plans.requests import first_entry_order
 from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
-from caseloom.streaming.replay import drain, replay
+from caseloom.streaming.replay import backfill
 from caseloom.streaming.sinks import LiveTable, append_to_table, update_live_table
 
 # Each live table's name and key.
@@ -172,36 +173,37 @@ def read_live(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame
 def stream_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily counts of progress entries for each staff area, built up from the stream."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    drain(count_daily_activity(replay(source, "avances"), source.read("usuarios"), warehouse))
+    job = partial(count_daily_activity, users=source.read("usuarios"), warehouse=warehouse)
+    backfill(source, ["avances"], job)
     return read_live(warehouse, *DAILY_ACTIVITY)
 
 
 def stream_request_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each request's creator and current state, from entries that arrive out of order."""
     warehouse = Warehouse.scratch(spark)
-    drain(track_request_status(replay(Source(spark, source_dir), "avances"), warehouse))
+    job = partial(track_request_status, warehouse=warehouse)
+    backfill(Source(spark, source_dir), ["avances"], job)
     return read_live(warehouse, *REQUEST_STATUS)
 
 
 def stream_benefit_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benefit outcomes built up from the stream; they end as in the benefits mart."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    requests = interventions.classed_requests(source)
-    drain(track_benefit_results(replay(source, "avances"), requests, source.dimension, warehouse))
+    static = interventions.classed_requests(source), source.dimension
+    backfill(source, ["avances"], lambda rows: track_benefit_results(rows, *static, warehouse))
     return read_live(warehouse, *BENEFIT_RESULTS)
 
 
 def stream_interventions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live feed of one area's reminders and reports."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    requests = interventions.classed_requests(source)
-    drain(feed_follow_ups(replay(source, "avances"), requests, source.dimension, warehouse))
+    static = interventions.classed_requests(source), source.dimension
+    backfill(source, ["avances"], lambda rows: feed_follow_ups(rows, *static, warehouse))
     return warehouse.read(FOLLOW_UP_FEED)
 
 
 def stream_timely_follow_ups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Urgent requests paired with the entries that follow within 48 hours, from two streams."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    requests, entries = replay(source, "peticions"), replay(source, "avances")
-    drain(pair_timely_follow_ups(requests, entries, warehouse))
+    backfill(source, ["peticions", "avances"], partial(pair_timely_follow_ups, warehouse=warehouse))
     return warehouse.read(TIMELY_FOLLOW_UPS)

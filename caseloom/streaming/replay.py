@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from caseloom.session import run_together, shuffle_tasks
 from caseloom.sources.collections import Source
+from caseloom.sources.files import input_bytes
 from caseloom.sources.scratch import scratch_folder
 
 BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
+_BYTES_PER_STATE_PARTITION = 8 * 1024 * 1024
 
 
 def replay(source: Source, collection: str, batches: int = BATCHES) -> DataFrame:
@@ -36,3 +41,23 @@ def replay(source: Source, collection: str, batches: int = BATCHES) -> DataFrame
 def drain(job: DataStreamWriter) -> None:
     """Run a streaming job over everything that has arrived so far, then stop it."""
     job.trigger(availableNow=True).start().awaitTermination()
+
+
+def backfill(
+    source: Source, collections: Sequence[str], job: Callable[..., DataStreamWriter]
+) -> None:
+    """Replay the collections through `job`, which takes one stream for each, until they run out.
+
+    Adaptive execution cannot merge a stream's state partitions, and each costs files in every
+    batch. So a backfill takes no more of them than its input and the cluster's cores call for.
+    """
+    spark = source.spark
+    writer = job(*run_together(spark, [partial(replay, source, name) for name in collections]))
+    size = sum(input_bytes(source.read(name)) for name in collections)
+    needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    configured = shuffle_tasks(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(needed, configured))
+    try:
+        drain(writer)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)

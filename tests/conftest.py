@@ -3,14 +3,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from caseloom.operators.skew import MIN_PIECE_SETTING, SMALL_INPUT_SETTING
 from caseloom.session import build_session
 from caseloom.sources import files
 from caseloom.sources.collections import Source
 from caseloom.sources.tables import Warehouse
-from tests.support import Stop, write_source
+from tests.support import Stop, plan_of, write_source
 
 # With these, a few rows are handled as a large table with hot keys would be.
 AS_IF_LARGE = {
@@ -78,6 +78,20 @@ def make_source(spark: SparkSession, tmp_path_factory) -> Callable[..., Source]:
     return make
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch) -> list[str]:
+    """Gathers the physical plan of everything that is written as Parquet during the test."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def stop_at(monkeypatch) -> Callable[..., None]:
     """Stops the job once, just before or after it publishes a write whose path has `marker`."""

@@ -51,6 +51,10 @@ def _comparable(value: object) -> object:
     return repr(value) if isinstance(value, (list, dict)) else value
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,41 +1,21 @@
-"""Physical plans read only what they need and avoid the operators that do not scale."""
+"""Physical plans read only what they need."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from caseloom.catalog import all_queries
-from tests.support import data_folder
-
-QUERIES = all_queries()
-ANALYSES = [
-    name
-    for name, query in QUERIES.items()
-    if re.search("marts|audits|reports|linkage", query.__module__)
-]
+from tests.support import data_folder, plan_of
 
 
 @pytest.fixture
-def plans_of(spark, configure, monkeypatch):
+def plans_of(spark, written_plans):
     """The plans of everything a query writes on the way, and of its result."""
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    plans, write = [], DataFrameWriter.parquet
-
-    def plan(rows: DataFrame) -> str:
-        return rows._jdf.queryExecution().executedPlan().toString()
-
-    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(plan(writer._df))
-        write(writer, *arguments, **options)
 
     def run(name: str) -> str:
-        result = QUERIES[name](spark, data_folder("sf0.001"))
-        return "\n".join([*plans, plan(result)])
+        result = all_queries()[name](spark, data_folder("sf0.001"))
+        return "\n".join([*written_plans, plan_of(result)])
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return run
 
 
@@ -43,13 +23,6 @@ def scans(plans: str, collection: str) -> list[str]:
     return [line for line in plans.splitlines() if f"/{collection}.parquet" in line]
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_row_udf_or_global_window(plans_of, name):
-    plans = plans_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans)
-
-
 def test_staging_a_full_reading_needs_no_shuffle(plans_of):
     assert "Exchange" not in plans_of("extract_requests")
 

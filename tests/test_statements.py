@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from caseloom.catalog import all_queries
 from caseloom.statements import has_statement
 from tests.scenarios import Untidy
-from tests.support import assert_same_rows, data_folder, expected_rows, rows_of, write_source
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    expected_rows,
+    plan_of,
+    rows_of,
+    write_source,
+)
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -19,11 +28,14 @@ def untidy_folder(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_data(spark, name):
+def test_on_the_sample_data_with_plans_that_scale(spark, written_plans, name):
     folder = data_folder("sf0.01")
-    expected = expected_rows(folder, name)
+    expected, result = expected_rows(folder, name), QUERIES[name](spark, folder)
+    plans = "\n".join([*written_plans, plan_of(result)])
     assert expected.counts
-    assert_same_rows(rows_of(QUERIES[name](spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -29,7 +29,6 @@ class Inbox:
         return self.spark.readStream.schema(self.schema).parquet(self.folder)
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["mid_write", "before_commit"])
 @pytest.mark.parametrize(
     "name",
     [
@@ -41,17 +40,17 @@ class Inbox:
         "stream_timely_follow_ups",
     ],
 )
-def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(
-    spark, make_source, stop_at, monkeypatch, name, published
+def test_stops_during_and_after_a_write_lose_and_double_nothing(
+    spark, make_source, stop_at, monkeypatch, name
 ):
-    def drain_with_a_stop(job) -> None:
-        stop_at("batch-1", published)
-        with pytest.raises(StreamingQueryException):
-            drain(job)
+    def drain_with_stops(job) -> None:
+        for published in (False, True):
+            stop_at("batch-1", published)
+            with pytest.raises(StreamingQueryException, match="Stop"):
+                drain(job)
         drain(job)
 
-    for module in (documents, progress):
-        monkeypatch.setattr(module, "drain", drain_with_a_stop)
+    monkeypatch.setattr("caseloom.streaming.replay.drain", drain_with_stops)
     folder = make_source(**Untidy(seed=2).collections()).folder
     assert_same_rows(rows_of(all_queries()[name](spark, folder)), expected_rows(folder, name))
 

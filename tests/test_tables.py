@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseloom.operators.merge import upsert
 from caseloom.sources.buckets import BUCKET_BYTES_SETTING
 from caseloom.sources.scratch import materialize, scratch_folder
-from tests.support import Stop, frame, tuples
+from tests.support import Stop, frame, plan_of, tuples
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, warehouse):
@@ -60,8 +60,8 @@ def test_a_large_keyed_table_is_merged_without_shuffling_it(spark, configure, wa
     file_count = len(table.replace(materialize(rows, "test")).inputFiles())
     incoming = frame(spark, "_id string, id long, seq int", [("7", -7, 1), ("new", -1, 2)])
 
-    plan = upsert(table.read(), incoming, "_id", ["seq"])._jdf.queryExecution().executedPlan()
-    above_the_stored_scan, bucketed, _ = plan.toString().partition("Bucketed: true")
+    plan = plan_of(upsert(table.read(), incoming, "_id", ["seq"]))
+    above_the_stored_scan, bucketed, _ = plan.partition("Bucketed: true")
     assert bucketed and "Exchange" not in above_the_stored_scan
 
     merged = table.update(lambda stored: upsert(stored, incoming, "_id", ["seq"]))
@@ -79,7 +79,7 @@ def test_working_files_go_under_the_sessions_checkpoint_folder(spark):
 
 def test_only_a_single_machine_may_go_without_a_checkpoint_folder():
     def session(master: str) -> SimpleNamespace:
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master=master, applicationId="a", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert scratch_folder(session("local[2]"), "test").startswith("file://")
