@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,66 +15,67 @@ from caseloom.functions.text import present_ids
 from caseloom.operators.skew import reusable, spread_join
 from caseloom.sources.collections import Source
 
-# For each collection, the fields that hold ids and the collection that those ids belong to.
-FOREIGN_KEYS = {
-    "peticions": {
-        "area": "areas",
-        "usuario": "usuarios",
-        "solicitante": "solicitantes",
-        "afectadas": "personaafectadas",
-        "responsables": "personaresponsables",
-        "estado": "avanceestados",
-        "canal": "canals",
-        "tipo": "tipopeticions",
-    },
-    "avances": {
-        "peticion": "peticions",
-        "usuario": "usuarios",
-        "estado": "avanceestados",
-        "metadatos.tipo": "tipometadatos",
-    },
-    "personaafectadas": {
-        "tipoIdentificacionId": "tipoidentificacions",
-        "infoDemografica.generoId": "generos",
-    },
-}
-
-
-def count_orphans(source: Source) -> DataFrame:
+
+class ForeignKey(NamedTuple):
+    """A field, or list, in the collection `origin` that holds ids of the collection `target`."""
+
+    origin: str
+    campo: str
+    target: str
+
+
+FOREIGN_KEYS = (
+    ForeignKey("peticions", "area", "areas"),
+    ForeignKey("peticions", "usuario", "usuarios"),
+    ForeignKey("peticions", "solicitante", "solicitantes"),
+    ForeignKey("peticions", "afectadas", "personaafectadas"),
+    ForeignKey("peticions", "responsables", "personaresponsables"),
+    ForeignKey("peticions", "estado", "avanceestados"),
+    ForeignKey("peticions", "canal", "canals"),
+    ForeignKey("peticions", "tipo", "tipopeticions"),
+    ForeignKey("avances", "peticion", "peticions"),
+    ForeignKey("avances", "usuario", "usuarios"),
+    ForeignKey("avances", "estado", "avanceestados"),
+    ForeignKey("avances", "metadatos.tipo", "tipometadatos"),
+    ForeignKey("personaafectadas", "tipoIdentificacionId", "tipoidentificacions"),
+    ForeignKey("personaafectadas", "infoDemografica.generoId", "generos"),
+)
+
+
+def count_orphans(source: Source, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Per foreign key: all values, the null ones and those that point at nothing.
 
     Each collection is scanned once for all its keys, and values are counted before they are looked
     up, so an id that is used very often is looked up once.
     """
-    links = [(o, f, target) for o, keys in FOREIGN_KEYS.items() for f, target in keys.items()]
-    targets = sorted({target for _, _, target in links})
 
     def values_in(origin: str) -> DataFrame:
         documents = source.read(origin)
-        tagged = [_tagged(documents, f, n) for n, (o, f, _) in enumerate(links) if o == origin]
-        return documents.select(F.inline(F.concat(*tagged)))
+        own = [_tagged(documents, k.campo, n) for n, k in enumerate(keys) if k.origin == origin]
+        return documents.select(F.inline(F.concat(*own)))
 
     def ids_in(target: str) -> DataFrame:
-        number = F.lit(targets.index(target)).alias("target")
-        return source.read(target).select(number, F.col("_id").alias("value"), "_id")
-
-    def per_link(values: list) -> Column:
-        return F.lit(values)[F.col("link")]
-
-    used = reduce(DataFrame.unionByName, map(values_in, FOREIGN_KEYS))
-    used = used.groupBy("link", "value").count()
-    unused = source.spark.range(len(links)).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
-    used = used.union(unused).withColumn("target", per_link([targets.index(k[2]) for k in links]))
-    known = reduce(DataFrame.unionByName, map(ids_in, targets))
+        ids = source.read(target).select("_id")
+        return ids.withColumns({"target": F.lit(target), "value": F.col("_id")})
+
+    used = reduce(DataFrame.union, map(values_in, {key.origin for key in keys}))
+    known = reduce(DataFrame.union, map(ids_in, {key.target for key in keys}))
+    # A key that holds no value at all still gets its row of zeros.
+    zeros = source.spark.range(len(keys)).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    names = {
+        part: F.lit([getattr(key, part) for key in keys])[F.col("link")]
+        for part in ForeignKey._fields
+    }
 
     uses, is_null = F.col("count"), F.col("value").isNull()
     is_orphan = ~is_null & F.col("_id").isNull()
     return (
-        used.join(known, ["target", "value"], "left")
-        .groupBy(
-            per_link([origin for origin, _, _ in links]).alias("origin"),
-            per_link([field for _, field, _ in links]).alias("campo"),
-        )
+        used.groupBy("link", "value")
+        .count()
+        .union(zeros)
+        .withColumns(names)
+        .join(known, ["target", "value"], "left")
+        .groupBy("origin", "campo")
         .agg(
             F.sum(uses).alias("refs"),
             F.sum(F.when(is_null, uses).otherwise(0)).alias("null_refs"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,19 +73,11 @@ def propose_matches(
     """
     records = materialize(_standardise(people), "people")
     pairs = materialize(_compare(reusable(_candidates(records), "pairs"), records), "pairs")
-    flags = [F.col(field).eqNullSafe(agreement) for field in _COMPARED for agreement in _AGREEMENTS]
-    pairs = pairs.withColumn("features", array_to_vector(F.array(*flags).cast("array<double>")))
-
     is_known = F.col("label").isNotNull()
     is_early = F.coalesce(F.col("created") < moment(train_until), F.lit(False))
-    # One blank example of each outcome keeps the fit defined when the data shows only one, or none.
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(flags)))
-    prior = people.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
-    examples = pairs.where(is_known & is_early).select("label", "features").union(prior)
-    regression = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-3)
-    store_model(warehouse, NAME, Pipeline(stages=[regression]).fit(examples))
-
-    scored = stored_model(warehouse, NAME).transform(pairs)
+    store_model(warehouse, NAME, _fit(pairs.where(is_known & is_early)))
+
+    scored = stored_model(warehouse, NAME).transform(_with_features(pairs))
     scored = scored.withColumn("probability", vector_to_array("probability")[1])
     proposed, label = F.col("probability") > min_probability, F.col("label") == 1
     same_name = F.col("nombre").eqNullSafe("same") & F.col("apellido").eqNullSafe("same")
@@ -103,6 +95,26 @@ def propose_matches(
     )
 
 
+def _fit(labelled: DataFrame) -> PipelineModel:
+    """Pairs are counted per pattern of agreement, so the iterations do not grow with the data.
+
+    One blank example of each outcome keeps the fit defined when the data shows only one, or none.
+    """
+    patterns = labelled.groupBy("label", *_COMPARED).count()
+    blanks = labelled.sparkSession.range(2, numPartitions=1)
+    blanks = blanks.select(F.col("id").alias("label"), F.lit(1).alias("count"))
+    examples = materialize(patterns.unionByName(blanks, allowMissingColumns=True), "patterns")
+    regression = LogisticRegression(
+        weightCol="count", regParam=1e-3, standardization=False, tol=1e-3
+    )
+    return Pipeline(stages=[regression]).fit(_with_features(examples))
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
+    flags = [F.col(field).eqNullSafe(agreement) for field in _COMPARED for agreement in _AGREEMENTS]
+    return pairs.withColumn("features", array_to_vector(F.array(*flags).cast("array<double>")))
+
+
 def _standardise(people: DataFrame) -> DataFrame:
     age = F.col("infoDemografica.edad")
     years = F.nullif(F.regexp_extract(age, r"\A\s*([0-9]{1,3})(?![0-9])", 1), F.lit("")).cast("int")

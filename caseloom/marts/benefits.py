@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from caseloom.marts.activity import embedded_activity, of_types
 from caseloom.model import vocabulary as names
 from caseloom.model.dimensions import Dimensions
-from caseloom.model.entities import PROGRESS, REQUESTS, Entity
+from caseloom.model.entities import PROGRESS, REQUESTS
 from caseloom.operators.merge import upsert
 from caseloom.operators.reshape import Attribute, pivot_attributes
-from caseloom.operators.skew import spread_join
+from caseloom.operators.skew import broadcast_if_small, reusable, spread_join
 from caseloom.plans.nightly import documents_of
 from caseloom.plans.requests import with_area
 from caseloom.session import run_together
@@ -36,6 +36,18 @@ RECORD_DETAILS = {
 _OUTCOME = ("tipo_resultado", "resultado", *RECORD_DETAILS)
 
 
+def is_benefit() -> Column:
+    return F.col("type_name") == names.BENEFIT_TYPE
+
+
+def is_result() -> Column:
+    return F.col("type_name").startswith(names.RESULT_PREFIX)
+
+
+def _is_detail() -> Column:
+    return F.col("type_name").isin([detail.type_name for detail in RECORD_DETAILS.values()])
+
+
 def result_type(benefit: Column) -> Column:
     """The name of the attribute type that answers a benefit."""
     return F.concat(F.lit(names.RESULT_PREFIX), F.coalesce(benefit, F.lit(names.UNNAMED_BENEFIT)))
@@ -47,60 +59,64 @@ def benefit_requests(requests: DataFrame, parent_areas: Sequence[str]) -> DataFr
     return handled.select(F.col("_id").alias("solicitud_id"))
 
 
+def benefit_attributes(activity: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The attribute rows that are a benefit, a result or a record detail, with `type_name`."""
+    return of_types(activity, dimensions, is_benefit() | is_result() | _is_detail())
+
+
 def build_benefits(
     requests: DataFrame,
     activity: DataFrame,
     dimensions: Dimensions,
     parent_areas: Sequence[str] = names.BENEFIT_PARENT_AREAS,
 ) -> DataFrame:
+    """The mart from requests that have their `parent_area` label."""
+    handled = benefit_requests(requests, parent_areas)
+    return _match_outcomes(handled, benefit_attributes(activity, dimensions))
+
+
+def _match_outcomes(handled: DataFrame, attributes: DataFrame) -> DataFrame:
     """One row per request and distinct benefit, with the greatest result and record details.
 
-    The entries are scanned once and reduced to a fact per request, attribute type and benefit.
+    The attributes are passed over once and reduced to a fact per request, type and benefit.
     Benefits then meet their results by an equi-join on the result type's name, so a request with
     many entries never pairs them with each other.
     """
     type_name = F.col("type_name")
-    is_benefit = type_name == names.BENEFIT_TYPE
-    is_result = type_name.startswith(names.RESULT_PREFIX)
-    is_detail = type_name.isin([detail.type_name for detail in RECORD_DETAILS.values()])
-    facts = (
-        of_types(activity, dimensions, is_benefit | is_result | is_detail)
-        .groupBy("solicitud_id", "type_name", F.when(is_benefit, F.col("detalle")).alias("pedido"))
-        .agg(F.max("detalle").alias("detalle"), F.max("fecha").alias("fecha"))
+    benefit = F.when(is_benefit(), F.col("detalle")).alias("pedido")
+    facts = attributes.groupBy("solicitud_id", "type_name", benefit).agg(
+        F.max("detalle").alias("detalle"), F.max("fecha").alias("fecha")
     )
     facts = materialize(facts, "benefit-facts")
 
-    asked = facts.where(is_benefit).select(
+    asked = facts.where(is_benefit()).select(
         "solicitud_id",
         type_name.alias("tipo_de_pedido"),
         "pedido",
         result_type(F.col("pedido")).alias("type_name"),
     )
-    results = facts.where(is_result).select(
+    results = facts.where(is_result()).select(
         "solicitud_id",
         "type_name",
         type_name.alias("tipo_resultado"),
         F.col("detalle").alias("resultado"),
     )
-    details = facts.where(is_detail).groupBy("solicitud_id")
+    details = facts.where(_is_detail()).groupBy("solicitud_id")
     details = details.agg(*pivot_attributes("type_name", RECORD_DETAILS))
-    handled = benefit_requests(requests, parent_areas).join(details, "solicitud_id", "left")
     return (
-        spread_join(asked, handled, "solicitud_id")
+        spread_join(asked, handled.join(details, "solicitud_id", "left"), "solicitud_id")
         .join(results, ["solicitud_id", "type_name"], "left")
         .select("solicitud_id", "tipo_de_pedido", "pedido", *_OUTCOME)
     )
 
 
-def benefits_of_documents(
-    requests: DataFrame,
-    entries: DataFrame,
-    dimensions: Dimensions,
-    parent_areas: Sequence[str] = names.BENEFIT_PARENT_AREAS,
+def benefits_of_source(
+    source: Source, parent_areas: Sequence[str] = names.BENEFIT_PARENT_AREAS
 ) -> DataFrame:
-    """The mart straight from request and progress documents, with no tables loaded."""
-    placed = with_area(requests.select("_id", F.col("area").alias("area_id")), dimensions)
-    return build_benefits(placed, embedded_activity(entries), dimensions, parent_areas)
+    """The mart straight from the documents, with no tables loaded."""
+    requests = with_area(source.rows(REQUESTS), source.dimension)
+    activity = embedded_activity(source.read("avances"))
+    return build_benefits(requests, activity, source.dimension, parent_areas)
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -129,24 +145,39 @@ def benefits_mart(
     spark: SparkSession, source_dir: str, parent_areas: Sequence[str] = names.BENEFIT_PARENT_AREAS
 ) -> DataFrame:
     """Rebuild the table of requested benefits with their outcome and record details."""
-    source = Source(spark, source_dir)
-    requests, entries = source.read("peticions"), source.read("avances")
-    mart = benefits_of_documents(requests, entries, source.dimension, parent_areas)
+    mart = benefits_of_source(Source(spark, source_dir), parent_areas)
     return Warehouse.scratch(spark).table(TABLE).replace(mart)
 
 
-def benefits_mart_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the later nights' documents do to the benefits mart, for readers that keep a copy."""
-    source = Source(spark, source_dir)
+def benefits_mart_changes(
+    spark: SparkSession, source_dir: str, parent_areas: Sequence[str] = names.BENEFIT_PARENT_AREAS
+) -> DataFrame:
+    """What the later nights' documents do to the benefits mart, for readers that keep a copy.
 
-    def last_read(entity: Entity, *fields: str) -> DataFrame:
-        later = documents_of(source.read("relecturas"), entity).select("_id", *fields, "seq")
-        return upsert(source.read(entity.collection).select("_id", *fields), later, "_id", ["seq"])
-
-    entry_fields = ["peticion", "usuario", "estado", "fecha", "metadatos"]
-    states = [
-        (source.read("peticions"), source.read("avances")),
-        (last_read(REQUESTS, "area"), last_read(PROGRESS, *entry_fields)),
-    ]
-    builds = [partial(benefits_of_documents, *state, source.dimension) for state in states]
-    return changes_between(*run_together(spark, builds))
+    A document's last reading replaces it whole. The entries are scanned once for both states, and
+    only their few benefit attributes are checked against the entries that were read again.
+    """
+    source = Source(spark, source_dir)
+    readings, dimensions = source.read("relecturas"), source.dimension
+
+    def attributes_of(entries: DataFrame) -> DataFrame:
+        found = benefit_attributes(embedded_activity(entries), dimensions)
+        return found.select("avance_id", "solicitud_id", "type_name", "detalle", "fecha")
+
+    def mart(requests: DataFrame, attributes: DataFrame) -> DataFrame:
+        placed = with_area(requests.withColumnRenamed("area", "area_id"), dimensions)
+        return _match_outcomes(benefit_requests(placed, parent_areas), attributes)
+
+    requests = source.read("peticions").select("_id", "area")
+    later_requests = documents_of(readings, REQUESTS).select("_id", "area", "seq")
+    later_entries = documents_of(readings, PROGRESS).drop("descripcion")
+    later_entries = materialize(upsert(None, later_entries, "_id", ["seq"]), "entries")
+    replaced = broadcast_if_small(later_entries.select(F.col("_id").alias("avance_id"), "corrida"))
+    first = attributes_of(source.read("avances")).join(replaced, "avance_id", "left")
+    first = reusable(first, "attributes")
+    kept = first.where(F.col("corrida").isNull()).drop("corrida")
+
+    before = partial(mart, requests, first)
+    reloaded = upsert(requests, later_requests, "_id", ["seq"])
+    after = partial(mart, reloaded, kept.unionByName(attributes_of(later_entries)))
+    return changes_between(*run_together(spark, [before, after]))

@@ -49,7 +49,12 @@ def walk_hierarchy(nodes: DataFrame, parent: str, totals: Sequence[str] = ()) ->
 
 
 def _double_reach(state: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Extend each node's view by that of its `jump` above and of the nodes that jump to it."""
+    """Extend each node's view by that of its `jump` above and of the nodes that jump to it.
+
+    With a reach of r, a node has seen the r nodes from itself upwards, or fewer if it met a root:
+    `covered` counts them, `top` is the highest, `first_above` the smallest and `jump` the next.
+    `first_below` and the totals take in the descendants fewer than r steps down.
+    """
     upward = F.struct("jump", "covered", "top", "first_above")
     from_below = state.groupBy(F.col("jump").alias("_id")).agg(
         F.struct(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import day_of
-from caseloom.marts.benefits import benefits_of_documents
+from caseloom.marts.benefits import benefits_of_source
 from caseloom.operators.lookup import look_up
 from caseloom.operators.quantiles import occurrences_where, quantile, ranked_histogram
 from caseloom.operators.sequences import with_group_totals
@@ -62,9 +62,7 @@ def turnaround(benefits: DataFrame) -> DataFrame:
 
 
 def _dated_benefits(source: Source) -> DataFrame:
-    requests = source.read("peticions")
-    mart = benefits_of_documents(requests, source.read("avances"), source.dimension)
-    return with_intake(reusable(mart, "benefits"), requests)
+    return with_intake(reusable(benefits_of_source(source), "benefits"), source.read("peticions"))
 
 
 def benefit_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,9 +70,9 @@ class Source:
         paths = dict.fromkeys(["_id", *fields])
         return documents.select([F.col(p).alias(p.replace(".", "_").lower()) for p in paths])
 
-    def rows(self, entity: Entity, *fields: str) -> DataFrame:
-        """A main collection as its table would hold it, plus any other `fields`."""
-        return entity.flatten(self.read(entity.collection)).select(*entity.stored_columns, *fields)
+    def rows(self, entity: Entity) -> DataFrame:
+        """A main collection as its table would hold it."""
+        return entity.flatten(self.read(entity.collection)).select(entity.stored_columns)
 
     def dimension(self, table: str) -> DataFrame:
         """A lookup collection as the warehouse table of that name would hold it."""

@@ -20,7 +20,7 @@ from caseloom.functions.nulls import not_null
 from caseloom.functions.text import count_elements
 from caseloom.marts import interventions
 from caseloom.marts.activity import embedded_activity, of_types
-from caseloom.marts.benefits import benefit_requests, result_type
+from caseloom.marts.benefits import benefit_requests, is_benefit, is_result, result_type
 from caseloom.model import vocabulary as names
 from caseloom.model.dimensions import Dimensions
 from caseloom.operators.lookup import look_up
@@ -83,17 +83,15 @@ def track_benefit_results(
     no join of two streams is needed. A null benefit shares that row with the one named 'N/A'.
     """
     type_name, detail = F.col("type_name"), F.col("detalle")
-    is_benefit = type_name == names.BENEFIT_TYPE
-    wanted = is_benefit | type_name.startswith(names.RESULT_PREFIX)
-    slot = F.when(is_benefit, result_type(detail)).otherwise(type_name).alias("slot")
+    slot = F.when(is_benefit(), result_type(detail)).otherwise(type_name).alias("slot")
     slots = (
-        of_types(embedded_activity(entries), dimensions, wanted)
+        of_types(embedded_activity(entries), dimensions, is_benefit() | is_result())
         .groupBy("solicitud_id", slot)
         .agg(
-            F.max(F.when(is_benefit, detail)).alias("named"),
-            F.bool_or(is_benefit & detail.isNull()).alias("unnamed"),
-            F.max(F.when(~is_benefit, type_name)).alias("tipo_resultado"),
-            F.max(F.when(~is_benefit, detail)).alias("resultado"),
+            F.max(F.when(is_benefit(), detail)).alias("named"),
+            F.bool_or(is_benefit() & detail.isNull()).alias("unnamed"),
+            F.max(F.when(is_result(), type_name)).alias("tipo_resultado"),
+            F.max(F.when(is_result(), detail)).alias("resultado"),
         )
     )
     handled = broadcast_if_small(materialize(benefit_requests(requests, parent_areas), "requests"))
