@@ -7,7 +7,8 @@ was before and after that write.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caseloom.model.entities import PROGRESS, Entity
 from caseloom.model.schemas import DAY, LONG, record
+from caseloom.operators.skew import spread_join
 from caseloom.plans.extract import Staged
 from caseloom.plans.load import merge_documents, seed_tables
 from caseloom.plans.nightly import stage_readings, staged_readings
@@ -27,6 +29,19 @@ from caseloom.sources.tables import Table, Warehouse
 _LEDGER = record(corrida=DAY, submitted=LONG, inserted=LONG, overwritten=LONG, table_rows=LONG)
 
 
+@dataclass(frozen=True)
+class Night:
+    """A staged night. It is `in_order` if its readings all follow those of the nights before."""
+
+    day: date
+    submitted: int
+    in_order: bool
+
+    @property
+    def label(self) -> str:
+        return f"night-{self.day}"
+
+
 @dataclass(frozen=True)
 class NightlyLoad:
     """The load of one table's staged nights. It keeps nothing in memory between calls."""
@@ -51,33 +66,39 @@ class NightlyLoad:
             return no_rows(self.warehouse.spark, _LEDGER)
         return self.ledger.read()
 
-    def pending(self) -> list[date]:
-        nights = staged_readings(self.warehouse, self.entity).rows.select("corrida").distinct()
-        return sorted(night for (night,) in nights.collect() if not self.ledger.has(_label(night)))
-
-    def merge(self, night: date) -> None:
-        if not self.table.has(_label(night)):
-            merge_documents(self.warehouse, self._staged(night), _label(night))
-
-    def record(self, night: date) -> None:
-        label = _label(night)
-        rows_before = self.table.read(before=label).count() if self.table.folders(label) else 0
+    def pending(self) -> list[Night]:
+        staged = staged_readings(self.warehouse, self.entity).rows.groupBy("corrida")
+        spans = sorted(staged.agg(F.count("*"), F.min("seq"), F.max("seq")).collect())
+        nights, latest_seq = [], -math.inf
+        for day, submitted, first_seq, last_seq in spans:
+            nights.append(Night(day, submitted, in_order=first_seq > latest_seq))
+            latest_seq = max(latest_seq, last_seq)
+        return [night for night in nights if not self.ledger.has(night.label)]
+
+    def merge(self, night: Night) -> None:
+        if not self.table.has(night.label):
+            merge_documents(self.warehouse, self._not_outdone(night), night.label)
+
+    def record(self, night: Night) -> None:
+        existed = self.table.folders(before=night.label)
+        rows_before = self.table.read(before=night.label).count() if existed else 0
         rows_after = self.table.read().count()
-        inserted = F.lit(rows_after - rows_before).cast("long")
-        entry = self._staged(night).rows.groupBy("corrida").agg(
-            F.count("*").alias("submitted"),
-            inserted.alias("inserted"),
-            (F.count("*") - inserted).alias("overwritten"),
-            F.lit(rows_after).cast("long").alias("table_rows"),
-        )
-        self.ledger.append(entry, label)
-
-    def _staged(self, night: date) -> Staged:
-        return staged_readings(self.warehouse, self.entity, F.col("corrida") == night)
-
-
-def _label(night: date) -> str:
-    return f"night-{night}"
+        inserted = rows_after - rows_before
+        values = [night.day, night.submitted, inserted, night.submitted - inserted, rows_after]
+        entry = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _LEDGER)]
+        one_row = self.warehouse.spark.range(1, numPartitions=1)
+        self.ledger.append(one_row.select(entry), night.label)
+
+    def _not_outdone(self, night: Night) -> Staged:
+        """A night's readings, less those for which an earlier night had a greater `seq`."""
+        staged = staged_readings(self.warehouse, self.entity, F.col("corrida") == night.day)
+        if night.in_order:
+            return staged
+        earlier = staged_readings(self.warehouse, self.entity, F.col("corrida") < night.day).rows
+        loaded = earlier.groupBy("_id").agg(F.max("seq").alias("loaded_seq"))
+        compared = spread_join(staged.rows, loaded, "_id", "left", spread_by=["seq"])
+        is_newest = F.col("seq") == F.greatest("seq", "loaded_seq")
+        return replace(staged, rows=compared.where(is_newest))
 
 
 def resume_stopped_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,5 +110,5 @@ def resume_stopped_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
     stopped = NightlyLoad(warehouse, PROGRESS)
     if nights := stopped.pending():
-        stopped.merge(min(nights))
+        stopped.merge(nights[0])
     return NightlyLoad(Warehouse(spark, warehouse.root), PROGRESS).run()

@@ -91,7 +91,7 @@ def _read_footers(contents: DataFrame, wanted: list[str]) -> list[Row]:
     """Each file's `uri`, `row_count` and `layout`: its wanted columns' schema, null if it is bad.
 
     The files come through Spark's own reader, so they are reached with the cluster's file systems
-    and credentials. Only the footer is handed to Python.
+    and credentials; it takes files of up to 2 GB. Only the footer is handed to Python.
     """
 
     def describe(footer: bytes) -> tuple[int | None, str | None]:

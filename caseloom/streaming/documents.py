@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,13 +33,27 @@ def land_documents(readings: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
     A copy may come at any time, so the state keeps every `seq`, and nothing else, for good.
     """
-    judged = triage(readings.dropDuplicates(["seq"]))
+    judged = triage(_without_nearby_copies(readings).dropDuplicates(["seq"]))
     route = F.when(F.col("verdict") == ACCEPTED, F.col("coleccion")).otherwise(QUARANTINE)
     routed = judged.withColumn("route", route).select(_LANDED.names)
     writer = writer_for(routed, warehouse, "landing").partitionBy("route", "corrida")
     return writer.format("parquet").option("path", warehouse.folder("landing"))
 
 
+def _without_nearby_copies(readings: DataFrame) -> DataFrame:
+    """Drop copies within each task's Arrow batches.
+
+    On a stream, `dropDuplicates` does nothing before its shuffle, so a flood of copies of one
+    reading would all go to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["seq"], return_index=True)[1])
+
+    return readings.mapInArrow(first_copies, readings.schema)
+
+
 def landed_documents(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(_LANDED).parquet(warehouse.folder("landing"))
 

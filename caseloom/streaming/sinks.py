@@ -57,7 +57,10 @@ def batch_label(batch_id: int) -> str:
 
 
 def writer_for(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer whose progress is kept in the same warehouse as the table `name` that it feeds."""
+    """A writer whose progress is kept in the same warehouse as the table `name` that it feeds.
+
+    The two belong together: a new checkpoint would reuse batch numbers that the table has seen.
+    """
     return stream.writeStream.option("checkpointLocation", warehouse.folder("checkpoints", name))
 
 

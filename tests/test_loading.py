@@ -145,6 +145,7 @@ def test_a_nightly_load_ends_the_same_wherever_it_stops(
             reading(2, "avances", {"_id": "b", "estado": "second"}, MONDAY),
             reading(1, "avances", {"_id": "b", "estado": "first"}, MONDAY),
             reading(3, "avances", {"_id": "a", "estado": "third"}, TUESDAY),
+            reading(0, "avances", {"_id": "b", "estado": "outdone"}, TUESDAY),
         ],
     )
     seed_tables(source, warehouse, [PROGRESS])
@@ -154,7 +155,7 @@ def test_a_nightly_load_ends_the_same_wherever_it_stops(
         NightlyLoad(warehouse, PROGRESS).run()
 
     restarted = NightlyLoad(warehouse, PROGRESS)
-    assert tuples(restarted.run()) == [(MONDAY, 2, 1, 1, 2), (TUESDAY, 1, 0, 1, 2)]
+    assert tuples(restarted.run()) == [(MONDAY, 2, 1, 1, 2), (TUESDAY, 2, 0, 2, 2)]
     assert tuples(restarted.table.read(), "_id", "estado") == [("a", "third"), ("b", "second")]
     assert restarted.pending() == []
 

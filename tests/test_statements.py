@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -50,3 +51,8 @@ def test_on_untidy_skewed_data_in_another_time_zone(spark, configure, untidy_fol
 def test_only_estimates_and_models_have_no_statement():
     unstated = {QUERIES[name] for name in QUERIES.keys() - STATED}
     assert all(".learning." in q.__module__ or q.__name__.startswith("approx_") for q in unstated)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == QUERIES.keys()

@@ -59,7 +59,7 @@ def test_a_copy_that_arrives_after_a_restart_is_not_landed_again(spark, warehous
     inbox = Inbox(spark, tmp_path / "inbox", "relecturas")
     # The cut-off document is made up for the test.
     good, broken = reading(1, "avances", {"_id": "v"}), reading(2, "avances", '{"_id":')
-    drain(documents.land_documents(inbox.deliver(good, broken), warehouse))
+    drain(documents.land_documents(inbox.deliver(*[good] * 40, broken), warehouse))
     later = inbox.deliver(broken, good, reading(0, "peticions", {"_id": "r"}))
     drain(documents.land_documents(later, warehouse))
 
