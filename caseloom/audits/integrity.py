@@ -94,9 +94,9 @@ def _tagged(documents: DataFrame, path: str, link: int) -> Column:
 
 def find_lost_links(requests: DataFrame, people: DataFrame) -> DataFrame:
     """Every claim of a request on a known person that loses to another request's."""
-    claims = requests.select(
+    claims = requests.withColumn("shared", F.size(present_ids(F.col("afectadas"))) > 1).select(
         F.col("_id").alias("solicitud_id"),
-        (F.size(present_ids(F.col("afectadas"))) > 1).alias("shared"),
+        "shared",
         F.explode(F.array_distinct("afectadas")).alias("persona_id"),
     )
     winners = claims.groupBy("persona_id").agg(
