@@ -7,6 +7,7 @@ better-ranked keys form a lane. A record takes the key's whole running count, le
 lanes with which it shares a better-ranked key.
 
 The commonest key has no lanes and the next few have very few, so hot keys cost a sort and no more.
+A single record with m shared keys costs m * m / 2 list items.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ from caseloom.plans.requests import label_requests, store_departments
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
-from caseloom.sources.tables import Warehouse
+from caseloom.sources.tables import Warehouse, check_label
 
 MARTS = (demographics.TABLE, interventions.TABLE, benefits.TABLE)
 
@@ -48,6 +48,7 @@ def refresh_warehouse(
     source: Source, warehouse: Warehouse, run_id: str, readings: DataFrame | None = None
 ) -> None:
     """Run the job on a full reading of the source's collections, or on raw `readings`."""
+    check_label(run_id)
     stage = partial(_stage, source, warehouse, readings)
     _, staged = run_together(source.spark, [partial(reload_dimensions, source, warehouse), stage])
     _merge(warehouse, staged, f"{run_id}-load")

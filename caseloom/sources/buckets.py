@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caseloom.session import shuffle_tasks
+from caseloom.sources.files import absolute
 
 BUCKET_BYTES_SETTING = "spark.caseloom.table.bucketBytes"
 _BUCKET_BYTES = 256 * 1024 * 1024
@@ -33,14 +34,15 @@ def bucket_count(spark: SparkSession, table_bytes: int) -> int:
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, count: int) -> None:
+    location = absolute(rows.sparkSession, folder)
     with _borrowed_name(rows.sparkSession) as name:
-        rows.write.bucketBy(count, key).sortBy(key).saveAsTable(name, "parquet", path=folder)
+        rows.write.bucketBy(count, key).sortBy(key).saveAsTable(name, "parquet", path=location)
 
 
 def read_bucketed(
     spark: SparkSession, folder: str, schema: StructType, key: str, count: int
 ) -> DataFrame:
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _borrowed_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "

@@ -29,6 +29,11 @@ def from_uri(uri: str) -> str:
     return escape_glob(unquote(uri))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -29,6 +29,11 @@ _LABEL = r"[\w.-]*"
 _FOLDER_NAME = re.compile(rf"(\d+)-(whole|added)-?({_LABEL})")
 
 
+def check_label(label: str) -> None:
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"A label takes only letters, digits, '.', '_' and '-': {label!r}")
+
+
 @dataclass(frozen=True, order=True)
 class _Write:
     number: int
@@ -123,8 +128,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, label: str, buckets: int) -> None:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label takes letters, digits, '.', '_' and '-': {label!r}")
+        check_label(label)
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = files.join_path(self.path, "-".join(filter(None, [f"{number:06d}", kind, label])))
         if buckets:

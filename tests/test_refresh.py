@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -101,6 +102,12 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(runs, source, wa
     assert contents(warehouse) == {name: rows_of(runs[1][name]) for name in REQUEST_ID_COLUMNS}
 
 
+def test_an_unusable_run_id_is_refused_before_anything_is_written(source, warehouse):
+    with pytest.raises(ValueError, match="label"):
+        refresh_warehouse(source, warehouse, "3/3/2025")
+    assert not Path(warehouse.root).exists()
+
+
 def test_bucketed_tables_give_the_same_warehouse(spark, configure, warehouse):
     configure({BUCKET_BYTES_SETTING: "30000"})
     source = Source(spark, data_folder("sf0.01"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from caseloom.operators.merge import upsert
 from caseloom.sources.buckets import BUCKET_BYTES_SETTING
 from caseloom.sources.scratch import materialize, scratch_folder
+from caseloom.sources.tables import Warehouse
 from tests.support import Stop, frame, plan_of, tuples
 
 
@@ -53,7 +55,8 @@ def test_appends_keep_duplicates_but_a_label_is_written_once(spark, warehouse):
         table.append(spark.range(1), "../elsewhere")
 
 
-def test_a_large_keyed_table_is_merged_without_shuffling_it(spark, configure, warehouse):
+def test_a_large_keyed_table_is_merged_without_shuffling_it(spark, configure, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's 100% here"))
     configure({BUCKET_BYTES_SETTING: "1500", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(2000, numPartitions=2).select(F.col("id").cast("string").alias("_id"), "id")
     table = warehouse.table("solicitudes")
