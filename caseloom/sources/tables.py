@@ -63,11 +63,21 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write labelled `before`."""
-        return self._read(self.folders(before))
+        return self.read_folders(self.folders(before))
 
     def read_written(self, label: str) -> DataFrame:
         """Only the rows that the write with this label stored."""
-        return self._read(self._labelled(label))
+        return self.read_folders(self._labelled(label))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        if not folders:
+            raise FileNotFoundError(f"No such finished write in {self.path}")
+        layout = self._layout(folders[0])
+        schema = StructType.fromJson(layout["schema"])
+        if layout["buckets"] and len(folders) == 1:
+            return read_bucketed(self.spark, folders[0], schema, layout["key"], layout["buckets"])
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the table's content and return it read back."""
@@ -118,15 +128,6 @@ class Table:
     def _layout(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, files.join_path(folder, _LAYOUT_FILE)))
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"No such finished write in {self.path}")
-        layout = self._layout(folders[0])
-        schema = StructType.fromJson(layout["schema"])
-        if layout["buckets"]:
-            return read_bucketed(self.spark, folders[0], schema, layout["key"], layout["buckets"])
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def _write(self, rows: DataFrame, kind: str, label: str, buckets: int) -> None:
         check_label(label)
         number = max((write.number for write in self._writes()), default=0) + 1

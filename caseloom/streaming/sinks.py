@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from caseloom.operators.skew import broadcast_if_small
 from caseloom.sources.files import no_rows
 from caseloom.sources.tables import Table, Warehouse
 
 _BATCH = "_batch"
+_KEY = "_changed_key"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -25,8 +27,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 class LiveTable:
     """A keyed table that batches update by writing only the rows they change.
 
-    A batch thus costs its own size, not the table's. Reading takes each key's newest row, and after
-    `max_updates` batches the updates are folded into one copy.
+    A batch thus costs its own size, not the table's. Reading lays each key's newest update over the
+    last whole copy, and after `max_updates` batches a new whole copy is written.
     """
 
     table: Table
@@ -36,20 +38,26 @@ class LiveTable:
     def start_with(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that exists is left as it is."""
         if not self.table.exists():
-            self.table.replace(_of_batch(rows, -1))
+            self.table.replace(rows)
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Insert or overwrite `changed`, which has at most one row per key."""
-        self.table.append(_of_batch(changed, batch_id), batch_label(batch_id))
+        numbered = changed.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        self.table.append(numbered, batch_label(batch_id))
         if len(self.table.folders()) > self.max_updates:
-            self.table.replace(_of_batch(self.read(), batch_id))
+            self.table.replace(self.read())
 
     def read(self) -> DataFrame:
-        stored = self.table.read()
-        columns = stored.drop(_BATCH).columns
-        newest = F.max_by(F.struct(*[c for c in columns if c not in self.keys]), _BATCH)
-        current = stored.groupBy(*self.keys).agg(newest.alias("newest"))
-        return current.select(*self.keys, "newest.*").select(columns)
+        *added, whole = self.table.folders()
+        base = self.table.read_folders([whole]).drop(_BATCH)
+        if not added:
+            return base
+        # As a struct, a key with a null in it still equals itself.
+        key, updates = F.struct(*self.keys), self.table.read_folders(added)
+        newest = updates.groupBy(key).agg(F.max_by(F.struct(*base.columns), _BATCH).alias("row"))
+        changed = broadcast_if_small(updates.select(key.alias(_KEY)))
+        untouched = base.join(changed, key == F.col(_KEY), "left_anti")
+        return untouched.unionByName(newest.select("row.*"))
 
 
 def batch_label(batch_id: int) -> str:
@@ -101,7 +109,3 @@ def _once(table: Table, write: BatchWriter) -> BatchWriter:
             write(rows, batch_id)
 
     return write_unless_stored
-
-
-def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
