@@ -1,13 +1,13 @@
 """Proposing duplicates for affected people who have no identity number.
 
-Combinations of name, address and birth year serve as clues. A clue identifies someone only if at
-most one numbered human has it; a record is then compared with that human's record or, if nobody
-with the clue has a number, with the first record that has it. So a clue held by n records costs n
-comparisons, and a very common one, which several numbered humans share, says nothing.
-
-The numbered records teach the model. Each is matched as if its own number were unknown, and the
-number then tells whether the match was right. A logistic regression learns from those matches how
-much agreement or disagreement in each field counts.
+Combinations of name, address and birth year serve as clues. Every record that has a clue is
+compared with that clue's first numbered record or, if it has none, with its first record. So a clue
+held by n records costs n comparisons. Where several humans share a broad clue, the narrower ones
+tell them apart.
+
+The numbered records teach the model. They are matched in the same way, and their numbers then tell
+whether each match was right. A logistic regression learns from those matches how much agreement or
+disagreement in each field counts.
 """
 
 from __future__ import annotations
@@ -142,31 +142,15 @@ def _candidates(records: DataFrame) -> DataFrame:
     held = records.withColumns(texts).select("_id", "number", F.explode(clues).alias("clue"))
     held = held.where(not_null("clue")).withColumn("clue", F.xxhash64("clue"))
 
-    number, own = F.col("number"), F.col("_id")
-    holders = held.groupBy("clue", "number").agg(
-        F.min(own).alias("first"), F.max(own).alias("last")
-    )
-    human = F.when(number.isNotNull(), F.struct("number", "first", "last"))
-    groups = holders.groupBy("clue").agg(
-        F.count(number).alias("humans"),
-        F.min(human).alias("one"),
-        F.max(human).alias("other"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    )
-    humans, one, other = F.col("humans"), F.col("one"), F.col("other")
-    groups = groups.where((humans <= 2) & (F.col("first") != F.col("last")))
-
-    def is_all_of(holder: Column) -> Column:
-        return (holder["first"] == own) & (holder["last"] == own)
-
-    # A numbered record looks at its clue as if it were not there itself.
-    candidate = (
-        F.when(humans == 0, F.col("first"))
-        .when(humans == 1, F.when(one["first"] != own, one["first"]).otherwise(one["last"]))
-        .when(is_all_of(one), other["first"])
-        .when(is_all_of(other), one["first"])
+    own = F.col("_id")
+    numbered = F.when(not_null("number"), own)
+    groups = held.groupBy("clue").agg(
+        F.coalesce(F.min(numbered), F.min(own)).alias("anchor"),
+        F.max(numbered).alias("last_numbered"),
+        F.count("*").alias("holders"),
     )
+    groups = groups.where(F.col("holders") > 1)
+    candidate = F.when(own != F.col("anchor"), F.col("anchor")).otherwise(F.col("last_numbered"))
     pairs = spread_join(held, groups, "clue").select("_id", candidate.alias("candidate_id"))
     return pairs.where(F.col("candidate_id") != own).distinct()
 

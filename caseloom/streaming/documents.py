@@ -87,6 +87,8 @@ def upsert_documents(
         stamps = first_stamps.join(broadcast_if_small(touched), "_id", "left_semi")
         known = reusable(known, "readings")
         live.update(effective_changes(stamps, known, "_id", ["seq"], entity.version), batch_id)
+        if len(history.folders()) > live.max_updates:
+            history.replace(history.read())
 
     def report(batch: DataFrame, batch_id: int) -> None:
         judged = triage(batch).where(F.col("verdict") != ACCEPTED)
