@@ -7,6 +7,8 @@ Each whole note then gets the theme that is nearest to it.
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import month_of
-from caseloom.functions.text import fold, words
+from caseloom.functions.text import MISSING_MARKERS, words
 from caseloom.learning.models import store_model
 from caseloom.operators.lookup import look_up
 from caseloom.operators.skew import spread_join
@@ -44,8 +46,8 @@ def assign_topics(
     Both are null for a note that shares no word with any other.
     """
     sentences = notes.select(F.explode(F.split("descripcion", _SENTENCE_END)).alias("text"))
-    wordings = sentences.select(F.sort_array(_terms(F.col("text"))).alias("words")).distinct()
-    wordings = materialize(wordings, "wordings")
+    wordings = sentences.distinct().select(F.sort_array(_terms(F.col("text"))).alias("words"))
+    wordings = materialize(wordings.distinct(), "wordings")
     counter = CountVectorizer(
         inputCol="words", outputCol="counts", minDF=_MIN_WORDINGS_PER_TERM, vocabSize=_MODEL_TERMS
     ).fit(wordings)
@@ -84,8 +86,10 @@ def track_topics(
 
 
 def _terms(text: Column) -> Column:
-    stop_words = F.lit(" ".join([*StopWordsRemover.loadDefaultStopWords("spanish"), "nan", "nat"]))
-    return F.array_except(words(text), F.split(fold(stop_words), " "))
+    """A text's distinct words, less Spanish stop words and the markers of a missing value."""
+    listed = " ".join([*StopWordsRemover.loadDefaultStopWords("spanish"), *MISSING_MARKERS])
+    unaccented = unicodedata.normalize("NFD", listed.lower()).encode("ascii", "ignore").decode()
+    return F.filter(F.array_distinct(words(text)), lambda word: ~word.isin(unaccented.split()))
 
 
 def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +51,19 @@ def report_submitted(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
     return submitted
 
 
-def reload_tables(source: Source, warehouse: Warehouse, entities: Sequence[Entity]) -> None:
-    """Stage the documents of all later nights and merge them in reading order."""
-    stage_readings(source.read("relecturas"), warehouse, entities)
+def reload_tables(
+    source: Source,
+    warehouse: Warehouse,
+    entities: Sequence[Entity],
+    after: Callable[[], object] = lambda: None,
+) -> None:
+    """Stage the documents of all later nights and merge them in reading order.
+
+    `after` is work on the tables that has to come first. Staging touches no table, so it does not
+    wait for that.
+    """
+    stage = partial(stage_readings, source.read("relecturas"), warehouse, entities)
+    run_together(source.spark, [after, stage])
     merges = [partial(merge_documents, warehouse, staged_readings(warehouse, e)) for e in entities]
     run_together(source.spark, merges)
 
@@ -61,9 +71,7 @@ def reload_tables(source: Source, warehouse: Warehouse, entities: Sequence[Entit
 def load_table(source: Source, warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Take one table from the full reading through all later nights; return its loaded columns."""
     seed = partial(seed_tables, source, warehouse, [entity])
-    stage = partial(stage_readings, source.read("relecturas"), warehouse, [entity])
-    run_together(source.spark, [seed, stage])
-    merge_documents(warehouse, staged_readings(warehouse, entity))
+    reload_tables(source, warehouse, [entity], after=seed)
     return warehouse.read(entity.table).select(*entity.columns)
 
 

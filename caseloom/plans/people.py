@@ -38,6 +38,8 @@ AS_AFFECTED = Role(AFFECTED, "afectadas", "afectada_id_single")
 AS_RESPONSIBLE = Role(RESPONSIBLE, "responsables", "responsable_id_single")
 ROLES = (AS_AFFECTED, AS_RESPONSIBLE)
 
+_FIRST_LINKS = "first-links"
+
 
 def with_single_ids(requests: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     """Record the person of each request that lists exactly one; others keep what they had."""
@@ -122,31 +124,33 @@ def store_people(
 
 
 def store_links(
-    warehouse: Warehouse, dimensions: Dimensions, roles: Sequence[Role] = ROLES
+    warehouse: Warehouse, dimensions: Dimensions, roles: Sequence[Role] = ROLES, label: str = ""
 ) -> None:
     """Write both ends of the links: single ids on the requests, derived columns on the people."""
-    singles = partial(warehouse.table(REQUESTS.table).update, partial(with_single_ids, roles=roles))
-    run_together(warehouse.spark, [singles, partial(store_people, warehouse, dimensions, roles)])
+    requests = warehouse.table(REQUESTS.table)
+    singles = partial(requests.update, partial(with_single_ids, roles=roles), label)
+    people = partial(store_people, warehouse, dimensions, roles, label)
+    run_together(warehouse.spark, [singles, people])
 
 
-def _first_run(source: Source, roles: Sequence[Role]) -> Warehouse:
-    warehouse = Warehouse.scratch(source.spark)
+def _first_run(source: Source, warehouse: Warehouse, roles: Sequence[Role]) -> None:
     seed_tables(source, warehouse, [REQUESTS, *[role.entity for role in roles]])
-    store_links(warehouse, source.dimension, roles)
-    return warehouse
+    store_links(warehouse, source.dimension, roles, _FIRST_LINKS)
 
 
 def enrich_affected_people(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each affected person's request, identity paper, gender and two age bands."""
-    people = _first_run(Source(spark, source_dir), [AS_AFFECTED]).read(AFFECTED.table)
+    warehouse = Warehouse.scratch(spark)
+    _first_run(Source(spark, source_dir), warehouse, [AS_AFFECTED])
     labels = ["tipoidentificacion", "genero", "rango_etario", "rango_etario_infantil"]
-    return people.select("_id", "solicitud_id", *labels)
+    return warehouse.read(AFFECTED.table).select("_id", "solicitud_id", *labels)
 
 
 def link_responsible_people(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one request that each person named as responsible is linked to."""
-    people = _first_run(Source(spark, source_dir), [AS_RESPONSIBLE]).read(RESPONSIBLE.table)
-    return people.select("_id", "solicitud_id")
+    warehouse = Warehouse.scratch(spark)
+    _first_run(Source(spark, source_dir), warehouse, [AS_RESPONSIBLE])
+    return warehouse.read(RESPONSIBLE.table).select("_id", "solicitud_id")
 
 
 def link_people_batch(spark: SparkSession, source_dir: str, batch_size: int = 1000) -> DataFrame:
@@ -158,15 +162,15 @@ def link_people_batch(spark: SparkSession, source_dir: str, batch_size: int = 10
 
 def relink_people(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every person's link before and after the later nights' documents are loaded."""
-    source = Source(spark, source_dir)
-    warehouse = _first_run(source, ROLES)
-    before = {role: warehouse.read(role.entity.table) for role in ROLES}
-    reload_tables(source, warehouse, [REQUESTS, AFFECTED, RESPONSIBLE])
+    source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
+    first_run = partial(_first_run, source, warehouse, ROLES)
+    reload_tables(source, warehouse, [REQUESTS, AFFECTED, RESPONSIBLE], after=first_run)
     store_links(warehouse, source.dimension)
 
     def compared(role: Role) -> DataFrame:
         table, previous = role.entity.table, {"previous_solicitud_id": "solicitud_id"}
-        people = look_up(warehouse.read(table), "_id", before[role], previous)
+        before = warehouse.table(table).read_written(_FIRST_LINKS)
+        people = look_up(warehouse.read(table), "_id", before, previous)
         return people.select(F.lit(table).alias("tabla"), "_id", *previous, "solicitud_id")
 
     return reduce(DataFrame.unionByName, map(compared, ROLES))

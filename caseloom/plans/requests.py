@@ -156,20 +156,22 @@ def store_labels(warehouse: Warehouse, dimensions: Dimensions, units: DataFrame)
     return run_together(warehouse.spark, [requests, departments])[0]
 
 
+def _first_run(source: Source, warehouse: Warehouse) -> DataFrame:
+    seed_tables(source, warehouse, [REQUESTS, PROGRESS])
+    return store_labels(warehouse, source.dimension, source.read("unidades"))
+
+
 def enrich_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each request's creator and ten labels after a first load."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    seed_tables(source, warehouse, [REQUESTS, PROGRESS])
-    labelled = store_labels(warehouse, source.dimension, source.read("unidades"))
-    return labelled.select("_id", "usuario_id", *LABELS)
+    return _first_run(source, warehouse).select("_id", "usuario_id", *LABELS)
 
 
 def reenrich_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The creators and labels after the later nights are loaded over an already labelled table."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
-    seed_tables(source, warehouse, [REQUESTS, PROGRESS])
-    store_labels(warehouse, source.dimension, source.read("unidades"))
-    reload_tables(source, warehouse, [REQUESTS, PROGRESS])
+    first_run = partial(_first_run, source, warehouse)
+    reload_tables(source, warehouse, [REQUESTS, PROGRESS], after=first_run)
     labelled = store_labels(warehouse, source.dimension, source.read("unidades"))
     return labelled.select("_id", "usuario_id", *LABELS)
 
