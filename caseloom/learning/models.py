@@ -22,6 +22,7 @@ def store_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
 
 
 def stored_model(warehouse: Warehouse, name: str) -> PipelineModel:
+    """The model as last stored, which scores new rows without being fitted again."""
     return PipelineModel.load(warehouse.folder("models", name))
 
 

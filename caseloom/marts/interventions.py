@@ -78,6 +78,7 @@ def follow_up_events_of(
 
 
 def with_user_name(events: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add `nombre_usuario`, the first name alone of each event's user."""
     return look_up(events, "id_usuario", dimensions("usuarios"), {"nombre_usuario": "nombre"})
 
 

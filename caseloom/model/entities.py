@@ -78,6 +78,7 @@ class Entity:
 
     @cached_property
     def flat_schema(self) -> StructType:
+        """The schema of this collection's staged files."""
         return self.flatten(no_rows(SparkSession.active(), self.schema)).schema
 
 
@@ -193,6 +194,7 @@ KEYED_TABLES = (
 
 
 def entity_named(collection: str) -> Entity:
+    """The entity of a main collection; any other name, the empty one included, is refused."""
     for entity in ENTITIES:
         if entity.collection == collection:
             return entity

@@ -38,6 +38,7 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Count the keys of large input, and slice the rows of those that turn out hot."""
         pieces = None if is_small(rows) else pieces_per_key(rows, keys)
         if pieces is None:
             return cls(tuple(keys), tuple(order), rows, None)

@@ -34,6 +34,7 @@ def _reads_at_most(rows: DataFrame, limit: int) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether all the input of `rows` is so small that a hot key in it would not matter."""
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
     return _reads_at_most(rows, int(limit))
 

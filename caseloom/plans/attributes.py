@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.dates import leading_date
 from caseloom.model.entities import PROGRESS, REQUESTS, Entity
-from caseloom.operators.merge import upsert
 from caseloom.operators.reshape import unnest
 from caseloom.plans.extract import Staged, stage_collections, staged_full_reading
-from caseloom.plans.load import report_submitted
+from caseloom.plans.load import merge_into, report_submitted
 from caseloom.plans.nightly import documents_of, stage_readings, staged_readings
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
@@ -59,7 +58,7 @@ def merge_attributes(warehouse: Warehouse, staged: Staged, label: str = "") -> i
     def merge() -> None:
         order = ["reading", "ordinal"]
         incoming = elements.where(usable).select("_id", target.owner, *VALUE_COLUMNS, *order)
-        table.update(lambda old: upsert(old, incoming, "_id", order, None, [target.owner]), label)
+        merge_into(table, incoming, order, label, insert_only=[target.owner])
 
     def put_aside() -> None:
         rejected = elements.where(~usable).select(target.owner, "ordinal", "_id", *VALUE_COLUMNS)

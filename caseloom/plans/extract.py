@@ -57,6 +57,7 @@ def stage_collections(
 
 
 def staged_full_reading(warehouse: Warehouse, entity: Entity) -> Staged:
+    """What `stage_collections` wrote for an entity; no rows if it has not been staged."""
     rows = read_parquet(warehouse.spark, _folder(warehouse, entity), entity.flat_schema)
     return Staged(entity, rows, FILE_ORDER, "_id")
 

@@ -67,6 +67,7 @@ class NightlyLoad:
         return self.ledger.read()
 
     def pending(self) -> list[Night]:
+        """The staged nights that the ledger does not have yet, earliest first."""
         staged = staged_readings(self.warehouse, self.entity).rows.groupBy("corrida")
         spans = sorted(staged.agg(F.count("*"), F.min("seq"), F.max("seq")).collect())
         nights, latest_seq = [], -math.inf
@@ -76,10 +77,12 @@ class NightlyLoad:
         return [night for night in nights if not self.ledger.has(night.label)]
 
     def merge(self, night: Night) -> None:
+        """Merge a night into the table, unless a stopped run already did."""
         if not self.table.has(night.label):
             merge_documents(self.warehouse, self._not_outdone(night), night.label)
 
     def record(self, night: Night) -> None:
+        """Add the ledger row of the night that was merged last."""
         existed = self.table.folders(before=night.label)
         rows_before = self.table.read(before=night.label).count() if existed else 0
         rows_after = self.table.read().count()

@@ -16,7 +16,7 @@ from caseloom.plans.nightly import stage_readings, staged_readings
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
 from caseloom.sources.parquet_files import count_by_file
-from caseloom.sources.tables import Warehouse
+from caseloom.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +37,26 @@ def merge_documents(warehouse: Warehouse, staged: Staged, label: str = "") -> in
     """
     entity, order = staged.entity, staged.document_order
     incoming = staged.rows.select(*entity.stored_columns, *order)
-    merged = partial(upsert, incoming=incoming, key="_id", order=order, version=entity.version)
-    merge = partial(warehouse.table(entity.table).update, merged, label)
+    table = warehouse.table(entity.table)
+    merge = partial(merge_into, table, incoming, order, label, version=entity.version)
     report = partial(report_submitted, warehouse, entity.table, staged.rows)
     return run_together(warehouse.spark, [report, merge])[0]
 
 
+def merge_into(
+    table: Table,
+    incoming: DataFrame,
+    order: Sequence[str],
+    label: str,
+    version: str | None = None,
+    insert_only: Sequence[str] = (),
+) -> None:
+    """`upsert` on `_id` into a stored table, which is not rewritten if nothing has come."""
+    if table.exists() and incoming.isEmpty():
+        return
+    table.update(lambda stored: upsert(stored, incoming, "_id", order, version, insert_only), label)
+
+
 def report_submitted(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
     """Store the rows submitted per file as the report `<table>_files`; return their total."""
     per_file = warehouse.report(f"{table}_files").replace(count_by_file(rows))

@@ -138,6 +138,7 @@ def relabel_requests(requests: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def with_department(legal_entities: DataFrame) -> DataFrame:
+    """Add `departamento_judicial`, read from each legal entity's name."""
     return legal_entities.withColumn("departamento_judicial", judicial_department(F.col("nombre")))
 
 

@@ -58,10 +58,12 @@ def name_pattern(prefix: str) -> str:
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the `FILE_ORDER` columns to a file scan."""
     return scan.withColumns(
         {"source_file": F.col("_metadata.file_path"), "source_row": F.col("_metadata.row_index")}
     )
 
 
 def no_files(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """What `read_parquet` gives when there is nothing to read."""
     return files.no_rows(spark, T.StructType([*schema, *_ORIGIN]))

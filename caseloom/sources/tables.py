@@ -30,6 +30,7 @@ _FOLDER_NAME = re.compile(rf"(\d+)-(whole|added)-?({_LABEL})")
 
 
 def check_label(label: str) -> None:
+    """Refuse a label that could not be part of a folder's name."""
     if not re.fullmatch(_LABEL, label):
         raise ValueError(f"A label takes only letters, digits, '.', '_' and '-': {label!r}")
 

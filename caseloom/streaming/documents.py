@@ -55,10 +55,12 @@ def _without_nearby_copies(readings: DataFrame) -> DataFrame:
 
 
 def landed_documents(warehouse: Warehouse) -> DataFrame:
+    """Everything that finished batches have landed or quarantined."""
     return warehouse.spark.read.schema(_LANDED).parquet(warehouse.folder("landing"))
 
 
 def live_table(warehouse: Warehouse, entity: Entity) -> LiveTable:
+    """The table that `upsert_documents` keeps current."""
     return LiveTable(warehouse.table(f"{entity.table}_en_vivo"), ["_id"])
 
 

@@ -165,6 +165,7 @@ def pair_timely_follow_ups(
 
 
 def read_live(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+    """A live table's current rows, as in `read_live(warehouse, *DAILY_ACTIVITY)`."""
     return LiveTable(warehouse.table(name), keys).read()
 
 

@@ -97,7 +97,9 @@ def test_a_merge_reports_its_rows_and_leaves_other_columns(make_source, warehous
     seed_tables(source, warehouse, [REQUESTS])
     table = warehouse.table(REQUESTS.table)
     table.update(lambda rows: rows.withColumn("label", F.lit("kept")))
+    untouched = table.folders()
     assert merge_documents(warehouse, staged_readings(warehouse, REQUESTS)) == 0
+    assert table.folders() == untouched
 
     stop_at("tables/solicitudes")
     with pytest.raises(Stop):

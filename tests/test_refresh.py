@@ -9,9 +9,11 @@ import pytest
 
 from caseloom.cli import main
 from caseloom.marts import benefits, demographics, interventions
+from caseloom.model.schemas import SCHEMAS
 from caseloom.plans.refresh import REQUEST_ID_COLUMNS, refresh_warehouse, table_sizes
 from caseloom.sources.buckets import BUCKET_BYTES_SETTING
 from caseloom.sources.collections import Source
+from caseloom.sources.json_files import write_json_lines
 from caseloom.sources.tables import Warehouse
 from tests.scenarios import three_requests
 from tests.support import Stop, data_folder, expected_rows, reading, rows_of, tuples, write_source
@@ -91,7 +93,7 @@ def test_a_reload_clears_no_label_link_or_attribute(runs):
 def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(runs, source, warehouse, stop_at):
     refresh_warehouse(source, warehouse, "first")
     marts_before = warehouse.table(benefits.TABLE).folders()
-    for table in ("canal", "avances", "responsable/000004", "solicitudes/000004"):
+    for table in ("canal", "avances", "responsable", "solicitudes/000004"):
         stop_at(f"tables/{table}")
         with pytest.raises(Stop):
             refresh_warehouse(source, warehouse, "second", source.read("relecturas"))
@@ -102,6 +104,15 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(runs, source, wa
     assert contents(warehouse) == {name: rows_of(runs[1][name]) for name in REQUEST_ID_COLUMNS}
 
 
+def test_json_exports_give_the_same_warehouse(spark, runs, source, warehouse, tmp_path):
+    exports = Source(spark, str(tmp_path / "exports"), "json")
+    for collection in SCHEMAS:
+        write_json_lines(source.read(collection), exports.path(collection))
+    refresh_warehouse(exports, warehouse, "first")
+    refresh_warehouse(exports, warehouse, "second", exports.read("relecturas"))
+    assert contents(warehouse) == {name: rows_of(runs[1][name]) for name in REQUEST_ID_COLUMNS}
+
+
 def test_an_unusable_run_id_is_refused_before_anything_is_written(source, warehouse):
     with pytest.raises(ValueError, match="label"):
         refresh_warehouse(source, warehouse, "3/3/2025")

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from caseloom.catalog import all_queries
 from caseloom.model.entities import REQUESTS
 from caseloom.model.schemas import SCHEMAS
+from caseloom.sources.collections import Source
 from caseloom.streaming import documents, progress
 from caseloom.streaming.replay import drain, replay
 from caseloom.streaming.sinks import LiveTable
@@ -113,8 +114,11 @@ def test_a_live_table_folds_its_updates_without_changing_its_rows(spark, warehou
     assert tuples(live.read()) == [(None, 5), (0, 1), (1, 3), (2, 5)]
 
 
-def test_a_replay_gives_every_row_once_in_several_batches(make_source):
-    source = make_source(avances=[{"_id": str(n)} for n in range(30)])
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, file_count):
+    source = Source(spark, str(tmp_path))
+    entries = frame(spark, SCHEMAS["avances"], [{"_id": str(n)} for n in range(30)])
+    entries.repartition(file_count).write.parquet(source.path("avances"))
     batches = []
     stream = replay(source, "avances").writeStream
     drain(stream.foreachBatch(lambda rows, _: batches.append([r._id for r in rows.collect()])))
