@@ -153,6 +153,12 @@ def link_responsible_people(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(RESPONSIBLE.table).select("_id", "solicitud_id")
 
 
+def extract_single_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each request's only affected and only responsible person, where it names exactly one."""
+    requests = with_single_ids(Source(spark, source_dir).rows(REQUESTS))
+    return requests.select("_id", *[role.single_id for role in ROLES])
+
+
 def link_people_batch(spark: SparkSession, source_dir: str, batch_size: int = 1000) -> DataFrame:
     """Affected people's links from one bounded batch of single-person requests."""
     source = Source(spark, source_dir)
