@@ -23,8 +23,10 @@ from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
 NAME = "tipo_sugerido"
-_MIN_TITLES_PER_WORD = 5
-_SMOOTHING = 0.3
+# A word has to be in this many titles and in this share of them. Smoothing grows in step, so that
+# many copies of one title do not make its names look like evidence.
+_MIN_TITLES, _MIN_SHARE = 5, 0.002
+_SMOOTHING_PER_TITLE = 0.06
 # Part of every title, so that the vocabulary is never empty.
 _ANY_TITLE = "*"
 
@@ -65,12 +67,11 @@ def suggest_types(
 
 
 def _fit(train: DataFrame, labels: list[str], titles: int) -> PipelineModel:
-    counts = CountVectorizer(
-        inputCol="words", outputCol="features", binary=True, minDF=min(_MIN_TITLES_PER_WORD, titles)
-    )
+    needed = max(min(_MIN_TITLES, titles), _MIN_SHARE * titles)
+    counts = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=needed)
     naming = IndexToString(inputCol="prediction", outputCol="suggested_tipo", labels=labels)
     label = F.array_position(F.lit(labels), F.col("actual_tipo")) - 1
-    stages = [counts, NaiveBayes(smoothing=_SMOOTHING), naming]
+    stages = [counts, NaiveBayes(smoothing=_SMOOTHING_PER_TITLE * needed), naming]
     return Pipeline(stages=stages).fit(train.withColumn("label", label.cast("double")))
 
 
