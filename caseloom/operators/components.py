@@ -8,6 +8,7 @@ analysis", ICDE 2020), so long chains cost no more than a logarithmic number of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ def cluster_by_shared_tokens(
     edges = spread_join(tokens, anchors, "token").select(
         F.col("first").alias("a"), F.col("_id").alias("b")
     )
-    labels = _label_components(edges, edges_in_memory)
+    labels = label_components(edges, edges_in_memory)
 
     clusters = labels.groupBy("label").agg(
         F.min("_id").alias("cluster_id"), F.count("*").alias("cluster_size")
@@ -54,21 +55,29 @@ def cluster_by_shared_tokens(
     )
 
 
-def _label_components(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """One (`_id`, `label`) per node with an edge; connected nodes have the same label."""
+def label_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+    """One (`_id`, `label`) per node of the edges (`a`, `b`); connected nodes have the same label.
+
+    A pass takes one task for every `edges_in_memory` edges, as fuller tasks contract more.
+    """
     node_type = edges.schema["a"].dataType.simpleString()
     propose_labels = _local_contraction(edges_in_memory)
     merges: list[DataFrame] = []
     while True:
         ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
         edges = materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct(), "edges")
-        if edges.isEmpty():
+        tasks = math.ceil(edges.count() / edges_in_memory)
+        if not tasks:
             break
         seed = F.lit(len(merges))
         ranked = edges.select("a", "b", *[F.xxhash64(e, seed).alias(f"rank_{e}") for e in "ab"])
-        proposed = ranked.mapInArrow(propose_labels, f"_id {node_type}, label {node_type}")
+        proposed = ranked.coalesce(tasks).mapInArrow(
+            propose_labels, f"_id {node_type}, label {node_type}"
+        )
         best = F.min_by("label", F.xxhash64("label", seed)).alias("label")
         merges.append(materialize(proposed.groupBy("_id").agg(best), "merges"))
+        if tasks == 1:
+            break
         for end in "ab":
             edges = look_up(edges, end, merges[-1], {end: "label"})
 
