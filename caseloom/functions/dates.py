@@ -40,6 +40,12 @@ def utc_timestamp(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(date(1970, 1, 1)))
 
 
+def epoch_timestamp(millis: Column) -> Column:
+    """Milliseconds since 1970 as a UTC timestamp; null outside the years 1 to 9999."""
+    in_calendar = millis.between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(in_calendar, utc_timestamp(F.timestamp_millis(millis)))
+
+
 def clock_time(text: Column) -> Column:
     """A typed `H:M` or `H:M:S`, white space around it ignored, as `HH:mm:ss`; else null."""
     fields = [F.lpad(F.regexp_extract(text, _CLOCK, group), 2, "0") for group in (1, 2, 3)]

@@ -6,13 +6,15 @@ field has the wrong kind. Parsing into a variant first lets each field be judged
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseloom.functions.dates import iso_timestamp
+from caseloom.functions.binding import let
+from caseloom.functions.dates import epoch_timestamp, iso_timestamp
+from caseloom.functions.json_text import is_one_object, last_values, seal_of
 
 
 def parse_object(text: Column) -> Column:
@@ -20,25 +22,35 @@ def parse_object(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows it. So the text is parsed
     as the first item of a list, and the second item has to be the seal that was put there.
+
+    Only texts that it refuses are looked at again. If one repeats a key, the last value wins. A
+    sound one beyond Spark's limits, such as 20 million characters in a string, fails the job.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = seal_of(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
     def unseal(items: Column) -> Column:
         whole = (_get(items, "$[1]", "string") == seal) & _is_object(items, "$[0]")
         return F.when(whole, _get(items, "$[0]", "variant"))
 
-    return _computed_once(sealed, unseal)
+    too_large = F.concat(F.lit("This document is too large to parse: "), F.left(text, F.lit(200)))
+    mended = F.coalesce(F.from_json(last_values(text), "variant"), F.raise_error(too_large))
+    return F.coalesce(let(sealed, unseal), F.when(is_one_object(text), mended))
 
 
 def decode_field(
-    document: Column, field: T.StructField, integer_text: Collection[str] = ()
+    document: Column,
+    field: T.StructField,
+    integer_text: Collection[str] = (),
+    native_dates: bool = False,
+    loose_numbers: bool = True,
 ) -> Column:
     """One top-level field of a parsed document, as its declared type.
 
     Names match case-sensitively. An absent value, or one of the wrong kind, is null. At any depth
     `{"$oid": x}` means the text x, timestamps are ISO text, and a whole number may be written
-    17, 17.0 or "17". Text fields named in `integer_text` also take an integer, as its digits.
+    17 or 17.0 or, with `loose_numbers`, "17". Text fields named in `integer_text` also take an
+    integer, as its digits. With `native_dates`, a date may be wrapped as `{"$date": ...}`.
     """
 
     def decode(value: Column, path: str, name: str, wanted: T.DataType) -> Column:
@@ -51,7 +63,12 @@ def decode_field(
         if isinstance(wanted, T.ArrayType):
             items = _get(value, path, "array<variant>")
             return F.transform(items, lambda item: decode(item, "$", name, wanted.elementType))
-        return _decode_scalar(value, path, wanted, name in integer_text)
+        plain = _decode_scalar(value, path, wanted, name in integer_text)
+        if native_dates and isinstance(wanted, (T.TimestampNTZType, T.DateType, T.StringType)):
+            return F.coalesce(plain, _native_date(value, f'{path}["$date"]').cast(wanted))
+        if not loose_numbers and isinstance(wanted, T.NumericType):
+            return F.when(string_at(value, path).isNull(), plain)
+        return plain
 
     return decode(document, f'$["{field.name}"]', field.name, field.dataType).alias(field.name)
 
@@ -66,16 +83,24 @@ def _decode_scalar(value: Column, path: str, wanted: T.DataType, takes_integer:
             other = other.when(is_kind("BIGINT"), _get(value, path, "string"))
         return F.coalesce(string_at(value, path), other)
     if isinstance(wanted, (T.TimestampNTZType, T.DateType)):
-        return _computed_once(string_at(value, path), iso_timestamp).cast(wanted)
+        return let(string_at(value, path), iso_timestamp).cast(wanted)
     if isinstance(wanted, T.BooleanType):
         return F.when(is_kind("BOOLEAN"), _get(value, path, "boolean"))
     if isinstance(wanted, T.IntegralType):
         text = _get(value, path, "string")
         whole = text.rlike(r"\A-?[0-9]+(\.0+)?\z")
         return F.when(whole, F.substring_index(text, ".", 1).try_cast(wanted))
+    if isinstance(wanted, T.FractionalType):
+        return _get(value, path, "string").try_cast(wanted)
     raise TypeError(f"Documents cannot hold a field of type {wanted.simpleString()}")
 
 
+def _native_date(value: Column, path: str) -> Column:
+    """The document store's own date: ISO text, or milliseconds, bare or as `$numberLong`."""
+    millis = F.coalesce(_get(value, f'{path}["$numberLong"]', "long"), _get(value, path, "long"))
+    return F.coalesce(let(string_at(value, path), iso_timestamp), epoch_timestamp(millis))
+
+
 def string_at(value: Column, path: str = "$") -> Column:
     """The JSON string at `path`, null for any other kind of value.
 
@@ -89,15 +114,6 @@ def fields_of(document: Column) -> Column:
     return document.cast("map<string,variant>")
 
 
-def written_fields(text: Column) -> Column:
-    """An object's top-level fields as a map of texts.
-
-    A string gives its content and any other value compact JSON. Unlike a variant, this keeps the
-    order of nested keys and the difference between 17 and 17.0.
-    """
-    return F.from_json(text, "map<string,string>")
-
-
 def json_kind(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
     names = {
@@ -112,11 +128,6 @@ def json_kind(value: Column) -> Column:
     return F.coalesce(F.try_element_at(kinds, outer_type), F.lit("number"))
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, without evaluating `value` again in each branch that mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _get(value: Column, path: str, as_type: str) -> Column:
     return F.try_variant_get(value, path, as_type)
 

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseloom.functions.documents import (
-    decode_field,
-    fields_of,
-    json_kind,
-    parse_object,
-    written_fields,
-)
+from caseloom.functions.documents import decode_field, fields_of, json_kind, parse_object
+from caseloom.functions.json_text import written_fields
 
 
 def parse_documents(rows: DataFrame, text: str = "doc") -> DataFrame:
@@ -26,13 +21,13 @@ def parse_documents(rows: DataFrame, text: str = "doc") -> DataFrame:
 
 
 def decode_documents(
-    parsed: DataFrame,
-    schema: StructType,
-    keep: Sequence[str] = (),
-    integer_text: Collection[str] = (),
+    parsed: DataFrame, schema: StructType, keep: Sequence[str] = (), **dialect
 ) -> DataFrame:
-    """The `keep` columns and the declared fields of every readable document."""
-    fields = [decode_field(F.col("parsed"), field, integer_text) for field in schema]
+    """The `keep` columns and the declared fields of every readable document.
+
+    `dialect` holds the options of `decode_field`.
+    """
+    fields = [decode_field(F.col("parsed"), field, **dialect) for field in schema]
     return parsed.where(F.col("parsed").isNotNull()).select(*keep, *fields)
 
 

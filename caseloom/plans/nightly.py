@@ -43,6 +43,12 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
 
 
+def nights_of(readings: DataFrame) -> list[tuple[date, DataFrame]]:
+    """Each night with its readings, earliest first."""
+    nights = sorted(night for (night,) in readings.select("corrida").distinct().collect())
+    return [(night, readings.where(F.col("corrida") == night)) for night in nights]
+
+
 def triage(readings: DataFrame) -> DataFrame:
     """Add each reading's `parsed` document, its `document_id` and a `verdict`. Takes streams."""
     parsed = parse_documents(readings).withColumn(
@@ -60,7 +66,8 @@ def triage(readings: DataFrame) -> DataFrame:
 def documents_of(readings: DataFrame, entity: Entity) -> DataFrame:
     """The usable documents of one collection in its declared schema, with `seq` and `corrida`."""
     parsed = parse_documents(readings.where(F.col("coleccion") == entity.collection))
-    documents = decode_documents(parsed, entity.schema, ["seq", "corrida"], INTEGER_TEXT)
+    keep = ["seq", "corrida"]
+    documents = decode_documents(parsed, entity.schema, keep, integer_text=INTEGER_TEXT)
     return documents.where(F.col("_id").isNotNull())
 
 

@@ -10,40 +10,73 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from caseloom.functions.documents import decode_field
 from caseloom.model.dimensions import DIMENSIONS
-from caseloom.model.entities import Entity
+from caseloom.model.entities import ENTITIES, Entity
 from caseloom.model.schemas import CATALOG_COLLECTIONS, INTEGER_TEXT, SCHEMAS
 from caseloom.operators.documents import decode_documents, parse_documents
 from caseloom.sources.files import join_path
+from caseloom.sources.json_files import read_raw_documents
+
+_MERGED = [entity.collection for entity in ENTITIES]
 
 
 @dataclass(frozen=True)
 class Source:
     """A folder with one file or sub-folder per collection, named `<collection>.<file_format>`.
 
-    Collections are read with their declared schemas, so opening one starts no job. The format
-    "json" means one raw document per line; any other is handed to Spark with `options`.
+    Collections are read with their built-in schemas, or those that the caller has `declared`. The
+    format "json" means the document store's own exports: one document per line or one array per
+    file, with its wrapped ids and dates. Any other format is handed to Spark with `options`.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    declared: Mapping[str, StructType] = field(default_factory=dict)
 
     def path(self, collection: str) -> str:
         return join_path(self.folder, f"{collection}.{self.file_format}")
 
+    def schema(self, collection: str) -> StructType:
+        if collection not in (schemas := {**SCHEMAS, **self.declared}):
+            raise ValueError(f"Unknown collection: {collection!r}")
+        return schemas[collection]
+
     def read(self, collection: str) -> DataFrame:
-        """All documents of a collection, also of one that is kept inside `catalogos`."""
-        if collection in CATALOG_COLLECTIONS:
+        """All documents of a collection, also of one that is kept inside `catalogos`.
+
+        A JSON document that is unreadable or has no `_id` is left out of a main collection, which
+        is merged; see `refused`. In any other it fails the read, as a table must not be replaced
+        by a part of its collection.
+        """
+        if collection in CATALOG_COLLECTIONS and collection not in self.declared:
             return self.read("catalogos").where(F.col("coleccion") == collection).drop("coleccion")
-        if collection not in SCHEMAS:
-            raise ValueError(f"Unknown collection: {collection!r}")
-        reader, schema = self.spark.read.options(**self.options), SCHEMAS[collection]
-        if self.file_format == "json":
-            lines = parse_documents(reader.text(self.path(collection)), "value")
-            return decode_documents(lines, schema, integer_text=INTEGER_TEXT)
-        return reader.format(self.file_format).schema(schema).load(self.path(collection))
+        schema = self.schema(collection)
+        if self.file_format != "json":
+            reader = self.spark.read.options(**self.options).format(self.file_format)
+            return reader.schema(schema).load(self.path(collection))
+        usable = F.col("reason").isNull()
+        if collection not in _MERGED:
+            complaint = F.format_string("A document is %s in %s", "reason", "source_file")
+            usable = F.when(usable, True).otherwise(F.raise_error(complaint))
+        documents = self._judged(collection).withColumn("parsed", F.when(usable, F.col("parsed")))
+        return decode_documents(documents, schema, integer_text=INTEGER_TEXT, native_dates=True)
+
+    def refused(self, collection: str) -> DataFrame | None:
+        """The `source_file`, `doc` and `reason` of what `read` leaves out; None for typed files."""
+        if self.file_format != "json":
+            return None
+        return self._judged(collection).dropna(subset="reason").drop("parsed")
+
+    def _judged(self, collection: str) -> DataFrame:
+        parsed, schema = F.col("parsed"), self.schema(collection)
+        reason = F.when(parsed.isNull(), "unreadable")
+        if "_id" in schema.names:
+            reason = reason.when(decode_field(parsed, schema["_id"]).isNull(), "keyless")
+        raw = read_raw_documents(self.spark, self.path(collection), **self.options)
+        return parse_documents(raw).withColumn("reason", reason)
 
     def find(
         self,
@@ -58,7 +91,7 @@ class Source:
         """
         documents = self.read(collection)
         if where is not None:
-            documents = _filtered(documents, where)
+            documents = filtered(documents, where)
         if fields is None:
             return documents
         if isinstance(fields, str) or not isinstance(fields, Sequence):
@@ -83,7 +116,8 @@ class Source:
         raise ValueError(f"Unknown lookup table: {table!r}")
 
 
-def _filtered(documents: DataFrame, where: Column | str) -> DataFrame:
+def filtered(documents: DataFrame, where: Column | str) -> DataFrame:
+    """The documents that pass a caller's filter; a malformed one is refused at once."""
     if not isinstance(where, (Column, str)):
         raise ValueError(f"The filter must be a column or SQL text, not {where!r}")
     try:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseloom.functions.documents import decode_field
+from caseloom.functions.json_text import array_items
 from caseloom.operators.documents import parse_documents
 from caseloom.sources import files
 
+_OPENS_ARRAY = r"\A\s*\["
+
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace `folder` with UTF-8 JSON, one document per line, nulls and microseconds kept.
@@ -43,6 +46,25 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return lines.unionByName(whole)
 
 
+def read_raw_documents(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The text (`doc`) and `source_file` of every document in files of lines or of one array.
+
+    Blank lines are no documents, and a damaged line is passed on as it is. A damaged array fails
+    the read, as there is no telling how many documents it has lost.
+    """
+    origin, text = F.col("_metadata.file_path").alias("source_file"), F.col("value")
+    arrays = _array_files(spark, path, **options)
+    lines = spark.read.options(**options).text(path).select(origin, text).where(text.rlike(r"\S"))
+    on_one_line = F.when(text.rlike(_OPENS_ARRAY), array_items(text))
+    items = lines.withColumn("value", F.coalesce(on_one_line, F.array(text)))
+    if arrays:
+        whole = spark.read.text([files.from_uri(uri) for uri in arrays], wholetext=True)
+        damaged = F.raise_error(F.concat(F.lit("Damaged JSON array in "), origin))
+        whole = whole.select(origin, F.coalesce(array_items(text), damaged))
+        items = items.where(~F.col("source_file").isin(arrays)).union(whole)
+    return items.select("source_file", F.explode(text).alias("doc"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared fields of every line; all null for a line that is not one JSON object."""
     lines = parse_documents(spark.read.text(path), "value")
@@ -53,8 +75,15 @@ def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema).option("mode", "FAILFAST")
 
 
-def _array_files(spark: SparkSession, path: str) -> list[str]:
-    """The files with an array that spans lines; one on a single line reads like any other line."""
+def _array_files(spark: SparkSession, path: str, **options: str) -> list[str]:
+    """The files that begin with an array that their first line does not close.
+
+    Only each file's first split is read. The names are a part of the list that Spark itself keeps
+    on the driver for the scan.
+    """
     line = F.col("value")
-    unclosed = spark.read.text(path).where(line.rlike(r"\A\s*\[") & ~line.rlike(r"\]\s*\z"))
-    return [uri for (uri,) in unclosed.select("_metadata.file_path").distinct().collect()]
+    heads = spark.read.options(**options).text(path)
+    heads = heads.where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"\S"))
+    unclosed = line.rlike(_OPENS_ARRAY) & array_items(line).isNull()
+    opened = heads.groupBy("_metadata.file_path").agg(F.first(unclosed).alias("unclosed"))
+    return [uri for uri, _ in opened.where("unclosed").collect()]
