@@ -2,23 +2,17 @@
 
 A sentence is about one thing, so themes are learned from sentences: k-means over unit-length TF-IDF
 vectors. The model sees each distinct wording once, or a much-pasted note would claim the themes.
-Each whole note then gets the theme that is nearest to it.
+Each whole note then gets the theme that is nearest to it. Terms are hashed, so every one counts
+however many there are, and themes are named afterwards from the sentences that fell to them.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    CountVectorizerModel,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +27,7 @@ from caseloom.sources.tables import Warehouse
 
 NAME = "temas_avances"
 _SENTENCE_END = r"[.!?]\s"
-_MODEL_TERMS = 2**16
+_HASH_SLOTS = 2**16
 _MIN_WORDINGS_PER_TERM = 2
 _TERMS_SHOWN = 4
 
@@ -48,23 +42,21 @@ def assign_topics(
     sentences = notes.select(F.explode(F.split("descripcion", _SENTENCE_END)).alias("text"))
     wordings = sentences.distinct().select(F.sort_array(_terms(F.col("text"))).alias("words"))
     wordings = materialize(wordings.distinct(), "wordings")
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", minDF=_MIN_WORDINGS_PER_TERM, vocabSize=_MODEL_TERMS
-    ).fit(wordings)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    has_weight = F.exists(F.unwrap_udt("weights")["values"], lambda weight: weight > 0)
+    weighing = None if wordings.isEmpty() else _fit_weights(wordings)
+    if weighing is None or weighing.transform(wordings).where(has_weight).isEmpty():
         blank = {"topic": F.lit(None).cast("int"), "terms": F.lit(None).cast("string")}
         return notes.select("note").withColumns(blank)
 
-    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
-    examples = counter.transform(wordings).where(has_known_word).drop("counts")
-    model = _fit(examples, counter, topics, seed)
+    examples = weighing.transform(wordings).where(has_weight)
+    clusters = KMeans(k=topics, seed=seed, predictionCol="topic", tol=0.02).fit(examples)
+    model = PipelineModel([*weighing.stages, clusters])
     store_model(warehouse, NAME, model)
 
-    names = [_leading_terms(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
+    names = warehouse.table(f"{NAME}_nombres").replace(_leading_terms(clusters.transform(examples)))
     assigned = model.transform(notes.select("note", _terms(F.col("descripcion")).alias("words")))
-    topic = F.when(has_known_word, F.col("topic"))
-    return assigned.select("note", topic.alias("topic"), F.get(F.lit(names), topic).alias("terms"))
+    assigned = assigned.select("note", F.when(has_weight, F.col("topic")).alias("topic"))
+    return look_up(assigned, "topic", names, {"terms": "terms"}, "topic")
 
 
 def track_topics(
@@ -92,20 +84,24 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(words(text)), lambda word: ~word.isin(unaccented.split()))
 
 
-def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """A theme's heaviest terms, down to a third of the weight of its first."""
-    heaviest = np.argsort(-centre, kind="stable")[:_TERMS_SHOWN]
-    return ", ".join(vocabulary[i] for i in heaviest if 3 * centre[i] >= centre.max())
+def _leading_terms(sentences: DataFrame) -> DataFrame:
+    """Each theme's `terms`: those it uses most, discounted by their use in other themes."""
+    uses = sentences.withColumn("term", F.explode("words")).groupBy("topic", "term").count()
+    weight = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
+    ranked = uses.withColumn("weight", weight).withColumn("place", place)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    leading = ranked.where(F.col("place") <= _TERMS_SHOWN).groupBy("topic")
+    return leading.agg(F.array_join(in_order, ", ").alias("terms"))
 
 
-def _fit(notes: DataFrame, counts: CountVectorizerModel, topics: int, seed: int) -> PipelineModel:
+def _fit_weights(wordings: DataFrame) -> PipelineModel:
     stages = [
-        counts,
-        IDF(inputCol="counts", outputCol="weights"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_SLOTS),
+        IDF(inputCol="counts", outputCol="weights", minDocFreq=_MIN_WORDINGS_PER_TERM),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, predictionCol="topic", tol=0.02),
     ]
-    return Pipeline(stages=stages).fit(notes)
+    return Pipeline(stages=stages).fit(wordings)
 
 
 def progress_note_topics(spark: SparkSession, source_dir: str, topics: int = 16) -> DataFrame:

@@ -1,11 +1,10 @@
 """Proposing duplicates for affected people who have no identity number.
 
-Combinations of name, address and birth year serve as clues. Every record that has a clue is
-compared with that clue's first numbered record or, if it has none, with its first record. So a clue
-held by n records costs n comparisons. Where several humans share a broad clue, the narrower ones
-tell them apart.
+Records that agree in every compared field and in their paper are one profile. Combinations of name,
+address and birth year serve as clues, and all profiles that share a clue are compared. Where very
+many share one, further fields subdivide them.
 
-The numbered records teach the model. They are matched in the same way, and their numbers then tell
+The numbered records teach the model. They are matched in the same way, and their papers then tell
 whether each match was right. A logistic regression learns from those matches how much agreement or
 disagreement in each field counts.
 """
@@ -24,7 +23,8 @@ from caseloom.functions.dates import moment
 from caseloom.functions.nulls import not_null
 from caseloom.functions.text import fold, paper_number
 from caseloom.learning.models import TRAIN_UNTIL, report_measure, store_model, stored_model
-from caseloom.linkage.identities import PLACEHOLDERS
+from caseloom.linkage.identities import PLACEHOLDERS, paper_identity
+from caseloom.operators.blocking import pairs_within_blocks
 from caseloom.operators.lookup import look_up
 from caseloom.operators.skew import reusable, spread_join
 from caseloom.sources.collections import Source
@@ -59,6 +59,18 @@ CLUES = (
 )
 _COMPARED = (*TEXT_FIELDS, "nacimiento")
 _AGREEMENTS = ("same", "near", "different")
+# A clue that more profiles than this share is subdivided by these fields, the steadiest first.
+_MAX_BLOCK = 64
+_FINER = (
+    "genero",
+    "nacionalidad",
+    "localidad",
+    "nacimiento",
+    "nombre",
+    "apellido",
+    "direccion",
+    "ocupacion",
+)
 
 
 def propose_matches(
@@ -69,32 +81,57 @@ def propose_matches(
 ) -> DataFrame:
     """For unnumbered people: each `candidate_id` more likely than `min_probability` to be them.
 
-    `agrees_on` names the fields that are the same, for the person who checks the proposal.
+    `agrees_on` names the fields that are the same, for the person who checks the proposal. Reports
+    the accuracy on held-out candidate pairs, and the recall over all held-out true pairs.
     """
     records = materialize(_standardise(people), "people")
-    pairs = materialize(_compare(reusable(_candidates(records), "pairs"), records), "pairs")
+    profiles = records.groupBy("profile", "number", "paper", *_COMPARED).agg(
+        F.min("_id").alias("_id"), F.min("created").alias("created"), F.count("*").alias("records")
+    )
+    profiles = materialize(profiles, "profiles")
+    pairs = materialize(_compare(reusable(_candidates(profiles), "pairs"), profiles), "pairs")
     is_known = F.col("label").isNotNull()
     is_early = F.coalesce(F.col("created") < moment(train_until), F.lit(False))
     store_model(warehouse, NAME, _fit(pairs.where(is_known & is_early)))
 
     scored = stored_model(warehouse, NAME).transform(_with_features(pairs))
     scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    proposed, label = F.col("probability") > min_probability, F.col("label") == 1
-    same_name = F.col("nombre").eqNullSafe("same") & F.col("apellido").eqNullSafe("same")
-    accuracies = [F.avg((guess == label).cast("int")) for guess in (proposed, same_name)]
-    report_measure(warehouse, NAME, scored.where(is_known & ~is_early), "accuracy", *accuracies)
+    proposed = F.col("probability") > min_probability
+    _report(warehouse, scored.where(is_known & ~is_early), proposed, _true_pairs(profiles, ~is_early))
 
     agrees_on = F.concat_ws(",", *[F.when(F.col(field) == "same", field) for field in _COMPARED])
     proposal = F.struct("probability", "candidate_id", agrees_on.alias("agrees_on"))
     number = F.col("candidate_number")
+    likely = scored.where(F.col("number").isNull() & proposed)
+    likely = materialize(likely.select("profile", number, proposal.alias("proposal")), "proposals")
+    unnumbered = records.where(F.col("number").isNull()).select("_id", "profile")
     return (
-        scored.where(~is_known & proposed)
-        .groupBy("_id", number, F.when(number.isNull(), F.col("candidate_id")))
-        .agg(F.max(proposal).alias("best"))
+        spread_join(unnumbered, likely, "profile")
+        .where(F.col("_id") != F.col("proposal.candidate_id"))
+        .groupBy("_id", number, F.when(number.isNull(), F.col("proposal.candidate_id")))
+        .agg(F.max("proposal").alias("best"))
         .select("_id", "best.candidate_id", number, "best.probability", "best.agrees_on")
     )
 
 
+def _true_pairs(profiles: DataFrame, held_out: Column) -> int:
+    """The pairs of a held-out profile and any other with its paper, whether compared or not."""
+    papers = profiles.where(not_null("paper")).groupBy("paper")
+    counts = papers.agg((F.count_if(held_out) * (F.count("*") - 1)).alias("pairs"))
+    return counts.agg(F.sum("pairs")).first()[0] or 0
+
+
+def _report(warehouse: Warehouse, held_out: DataFrame, proposed: Column, true_pairs: int) -> None:
+    """Measure the model beside a baseline that takes the same full name for the same human."""
+    same_name = F.col("nombre").eqNullSafe("same") & F.col("apellido").eqNullSafe("same")
+    label, guesses = F.col("label") == 1, (proposed, same_name)
+    held_out = held_out.where(F.col("_id") != F.col("candidate_id"))
+    accuracies = [F.avg((guess == label).cast("int")) for guess in guesses]
+    report_measure(warehouse, NAME, held_out, "accuracy", *accuracies)
+    recalls = [F.try_divide(F.count_if(guess & label), F.lit(true_pairs)) for guess in guesses]
+    report_measure(warehouse, f"{NAME}_recall", held_out, "recall", *recalls)
+
+
 def _fit(labelled: DataFrame) -> PipelineModel:
     """Pairs are counted per pattern of agreement, so the iterations do not grow with the data.
 
@@ -121,16 +158,18 @@ def _standardise(people: DataFrame) -> DataFrame:
     folded = people.select(
         "_id",
         paper_number(F.col("identificacion")).alias("number"),
+        paper_identity().alias("paper"),
         F.col("createdAt").alias("created"),
         (F.year("createdAt") - F.when(age.contains("mes"), 0).otherwise(years)).alias("nacimiento"),
         *[fold(F.col(path)).alias(name) for name, path in TEXT_FIELDS.items()],
     )
     unknown = [*PLACEHOLDERS, "nat", "s/d"]
-    return folded.withColumns({n: F.when(~F.col(n).isin(unknown), F.col(n)) for n in TEXT_FIELDS})
+    known = folded.withColumns({n: F.when(~F.col(n).isin(unknown), F.col(n)) for n in TEXT_FIELDS})
+    return known.withColumn("profile", F.md5(F.to_json(F.struct("number", "paper", *_COMPARED))))
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Distinct pairs of `_id` and the `candidate_id` that one of its clues points to."""
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs of profiles that share a clue, and each profile of several records with itself."""
     born, letters = F.col("nacimiento"), F.array_distinct(F.split("apellido", ""))
     parts = {name: F.col(name) for name in TEXT_FIELDS} | {
         "cohort": F.floor(born / 4),
@@ -139,20 +178,11 @@ def _candidates(records: DataFrame) -> DataFrame:
     }
     texts = {name: F.concat(F.lit("|"), part.cast("string")) for name, part in parts.items()}
     clues = F.array(*[F.concat(F.lit(str(n)), *clue) for n, clue in enumerate(CLUES)])
-    held = records.withColumns(texts).select("_id", "number", F.explode(clues).alias("clue"))
-    held = held.where(not_null("clue")).withColumn("clue", F.xxhash64("clue"))
-
-    own = F.col("_id")
-    numbered = F.when(not_null("number"), own)
-    groups = held.groupBy("clue").agg(
-        F.coalesce(F.min(numbered), F.min(own)).alias("anchor"),
-        F.max(numbered).alias("last_numbered"),
-        F.count("*").alias("holders"),
-    )
-    groups = groups.where(F.col("holders") > 1)
-    candidate = F.when(own != F.col("anchor"), F.col("anchor")).otherwise(F.col("last_numbered"))
-    pairs = spread_join(held, groups, "clue").select("_id", candidate.alias("candidate_id"))
-    return pairs.where(F.col("candidate_id") != own).distinct()
+    held = profiles.withColumns(texts).select("_id", *_FINER, F.explode(clues).alias("block"))
+    held = held.where(not_null("block")).withColumn("block", F.xxhash64("block"))
+    has_clue = F.exists(clues, lambda clue: clue.isNotNull())
+    copied = profiles.withColumns(texts).where((F.col("records") > 1) & has_clue)
+    return pairs_within_blocks(held, _FINER, _MAX_BLOCK).union(copied.select("_id", "_id"))
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -175,8 +205,10 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         "_id",
         "candidate_id",
         "a.created",
+        "a.profile",
+        "a.number",
         b["number"].alias("candidate_number"),
-        (a["number"] == b["number"]).cast("double").alias("label"),
+        (a["paper"] == b["paper"]).cast("double").alias("label"),
         *map(agreement, _COMPARED),
     )
 

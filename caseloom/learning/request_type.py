@@ -1,78 +1,85 @@
 """Suggesting a request's type from the words of its title.
 
-Naive Bayes needs a single pass of word counts per type, which suits a very large history. Words
-found in only a few titles are mostly people's names and are ignored.
+Each word votes for the types it has been seen with, by the square of the share of its titles that
+had the type. A telling word so outvotes any number of common ones. The shares do not depend on how
+many other titles there are, so a rare type stays recognisable however the history grows. The model
+is a table of words and types, learnt in one aggregation and never collected.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import moment
 from caseloom.functions.text import words
-from caseloom.learning.models import TRAIN_UNTIL, report_measure, store_model, stored_model
+from caseloom.learning.models import TRAIN_UNTIL, report_measure
 from caseloom.operators.lookup import look_up
+from caseloom.operators.skew import spread_join
 from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
 NAME = "tipo_sugerido"
-# A word has to be in this many titles and in this share of them. Smoothing grows in step, so that
-# many copies of one title do not make its names look like evidence.
-_MIN_TITLES, _MIN_SHARE = 5, 0.002
-_SMOOTHING_PER_TITLE = 0.06
-# Part of every title, so that the vocabulary is never empty.
-_ANY_TITLE = "*"
+MODEL = "tipo_sugerido_modelo"
+# A word votes for a type once it has this much evidence for it, and is taken to have this much
+# more evidence for no type at all, so that people's names count for little.
+_MIN_EVIDENCE = _SMOOTHING = 2.0
 
 
 def suggest_types(
     requests: DataFrame, types: DataFrame, warehouse: Warehouse, train_until: date = TRAIN_UNTIL
 ) -> DataFrame:
-    """Fit and store the model, then give every request its `split` and a `suggested_tipo`."""
+    """Fit and store the model, then give every request its `split` and a `suggested_tipo`.
+
+    A title without a known word gets the commonest type.
+    """
     split = (
         F.when(F.col("actual_tipo").isNull(), "unlabelled")
         .when(F.col("fechaIngreso") < moment(train_until), "train")
         .otherwise("test")
     )
-    title = F.array_append(words(F.upper("caratula")), _ANY_TITLE).alias("words")
+    title = F.sort_array(F.array_distinct(words(F.upper("caratula")))).alias("words")
     titles = look_up(requests, "tipo", types, {"actual_tipo": "_id"})
     titles = materialize(titles.select("_id", split.alias("split"), "actual_tipo", title), "titles")
 
-    train = titles.where(F.col("split") == "train")
-    # One row per type in the catalogue, commonest first.
-    classes = sorted(train.groupBy("actual_tipo").count().collect(), key=lambda c: (-c[1], c[0]))
-    if not classes:
-        return titles.drop("words").withColumn("suggested_tipo", F.lit(None).cast("string"))
-    labels = [label for label, _ in classes]
-    store_model(warehouse, NAME, _fit(train, labels, sum(count for _, count in classes)))
-
-    scored = stored_model(warehouse, NAME).transform(titles)
-    scored = warehouse.table(NAME).replace(scored.select(*titles.columns[:-1], "suggested_tipo"))
-    actual = F.col("actual_tipo")
+    train, actual = titles.where(F.col("split") == "train"), F.col("actual_tipo")
+    commonest = F.lit(train.agg(F.mode(actual, deterministic=True)).first()[0]).cast("string")
+    model = warehouse.table(MODEL).replace(_word_votes(train))
+    suggested = titles.join(_winners(titles, model), "_id", "left").select(
+        "_id", "split", actual, F.coalesce("tipo", commonest).alias("suggested_tipo")
+    )
+    scored = warehouse.table(NAME).replace(suggested)
     report_measure(
         warehouse,
         NAME,
         scored.where(F.col("split") == "test"),
         "accuracy",
         model=F.avg((actual == F.col("suggested_tipo")).cast("int")),
-        baseline=F.avg((actual == labels[0]).cast("int")),
+        baseline=F.avg((actual == commonest).cast("int")),
     )
     return scored
 
 
-def _fit(train: DataFrame, labels: list[str], titles: int) -> PipelineModel:
-    needed = max(min(_MIN_TITLES, titles), _MIN_SHARE * titles)
-    counts = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=needed)
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_tipo", labels=labels)
-    label = F.array_position(F.lit(labels), F.col("actual_tipo")) - 1
-    stages = [counts, NaiveBayes(smoothing=_SMOOTHING_PER_TITLE * needed), naming]
-    return Pipeline(stages=stages).fit(train.withColumn("label", label.cast("double")))
+def _word_votes(train: DataFrame) -> DataFrame:
+    """Each `word`'s `vote` for a `tipo`. Copies of one title add evidence only logarithmically.
+
+    Sums are exact decimals, so that equal titles tie in the same way in every task.
+    """
+    wordings = train.groupBy("words", F.col("actual_tipo").alias("tipo")).count()
+    seen = wordings.withColumn("word", F.explode("words")).groupBy("word", "tipo")
+    seen = seen.agg(F.sum((1 + F.log("count")).cast("decimal(9,6)")).alias("evidence"))
+    share = F.col("evidence") / (F.sum("evidence").over(Window.partitionBy("word")) + _SMOOTHING)
+    votes = seen.withColumn("vote", (share**2).cast("decimal(9,8)"))
+    return votes.where(F.col("evidence") >= _MIN_EVIDENCE).select("word", "tipo", "vote")
+
+
+def _winners(titles: DataFrame, model: DataFrame) -> DataFrame:
+    cast = spread_join(titles.select("_id", F.explode("words").alias("word")), model, "word")
+    totals = cast.groupBy("_id", "tipo").agg(F.sum("vote").alias("votes"))
+    return totals.groupBy("_id").agg(F.max(F.struct("votes", "tipo"))["tipo"].alias("tipo"))
 
 
 def suggest_request_type(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from caseloom.learning import (
 )
 from caseloom.sources.collections import Source
 from tests.scenarios import Untidy, catalog
-from tests.support import assert_same_rows, data_folder, expected_rows, rows_of, tuples
+from tests.support import assert_same_rows, data_folder, expected_rows, frame, rows_of, tuples
 
 EARLY, LATE = datetime(2023, 1, 2), datetime(2024, 12, 2)
 
@@ -78,6 +78,21 @@ def test_suggestions_ignore_case_and_types_seen_only_in_held_out_rows(spark, mak
     assert set(suggestions(requests[12:])) == {None}
 
 
+def test_a_rare_type_stays_right_beside_many_other_titles(spark, make_source):
+    def surname(n: int) -> str:
+        return str(n).translate(str.maketrans("0123456789", "bcdfglmnrs"))
+
+    titles = [(f"{surname(n)} pide {('traslado', 'visita')[n % 2]}", n % 2) for n in range(40_000)]
+    titles += [("pide habeas corpus", 2)] * 60
+    requests = [
+        {"_id": str(n), "caratula": title, "tipo": f"T{kind}", "fechaIngreso": EARLY}
+        for n, (title, kind) in enumerate(titles)
+    ]
+    source = make_source(peticions=requests, catalogos=catalog("tipopeticions", "T", "abc"))
+    suggested = request_type.suggest_request_type(spark, source.folder)
+    assert suggested.where("actual_tipo = suggested_tipo").count() == len(titles)
+
+
 def test_closing_times_beat_the_mean_and_ignore_held_out_outcomes(sample, warehouse):
     inputs = map(sample.read, ["peticions", "avances", "avanceestados"])
     cases = closing_time.with_days_to_close(*inputs)
@@ -143,12 +158,34 @@ def test_hidden_identity_numbers_are_recovered(sample, warehouse):
     right = {row._id for row in checked if row.candidate_number == numbers[row._id]}
     assert len(right) > 0.9 * len(checked)
     assert len(right) > 0.85 * sum(numbers[name] in still_known for name in hidden)
+    [recall] = warehouse.report(f"{person_matches.NAME}_recall").read().collect()
+    assert 1 >= recall.model > max(0.8, recall.baseline)
+
+
+def test_an_identical_twin_is_proposed_behind_any_number_of_namesakes(spark, make_source):
+    def person(home: int, number: int | None) -> dict:
+        return {
+            "nombre": "Ana",
+            "apellido": "Paz",
+            "domicilio": {"localidad": "Azul", "direccion": f"{home} " * 4},
+            "infoDemografica": {"edad": "30", "nacionalidad": "ab"[home < 20]},
+            "tipoIdentificacionId": "I",
+            "identificacion": number and str(number),
+        }
+
+    people = [person(n, n + 1) for n in range(100)] + [person(99, None)]
+    people += people[:20]
+    documents = [{"_id": f"{n:03d}", "createdAt": EARLY, **p} for n, p in enumerate(people)]
+    source = make_source(personaafectadas=documents)
+    found = person_matches.probable_person_matches(spark, source.folder)
+    assert tuples(found, "_id", "candidate_id") == [("100", "099")]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_many_copies_of_one_person_give_one_proposal_each(spark, make_source):
     def person(name: str, surname: str, number: int | None) -> dict:
-        return {"nombre": name, "apellido": surname, "identificacion": number and str(number)}
+        paper = {"tipoIdentificacionId": "I", "identificacion": number and str(number)}
+        return {"nombre": name, "apellido": surname, **paper}
 
     people = [person("Ana", "Paz" + "abcdefghij"[n], n + 1) for n in range(10)] * 2
     people += [person("Leo", "Sur", None)] * 300 + [person("NN", "NN", None)] * 5 + [{}]
@@ -182,3 +219,14 @@ def test_planted_themes_are_found_and_every_note_is_counted(spark, make_source):
     terms = dict(tuples(found.dropna(subset="topic"), "area_id", "terms"))
     assert all(themes[area][0] in terms[area] for area in themes)
     assert note_topics.progress_note_topics(spark, make_source().folder).count() == 0
+
+
+def test_notes_get_a_theme_however_many_terms_there_are(spark, warehouse):
+    def terms(first: int, count: int) -> str:
+        numbers = " ".join(f"x{n}" for n in range(first, first + count))
+        return numbers.translate(str.maketrans("0123456789", "bcdfglmnrs"))
+
+    common = [f"{terms(700 * n, 700)} {extra}" for n in range(100) for extra in ("aa", "bb", "cc")]
+    rare = [f"{terms(70_000, 3)} {extra}" for extra in ("dd", "ee")]
+    notes = frame(spark, "note int, descripcion string", list(enumerate(common + rare)))
+    assert note_topics.assign_topics(notes, warehouse, topics=3).dropna().count() == 302
