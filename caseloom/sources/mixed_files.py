@@ -1,47 +1,58 @@
 """Loading Parquet files that other tools staged: each with a schema of its own, some damaged.
 
 Spark's switches do not cover this. `mergeSchema` fails when a column is an integer in one file
-and a double in the next, and `ignoreCorruptFiles` then silently drops the healthy file. So the
-files' footers are read first, and files with the same schema are read together.
+and a double in the next, and `ignoreCorruptFiles` then silently drops the healthy file. So Spark
+lists the files and deals them to tasks by size, and each task converts its files column by column.
+The list of files and the report on them are DataFrames, however many files there are.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from caseloom.operators.clean import column, parse_timestamps, scrub_missing
-from caseloom.operators.reshape import conform_columns
+from caseloom.functions.dates import iso_timestamp
+from caseloom.functions.text import MISSING_MARKERS
+from caseloom.model.schemas import LONG, STAMP, TEXT, record
+from caseloom.operators.skew import broadcast_if_small
 from caseloom.sources import files, parquet_files
+from caseloom.sources.arrow_files import count_rows, is_reachable, open_files, read_columns
+from caseloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_TICKS_PER_SECOND = {"ms": 10**3, "us": 10**6, "ns": 10**9}
+_REPORT = record(source_file=TEXT, submitted=LONG)
+_NAMES_SHOWN = 20
 
 
 @dataclass(frozen=True)
 class FileLoad:
-    """The loaded rows, the rows `submitted` by each file and the `skipped` files, in name order."""
+    """The rows with their `FILE_ORDER` columns, and a `report` with one row per `source_file`:
+    the rows it `submitted`, null if it was skipped."""
 
-    rows: DataFrame
-    submitted: dict[str, int]
-    skipped: list[str]
+    ordered_rows: DataFrame
+    report: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.ordered_rows.drop(*parquet_files.FILE_ORDER)
+
+    @property
+    def skipped(self) -> DataFrame:
+        return self.report.where(F.col("submitted").isNull()).select("source_file")
 
     @property
     def total(self) -> int:
-        return sum(self.submitted.values())
+        return self.report.agg(F.sum("submitted")).first()[0] or 0
 
 
 def load_files(
@@ -49,111 +60,70 @@ def load_files(
 ) -> FileLoad:
     """Conform every `<prefix>*.parquet` file in `folder` to `schema`.
 
-    Absent columns are null, extra ones are dropped and types are converted. A damaged file fails
-    the load, unless `skip_bad` is set: then all of it is left out and it is reported by name. What
-    is collected is one entry per file, like the listing that Spark keeps for any scan.
+    Absent columns are null, extra ones are dropped and types are converted; a value that does not
+    fit is null. A damaged file fails the load, unless `skip_bad` is set: then every page is tried
+    first, and such a file is left out whole and reported.
     """
     if not files.exists(spark, folder):
-        return FileLoad(files.no_rows(spark, schema), {}, [])
+        return FileLoad(parquet_files.no_files(spark, schema), files.no_rows(spark, _REPORT))
     options = {"pathGlobFilter": parquet_files.name_pattern(prefix), "recursiveFileLookup": True}
-    contents = spark.read.load(folder, "binaryFile", **options)
-    healthy = sorted(footer for footer in _read_footers(contents, schema.names) if footer.layout)
-    if skip_bad:
-        # A sound footer does not prove sound pages, so decode every value once and count.
-        trial = _read_by_layout(spark, healthy, schema, lenient=True).groupBy("source_file")
-        decoded = trial.agg(F.count("*"), F.max(F.hash(*map(column, schema.names)))).collect()
-        counts = {uri: count for uri, count, _ in decoded}
-        healthy = [footer for footer in healthy if counts.get(footer.uri, 0) == footer.row_count]
-
-    submitted = {_plain_path(footer.uri): footer.row_count for footer in healthy}
-    skipped = sorted(set(map(_plain_path, contents.inputFiles())) - submitted.keys())
-    if skipped and not skip_bad:
-        raise OSError(f"Unreadable Parquet files: {', '.join(skipped)}")
-    rows = _read_by_layout(spark, healthy, schema, lenient=False)
-    load = FileLoad(rows.drop(*parquet_files.FILE_ORDER), submitted, skipped)
-    _log_load(load)
-    return load
-
-
-def _log_load(load: FileLoad) -> None:
-    for name in load.skipped:
-        log.warning("Skipped the unreadable file %s", name)
-    for name, count in load.submitted.items():
-        log.info("%d rows submitted by %s", count, name)
-    log.info("%d rows submitted in total", load.total)
-
-
-def _plain_path(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
-
-
-def _read_footers(contents: DataFrame, wanted: list[str]) -> list[Row]:
-    """Each file's `uri`, `row_count` and `layout`: its wanted columns' schema, null if it is bad.
-
-    The files come through Spark's own reader, so they are reached with the cluster's file systems
-    and credentials; it takes files of up to 2 GB. Only the footer is handed to Python.
-    """
-
-    def describe(footer: bytes) -> tuple[int | None, str | None]:
-        try:
-            file = pq.ParquetFile(pa.BufferReader(footer))
-        except (pa.ArrowException, OSError):
-            return None, None
-        layout = T.StructType()
-        for field in file.schema_arrow:
-            if field.name not in wanted or pa.types.is_null(field.type):
-                continue
-            if pa.types.is_time(field.type):
-                ticks = "long" if pa.types.is_time64(field.type) else "integer"
-                layout.add(field.name, ticks, metadata={"time_unit": field.type.unit})
-            else:
-                layout.add(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True))
-        return file.metadata.num_rows, layout.json()
-
-    @F.pandas_udf("row_count long, layout string")
-    def describe_all(footers: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(describe, footers), columns=["row_count", "layout"])
-
-    footers = contents.select(
-        F.col("_metadata.file_path").alias("uri"), _footer(F.col("content")).alias("footer")
-    )
-    described = footers.withColumn("footer", describe_all("footer"))
-    return described.select("uri", "footer.*").collect()
-
-
-def _footer(content: Column) -> Column:
-    """A Parquet file ends with its footer, the footer's little-endian length and four letters."""
-    length_bytes = F.concat(*[F.substring(content, place, 1) for place in (-5, -6, -7, -8)])
-    length = F.coalesce(F.conv(F.hex(length_bytes), 16, 10).cast("long"), F.lit(0)) + 8
-    length = F.when(length <= F.length(content), length).otherwise(0).cast("int")
-    return F.substring(content, -length, length)
-
-
-def _read_by_layout(
-    spark: SparkSession, footers: list[Row], schema: T.StructType, lenient: bool
-) -> DataFrame:
-    """One scan per distinct layout."""
-    nothing = parquet_files.no_files(spark, schema)
-    groups, scans = defaultdict(list), []
-    for footer in footers:
-        groups[footer.layout].append(footer.uri)
-    for text, uris in groups.items():
-        layout = T.StructType.fromJson(json.loads(text))
-        reader = spark.read.schema(layout).option("ignoreCorruptFiles", lenient)
-        scan = parquet_files.with_origin(reader.parquet(*map(files.from_uri, uris)))
-        scans.append(conform_columns(_convert(scan, layout, schema), nothing.schema))
-    return reduce(DataFrame.unionByName, scans) if scans else nothing
-
-
-def _convert(scan: DataFrame, layout: T.StructType, schema: T.StructType) -> DataFrame:
-    """The conversions that a plain cast would get wrong."""
-    for field in layout:
-        if unit := field.metadata.get("time_unit"):
-            second = F.floor(column(field.name) / _TICKS_PER_SECOND[unit])
-            parts = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
-            clock = F.when(second.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
-            scan = scan.withColumn(field.name, clock)
-    stamps = [f.name for f in layout if isinstance(schema[f.name].dataType, T.TimestampNTZType)]
-    same_type = [f.name for f in layout if f.dataType == schema[f.name].dataType]
-    scan = scrub_missing(scan, keep=[*same_type, *parquet_files.FILE_ORDER])
-    return parse_timestamps(scan, stamps)
+    found = spark.read.load(folder, "binaryFile", **options)
+    listing = _listing(found)
+    report = _with_empty_files(_inspect(listing, schema.names if skip_bad else []), found)
+
+    skipped = report.where(F.col("submitted").isNull()).select("source_file")
+    if names := [name for (name,) in skipped.orderBy("source_file").take(_NAMES_SHOWN)]:
+        if not skip_bad:
+            raise OSError(f"Unreadable Parquet files, among them {', '.join(names)}")
+        log.warning("Skipped unreadable files, among them %s", ", ".join(names))
+        listing = listing.join(broadcast_if_small(skipped), "source_file", "left_anti")
+    return FileLoad(_read(listing, schema), report)
+
+
+def _listing(found: DataFrame) -> DataFrame:
+    """Each file's name and `uri`. From a store that only Spark can open, its `content` too; such
+    files pass through memory one by one and cannot exceed 2 GB."""
+    uri = F.col("_metadata.file_path").alias("uri")
+    reachable = all(is_reachable(row.uri) for row in found.select(uri).take(1))
+    return found.select(F.col("path").alias("source_file"), uri, *[] if reachable else ["content"])
+
+
+def _inspect(listing: DataFrame, checked_columns: list[str]) -> DataFrame:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, stream in open_files(batches):
+            count = pa.array([count_rows(stream, checked_columns)], pa.int64())
+            yield pa.record_batch({"source_file": [name], "submitted": count})
+
+    return materialize(listing.mapInArrow(inspect, _REPORT), "file-report")
+
+
+def _with_empty_files(report: DataFrame, found: DataFrame) -> DataFrame:
+    """A scan passes over files of no bytes, so if any is missing, ask Spark's own list for it."""
+    if len(found._jdf.inputFiles()) == report.count():
+        return report
+    names = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
+    listed = found.sparkSession.createDataFrame(pa.table({"source_file": names}))
+    return materialize(listed.join(report, "source_file", "left"), "file-report")
+
+
+def _read(listing: DataFrame, schema: T.StructType) -> DataFrame:
+    wanted, passed = to_arrow_schema(schema.toNullable()), record(source_file=TEXT, source_row=LONG)
+    columns = []
+    for place, field in enumerate(schema.toNullable()):
+        passed.add(f"value_{place}", field.dataType).add(f"text_{place}", TEXT)
+        value, text = F.col(f"value_{place}"), F.col(f"text_{place}")
+        if isinstance(field.dataType, T.AtomicType):
+            text = F.when(~text.isin(*MISSING_MARKERS), text)
+            read = iso_timestamp(text) if field.dataType == STAMP else text.try_cast(field.dataType)
+            value = F.coalesce(value, read)
+        columns.append(value.alias(field.name))
+    names = passed.names
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, stream in open_files(batches):
+            done = 0
+            for arrays in read_columns(stream, wanted):
+                places = np.arange(done, done := done + len(arrays[0]))
+                yield pa.record_batch([pa.repeat(name, len(places)), places, *arrays], names=names)
+
+    return listing.mapInArrow(read_files, passed).select(*columns, *parquet_files.FILE_ORDER)
