@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from caseloom.functions.documents import decode_field
 from caseloom.functions.nulls import not_null
-from caseloom.model.entities import ENTITIES, REQUESTS, VERSION
-from caseloom.model.schemas import STAMP
+from caseloom.marts import benefits, demographics, interventions
+from caseloom.marts.activity import of_types, stored_activity
+from caseloom.model.entities import AFFECTED, ENTITIES, PROGRESS, REQUESTS, VERSION, Entity
+from caseloom.model.vocabulary import REMINDER_EVENT, REPORT_EVENT
+from caseloom.operators.lookup import among
 from caseloom.operators.merge import upsert
 from caseloom.operators.reshape import stacked
-from caseloom.operators.sequences import Sequences
-from caseloom.operators.skew import reusable
-from caseloom.plans.attributes import unnest_attributes
+from caseloom.operators.sequences import Sequences, with_group_totals
+from caseloom.operators.skew import reusable, spread_join
+from caseloom.plans.attributes import REQUIRED_COLUMNS, unnest_attributes
+from caseloom.plans.deletions import find_deletions
+from caseloom.plans.extract import Staged
 from caseloom.plans.load import load_table
-from caseloom.plans.nightly import ACCEPTED, staged_readings, triage
+from caseloom.plans.nightly import ACCEPTED, documents_of, staged_readings, triage
+from caseloom.plans.refresh import MARTS, REQUEST_ID_COLUMNS, refresh_warehouse, stage_documents
 from caseloom.sources.collections import Source
+from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
 OUTCOMES = ("inserted", "blocked", "unchanged", "advanced", "rolled_back")
@@ -96,39 +102,76 @@ def find_stale_values(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def find_kept_deletions(readings: DataFrame) -> DataFrame:
-    """Documents whose last reading carries a valid `deletedAt`, with the night that said so."""
-    deleted_at = decode_field(F.col("parsed"), StructField("deletedAt", STAMP))
-    reading = F.struct(deleted_at.alias("deleted_at"), "corrida")
-    last = (
-        triage(readings)
-        .where(F.col("verdict") == ACCEPTED)
-        .select("coleccion", F.col("document_id").alias("_id"), "seq", reading.alias("reading"))
-        .groupBy("coleccion", "_id")
-        .agg(F.max_by("reading", "seq").alias("last"))
-    )
-    return last.select("coleccion", "_id", "last.*").where(not_null("deleted_at"))
+def count_mart_rows(deletions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """For deleted documents (`coleccion`, `_id`): each `mart` that has `mart_rows` made from them.
+
+    Requests and affected people are named in the marts. An entry is not, so its rows are counted
+    as the marts make them: per attribute and linked person, per follow-up and per benefit asked.
+    """
+    deletions, read = materialize(deletions, "deletions"), warehouse.read
+
+    def counted(entity: Entity, mart: str, rows: DataFrame, key: str, each: str = "") -> DataFrame:
+        own = deletions.where(F.col("coleccion") == entity.collection)
+        size = (F.sum(each) if each else F.count("*")).alias("mart_rows")
+        sizes = among(rows, key, own).groupBy(F.col(key).alias("_id")).agg(size)
+        return own.join(sizes, "_id").select(*own.columns, F.lit(mart).alias("mart"), "mart_rows")
+
+    entries = deletions.where(F.col("coleccion") == PROGRESS.collection)
+    attributes = among(read(PROGRESS.attributes.table), "avance_id", entries)
+    steps = stored_activity(among(read(PROGRESS.table), "_id", entries), attributes)
+    steps = materialize(among(steps, "solicitud_id", read(REQUESTS.table)), "steps")
+    people = read(AFFECTED.table).groupBy("solicitud_id").agg(F.count("*").alias("people"))
+    shown = spread_join(steps, people, "solicitud_id")
+    events = of_types(steps, read, F.col("type_name").isin(REMINDER_EVENT, REPORT_EVENT))
+    events = among(events, "solicitud_id", read(interventions.TABLE), "id_solicitud")
+    asked = of_types(steps, read, benefits.is_benefit()).dropDuplicates(["avance_id", "detalle"])
+    asked = among(asked, "solicitud_id", read(benefits.TABLE), "solicitud_id")
+    counts = [
+        *[counted(REQUESTS, mart, read(mart), REQUEST_ID_COLUMNS[mart]) for mart in MARTS],
+        counted(AFFECTED, demographics.TABLE, read(demographics.TABLE), "id_afectada"),
+        counted(PROGRESS, demographics.TABLE, shown, "avance_id", each="people"),
+        counted(PROGRESS, interventions.TABLE, events, "avance_id"),
+        counted(PROGRESS, benefits.TABLE, asked, "avance_id"),
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
 
+def find_shared_attributes(entries: DataFrame, readings: DataFrame) -> DataFrame:
+    """Element ids that several entries carry, in the full reading or on a later night.
 
-def find_shared_attributes(entries: DataFrame) -> DataFrame:
-    """Element ids that several entries carry, of which the attribute table keeps only one."""
-    required = ["_id", "tipometadato_id"]
+    The attribute table has one row for each, `kept_under` the first of those `entries` in merge
+    order and with the `values_from` the last.
+    """
+    every = entries.unionByName(documents_of(readings, PROGRESS), allowMissingColumns=True)
+    place = F.struct("seq", F.col("_id").alias("avance_id")).alias("place")
     return (
-        unnest_attributes(entries, [F.col("_id").alias("avance_id")], required)
-        .where(not_null(*required))
-        .groupBy("_id", "avance_id")
-        .count()
+        unnest_attributes(every, [place], REQUIRED_COLUMNS)
+        .where(not_null(*REQUIRED_COLUMNS))
+        .groupBy("_id", "place.avance_id")
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
         .groupBy("_id")
         .agg(
-            F.min("avance_id").alias("kept_under"),
-            F.max("avance_id").alias("values_from"),
+            F.min("first")["avance_id"].alias("kept_under"),
+            F.max("last")["avance_id"].alias("values_from"),
             F.count("*").alias("entries"),
-            (F.sum("count") - 1).alias("rows_lost"),
         )
         .where(F.col("entries") > 1)
     )
 
 
+def count_submitted(staged: Sequence[Staged]) -> DataFrame:
+    """The rows that each staged `source_file` submits to each `tabla`, and that table's total."""
+    tables = {one.entity.table: one.rows for one in staged}
+    for one in staged:
+        if one.entity.attributes:
+            elements = unnest_attributes(one.rows, ["source_file"], REQUIRED_COLUMNS)
+            tables[one.entity.attributes.table] = elements.where(not_null(*REQUIRED_COLUMNS))
+    named = [rows.select(F.lit(name).alias("tabla"), "source_file") for name, rows in tables.items()]
+    counts = reduce(DataFrame.union, named).groupBy("tabla", "source_file")
+    counts = counts.agg(F.count("*").alias("submitted"))
+    return with_group_totals(counts, ["tabla"], ["source_file"], table_total=F.col("submitted"))
+
+
 def load_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per night, how many documents were inserted, replaced, rolled back or ignored."""
     source = Source(spark, source_dir)
@@ -144,10 +187,21 @@ def reconcile_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deleted_documents_kept(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents that the source has deleted but the marts still count, as loads never delete."""
-    return find_kept_deletions(Source(spark, source_dir).read("relecturas"))
+    """Documents that the source has deleted, with the rows that each mart still has from them."""
+    source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
+    readings = source.read("relecturas")
+    refresh_warehouse(source, warehouse, "first")
+    refresh_warehouse(source, warehouse, "later", readings, incremental=True)
+    return count_mart_rows(find_deletions(readings), warehouse)
 
 
 def shared_attribute_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attributes copied between entries, which the merge on their id collapses into one row."""
-    return find_shared_attributes(Source(spark, source_dir).read("avances"))
+    source = Source(spark, source_dir)
+    return find_shared_attributes(source.read("avances"), source.read("relecturas"))
+
+
+def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all five collections and count the rows that each file submits to each table."""
+    staged = stage_documents(Source(spark, source_dir), Warehouse.scratch(spark), readings=None)
+    return count_submitted(staged)

@@ -1,7 +1,8 @@
 -- uses: read_attributes
-SELECT _id, min(owner_id) AS kept_under, max(owner_id) AS values_from,
-       count(DISTINCT owner_id) AS entries, count(*) - 1 AS rows_lost
+SELECT _id, first(owner_id ORDER BY seq NULLS FIRST, owner_id) AS kept_under,
+       last(owner_id ORDER BY seq NULLS FIRST, owner_id) AS values_from,
+       count(DISTINCT owner_id) AS entries
 FROM read_attributes
-WHERE origin = 'avances' AND seq IS NULL AND _id IS NOT NULL AND tipo IS NOT NULL
+WHERE origin = 'avances' AND _id IS NOT NULL AND tipo IS NOT NULL
 GROUP BY _id
 HAVING entries > 1

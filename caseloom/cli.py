@@ -49,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DATE",
         help="load the raw documents of these nights, or of all, instead of a full reading",
     )
+    refresh.add_argument(
+        "--incremental", action="store_true", help="rebuild only the touched requests' mart rows"
+    )
     refresh.add_argument("--jdbc-url", help="database to copy the finished marts to")
     refresh.set_defaults(command=_refresh)
     return parser
@@ -74,7 +77,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
     readings = None if arguments.nights is None else source.read("relecturas")
     if arguments.nights:
         readings = readings.where(F.col("corrida").isin(arguments.nights))
-    refresh_warehouse(source, warehouse, arguments.run_id, readings)
+    refresh_warehouse(source, warehouse, arguments.run_id, readings, arguments.incremental)
     if arguments.jdbc_url:
         publish_tables(warehouse, Database(spark, arguments.jdbc_url), MARTS)
     table_sizes(warehouse).show(truncate=False)

@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.model.dimensions import Dimensions
-from caseloom.model.entities import PROGRESS
 from caseloom.operators.skew import spread_join
 from caseloom.plans.attributes import VALUE_COLUMNS, unnest_attributes
-from caseloom.sources.tables import Warehouse
 
 
 def embedded_activity(entries: DataFrame) -> DataFrame:
@@ -22,11 +20,10 @@ def embedded_activity(entries: DataFrame) -> DataFrame:
     return unnest_attributes(entries, _entry_columns("peticion", "usuario"), pad_empty=True)
 
 
-def stored_activity(warehouse: Warehouse) -> DataFrame:
-    """From the warehouse's progress and attribute tables."""
-    entries = warehouse.read(PROGRESS.table).select(_entry_columns("solicitud_id", "usuario_id"))
-    attributes = warehouse.read(PROGRESS.attributes.table).select("avance_id", *VALUE_COLUMNS)
-    return entries.join(attributes, "avance_id", "left")
+def stored_activity(progress: DataFrame, attributes: DataFrame) -> DataFrame:
+    """From rows of the warehouse's progress and attribute tables."""
+    entries = progress.select(_entry_columns("solicitud_id", "usuario_id"))
+    return entries.join(attributes.select("avance_id", *VALUE_COLUMNS), "avance_id", "left")
 
 
 def of_types(activity: DataFrame, dimensions: Dimensions, wanted: Column) -> DataFrame:

@@ -24,10 +24,11 @@ class Dimension:
     parent: str | None = None
 
 
+AREAS = Dimension("areas", "areas", texts("_id", "nombre", "parent"), parent="parent")
 USERS = Dimension("usuarios", "usuarios", texts("_id", "cuil", "area", "nombre", "apellido"))
 
 DIMENSIONS = (
-    Dimension("areas", "areas", texts("_id", "nombre", "parent"), parent="parent"),
+    AREAS,
     Dimension("avanceestados", "avanceestados", texts("_id", "nombre")),
     Dimension("canals", "canal", texts("_id", "nombre")),
     Dimension("entidadjuridicas", "entidadesjuridicas", texts("_id", "nombre")),

@@ -1,4 +1,4 @@
-"""Copying values from a table with one row per key. Neither operator adds or loses rows."""
+"""Finding rows by key, and copying values from a table with one row per key."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.reshape import as_column
-from caseloom.operators.skew import broadcast_if_small, spread_join
+from caseloom.operators.skew import broadcast_if_small, fits_broadcast, spread_join
 
 _KEY = "_lookup_key"
 _MATCH = "_match"
@@ -16,6 +16,13 @@ _MATCH = "_match"
 Values = Mapping[str, Column | str]
 
 
+def among(rows: DataFrame, key: str, keys: DataFrame, their_key: str = "_id") -> DataFrame:
+    """The rows whose `key` is one of `keys`. If those are few, `rows` is not shuffled."""
+    wanted = keys.select(F.col(their_key).alias(_KEY))
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
+    return rows.join(wanted, F.col(key) == F.col(_KEY), "left_semi")
+
+
 def look_up(
     rows: DataFrame,
     key: Column | str,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import leading_date
+from caseloom.functions.nulls import not_null
 from caseloom.model.entities import PROGRESS, REQUESTS, Entity
 from caseloom.operators.reshape import unnest
 from caseloom.plans.extract import Staged, stage_collections, staged_full_reading
@@ -19,6 +20,7 @@ from caseloom.sources.collections import Source
 from caseloom.sources.tables import Table, Warehouse
 
 VALUE_COLUMNS = ("tipometadato_id", "detalle", "fecha")
+REQUIRED_COLUMNS = ("_id", "tipometadato_id")
 _ELEMENT_FIELDS = {"_id": "_id", "tipometadato_id": "tipo", "detalle": "detalle", "fecha": "fecha"}
 
 
@@ -53,7 +55,7 @@ def merge_attributes(warehouse: Warehouse, staged: Staged, label: str = "") -> i
         "source_file",
     ]
     elements = unnest_attributes(staged.rows, keep, ["_id", *VALUE_COLUMNS])
-    usable = F.col("_id").isNotNull() & F.col("tipometadato_id").isNotNull()
+    usable = not_null(*REQUIRED_COLUMNS)
 
     def merge() -> None:
         order = ["reading", "ordinal"]
@@ -63,7 +65,7 @@ def merge_attributes(warehouse: Warehouse, staged: Staged, label: str = "") -> i
     def put_aside() -> None:
         rejected = elements.where(~usable).select(target.owner, "ordinal", "_id", *VALUE_COLUMNS)
         report = warehouse.report(f"{target.table}_rejected")
-        report.update(lambda old: (rejected if old is None else old.union(rejected)).distinct())
+        report.append(rejected.subtract(report.read()) if report.exists() else rejected.distinct())
 
     report = partial(report_submitted, warehouse, target.table, elements.where(usable))
     return run_together(warehouse.spark, [report, merge, put_aside])[0]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,11 @@ from caseloom.model import entities
 from caseloom.model.entities import Entity
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
-from caseloom.sources.parquet_files import (
-    FILE_ORDER,
-    ROWS_PER_FILE,
-    count_by_file,
-    read_parquet,
-    write_parquet,
-)
+from caseloom.sources.parquet_files import FILE_ORDER, ROWS_PER_FILE, read_parquet, write_parquet
 from caseloom.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -40,22 +37,33 @@ def stage_collections(
     warehouse: Warehouse,
     collections: Sequence[str | Entity] = entities.ENTITIES,
     rows_per_file: int = ROWS_PER_FILE,
+    where: Column | str | None = None,
 ) -> None:
     """Replace the staged files of the given main collections, by default of all five.
 
     Pass an `Entity` instead of a name to stage columns of your own; see `Entity.with_column`.
+    With `where`, a condition on document fields that reaches the scan, only those are staged.
     """
     if isinstance(collections, str):
         collections = [collections]
     chosen = {entities.entity_named(one) if isinstance(one, str) else one for one in collections}
 
     def stage(entity: Entity) -> None:
-        flat = entity.flatten(source.read(entity.collection))
+        flat = entity.flatten(source.find(entity.collection, where))
         write_parquet(flat, _folder(warehouse, entity), rows_per_file)
+        report_refused(source, warehouse, entity.collection)
 
     run_together(source.spark, [partial(stage, entity) for entity in chosen])
 
 
+def report_refused(source: Source, warehouse: Warehouse, collection: str) -> None:
+    """Store a JSON export's unreadable and keyless documents as `<collection>_refused`."""
+    refused = source.refused(collection)
+    if refused is not None:
+        if count := warehouse.report(f"{collection}_refused").replace(refused).count():
+            log.warning("Left out %d documents of %s", count, collection)
+
+
 def staged_full_reading(warehouse: Warehouse, entity: Entity) -> Staged:
     """What `stage_collections` wrote for an entity; no rows if it has not been staged."""
     rows = read_parquet(warehouse.spark, _folder(warehouse, entity), entity.flat_schema)
@@ -120,16 +128,3 @@ def extract_filtered_collection(
     folder = Warehouse.scratch(spark).folder("staging", "selection")
     recent = F.col("updatedAt") >= moment(changed_since)
     return stage_selection(Source(spark, source_dir), "peticions", folder, recent, fields)
-
-
-def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage all five collections and count the rows that their files would submit to each table."""
-    warehouse = Warehouse.scratch(spark)
-    stage_collections(Source(spark, source_dir), warehouse)
-
-    def total(entity: Entity) -> DataFrame:
-        per_file = count_by_file(staged_full_reading(warehouse, entity).rows)
-        submitted = F.coalesce(F.sum("submitted"), F.lit(0)).alias("submitted")
-        return per_file.agg(F.lit(entity.table).alias("tabla"), submitted)
-
-    return reduce(DataFrame.unionByName, map(total, entities.ENTITIES))

@@ -1,21 +1,35 @@
-"""Keeping the five entity tables current. Nothing is ever deleted from them."""
+"""Keeping the five entity tables current. A load never deletes from them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from caseloom.model.entities import AFFECTED, APPLICANTS, PROGRESS, REQUESTS, RESPONSIBLE, Entity
+from pyspark.sql.types import StructType
+
+from caseloom.functions.nulls import not_null
+from caseloom.model.entities import (
+    AFFECTED,
+    APPLICANTS,
+    PROGRESS,
+    REQUESTS,
+    RESPONSIBLE,
+    VERSION,
+    Entity,
+)
+from caseloom.operators.clean import scrub_missing
 from caseloom.operators.merge import upsert
-from caseloom.plans.extract import Staged
+from caseloom.operators.reshape import derive_columns
+from caseloom.plans.extract import Staged, report_refused
 from caseloom.plans.nightly import stage_readings, staged_readings
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
-from caseloom.sources.parquet_files import count_by_file
+from caseloom.sources.mixed_files import FileLoad, load_files
+from caseloom.sources.parquet_files import FILE_ORDER, count_by_file
+from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +40,7 @@ def seed_tables(source: Source, warehouse: Warehouse, entities: Sequence[Entity]
 
     def seed(entity: Entity) -> None:
         warehouse.table(entity.table).replace(source.rows(entity), label="seed")
+        report_refused(source, warehouse, entity.collection)
 
     run_together(source.spark, [partial(seed, entity) for entity in entities])
 
@@ -38,7 +53,13 @@ def merge_documents(warehouse: Warehouse, staged: Staged, label: str = "") -> in
     entity, order = staged.entity, staged.document_order
     incoming = staged.rows.select(*entity.stored_columns, *order)
     table = warehouse.table(entity.table)
-    merge = partial(merge_into, table, incoming, order, label, version=entity.version)
+
+    def merge() -> None:
+        if table.exists() or not incoming.groupBy("_id").count().where("count > 1").isEmpty():
+            merge_into(table, incoming, order, label, entity.version)
+        else:
+            table.replace(incoming.select(entity.stored_columns), label)
+
     report = partial(report_submitted, warehouse, entity.table, staged.rows)
     return run_together(warehouse.spark, [report, merge])[0]
 
@@ -51,10 +72,41 @@ def merge_into(
     version: str | None = None,
     insert_only: Sequence[str] = (),
 ) -> None:
-    """`upsert` on `_id` into a stored table, which is not rewritten if nothing has come."""
-    if table.exists() and incoming.isEmpty():
-        return
-    table.update(lambda stored: upsert(stored, incoming, "_id", order, version, insert_only), label)
+    """`upsert` on `_id` into a stored table, writing only the rows that are new or changed."""
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        return upsert(stored, incoming, "_id", order, version, insert_only)
+
+    if not table.exists():
+        table.replace(merged(None), label)
+    elif not incoming.isEmpty():
+        table.revise(incoming, merged, label)
+
+
+def merge_files(
+    warehouse: Warehouse,
+    folder: str,
+    prefix: str,
+    table: str,
+    columns: StructType,
+    derived: Mapping[str, Column] | None = None,
+    label: str = "",
+) -> FileLoad:
+    """Merge the `<prefix>*.parquet` files that another tool staged, by file name and position.
+
+    Files may be damaged or differ in their `columns`; see `load_files`. If those include the
+    version stamp, it guards the merge. `derived` columns may also read `source_file`. The report
+    `<table>_files` lists every file in name order with its rows, or null if it was skipped.
+    """
+    if "_id" not in columns.names:
+        raise ValueError("The columns must include _id")
+    load = load_files(warehouse.spark, folder, columns, prefix, skip_bad=True)
+    keyed = derive_columns(scrub_missing(load.ordered_rows), derived).where(not_null("_id"))
+    version = VERSION if VERSION in columns.names else None
+    merge_into(warehouse.keyed_table(table), materialize(keyed, "rows"), FILE_ORDER, label, version)
+    warehouse.report(f"{table}_files").replace(load.report.orderBy("source_file"))
+    log.info("%d rows submitted to %s", load.total, table)
+    return load
 
 
 def report_submitted(warehouse: Warehouse, table: str, rows: DataFrame) -> int:

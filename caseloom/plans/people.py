@@ -18,7 +18,7 @@ from caseloom.functions.nulls import not_null
 from caseloom.functions.text import present_ids
 from caseloom.model.dimensions import Dimensions
 from caseloom.model.entities import AFFECTED, REQUESTS, RESPONSIBLE, Entity
-from caseloom.operators.lookup import look_up, update_from
+from caseloom.operators.lookup import among, look_up, update_from
 from caseloom.plans.load import reload_tables, seed_tables
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
@@ -52,15 +52,23 @@ def with_single_ids(requests: DataFrame, roles: Sequence[Role] = ROLES) -> DataF
     return requests.withColumns(singles)
 
 
-def link_people(people: DataFrame, requests: DataFrame, role: Role) -> DataFrame:
-    """Set `solicitud_id` for every person whom a request names.
-
-    Claims are reduced to one per person before the shuffle, however many requests name someone.
-    """
+def claims_of(requests: DataFrame, role: Role) -> DataFrame:
+    """A request's `_id`, each `person` it lays claim to, and whether it names several people."""
     ids = present_ids(F.col(role.id_list))
     named = F.concat(F.array(role.single_id), F.when(F.size(ids) > 1, ids).otherwise(F.array()))
     claims = with_single_ids(requests, [role]).select("_id", F.posexplode(named))
-    return _apply_claims(people, claims.select("_id", "col", F.col("pos") > 0))
+    return claims.select("_id", F.col("col").alias("person"), (F.col("pos") > 0).alias("shared"))
+
+
+def link_people(
+    people: DataFrame, requests: DataFrame, role: Role, only: DataFrame | None = None
+) -> DataFrame:
+    """Set `solicitud_id` for every person whom a request names, or `only` for these `_id`s.
+
+    Claims are reduced to one per person before the shuffle, however many requests name someone.
+    """
+    claims = claims_of(requests, role)
+    return _apply_claims(people, claims if only is None else among(claims, "person", only))
 
 
 def link_batch(people: DataFrame, requests: DataFrame, role: Role, batch_size: int) -> DataFrame:
@@ -103,10 +111,14 @@ def band_ages(people: DataFrame) -> DataFrame:
 
 
 def enrich_people(
-    people: DataFrame, requests: DataFrame, role: Role, dimensions: Dimensions
+    people: DataFrame,
+    requests: DataFrame,
+    role: Role,
+    dimensions: Dimensions,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Everything derived for a role's people: the link and, for the affected, labels and bands."""
-    linked = link_people(people, requests, role)
+    linked = link_people(people, requests, role, only)
     return band_ages(label_identity(linked, dimensions)) if role is AS_AFFECTED else linked
 
 

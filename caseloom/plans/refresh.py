@@ -1,8 +1,11 @@
 """The whole nightly job: documents and the previous tables in, new tables and three marts out.
 
-Stages run in order and a failure stops the later ones. Every table is replaced atomically, so it
-stays readable throughout. Table writes are labelled with the run's id: running a stopped run again
-under the same id skips what it had finished and ends with the tables of an unbroken run.
+Stages run in order and a failure stops the later ones. Every write is atomic, so tables stay
+readable throughout. Writes are labelled with the run's id: running a stopped run again under the
+same id skips what it had finished and ends with the tables of an unbroken run.
+
+After the first run, a night writes only the rows it changes, and links and labels only the rows
+that depend on those. If a lookup collection has changed, everything is derived again.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from pyspark.sql import functions as F
 from caseloom.marts import benefits, demographics, interventions
 from caseloom.marts.activity import stored_activity
 from caseloom.model.entities import AFFECTED, ENTITIES, PROGRESS, REQUESTS
+from caseloom.operators.lookup import among
 from caseloom.plans.attributes import merge_attributes
 from caseloom.plans.dimensions import reload_dimensions
 from caseloom.plans.extract import Staged, stage_collections, staged_full_reading
 from caseloom.plans.load import merge_documents
-from caseloom.plans.nightly import stage_readings, staged_readings
-from caseloom.plans.people import store_people, with_single_ids
+from caseloom.plans.nightly import nights_of, stage_readings, staged_readings
+from caseloom.plans.people import ROLES, Role, enrich_people, store_people, with_single_ids
 from caseloom.plans.requests import label_requests, store_departments
+from caseloom.plans.touched import Touched, has_finished, last_mark, leave_mark, lookups_digest
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
@@ -45,22 +50,82 @@ REQUEST_ID_COLUMNS = {
 
 
 def refresh_warehouse(
-    source: Source, warehouse: Warehouse, run_id: str, readings: DataFrame | None = None
+    source: Source,
+    warehouse: Warehouse,
+    run_id: str,
+    readings: DataFrame | None = None,
+    incremental: bool = False,
 ) -> None:
-    """Run the job on a full reading of the source's collections, or on raw `readings`."""
+    """Run the job on a full reading of the source's collections, or on raw `readings`.
+
+    An `incremental` run gives the same tables, but rebuilds only the mart rows of the requests
+    that it touches, and reloads the lookup tables only if they have changed.
+    """
     check_label(run_id)
-    stage = partial(_stage, source, warehouse, readings)
-    _, staged = run_together(source.spark, [partial(reload_dimensions, source, warehouse), stage])
-    _merge(warehouse, staged, f"{run_id}-load")
-    _enrich(warehouse, source.read("unidades"), f"{run_id}-enrich")
-    rebuild_marts(warehouse, f"{run_id}-marts")
-
-
-def rebuild_marts(warehouse: Warehouse, label: str = "") -> None:
-    """Replace the three marts from the stored tables, joining entries to attributes only once."""
-    requests, lookups = warehouse.read(REQUESTS.table), warehouse.read
-    people, progress = warehouse.read(AFFECTED.table), warehouse.read(PROGRESS.table)
-    activity = materialize(stored_activity(warehouse), "activity")
+    if has_finished(warehouse, run_id):
+        return
+    mark = last_mark(warehouse)
+
+    def reload_lookups() -> str:
+        digest = lookups_digest(source)
+        if not (incremental and mark and mark.lookups == digest):
+            reload_dimensions(source, warehouse)
+            store_departments(warehouse, warehouse.read)
+        return digest
+
+    stage = partial(stage_documents, source, warehouse, readings)
+    lookups, staged = run_together(source.spark, [reload_lookups, stage])
+    merge_staged(warehouse, staged, f"{run_id}-load")
+    touched = Touched(warehouse, mark) if mark and mark.lookups == lookups else None
+    _enrich(warehouse, source.read("unidades"), touched, f"{run_id}-enrich", is_first=not mark)
+    if not (incremental and touched):
+        rebuild_marts(warehouse, f"{run_id}-marts")
+    elif (request_ids := touched.requests_in_marts()) is not None:
+        rebuild_marts(warehouse, f"{run_id}-marts", request_ids)
+    leave_mark(warehouse, run_id, lookups)
+
+
+def stage_documents(source: Source, warehouse: Warehouse, readings: DataFrame | None) -> list[Staged]:
+    """Stage a full reading, or raw `readings`; give what there is to merge or to start a table."""
+    if readings is None:
+        stage_collections(source, warehouse)
+        return [staged_full_reading(warehouse, entity) for entity in ENTITIES]
+    accounts = stage_readings(readings, warehouse)
+    brought = F.when(F.col("staged") > 0, F.col("coleccion"))
+    nights, collections = accounts.agg(F.collect_set("corrida"), F.collect_set(brought)).first()
+    return [
+        staged_readings(warehouse, entity, F.col("corrida").isin(nights))
+        for entity in ENTITIES
+        if entity.collection in collections or not warehouse.table(entity.table).exists()
+    ]
+
+
+def merge_staged(warehouse: Warehouse, staged: list[Staged], label: str = "") -> None:
+    """Merge staged documents into their entity tables and attribute tables."""
+    documents = [partial(merge_documents, warehouse, one, label) for one in staged]
+    owners = [one for one in staged if one.entity.attributes]
+    attributes = [partial(merge_attributes, warehouse, one, label) for one in owners]
+    run_together(warehouse.spark, [*attributes, *documents])
+
+
+def rebuild_marts(warehouse: Warehouse, label: str = "", only: DataFrame | None = None) -> None:
+    """Replace the three marts from the stored tables, or `only` the rows of these requests' `_id`s.
+
+    Entries are joined to their attributes once for all three.
+    """
+
+    def rows(table: str) -> DataFrame:
+        stored = warehouse.read(table)
+        if only is None:
+            return stored
+        return materialize(among(stored, REQUEST_ID_COLUMNS[table], only), "touched-rows")
+
+    tables = [partial(rows, entity.table) for entity in (REQUESTS, AFFECTED, PROGRESS)]
+    requests, people, progress = run_together(warehouse.spark, tables)
+    attributes = warehouse.read(PROGRESS.attributes.table)
+    if only is not None:
+        attributes = among(attributes, "avance_id", progress)
+    activity = materialize(stored_activity(progress, attributes), "activity")
     builders = {
         demographics.TABLE: partial(demographics.build_demographics, requests, people, progress),
         interventions.TABLE: partial(interventions.build_interventions, requests),
@@ -68,7 +133,11 @@ def rebuild_marts(warehouse: Warehouse, label: str = "") -> None:
     }
 
     def rebuild(name: str) -> None:
-        warehouse.table(name).replace(builders[name](activity, lookups), label)
+        mart, built = warehouse.table(name), builders[name](activity, warehouse.read)
+        if only is None:
+            mart.replace(built, label)
+        else:
+            mart.replace_keys(built, key := REQUEST_ID_COLUMNS[name], only.toDF(key), label)
 
     run_together(warehouse.spark, [partial(rebuild, name) for name in builders])
 
@@ -83,30 +152,46 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
-def _stage(source: Source, warehouse: Warehouse, readings: DataFrame | None) -> list[Staged]:
-    if readings is None:
-        stage_collections(source, warehouse)
-        return [staged_full_reading(warehouse, entity) for entity in ENTITIES]
-    delivered = stage_readings(readings, warehouse).select("corrida").distinct().collect()
-    nights = F.col("corrida").isin([night for (night,) in delivered])
-    return [staged_readings(warehouse, entity, nights) for entity in ENTITIES]
-
-
-def _merge(warehouse: Warehouse, staged: list[Staged], label: str) -> None:
-    documents = [partial(merge_documents, warehouse, one, label) for one in staged]
-    owners = [one for one in staged if one.entity.attributes]
-    attributes = [partial(merge_attributes, warehouse, one, label) for one in owners]
-    run_together(warehouse.spark, [*attributes, *documents])
+def all_mart_rows(warehouse: Warehouse) -> DataFrame:
+    """The stored rows of the three marts, each with its `tabla`; columns that it lacks are null."""
+    marts = [
+        warehouse.read(name)
+        .withColumnRenamed("solicitud_id", "id_solicitud")
+        .select(F.lit(name).alias("tabla"), "*")
+        for name in MARTS
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marts)
 
 
-def _enrich(warehouse: Warehouse, units: DataFrame, label: str) -> None:
-    def enrich_requests(requests: DataFrame) -> DataFrame:
-        progress = warehouse.read(PROGRESS.table)
-        return label_requests(with_single_ids(requests), progress, warehouse.read, units)
-
-    store_people(warehouse, warehouse.read, label=label)
-    requests = partial(warehouse.table(REQUESTS.table).update, enrich_requests, label)
-    run_together(warehouse.spark, [requests, partial(store_departments, warehouse, warehouse.read)])
+def _enrich(
+    warehouse: Warehouse, units: DataFrame, touched: Touched | None, label: str, is_first: bool
+) -> None:
+    """Link and band people and label requests: the `touched` ones, or else all."""
+    lookups, table = warehouse.read, warehouse.table(REQUESTS.table)
+    requests, progress = table.read(), warehouse.read(PROGRESS.table)
+
+    def labelled(rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        entries = progress if only is None else among(progress, "solicitud_id", only)
+        return label_requests(with_single_ids(rows), entries, lookups, units)
+
+    def relabel() -> None:
+        only = touched and touched.requests_to_label()
+        if only is not None or not touched:
+            table.revise(only, partial(labelled, only=only), label)
+
+    def relink(role: Role) -> None:
+        only = touched and touched.people_to_link(role)
+        if only is not None or not touched:
+            warehouse.table(role.entity.table).revise(
+                only, lambda rows: enrich_people(rows, requests, role, lookups, only), label
+            )
+
+    if is_first:
+        jobs = [partial(store_people, warehouse, lookups, label=label)]
+        jobs.append(partial(table.update, labelled, label))
+    else:
+        jobs = [*[partial(relink, role) for role in ROLES], relabel]
+    run_together(warehouse.spark, jobs)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,3 +202,12 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         refresh_warehouse(source, warehouse, f"run{number}", readings)
         sizes.append(table_sizes(warehouse).select(F.lit(number).alias("run_number"), "*"))
     return reduce(DataFrame.unionByName, sizes)
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three marts after each night has rebuilt only the rows of the requests it touched."""
+    source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
+    refresh_warehouse(source, warehouse, "first")
+    for night, readings in nights_of(source.read("relecturas")):
+        refresh_warehouse(source, warehouse, str(night), readings, incremental=True)
+    return all_mart_rows(warehouse)

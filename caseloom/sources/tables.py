@@ -4,7 +4,10 @@ Overwriting a Parquet folder in place destroys it if the job fails, or if the jo
 too, as every merge does. So each write goes to a new numbered folder, which counts only once a
 small file describing it has been published beside the data:
 
-    solicitudes/000001-whole-seed/    solicitudes/000002-whole-night-2025-03-03/
+    solicitudes/000001-whole-seed/    solicitudes/000002-keyed-night-2025-03-03/
+
+A write is `whole`, `added` to the rows before it, or `keyed`: it holds all rows of some keys and
+hides their earlier ones, so that a night writes what it changes and not the table.
 
 A table has one writer at a time. Nothing here deletes data; see `Table.superseded`.
 """
@@ -15,18 +18,25 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseloom.model.entities import KEYED_TABLES
+from caseloom.operators.lookup import among
+from caseloom.operators.skew import broadcast_if_small
 from caseloom.sources import files
 from caseloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from caseloom.sources.scratch import scratch_folder
 
 _LAYOUT_FILE = "_layout.json"
 _LABEL = r"[\w.-]*"
-_FOLDER_NAME = re.compile(rf"(\d+)-(whole|added)-?({_LABEL})")
+_FOLDER_NAME = re.compile(rf"(\d+)-(whole|added|keyed|folded)-?({_LABEL})")
+_WRITE, _GONE, _BEFORE = "_write", "_gone", "_row_before"
+# After so many keyed writes, they are folded into a new copy of the table.
+MAX_KEYED_WRITES = 24
 
 
 def check_label(label: str) -> None:
@@ -38,10 +48,27 @@ def check_label(label: str) -> None:
 @dataclass(frozen=True, order=True)
 class _Write:
     number: int
-    replaces: bool
+    kind: str
     label: str
     folder: str
 
+    @property
+    def replaces(self) -> bool:
+        return self.kind in ("whole", "folded")
+
+
+def _is_keyed(folder: str) -> bool:
+    return _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])[2] == "keyed"
+
+
+def _up_to_a_replacement(writes: Iterator[_Write]) -> list[str]:
+    folders = []
+    for write in writes:
+        folders.append(write.folder)
+        if write.replaces:
+            break
+    return folders
+
 
 @dataclass(frozen=True)
 class Table:
@@ -71,21 +98,50 @@ class Table:
         return self.read_folders(self._labelled(label))
 
     def read_folders(self, folders: list[str]) -> DataFrame:
-        """The rows in some of the table's `folders`."""
+        """The rows in some of the table's `folders`, given newest first."""
         if not folders:
             raise FileNotFoundError(f"No such finished write in {self.path}")
         layout = self._layout(folders[0])
-        schema = StructType.fromJson(layout["schema"])
+        schema, key = StructType.fromJson(layout["schema"]), layout["key"]
         if layout["buckets"] and len(folders) == 1:
-            return read_bucketed(self.spark, folders[0], schema, layout["key"], layout["buckets"])
-        return self.spark.read.schema(schema).parquet(*folders)
+            return read_bucketed(self.spark, folders[0], schema, key, layout["buckets"])
+        if _GONE not in schema.names:
+            return self.spark.read.schema(schema).parquet(*folders)
+
+        keyed = list(takewhile(_is_keyed, folders))
+        changes = newest = self.spark.read.schema(schema).parquet(*keyed)
+        if len(keyed) > 1:
+            last_writes = changes.groupBy(key).agg(F.max(_WRITE).alias(_WRITE))
+            newest = changes.join(broadcast_if_small(last_writes), [key, _WRITE], "left_semi")
+        rows = newest.where(~F.col(_GONE)).drop(_WRITE, _GONE)
+        if earlier := folders[len(keyed) :]:
+            hidden = broadcast_if_small(changes.select(key))
+            rows = self.read_folders(earlier).join(hidden, key, "left_anti").unionByName(rows)
+        return rows.select([name for name in schema.names if name not in (_WRITE, _GONE)])
+
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return next((write.number for write in self._finished()), 0)
+
+    def changed_since(self, version: int) -> DataFrame | None:
+        """Every state, from `version` on, of the rows that were written since; None if none was."""
+        writes = list(self._finished())
+        later = [w for w in writes if w.number > version and w.kind != "folded"]
+        if not later:
+            return None
+        then = _up_to_a_replacement(write for write in writes if write.number <= version)
+        schema = StructType.fromJson(self._layout(later[0].folder)["schema"])
+        written = self.spark.read.schema(schema).parquet(*[write.folder for write in later])
+        written = written.drop(_WRITE, _GONE)
+        if not then:
+            return written
+        before = among(self.read_folders(then), self.key, written, self.key)
+        return written.unionByName(before, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the table's content and return it read back."""
         if not self.has(label):
-            buckets = self._buckets_for(rows)
-            placed = rows.repartition(buckets, self.key) if buckets else rows
-            self._write(placed, "whole", label, buckets)
+            self._write(rows, "whole", label, self._buckets_for(rows))
         return self.read()
 
     def update(self, change: Callable[[DataFrame | None], DataFrame], label: str = "") -> DataFrame:
@@ -94,15 +150,52 @@ class Table:
             return self.read()
         if not self.exists():
             return self.replace(change(None), label)
-        stored, had = self.read(), self._layout(self.folders()[0])["buckets"]
-        rows, buckets = change(stored), max(had, self._buckets_for(stored))
-        # Rows derived from a bucketed table by joins on its key are still in their buckets.
-        placed = rows if buckets == had else rows.repartition(buckets, self.key)
-        self._write(placed, "whole", label, buckets)
+        stored = self.read()
+        self._write(change(stored), "whole", label, self._buckets_for(stored))
         return self.read()
 
+    def revise(
+        self, keys: DataFrame | None, change: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> None:
+        """Apply `change` to the rows with these `keys`, or to all, and write only what differs.
+
+        `change` must pass on the columns that it does not know, and may add rows. If it adds a
+        column, the table is rewritten once to get it.
+        """
+        if self.has(label):
+            return
+        stored = self.read()
+        row = F.struct(*stored.columns)
+        chosen = stored if keys is None else among(stored, self.key, keys, self.key)
+        revised = change(chosen.withColumn(_BEFORE, row))
+        if set(revised.columns) == {*stored.columns, _BEFORE}:
+            differing = revised.where(~row.eqNullSafe(F.col(_BEFORE))).select(stored.columns)
+            self.replace_keys(differing, self.key, label=label)
+        else:
+            self.update(change, label)
+
+    def replace_keys(
+        self, rows: DataFrame, key: str, removed: DataFrame | None = None, label: str = ""
+    ) -> None:
+        """Make `rows` the only rows of their `key`; other keys in `removed` lose all their rows.
+
+        Keys are never null, and all keyed writes to a table use the same column.
+        """
+        if self.has(label):
+            return
+        marked = rows.withColumn(_GONE, F.lit(False))
+        if removed is not None:
+            gone = removed.select(key, F.lit(True).alias(_GONE))
+            marked = marked.unionByName(gone, allowMissingColumns=True)
+        self._write(marked.withColumn(_WRITE, F.lit(self.version())), "keyed", label, 0, key)
+        if len(self.folders()) > MAX_KEYED_WRITES:
+            current = self.read()
+            self._write(current, "folded", "", self._buckets_for(current))
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`, duplicates included, without touching earlier files."""
+        if any(write.kind == "keyed" for write in islice(self._finished(), 1)):
+            raise ValueError(f"{self.path} is changed by key, so rows cannot simply be added")
         if not self.has(label):
             self._write(rows, "added", label, buckets=0)
 
@@ -111,12 +204,7 @@ class Table:
         writes = self._finished()
         if before and not any(write.label == before for write in writes):
             raise FileNotFoundError(f"No write labelled {before} in {self.path}")
-        folders = []
-        for write in writes:
-            folders.append(write.folder)
-            if write.replaces:
-                break
-        return folders
+        return _up_to_a_replacement(writes)
 
     def superseded(self) -> list[str]:
         """Folders from before the last replacement, which a retention policy may expire."""
@@ -129,21 +217,24 @@ class Table:
     def _layout(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, files.join_path(folder, _LAYOUT_FILE)))
 
-    def _write(self, rows: DataFrame, kind: str, label: str, buckets: int) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, buckets: int, key: str | None = None
+    ) -> None:
         check_label(label)
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = files.join_path(self.path, "-".join(filter(None, [f"{number:06d}", kind, label])))
         if buckets:
-            write_bucketed(rows, folder, self.key, buckets)
+            # One file per bucket. Spark drops the shuffle if the rows are in their buckets already.
+            write_bucketed(rows.repartition(buckets, self.key), folder, self.key, buckets)
         else:
             rows.write.parquet(folder)
-        layout = {"schema": rows.schema.jsonValue(), "key": self.key, "buckets": buckets}
+        layout = {"schema": rows.schema.jsonValue(), "key": key or self.key, "buckets": buckets}
         files.publish_text(self.spark, files.join_path(folder, _LAYOUT_FILE), json.dumps(layout))
 
     def _writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         writes = [
-            _Write(int(name[1]), name[2] == "whole", name[3], files.join_path(self.path, name[0]))
+            _Write(int(name[1]), name[2], name[3], files.join_path(self.path, name[0]))
             for name in matches
             if name
         ]
@@ -178,6 +269,10 @@ class Warehouse:
         key = "_id" if name in KEYED_TABLES else None
         return Table(self.spark, self.folder("tables", name), key)
 
+    def keyed_table(self, name: str) -> Table:
+        """A table of the caller's own that is merged on `_id`."""
+        return Table(self.spark, self.folder("tables", name), "_id")
+
     def report(self, name: str) -> Table:
         """A table of what a job counted, skipped or measured."""
         return Table(self.spark, self.folder("reports", name))

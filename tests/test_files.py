@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.model.schemas import LONG, SCHEMAS, STAMP, TEXT, record, texts
+from caseloom.plans.load import merge_files
 from caseloom.sources.collections import Source
 from caseloom.sources.json_files import read_snapshot, take_snapshot
 from caseloom.sources.mixed_files import load_files
@@ -51,7 +52,7 @@ def test_a_prefix_is_read_in_file_and_row_order(spark, tmp_path):
 def test_a_missing_or_empty_folder_has_no_rows(spark, tmp_path, folder):
     assert read_parquet(spark, str(tmp_path / folder), NUMBERS).count() == 0
     load = load_files(spark, str(tmp_path / folder), NUMBERS, skip_bad=True)
-    assert (load.rows.collect(), load.total, load.skipped) == ([], 0, [])
+    assert (load.rows.collect(), load.total, load.skipped.collect()) == ([], 0, [])
 
 
 def test_bad_files_are_named_and_skipped_whole_only_on_request(spark, tmp_path):
@@ -72,8 +73,8 @@ def test_bad_files_are_named_and_skipped_whole_only_on_request(spark, tmp_path):
 
     load = load_files(spark, str(tmp_path), NUMBERS, "p_", skip_bad=True)
     assert tuples(load.rows) == [(1,), (2,), (3,), (4,)]
-    assert [Path(name).stem for name in load.skipped] == ["p_1", "p_3", "p_5", "p_7"]
-    submitted = [(Path(name).stem, count) for name, count in load.submitted.items()]
+    assert [Path(name).stem for (name,) in tuples(load.skipped)] == ["p_1", "p_3", "p_5", "p_7"]
+    submitted = [(Path(name).stem, count) for name, count in tuples(load.report.dropna())]
     assert submitted == [("p_2 [x]", 3), ("p_4", 1), ("p_6", 0)]
     assert load.total == 4
     with pytest.raises(OSError, match="p_1.parquet"):
@@ -100,6 +101,41 @@ def test_files_that_disagree_on_columns_and_types_lose_no_row(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("skip_bad", [False, True])
+@pytest.mark.parametrize("store", ["any", "only for spark"])
+def test_nanoseconds_and_unsigned_numbers_are_no_damage(spark, tmp_path, skip_bad, store):
+    at = pa.array([1_709_294_400_123_456_789] * 2, pa.timestamp("ns", "America/Lima"))
+    hours = pa.array([time(9, 5, 7, 9)] * 2, pa.time64("ns"))
+    write(tmp_path / "1.parquet", n=pa.array([2**32 - 1, 0], pa.uint32()), at=at, hora=hours)
+    write(tmp_path / "2.parquet", n=pa.array([7, 2**64 - 1], pa.uint64()), at=[[1], None])
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.t{skip_bad:d}.link./in", tmp_path.as_uri())
+    folder = str(tmp_path) if store == "any" else f"viewfs://t{skip_bad:d}/in"
+
+    load = load_files(spark, folder, record(n=LONG, at=STAMP, hora=TEXT), skip_bad=skip_bad)
+    stamp = (datetime(2024, 3, 1, 12, 0, 0, 123456), "09:05:07")
+    assert tuples(load.rows) == [(None, None, None), (0, *stamp), (7, None, None), (2**32 - 1, *stamp)]
+
+
+def test_files_are_never_read_whole(spark, tmp_path, configure):
+    write(tmp_path / "1.parquet", n=range(50_000))
+    configure({"spark.sql.sources.binaryFile.maxLength": "100"})
+    rows = load_files(spark, str(tmp_path), NUMBERS, skip_bad=True).ordered_rows
+    assert rows.where("n = source_row").count() == 50_000
+
+
+def test_staged_files_are_merged_by_name_and_position_despite_damage(spark, warehouse, tmp_path):
+    table = warehouse.keyed_table("t")
+    table.replace(frame(spark, "_id string, n long, own string", [("a", 0, "kept"), ("z", 0, None)]))
+    write(tmp_path / "t_2.parquet", n=["3", "NaN", "5"], _id=["a", "b", None])
+    write(tmp_path / "t_1.parquet", _id=["a", "c", "c", "b"], n=[1, 9, 2, 1])
+    (tmp_path / "t_1b.parquet").write_bytes(b"not parquet")
+    for folder in (tmp_path / "missing", tmp_path):
+        merge_files(warehouse, str(folder), "t_", "t", record(_id=TEXT, n=LONG))
+    assert tuples(table.read()) == [("a", 3, "kept"), ("b", None, None), ("c", 2, None), ("z", 0, None)]
+    assert [count for _, count in tuples(warehouse.report("t_files").read())] == [4, None, 3]
+
+
 def test_a_snapshot_restores_every_value_and_replaces_the_last_one(spark, tmp_path):
     awkward = 'dijo "sí" \\ \r\n\t😀 \N{LINE SEPARATOR} e\N{COMBINING ACUTE ACCENT}'
     documents = [

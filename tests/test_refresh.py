@@ -124,7 +124,7 @@ def test_bucketed_tables_give_the_same_warehouse(spark, configure, warehouse):
     source = Source(spark, data_folder("sf0.01"))
     refresh_warehouse(source, warehouse, "first")
     refresh_warehouse(source, warehouse, "second", source.read("relecturas"))
-    assert len(warehouse.read("avances").inputFiles()) in (16, 32)
+    assert sum("-whole-" in file for file in warehouse.read("avances").inputFiles()) in (16, 32)
     expected = expected_rows(source.folder, "warehouse_refresh").counts
     assert tuples(table_sizes(warehouse)) == sorted(row[1:] for row in expected if row[0] == 2)
 

@@ -49,7 +49,9 @@ def test_on_untidy_skewed_data_in_another_time_zone(spark, configure, untidy_fol
 
 
 def test_only_estimates_and_models_have_no_statement():
-    unstated = {QUERIES[name] for name in QUERIES.keys() - STATED}
+    # One of these lists file names; the other is compared with a full rebuild instead.
+    tested_otherwise = {"load_counts", "incremental_mart_refresh"}
+    unstated = {QUERIES[name] for name in QUERIES.keys() - STATED - tested_otherwise}
     assert all(".learning." in q.__module__ or q.__name__.startswith("approx_") for q in unstated)
 
 

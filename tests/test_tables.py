@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from caseloom.model.entities import PROGRESS, REQUESTS
 from caseloom.operators.merge import upsert
+from caseloom.plans.requests import label_requests
 from caseloom.sources.buckets import BUCKET_BYTES_SETTING
+from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize, scratch_folder
 from caseloom.sources.tables import Warehouse
-from tests.support import Stop, frame, plan_of, tuples
+from tests.support import Stop, data_folder, frame, plan_of, tuples
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, warehouse):
@@ -74,6 +79,41 @@ def test_a_large_keyed_table_is_merged_without_shuffling_it(spark, configure, tm
     assert not spark.catalog.listTables()
 
 
+def test_labelling_leaves_one_file_per_bucket_even_without_broadcasts(spark, configure, warehouse):
+    configure({BUCKET_BYTES_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source, table = Source(spark, data_folder("sf0.01")), warehouse.table(REQUESTS.table)
+    table.replace(source.rows(REQUESTS))
+    lookups = source.rows(PROGRESS), source.dimension, source.read("unidades")
+    for _ in range(2):
+        written = table.update(lambda rows: label_requests(rows, *lookups)).inputFiles()
+        assert 8 <= len(written) == len({re.search(r"_(\d+)\.c000", file)[1] for file in written})
+
+
+@pytest.mark.usefixtures("any_size")
+def test_keyed_writes_replace_and_remove_groups_and_are_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("caseloom.sources.tables.MAX_KEYED_WRITES", 3)
+    draw, table, expected = random.Random(5), warehouse.table("t"), [(1, 0), (1, 0), (2, 0)]
+    table.replace(frame(spark, "key int, n int", expected))
+    for step in range(1, 6):
+        rows = [(draw.randrange(5), step) for _ in range(3)]
+        removed = [(key,) for key in draw.sample(range(5), 2)]
+        table.replace_keys(frame(spark, "key int, n int", rows), "key", frame(spark, "key int", removed))
+        replaced = {row[0] for row in [*rows, *removed]}
+        expected = sorted([row for row in expected if row[0] not in replaced] + rows)
+        assert tuples(table.read()) == expected and len(table.folders()) <= 3
+
+
+def test_a_revision_stores_what_differs_and_remembers_both_states(spark, warehouse):
+    table = warehouse.keyed_table("t")
+    table.replace(frame(spark, "_id string, n int", [("a", 1), ("b", None), ("c", -3)]))
+    seen = table.version()
+    assert table.changed_since(seen) is None
+    table.revise(None, lambda rows: rows.withColumn("n", F.abs("n")), "absolute")
+    assert tuples(table.read_written("absolute")) == [("c", 3)]
+    assert tuples(table.changed_since(seen)) == [("c", -3), ("c", 3)]
+
+
 def test_working_files_go_under_the_sessions_checkpoint_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(str(root) in file for file in materialize(spark.range(3), "test").inputFiles())
