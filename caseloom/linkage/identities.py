@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.functions.dates import day_of, seconds
+from caseloom.functions.dates import moment
 from caseloom.functions.nulls import not_null
 from caseloom.functions.text import paper_number
 from caseloom.operators.components import cluster_by_shared_tokens
@@ -19,6 +20,7 @@ from caseloom.sources.collections import Source
 # What staff type, in lower case, when they do not know a name or an address.
 PLACEHOLDERS = ("", "nn", "nan", "s/n")
 _ADDRESS_FIELDS = ("nombre", "apellido", "domicilio.localidad", "domicilio.direccion")
+_DAY_MICROS = 24 * 3600 * 10**6
 
 
 def paper_identity() -> Column:
@@ -41,16 +43,17 @@ def find_repeats(requests: DataFrame, people: DataFrame, within_days: int = 365)
     """Requests that follow others of the same type for someone with the same identity paper."""
     papers = people.select(F.col("_id").alias("person"), paper_identity().alias("paper"))
     papers = papers.where(not_null("paper"))
+    micros = F.timestamp_diff("MICROSECOND", moment(date.min), "fechaIngreso")
     named = requests.where(not_null("tipo", "fechaIngreso")).select(
-        "_id", F.col("fechaIngreso").alias("at"), "tipo", F.explode("afectadas").alias("person")
+        "_id", micros.alias("at"), "tipo", F.explode("afectadas").alias("person")
     )
     matters = spread_join(named, papers, "person", spread_by=["_id"]).select(
         "_id", "at", F.struct("tipo", "paper").alias("key")
     )
-    return recent_sharers(matters.distinct(), seconds(within_days * 24 * 3600)).select(
+    return recent_sharers(matters.distinct(), F.lit(within_days * _DAY_MICROS)).select(
         "_id",
         F.col("latest._id").alias("previous_id"),
-        F.datediff(day_of("at"), day_of("latest.at")).alias("days_since"),
+        F.expr(f"int(at div {_DAY_MICROS} - latest.at div {_DAY_MICROS})").alias("days_since"),
         F.col("sharers").alias("predecessors"),
     )
 

@@ -1,49 +1,52 @@
 """Counting the recent records that share a key with a record, without listing them in pairs.
 
 With one key per record this is a running count along each key's timeline. With several, a record
-that shares two keys would be counted twice. So the keys are ranked, commonest first, and a pair
+that shares two keys would be counted twice, and that is corrected in one of two ways.
+
+Between records with short lists, by inclusion and exclusion: every subset of a list has a running
+count of its own. That costs a fixed amount per record, however hot the keys are.
+
+A long list has too many subsets. So keys are ranked, commonest first, and a pair with such a list
 counts only under the best-ranked key that it shares. Under each key, records that have the same
 better-ranked keys form a lane. A record takes the key's whole running count, less that of the
-lanes with which it shares a better-ranked key.
-
-The commonest key has no lanes and the next few have very few, so hot keys cost a sort and no more.
-A single record with m shared keys costs m * m / 2 list items.
+lanes near it in time with which it shares a better-ranked key. Finding those lanes grows with the
+long lists times the distinct lists that share two keys with them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.operators.lookup import among
 from caseloom.operators.sequences import Sequences
 from caseloom.operators.skew import reusable, spread_join
 from caseloom.sources.scratch import materialize
 
+SHORT_LIST = 8
+
 
-def recent_sharers(memberships: DataFrame, within: Column) -> DataFrame:
-    """For distinct rows of (`_id`, `at`, `key`): who shared a key at most `within` before?
+def recent_sharers(memberships: DataFrame, within: Column, short_list: int = SHORT_LIST) -> DataFrame:
+    """For distinct rows of (`_id`, numeric `at`, `key`): who shared a key at most `within` before?
 
     Returns `_id`, `at`, `sharers` (their exact number, at least 1) and `latest`, a struct of the
-    `at` and `_id` of the last of them. Records at the very same time do not count.
+    `at` and `_id` of the last of them. Records at the very same time do not count. `short_list`
+    changes only the work.
     """
-    rows = _with_lanes(memberships)
-    whole_key = rows.select("_id", "at", F.col("key").cast("string").alias("lane"))
-    laned = rows.where(F.size("better") > 0)
-    own_lane = laned.select("_id", "at", "lane")
-    counted_before = spread_join(own_lane, _overlapping_lanes(laned), "lane", spread_by=["_id"])
+    lists = _shared_keys(memberships).withColumn("is_long", F.size("keys") > short_list)
+    visits = [_by_subsets(lists.where(~F.col("is_long")))]
+    if not lists.where("is_long").isEmpty():
+        visits += _by_lanes(lists, within)
 
-    probes = whole_key.withColumn("sign", F.lit(1)).unionByName(
-        counted_before.select("_id", "at", F.col("other").alias("lane"), F.lit(-1).alias("sign"))
-    )
-    at, sign = F.col("at"), F.col("sign")
-    bounds = [(at, sign), (at - within, -sign)]
-    ends = F.array(*[F.struct(time.alias("time"), side.alias("sign")) for time, side in bounds])
-    probes = probes.select("_id", "at", "lane", F.inline(ends), F.lit(0).alias("is_record"))
-    records = whole_key.unionByName(own_lane).withColumns({"time": at, "is_record": F.lit(1)})
-    timeline = reusable(probes.unionByName(records, allowMissingColumns=True), "timeline")
-
-    is_record = F.col("is_record")
-    swept = Sequences.of(timeline, ["lane"], ["time", "is_record", "_id"]).look_back(
+    at, sign, is_record = F.col("at"), F.col("sign"), F.col("is_record")
+    events = [(at, sign, F.lit(0)), (at - within, -sign, F.lit(0)), (at, F.lit(0), is_record)]
+    events = [F.struct(t.alias("time"), s.alias("sign"), r.alias("is_record")) for t, s, r in events]
+    timeline = reduce(DataFrame.union, visits).select("_id", "at", "lane", F.inline(F.array(*events)))
+    timeline = reusable(timeline.where((sign != 0) | (is_record == 1)), "timeline")
+
+    swept = Sequences.of(timeline, ["lane"], ["time", "is_record", "_id", "sign"]).look_back(
         total={"seen": is_record}, last={"latest": F.when(is_record == 1, F.struct("at", "_id"))}
     )
     return (
@@ -58,26 +61,60 @@ def recent_sharers(memberships: DataFrame, within: Column) -> DataFrame:
     )
 
 
-def _with_lanes(memberships: DataFrame) -> DataFrame:
-    """Rows of shared keys only, the key as a number, with the record's `better` keys and `lane`."""
+def _shared_keys(memberships: DataFrame) -> DataFrame:
+    """Each record's `keys` that another record has too, as numbers, commonest first."""
     memberships = materialize(memberships, "memberships")
     shared = memberships.groupBy("key").count().where(F.col("count") > 1)
     shared = materialize(shared.withColumn("number", F.monotonically_increasing_id()), "keys")
     ranked = F.sort_array(F.collect_list(F.struct("count", "number")), asc=False)["number"]
-    rows = (
-        spread_join(memberships, shared, "key", spread_by=["_id"])
-        .groupBy("_id", "at")
-        .agg(ranked.alias("keys"))
-        .select("_id", "at", "keys", F.posexplode("keys").alias("place", "key"))
-        .select("_id", "at", "key", F.slice("keys", 1, F.col("place")).alias("better"))
+    held = spread_join(memberships, shared, "key", spread_by=["_id"])
+    return materialize(held.groupBy("_id", "at").agg(ranked.alias("keys")), "lists")
+
+
+def _visits(rows: DataFrame, lane: Column, sign: Column | int, is_record: bool) -> DataFrame:
+    """Each row adds `sign` times a lane's running count to its own, and may be counted in it."""
+    roles = [F.lit(sign).alias("sign"), F.lit(int(is_record)).alias("is_record")]
+    return rows.select("_id", "at", lane.alias("lane"), *roles)
+
+
+def _by_subsets(short: DataFrame) -> DataFrame:
+    mask = F.col("mask")
+    subsets = short.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(keys)) - 1))"))
+    members = F.filter("keys", lambda _, place: F.getbit(mask, place) == 1)
+    lane = F.array_join(members.cast("array<string>"), ",")
+    return _visits(subsets, lane, 2 * (F.bit_count(mask) % 2) - 1, is_record=True)
+
+
+def _by_lanes(lists: DataFrame, within: Column) -> list[DataFrame]:
+    """The visits that count the pairs of which at least one has a long list."""
+    rows = lists.select("*", F.posexplode("keys").alias("place", "key"))
+    long_keys = materialize(rows.where("is_long").select("key").distinct(), "keys")
+    rows = among(rows, "key", long_keys, "key").select(
+        "_id", "at", "is_long", "key", F.slice("keys", 1, F.col("place")).alias("better")
     )
-    lane = F.sha2(F.to_json(F.struct("key", "better")), 256)
-    return materialize(rows.withColumn("lane", lane), "lanes")
+    lane = F.sha2(F.to_json(F.struct("key", "is_long", "better")), 256)
+    rows = materialize(rows.withColumn("lane", lane), "lanes")
+
+    laned = rows.where(F.size("better") > 0)
+    own_lanes, overlaps = laned.select("_id", "at", "lane"), _overlapping_lanes(laned, within)
+    counted_before = spread_join(own_lanes, overlaps, "lane", spread_by=["_id"])
+    is_long = F.col("is_long")
+    own_kind, other_kind = (F.concat_ws(":", "key", kind) for kind in (is_long, ~is_long))
+    return [
+        _visits(rows, own_kind, is_long.cast("int"), is_record=True),
+        _visits(rows, other_kind, 1, is_record=False),
+        _visits(laned, F.col("lane"), 0, is_record=True),
+        _visits(counted_before, F.col("other"), -1, is_record=False),
+    ]
 
 
-def _overlapping_lanes(laned: DataFrame) -> DataFrame:
-    """Each `lane` with every `other` lane of its key, itself too, that shares a better key."""
-    lanes = laned.select("key", "lane", "better").distinct()
-    members = lanes.select("key", "lane", F.explode("better").alias("member"))
-    met = spread_join(members, members.withColumnRenamed("lane", "other"), ["key", "member"])
-    return materialize(met.select("lane", "other").distinct(), "overlaps")
+def _overlapping_lanes(laned: DataFrame, within: Column) -> DataFrame:
+    """Each `lane` and `other` lane of a key, one of them long, that share a better key in time."""
+    period = F.floor(F.col("at") / (within + 1)).alias("period")
+    lanes = laned.select("key", "lane", "is_long", "better", period).distinct()
+    members = lanes.withColumn("member", F.explode("better")).drop("better")
+    near = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+    long = members.where("is_long").select("key", "member", near, F.col("lane").alias("other"))
+    met = spread_join(members, materialize(long, "lanes"), ["key", "member", "period"])
+    both_ways = F.stack(F.lit(2), "lane", "other", "other", "lane").alias("lane", "other")
+    return materialize(met.select(both_ways).distinct(), "overlaps")

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caseloom.operators import overlaps
 from caseloom.operators.components import cluster_by_shared_tokens
 from caseloom.operators.fuzzy import edit_distance_join
 from caseloom.operators.hierarchy import order_parents_first, walk_hierarchy
@@ -89,7 +90,8 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, configure):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_sharers_are_counted_once_however_many_keys_they_share(spark):
+@pytest.mark.parametrize("short_list", [0, 3, 8])
+def test_sharers_are_counted_once_however_many_keys_they_share(spark, short_list):
     draw = random.Random(13)
     weights = [1 / rank for rank in range(1, 41)]
     records = {
@@ -103,7 +105,17 @@ def test_sharers_are_counted_once_however_many_keys_they_share(spark):
             expected.append((number, at, len(earlier), max(earlier)))
     rows = [(number, at, key) for number, (at, keys) in records.items() for key in keys]
     memberships = frame(spark, "_id int, at int, key int", rows)
-    assert tuples(recent_sharers(memberships, F.lit(10))) == expected
+    assert tuples(recent_sharers(memberships, F.lit(10), short_list)) == expected
+
+
+def test_work_doubles_with_the_records_when_each_names_8_of_30_keys(spark, monkeypatch):
+    swept = []
+    monkeypatch.setattr(overlaps, "reusable", lambda rows, _: swept.append(rows.count()) or rows)
+    monkeypatch.setattr(overlaps, "_overlapping_lanes", lambda *_: pytest.fail("lists were paired"))
+    for size in (200, 400):
+        rows = [(n, n, key) for n in range(size) for key in random.Random(n).sample(range(30), 8)]
+        recent_sharers(frame(spark, "_id int, at int, key int", rows), F.lit(365))
+    assert swept[1] == 2 * swept[0]
 
 
 @cache
