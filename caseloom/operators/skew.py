@@ -25,6 +25,8 @@ MIN_PIECE_SETTING = "spark.caseloom.skew.minPieceRows"
 _MIN_PIECE_ROWS = 20_000
 
 _MIN_BUCKETS, _MAX_BUCKETS = 1024, 65_536
+# The keys of a stream cannot be counted ahead, so every one is cut into this many pieces.
+_STREAM_PIECES = 16
 _SALT = "_salt"
 
 
@@ -107,14 +109,19 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(few):
-        return many.join(F.broadcast(few), keys, how)
-    if partners:
+    is_sent = fits_broadcast(few)
+    if many.isStreaming:
+        pieces = None if is_sent else F.lit(_STREAM_PIECES)
+    elif partners:
         pieces = pieces_per_key(few, keys, partners)
     else:
-        pieces = None if many.isStreaming or is_small(many) else pieces_per_key(many, keys)
+        pieces = None if is_sent or is_small(many) else pieces_per_key(many, keys)
     if pieces is None:
-        return many.join(few, keys, how)
+        return many.join(F.broadcast(few) if is_sent else few, keys, how)
     dealt = many.withColumn(_SALT, F.pmod(F.hash(*(spread_by or many.columns)), pieces))
+    if is_sent:
+        # With the number of tasks given, Spark does not merge these small partitions again.
+        dealt = dealt.repartition(shuffle_tasks(many.sparkSession), *keys, _SALT)
+        return dealt.join(F.broadcast(few), keys, how).drop(_SALT)
     copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)

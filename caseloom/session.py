@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Streams keep their state on disk, where it may grow beyond the heap, and save only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These only make the jobs faster. Results are the same on any session, in any time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_SETTINGS,
 }
 
 _JOBS_AT_ONCE = 8
@@ -34,6 +43,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` whose settings can change without touching other jobs.
+
+    `defaults` fill in what the caller has not set.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

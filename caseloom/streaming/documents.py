@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from caseloom.functions.nulls import not_null
 from caseloom.model.entities import REQUESTS, Entity
 from caseloom.model.schemas import DAY, LONG, TEXT, record
 from caseloom.operators.merge import effective_changes
-from caseloom.operators.skew import broadcast_if_small, reusable, spread_join
 from caseloom.plans.nightly import ACCEPTED, documents_of, triage
-from caseloom.session import run_together
 from caseloom.sources.collections import Source
+from caseloom.sources.parquet_files import FILE_ORDER, read_parquet, write_parquet
+from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 from caseloom.streaming.replay import backfill
-from caseloom.streaming.sinks import LiveTable, batch_label, writer_for
+from caseloom.streaming.sinks import LiveTable, batch_label, with_state
 
 QUARANTINE = "quarantine"
 _LANDED = record(
@@ -31,32 +29,29 @@ _LANDED = record(
 def land_documents(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Write each distinct reading to `landing/route=<collection or quarantine>/corrida=<night>`.
 
-    A copy may come at any time, so the state keeps every `seq`, and nothing else, for good.
+    A copy may come at any time, so the state counts every `seq` for good. A reading is new if the
+    batch holds all its copies so far. Each batch has sub-folders of its own, which a repeat after
+    a stop replaces.
     """
-    judged = triage(_without_nearby_copies(readings).dropDuplicates(["seq"]))
-    route = F.when(F.col("verdict") == ACCEPTED, F.col("coleccion")).otherwise(QUARANTINE)
-    routed = judged.withColumn("route", route).select(_LANDED.names)
-    writer = writer_for(routed, warehouse, "landing").partitionBy("route", "corrida")
-    return writer.format("parquet").option("path", warehouse.folder("landing"))
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("seq").agg(
+            (F.count_if(F.col("so_far").isNull()) == F.max("so_far")).alias("is_new"),
+            F.max(F.struct("corrida", "coleccion", "doc")).alias("reading"),
+        )
+        judged = triage(counted.where("is_new").select("seq", "reading.*"))
+        route = F.when(F.col("verdict") == ACCEPTED, F.col("coleccion")).otherwise(QUARANTINE)
+        routed = judged.withColumn("route", route).select(_LANDED.names)
+        numbered, folders = routed.withColumn("batch", F.lit(batch_id)), ["route", "corrida", "batch"]
+        write_parquet(numbered, warehouse.folder("landing"), partition_by=folders)
 
-def _without_nearby_copies(readings: DataFrame) -> DataFrame:
-    """Drop copies within each task's Arrow batches.
-
-    On a stream, `dropDuplicates` does nothing before its shuffle, so a flood of copies of one
-    reading would all go to one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["seq"], return_index=True)[1])
-
-    return readings.mapInArrow(first_copies, readings.schema)
+    copies = readings.groupBy("seq").agg(F.count("*").alias("so_far"))
+    return with_state(readings, copies, warehouse, "landing", land)
 
 
 def landed_documents(warehouse: Warehouse) -> DataFrame:
-    """Everything that finished batches have landed or quarantined."""
-    return warehouse.spark.read.schema(_LANDED).parquet(warehouse.folder("landing"))
+    """Everything that has been landed or quarantined."""
+    return read_parquet(warehouse.spark, warehouse.folder("landing"), _LANDED).drop(*FILE_ORDER)
 
 
 def live_table(warehouse: Warehouse, entity: Entity) -> LiveTable:
@@ -70,37 +65,38 @@ def upsert_documents(
     """Keep `live_table` equal to `first_rows` with all readings so far applied in `seq` order.
 
     Under the version guard a late reading can make any other reading of its document the one that
-    counts, though never the first row again once that has been replaced. So the job keeps the
-    first rows' stamps and every flattened reading, and each batch settles anew the documents that
-    it touches. Unusable documents go to the report `<table>_skipped`.
+    counts, though never the first row again once that has been replaced. So each document's state
+    holds its first stamp and its distinct readings, and a batch settles anew the documents that it
+    touches. Unusable documents go to the report `<table>_skipped`.
     """
-    live, history = live_table(warehouse, entity), warehouse.table(f"{entity.table}_lecturas")
-    skipped = warehouse.report(f"{entity.table}_skipped")
+    live, skipped = live_table(warehouse, entity), warehouse.report(f"{entity.table}_skipped")
     live.start_with(first_rows.select(*entity.columns))
-    first_stamps = first_rows.select("_id", *filter(None, [entity.version]))
-    first_stamps = warehouse.table(f"{entity.table}_sellos").replace(first_stamps, "seed")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        arrived = entity.flatten(documents_of(batch, entity))
-        history.append(arrived.select(*entity.columns, "seq"), label)
-        touched = history.read_written(label).select("_id").distinct()
-        known = spread_join(history.read(), touched, "_id", "left_semi", ["seq"]).distinct()
-        stamps = first_stamps.join(broadcast_if_small(touched), "_id", "left_semi")
-        known = reusable(known, "readings")
-        live.update(effective_changes(stamps, known, "_id", ["seq"], entity.version), batch_id)
-        if len(history.folders()) > live.max_updates:
-            history.replace(history.read())
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        judged = triage(batch).where(F.col("verdict") != ACCEPTED)
-        skipped.append(judged.select("seq", "corrida", "doc", "verdict"), batch_label(batch_id))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        run_together(warehouse.spark, [partial(step, batch, batch_id) for step in (merge, report)])
+    seed = warehouse.table(f"{entity.table}_sellos")
+    stamps = seed.replace(first_rows.select("_id", *filter(None, [entity.version])), "seed")
+    stamps = readings.sparkSession.readStream.schema(stamps.schema).parquet(*seed.folders())
 
     own = readings.where(F.col("coleccion") == entity.collection)
-    return writer_for(own, warehouse, entity.table).foreachBatch(process)
+    reading = F.struct(*entity.columns, "seq").alias("reading")
+    arrived = entity.flatten(documents_of(own, entity)).select("_id", reading)
+    documents = (
+        stamps.select("_id", F.struct("*").alias("first"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("_id")
+        .agg(F.max("first").alias("first"), F.collect_set("reading").alias("readings"))
+        .where(F.size("readings") > 0)
+    )
+    unusable = triage(own).where(F.col("verdict") != ACCEPTED)
+    unusable = unusable.select("seq", "corrida", "doc", "verdict")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, "batch")
+        refused = batch.where(not_null("verdict")).select(unusable.columns)
+        skipped.append(refused, batch_label(batch_id))
+        first = batch.where(not_null("first")).select("first.*")
+        known = batch.select(F.inline("readings"))
+        live.update(effective_changes(first, known, "_id", ["seq"], entity.version), batch_id)
+
+    return with_state(unusable, documents, warehouse, entity.table, settle)
 
 
 def stream_document_intake(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Entries arrive months late and some are dated years ahead, so a watermark would throw real ones
 away. None is set. Instead each key's state is a few values that combine in any order, and they are
-combined within each task before the shuffle. Use the RocksDB state store when keys are many.
+combined within each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from caseloom.functions.dates import day_of, seconds, whole_seconds
 from caseloom.functions.nulls import not_null
@@ -24,13 +25,20 @@ from caseloom.marts.benefits import benefit_requests, is_benefit, is_result, res
 from caseloom.model import vocabulary as names
 from caseloom.model.dimensions import Dimensions
 from caseloom.operators.lookup import look_up
-from caseloom.operators.skew import broadcast_if_small
+from caseloom.operators.skew import broadcast_if_small, spread_join
 from caseloom.plans.requests import first_entry_order
 from caseloom.sources.collections import Source
+from caseloom.sources.files import no_rows
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 from caseloom.streaming.replay import backfill
-from caseloom.streaming.sinks import LiveTable, append_to_table, update_live_table
+from caseloom.streaming.sinks import (
+    LiveTable,
+    append_to_table,
+    batch_label,
+    update_live_table,
+    with_state,
+)
 
 # Each live table's name and key.
 DAILY_ACTIVITY = "actividad_diaria", ("calendar_day", "area_id")
@@ -38,6 +46,7 @@ REQUEST_STATUS = "estado_solicitudes", ("solicitud_id",)
 BENEFIT_RESULTS = "resultados_beneficios", ("solicitud_id", "pedido")
 FOLLOW_UP_FEED = "seguimientos_poblacion"
 TIMELY_FOLLOW_UPS = "seguimientos_urgentes"
+WAITING_ENTRIES = "avances_sin_solicitud"
 
 
 def count_daily_activity(
@@ -128,40 +137,48 @@ def feed_follow_ups(
 
 
 def pair_timely_follow_ups(
-    requests: DataFrame, entries: DataFrame, warehouse: Warehouse, hours: int = 48, salts: int = 8
+    requests: DataFrame, entries: DataFrame, warehouse: Warehouse, hours: int = 48
 ) -> DataStreamWriter:
     """Append each entry that follows an urgent request within `hours`, whichever arrives first.
 
-    The two streams meet on the request, a period of days and a salt. So the entries of a very busy
-    request spread over the state's partitions, while a request is copied `2 * salts` times at most.
+    The state has one small row per request. An entry is settled in the batch that brings it, unless
+    its request has not come yet; then it waits in the table `WAITING_ENTRIES` until that does.
     """
-    period_days = hours // 24 + 1
-    intake, written = F.col("fechaIngreso"), F.col("fecha")
-    deadline = intake + seconds(hours * 3600)
-
-    def period(time: Column) -> Column:
-        return F.floor(F.unix_date(time.cast("date")) / period_days)
-
-    urgent = (
-        requests.where((F.lower("urgencia") == "alta") & intake.isNotNull())
-        .select(F.col("_id").alias("solicitud_id"), F.col("area").alias("area_id"), intake)
-        .withColumn("period", F.explode(F.sequence(period(intake), period(deadline))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    opened = F.when(F.lower("urgencia") == "alta", F.col("fechaIngreso")).alias("opened")
+    request = F.struct(F.col("area").alias("area_id"), opened).alias("request")
+    dated = entries.where(not_null("peticion", "fecha")).select("_id", "peticion", "usuario", "fecha")
+    dated = dated.toDF("avance_id", "solicitud_id", "usuario_id", "fecha")
+    known = (
+        requests.select(F.col("_id").alias("solicitud_id"), request)
+        .unionByName(dated.select("solicitud_id"), allowMissingColumns=True)
+        .groupBy("solicitud_id")
+        .agg(F.max("request").alias("request"))
     )
-    dated = entries.where(not_null("peticion", "fecha")).select(
-        F.col("_id").alias("avance_id"),
-        F.col("peticion").alias("solicitud_id"),
-        F.col("usuario").alias("usuario_id"),
-        written,
-        period(written).alias("period"),
-        F.pmod(F.hash("_id"), F.lit(salts)).alias("salt"),
-    )
-    pairs = dated.join(urgent, ["solicitud_id", "period", "salt"])
-    wait = whole_seconds(intake, written).alias("wait_seconds")
-    timely = pairs.where(written.between(intake, deadline)).select(
-        "avance_id", "solicitud_id", "area_id", "usuario_id", wait
-    )
-    return append_to_table(timely, warehouse, TIMELY_FOLLOW_UPS)
+
+    def timely(met: DataFrame) -> DataFrame:
+        intake, written = F.col("request.opened"), F.col("fecha")
+        wait = whole_seconds(intake, written).alias("wait_seconds")
+        in_time = met.where(written.between(intake, intake + seconds(hours * 3600)))
+        return in_time.select("avance_id", "solicitud_id", "request.area_id", "usuario_id", wait)
+
+    pairs, waiting = warehouse.table(TIMELY_FOLLOW_UPS), warehouse.table(WAITING_ENTRIES)
+    if not waiting.exists():
+        nothing = no_rows(warehouse.spark, StructType([*dated.schema, known.schema["request"]]))
+        pairs.replace(timely(nothing))
+        waiting.replace(nothing.drop("request"))
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        batch, label = materialize(batch, "batch"), batch_label(batch_id)
+        arrived = batch.where(not_null("avance_id")).select(*dated.columns, F.lit(True).alias("new"))
+        unsettled = arrived.union(waiting.read().withColumn("new", F.lit(False)))
+        present = batch.where(not_null("request")).select("solicitud_id", "request")
+        met = spread_join(unsettled, present, "solicitud_id", "left", ["avance_id"])
+        pairs.append(timely(met), label)
+        early = met.where(F.col("new") & F.col("request").isNull()).select(dated.columns)
+        released = met.where(~F.col("new") & not_null("request"))
+        waiting.replace_keys(early, "avance_id", released, label)
+
+    return with_state(dated, known, warehouse, TIMELY_FOLLOW_UPS, settle)
 
 
 def read_live(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caseloom.session import run_together, shuffle_tasks
+from caseloom.session import STATE_SETTINGS, run_together, separate_session, shuffle_tasks
 from caseloom.sources.collections import Source
 from caseloom.sources.files import input_bytes
 from caseloom.sources.scratch import scratch_folder
@@ -49,15 +50,12 @@ def backfill(
     """Replay the collections through `job`, which takes one stream for each, until they run out.
 
     Adaptive execution cannot merge a stream's state partitions, and each costs files in every
-    batch. So a backfill takes no more of them than its input and the cluster's cores call for.
+    batch. So a backfill takes no more of them than its input and the cluster's cores call for. It
+    runs in a session of its own, with the RocksDB state store unless the caller chose another.
     """
-    spark = source.spark
-    writer = job(*run_together(spark, [partial(replay, source, name) for name in collections]))
+    spark = separate_session(source.spark, STATE_SETTINGS)
     size = sum(input_bytes(source.read(name)) for name in collections)
     needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    configured = shuffle_tasks(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(needed, configured))
-    try:
-        drain(writer)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    spark.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_tasks(spark)))
+    own = replace(source, spark=spark)
+    drain(job(*run_together(spark, [partial(replay, own, name) for name in collections])))

@@ -100,6 +100,19 @@ def append_to_table(
     return writer_for(stream, warehouse, name).outputMode("append").foreachBatch(append)
 
 
+def with_state(
+    rows: DataFrame, state: DataFrame, warehouse: Warehouse, name: str, write: BatchWriter
+) -> DataStreamWriter:
+    """Hand `write` each batch of `rows` together with the `state` of the keys that it touches.
+
+    `state` is a streaming aggregate. It combines before its shuffle and gives only the groups that
+    a batch feeds, so a batch looks up its own keys and never reads the others. The two arrive in
+    one DataFrame, each with the other's columns null, which `write` must compute exactly once.
+    """
+    both = rows.unionByName(state, allowMissingColumns=True)
+    return writer_for(both, warehouse, name).outputMode("update").foreachBatch(write)
+
+
 def _once(table: Table, write: BatchWriter) -> BatchWriter:
     def write_unless_stored(rows: DataFrame, batch_id: int) -> None:
         if table.has(batch_label(batch_id)):

@@ -61,8 +61,9 @@ def test_no_task_of_a_join_gets_a_whole_hot_key(spark, configure, skewed, larges
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_key_that_is_hot_only_in_the_output_is_spread_too(spark, configure, largest_share):
-    configure({"spark.sql.shuffle.partitions": "32"})
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_a_key_that_is_hot_only_in_the_output_is_spread_too(spark, configure, largest_share, limit):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": limit})
     many = frame(spark, "key int, n int", [(n % 100, n) for n in range(ROWS)])
     few = frame(spark, "key int, meets int", [(key, 60) for key in [*range(100), *[0] * 100]])
     joined = spread_join(many, few, "key", partners="meets")

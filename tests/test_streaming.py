@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from caseloom.catalog import all_queries
 from caseloom.model.entities import REQUESTS
 from caseloom.model.schemas import SCHEMAS
+from caseloom.session import STATE_SETTINGS
 from caseloom.sources.collections import Source
 from caseloom.streaming import documents, progress
-from caseloom.streaming.replay import drain, replay
+from caseloom.streaming.replay import backfill, drain, replay
 from caseloom.streaming.sinks import LiveTable
 from tests.scenarios import Untidy
 from tests.support import assert_same_rows, expected_rows, frame, reading, rows_of, tuples
@@ -99,10 +100,40 @@ def test_an_entry_waits_for_its_request_across_restarts(spark, warehouse, tmp_pa
     }
     early = [{"_id": name, "peticion": "r", "fecha": time} for name, time in times.items()]
     drain(progress.pair_timely_follow_ups(requests.deliver(), entries.deliver(*early), warehouse))
+    assert warehouse.read(progress.WAITING_ENTRIES).count() == len(times)
     urgent = {"_id": "r", "urgencia": "ALTA", "fechaIngreso": times["at once"]}
     drain(progress.pair_timely_follow_ups(requests.deliver(urgent), entries.deliver(), warehouse))
     pairs = tuples(warehouse.read(progress.TIMELY_FOLLOW_UPS), "avance_id", "wait_seconds")
     assert pairs == [("at once", 0), ("just in time", 48 * 3600)]
+    state = spark.read.load(warehouse.folder("checkpoints", progress.TIMELY_FOLLOW_UPS), "statestore")
+    assert (state.count(), warehouse.read(progress.WAITING_ENTRIES).count()) == (1, 0)
+
+
+def test_a_batch_of_readings_reads_no_stored_table(
+    spark, make_source, warehouse, tmp_path, written_plans
+):
+    rows = make_source(peticions=[{"_id": str(n)} for n in range(50)]).rows(REQUESTS)
+    inbox = Inbox(spark, tmp_path / "inbox", "relecturas")
+    for seq in range(2):
+        written_plans.clear()
+        stream = inbox.deliver(reading(seq, "peticions", {"_id": f"new {seq}"}))
+        drain(documents.upsert_documents(stream, rows, warehouse, REQUESTS))
+    assert written_plans and warehouse.root not in "".join(written_plans)
+    assert documents.live_table(warehouse, REQUESTS).table.read_written("batch-1").count() == 1
+
+
+def test_a_backfill_leaves_the_callers_settings_alone(spark, make_source, configure):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    configure({"spark.sql.shuffle.partitions": "500", provider: ""})
+    spark.conf.unset(provider)
+    before, seen = spark.conf.getAll, []
+
+    def note(rows, _) -> None:
+        seen.append((spark.conf.getAll == before, rows.sparkSession.conf.get(provider)))
+
+    source = make_source(avances=[{"_id": "v"}])
+    backfill(source, ["avances"], lambda stream: stream.writeStream.foreachBatch(note))
+    assert seen == [(True, STATE_SETTINGS[provider])]
 
 
 def test_a_live_table_folds_its_updates_without_changing_its_rows(spark, warehouse):
