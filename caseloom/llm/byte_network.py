@@ -2,7 +2,8 @@
 
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over each chunk
 and keep their strongest response, a hidden layer turns those and the text's length into one logit
-per chunk, and the mean of the logits gives the text's probability.
+per chunk, and the mean of the logits gives the text's probability. A maximum cannot show
+repetition, so the layer also gets the share of filters whose maximum both halves of a chunk reach.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ CHUNK_BYTES, CHUNK_STRIDE = 256, 240
 _PADDING = 256
 _FILTER_BYTES, _FILTERS, _HIDDEN = 5, 24, 32
 _CHUNKS_AT_ONCE = 16
-_TEXTS_PER_STEP, _CHUNKS_PER_STEP, _LEARNING_RATE = 32, 2, 0.01
+_TEXTS_PER_STEP, _CHUNKS_PER_STEP = 32, 2
+_LEARNING_RATE, _FILTER_DECAY = 0.01, 2.0
 
 
 def cut_chunks(texts: list[bytes | None], most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ class ByteNetwork:
         """Random filters and an output layer of zeros, which gives every text one half."""
         return cls(
             0.1 * random.standard_normal((_FILTER_BYTES, _PADDING + 1, _FILTERS), np.float32),
-            0.3 * random.standard_normal((_FILTERS + 1, _HIDDEN), np.float32),
+            0.3 * random.standard_normal((_FILTERS + 2, _HIDDEN), np.float32),
             *(np.zeros(size, np.float32) for size in (_HIDDEN, _HIDDEN, 1)),
         )
 
@@ -62,10 +64,10 @@ class ByteNetwork:
 
     def probabilities(self, texts: list[bytes | None]) -> np.ndarray:
         chunks, counts = cut_chunks(texts)
-        pooled = np.empty((len(chunks), _FILTERS), np.float32)
+        pooled = np.empty((len(chunks), _FILTERS + 1))
         for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
             some = slice(first, first + _CHUNKS_AT_ONCE)
-            pooled[some] = self._responses(chunks[some]).max(axis=0)
+            pooled[some] = _pool(self._responses(chunks[some]))
         sizes = np.array([len(text or b"") for text in texts])
         return self._combine(pooled, counts, sizes)[-1]
 
@@ -74,7 +76,7 @@ class ByteNetwork:
     ) -> list[np.ndarray]:
         """The gradient of the texts' mean cross-entropy for each of `parameters`."""
         responses = self._responses(chunks)
-        inputs, active, predicted = self._combine(responses.max(axis=0), counts, sizes)
+        inputs, active, predicted = self._combine(_pool(responses), counts, sizes)
         by_logit = np.repeat((predicted - labels) / counts / len(labels), counts)
         by_hidden = np.outer(by_logit, self.output) * (active > 0)
         by_pooled = by_hidden @ self.hidden[:_FILTERS].T
@@ -110,6 +112,19 @@ class ByteNetwork:
         return inputs, active, (1 + np.tanh((logits + self.output_bias) / 2)) / 2
 
 
+def _pool(responses: np.ndarray) -> np.ndarray:
+    first, second = (half.max(axis=0) for half in np.array_split(responses, 2))
+    return np.column_stack([np.maximum(first, second), 8 * (first == second).mean(axis=1)])
+
+
+def _spliced(chunks: np.ndarray, others: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """`chunks` with up to half of each, from one of its ends, taken from `others`."""
+    cuts = random.integers(-CHUNK_BYTES // 2, CHUNK_BYTES // 2, (len(chunks), 1))
+    places = np.arange(CHUNK_BYTES)
+    replaced = (places < cuts) | (places >= CHUNK_BYTES + cuts)
+    return np.where(replaced & (chunks[:, -1:] != _PADDING), others, chunks)
+
+
 def fit_network(
     chunks: np.ndarray,
     counts: np.ndarray,
@@ -118,20 +133,27 @@ def fit_network(
     steps: int,
     seed: int,
 ) -> ByteNetwork:
-    """Train with Adam and weight decay, each step on a few random chunks of a few random texts."""
+    """Train with Adam and weight decay, each step on a few random chunks of a few random texts.
+
+    Bad texts often begin or end with sound boilerplate. So that a little prose does not redeem
+    them, the examples have a piece of some good text spliced in and keep their label.
+    """
     random = np.random.default_rng(seed)
     network, firsts = ByteNetwork.untrained(random), offsets_of(counts)
     moments = [np.zeros((2, *values.shape), np.float32) for values in network.parameters]
-    drawn = np.full(_TEXTS_PER_STEP, _CHUNKS_PER_STEP)
+    drawn, good = np.full(_TEXTS_PER_STEP, _CHUNKS_PER_STEP), np.flatnonzero(labels.repeat(counts))
     for step in range(1, steps + 1 if len(labels) else 0):
         texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
         owners = np.repeat(texts, drawn)
         batch = chunks[firsts[owners] + random.integers(counts[owners])]
+        if len(good):
+            batch = _spliced(batch, chunks[random.choice(good, len(batch))], random)
         gradients = network.gradients(batch, drawn, sizes[texts], labels[texts])
         rate = _LEARNING_RATE * min(1, 2 * (steps + 1 - step) / steps)
         for values, gradient, (mean, square) in zip(network.parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            values -= rate * (direction + 0.05 * values)
+            values -= rate * direction
+        network.filters[:] *= 1 - rate * _FILTER_DECAY
     return network

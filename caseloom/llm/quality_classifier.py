@@ -20,7 +20,7 @@ def train_quality_classifier(
     label: str = "quality",
     max_examples: int = 8000,
     chunks_per_example: int = 6,
-    steps: int = 1500,
+    steps: int = 1000,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn from at most `max_examples` documents that `labels` marks 0 or 1 by `doc_id`.
