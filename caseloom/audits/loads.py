@@ -166,7 +166,7 @@ def count_submitted(staged: Sequence[Staged]) -> DataFrame:
         if one.entity.attributes:
             elements = unnest_attributes(one.rows, ["source_file"], REQUIRED_COLUMNS)
             tables[one.entity.attributes.table] = elements.where(not_null(*REQUIRED_COLUMNS))
-    named = [rows.select(F.lit(name).alias("tabla"), "source_file") for name, rows in tables.items()]
+    named = [tables[name].select(F.lit(name).alias("tabla"), "source_file") for name in tables]
     counts = reduce(DataFrame.union, named).groupBy("tabla", "source_file")
     counts = counts.agg(F.count("*").alias("submitted"))
     return with_group_totals(counts, ["tabla"], ["source_file"], table_total=F.col("submitted"))

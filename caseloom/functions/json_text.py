@@ -14,9 +14,9 @@ from caseloom.functions.binding import let
 
 _MAX_DEPTH = 24
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = reduce(
-    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(_MAX_DEPTH), "(?!)"
-)
+# A list or object around plain text, strings and `%s`, which stands for the same again.
+_BRACKETS = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|%s)*+[\]}}]'
+_NESTED = reduce(lambda inner, _: _BRACKETS % inner, range(_MAX_DEPTH), "(?!)")
 _VALUE = rf'(?:{_STRING}|{_NESTED}|[^\s,"\[\]{{}}]++)'
 # In compact text: a member whose key comes again in the same object, or else a string to skip.
 _OVERRIDDEN = rf"({_STRING}):{_VALUE},(?=(?:(?!\1){_STRING}:{_VALUE},)*+\1)|({_STRING})"
@@ -80,6 +80,6 @@ def written_fields(text: Column) -> Column:
     def corrected(fields: Column) -> Column:
         written = F.slice(F.regexp_extract_all(text, F.lit(_NEXT_MEMBER), 1), 1, F.size(fields))
         values = F.zip_with(F.map_values(fields), written, faithful)
-        return F.when(fields.isNotNull(), let(values, lambda v: last_of_each(F.map_keys(fields), v)))
+        return let(values, lambda bound: last_of_each(F.map_keys(fields), bound))
 
     return let(F.from_json(text, "map<string,string>"), corrected)

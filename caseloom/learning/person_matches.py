@@ -97,7 +97,8 @@ def propose_matches(
     scored = stored_model(warehouse, NAME).transform(_with_features(pairs))
     scored = scored.withColumn("probability", vector_to_array("probability")[1])
     proposed = F.col("probability") > min_probability
-    _report(warehouse, scored.where(is_known & ~is_early), proposed, _true_pairs(profiles, ~is_early))
+    held_out = scored.where(is_known & ~is_early)
+    _report(warehouse, held_out, proposed, _true_pairs(profiles, ~is_early))
 
     agrees_on = F.concat_ws(",", *[F.when(F.col(field) == "same", field) for field in _COMPARED])
     proposal = F.struct("probability", "candidate_id", agrees_on.alias("agrees_on"))

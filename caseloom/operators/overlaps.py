@@ -28,7 +28,9 @@ from caseloom.sources.scratch import materialize
 SHORT_LIST = 8
 
 
-def recent_sharers(memberships: DataFrame, within: Column, short_list: int = SHORT_LIST) -> DataFrame:
+def recent_sharers(
+    memberships: DataFrame, within: Column, short_list: int = SHORT_LIST
+) -> DataFrame:
     """For distinct rows of (`_id`, numeric `at`, `key`): who shared a key at most `within` before?
 
     Returns `_id`, `at`, `sharers` (their exact number, at least 1) and `latest`, a struct of the
@@ -42,8 +44,9 @@ def recent_sharers(memberships: DataFrame, within: Column, short_list: int = SHO
 
     at, sign, is_record = F.col("at"), F.col("sign"), F.col("is_record")
     events = [(at, sign, F.lit(0)), (at - within, -sign, F.lit(0)), (at, F.lit(0), is_record)]
-    events = [F.struct(t.alias("time"), s.alias("sign"), r.alias("is_record")) for t, s, r in events]
-    timeline = reduce(DataFrame.union, visits).select("_id", "at", "lane", F.inline(F.array(*events)))
+    names = ("time", "sign", "is_record")
+    unrolled = F.inline(F.array(*[F.struct(*map(Column.alias, event, names)) for event in events]))
+    timeline = reduce(DataFrame.union, visits).select("_id", "at", "lane", unrolled)
     timeline = reusable(timeline.where((sign != 0) | (is_record == 1)), "timeline")
 
     swept = Sequences.of(timeline, ["lane"], ["time", "is_record", "_id", "sign"]).look_back(

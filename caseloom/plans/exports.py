@@ -27,5 +27,6 @@ def load_exported_requests(source: Source, warehouse: Warehouse) -> DataFrame:
     run_together(source.spark, [lookups, partial(stage_collections, source, warehouse, [REQUESTS])])
     merge_documents(warehouse, staged_full_reading(warehouse, REQUESTS))
     requests = warehouse.read(REQUESTS.table).select(*REQUESTS.columns)
-    requests = look_up(requests, "area_id", warehouse.read(AREAS.table), {"area": "nombre"})
-    return look_up(requests, "usuario_id", warehouse.read(USERS.table), {"nombre_usuario": "nombre"})
+    areas, users = warehouse.read(AREAS.table), warehouse.read(USERS.table)
+    requests = look_up(requests, "area_id", areas, {"area": "nombre"})
+    return look_up(requests, "usuario_id", users, {"nombre_usuario": "nombre"})

@@ -85,7 +85,9 @@ def refresh_warehouse(
     leave_mark(warehouse, run_id, lookups)
 
 
-def stage_documents(source: Source, warehouse: Warehouse, readings: DataFrame | None) -> list[Staged]:
+def stage_documents(
+    source: Source, warehouse: Warehouse, readings: DataFrame | None
+) -> list[Staged]:
     """Stage a full reading, or raw `readings`; give what there is to merge or to start a table."""
     if readings is None:
         stage_collections(source, warehouse)

@@ -96,6 +96,7 @@ def replicate(raw: DataFrame, declared: Declaration, warehouse: Warehouse, label
 
 def replicate_declared_collection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The register of people as a flat table, each person as their last document gives them."""
+    copied = ("nombre", "apellido", "unidad", "pabellon", "edad", "activo")
     register = Declaration(
         "registro_personas",
         record(
@@ -112,7 +113,7 @@ def replicate_declared_collection(spark: SparkSession, source_dir: str) -> DataF
         ),
         key="id_unico",
         columns={
-            **{name: name for name in ("nombre", "apellido", "unidad", "pabellon", "edad", "activo")},
+            **{name: name for name in copied},
             "observacion": column("observación"),
             "contacto_interno": "contacto.interno",
             "contacto_vinculo": "contacto.vinculo",

@@ -18,7 +18,9 @@ from caseloom.sources.parquet_files import read_parquet, write_parquet
 from caseloom.sources.tables import Warehouse
 
 
-def extract_readings(readings: DataFrame, entity: Entity, where: Column | str, folder: str) -> Staged:
+def extract_readings(
+    readings: DataFrame, entity: Entity, where: Column | str, folder: str
+) -> Staged:
     """Stage in `folder`, flattened, the distinct readings of a collection that pass `where`."""
     documents = filtered(documents_of(readings, entity), where).dropDuplicates(["seq"])
     flat = entity.flatten(documents)

@@ -61,7 +61,8 @@ def has_finished(warehouse: Warehouse, run_id: str) -> bool:
 
 
 def _mark_files(warehouse: Warehouse) -> list[str]:
-    return [n for n in files.list_names(warehouse.spark, warehouse.folder("runs")) if n[0].isdigit()]
+    names = files.list_names(warehouse.spark, warehouse.folder("runs"))
+    return [name for name in names if name[0].isdigit()]
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,8 @@ def land_documents(readings: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         judged = triage(counted.where("is_new").select("seq", "reading.*"))
         route = F.when(F.col("verdict") == ACCEPTED, F.col("coleccion")).otherwise(QUARANTINE)
         routed = judged.withColumn("route", route).select(_LANDED.names)
-        numbered, folders = routed.withColumn("batch", F.lit(batch_id)), ["route", "corrida", "batch"]
+        numbered = routed.withColumn("batch", F.lit(batch_id))
+        folders = ["route", "corrida", "batch"]
         write_parquet(numbered, warehouse.folder("landing"), partition_by=folders)
 
     copies = readings.groupBy("seq").agg(F.count("*").alias("so_far"))

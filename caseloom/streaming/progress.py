@@ -146,8 +146,9 @@ def pair_timely_follow_ups(
     """
     opened = F.when(F.lower("urgencia") == "alta", F.col("fechaIngreso")).alias("opened")
     request = F.struct(F.col("area").alias("area_id"), opened).alias("request")
-    dated = entries.where(not_null("peticion", "fecha")).select("_id", "peticion", "usuario", "fecha")
-    dated = dated.toDF("avance_id", "solicitud_id", "usuario_id", "fecha")
+    ids = {"_id": "avance_id", "peticion": "solicitud_id", "usuario": "usuario_id"}
+    dated = entries.where(not_null("peticion", "fecha")).select(*ids, "fecha")
+    dated = dated.withColumnsRenamed(ids)
     known = (
         requests.select(F.col("_id").alias("solicitud_id"), request)
         .unionByName(dated.select("solicitud_id"), allowMissingColumns=True)
@@ -169,8 +170,9 @@ def pair_timely_follow_ups(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         batch, label = materialize(batch, "batch"), batch_label(batch_id)
-        arrived = batch.where(not_null("avance_id")).select(*dated.columns, F.lit(True).alias("new"))
-        unsettled = arrived.union(waiting.read().withColumn("new", F.lit(False)))
+        arrived = batch.where(not_null("avance_id")).select(dated.columns)
+        earlier = waiting.read().withColumn("new", F.lit(False))
+        unsettled = arrived.withColumn("new", F.lit(True)).union(earlier)
         present = batch.where(not_null("request")).select("solicitud_id", "request")
         met = spread_join(unsettled, present, "solicitud_id", "left", ["avance_id"])
         pairs.append(timely(met), label)

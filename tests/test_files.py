@@ -114,7 +114,8 @@ def test_nanoseconds_and_unsigned_numbers_are_no_damage(spark, tmp_path, skip_ba
 
     load = load_files(spark, folder, record(n=LONG, at=STAMP, hora=TEXT), skip_bad=skip_bad)
     stamp = (datetime(2024, 3, 1, 12, 0, 0, 123456), "09:05:07")
-    assert tuples(load.rows) == [(None, None, None), (0, *stamp), (7, None, None), (2**32 - 1, *stamp)]
+    expected = [(None, None, None), (0, *stamp), (7, None, None), (2**32 - 1, *stamp)]
+    assert tuples(load.rows) == expected
 
 
 def test_files_are_never_read_whole(spark, tmp_path, configure):
@@ -125,14 +126,14 @@ def test_files_are_never_read_whole(spark, tmp_path, configure):
 
 
 def test_staged_files_are_merged_by_name_and_position_despite_damage(spark, warehouse, tmp_path):
-    table = warehouse.keyed_table("t")
-    table.replace(frame(spark, "_id string, n long, own string", [("a", 0, "kept"), ("z", 0, None)]))
+    table, untouched = warehouse.keyed_table("t"), ("z", 0, None)
+    table.replace(frame(spark, "_id string, n long, own string", [("a", 0, "kept"), untouched]))
     write(tmp_path / "t_2.parquet", n=["3", "NaN", "5"], _id=["a", "b", None])
     write(tmp_path / "t_1.parquet", _id=["a", "c", "c", "b"], n=[1, 9, 2, 1])
     (tmp_path / "t_1b.parquet").write_bytes(b"not parquet")
     for folder in (tmp_path / "missing", tmp_path):
         merge_files(warehouse, str(folder), "t_", "t", record(_id=TEXT, n=LONG))
-    assert tuples(table.read()) == [("a", 3, "kept"), ("b", None, None), ("c", 2, None), ("z", 0, None)]
+    assert tuples(table.read()) == [("a", 3, "kept"), ("b", None, None), ("c", 2, None), untouched]
     assert [count for _, count in tuples(warehouse.report("t_files").read())] == [4, None, 3]
 
 

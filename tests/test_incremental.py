@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -37,11 +38,11 @@ def contents(warehouse: Warehouse, tables=REQUEST_ID_COLUMNS) -> dict:
     return {table: rows_of(warehouse.read(table)) for table in tables}
 
 
-def rows_on_disk(warehouse: Warehouse) -> dict[str, int]:
-    return {
-        table.name: sum(pq.read_metadata(file).num_rows for file in table.rglob("*.parquet"))
-        for table in Path(warehouse.folder("tables")).iterdir()
-    }
+def rows_on_disk(warehouse: Warehouse) -> Counter:
+    counts = Counter()
+    for file in Path(warehouse.folder("tables")).glob("*/*/*.parquet"):
+        counts[file.parents[1].name] += pq.read_metadata(file).num_rows
+    return counts
 
 
 def derive_everything(source: Source, warehouse: Warehouse) -> None:
@@ -49,7 +50,7 @@ def derive_everything(source: Source, warehouse: Warehouse) -> None:
     store_labels(warehouse, source.dimension, source.read("unidades"))
 
 
-def test_nights_one_by_one_equal_deriving_everything_each_night(spark, make_source, tmp_path, stop_at):
+def test_nights_equal_deriving_everything_each_time(spark, make_source, tmp_path, stop_at):
     source = make_source(**Untidy(seed=3).collections())
     touched, whole = (Warehouse(spark, str(tmp_path / name)) for name in ("touched", "whole"))
     for warehouse in (touched, whole):
@@ -71,9 +72,10 @@ def test_single_changes_write_only_their_rows_and_reach_the_marts(spark, make_so
     refresh_warehouse(source, warehouse, "first")
 
     def written_by(run_id: str, *documents: dict, lookups: Source = source) -> dict[str, int]:
-        before, readings = rows_on_disk(warehouse), frame(spark, SCHEMAS["relecturas"], [*documents])
+        before = rows_on_disk(warehouse)
+        readings = frame(spark, SCHEMAS["relecturas"], list(documents))
         refresh_warehouse(lookups, warehouse, run_id, readings, incremental=True)
-        return {name: n - before[name] for name, n in rows_on_disk(warehouse).items() if n > before[name]}
+        return rows_on_disk(warehouse) - before
 
     assert written_by("stray", reading(1, "avances", {"_id": "v9"})) == {"avances": 1}
     assert written_by("same", reading(2, "avances", {"_id": "v9"})) == {}
@@ -110,24 +112,26 @@ def test_deletions_clear_rows_and_links_and_reach_the_marts(spark, make_source,
         ("r2", "p2", ["p2"], None, "Turno"),
         ("r3", "", [], None, "Salud"),
     ]
-    links = {name: tuples(warehouse.read(name), "_id", "solicitud_id") for name in ("avances", "afectada")}
-    assert links["avances"] == [("v1", None), ("v2", None), ("v4", "r2")]
-    assert links["afectada"] == [("p1", None), ("p2", "r2")]
+    link = ["_id", "solicitud_id"]
+    assert tuples(warehouse.read("avances"), *link) == [("v1", None), ("v2", None), ("v4", "r2")]
+    assert tuples(warehouse.read("afectada"), *link) == [("p1", None), ("p2", "r2")]
     assert set(tuples(warehouse.read("metadatos"), "avance_id")) == {("v1",), ("v2",)}
 
     once, written = contents(warehouse, KEYED_TABLES), rows_on_disk(warehouse)
     apply_deletions(warehouse, find_deletions(readings))
     assert (contents(warehouse, KEYED_TABLES), rows_on_disk(warehouse)) == (once, written)
     refresh_warehouse(source, warehouse, "next", readings.limit(0), incremental=True)
-    assert tuples(warehouse.read(demographics.TABLE), "id_solicitud", "id_afectada") == [("r2", "p2")]
+    mart = warehouse.read(demographics.TABLE)
+    assert tuples(mart, "id_solicitud", "id_afectada") == [("r2", "p2")]
 
 
 def test_loading_only_changed_documents_equals_a_full_reading(spark, make_source, tmp_path):
     def request(name: str, urgency: str, day: int) -> dict:
         return {"_id": name, "urgencia": urgency, "updatedAt": datetime(2025, 1, day)}
 
-    before = make_source(peticions=[request("a", "Baja", 1), request("b", "Baja", 2)])
-    now = make_source(peticions=[request("a", "Baja", 1), request("b", "Alta", 5), request("c", "", 6)])
+    same = request("a", "Baja", 1)
+    before = make_source(peticions=[same, request("b", "Baja", 2)])
+    now = make_source(peticions=[same, request("b", "Alta", 5), request("c", "", 6)])
     loaded = []
     for where, submitted in [(None, 3), ("updatedAt > '2025-01-02'", 2)]:
         warehouse = Warehouse(spark, str(tmp_path / str(submitted)))

@@ -52,7 +52,7 @@ def test_arrays_lines_and_native_dates_load_and_the_rest_is_reported(exports, wa
     "damaged",
     ['[\n{"_id":"x"},\n{"_id"', '[\n{"_id":"x"}\n] and', '{"_id":"x"}\n{"_id"', '{"_id":"x"}\n{}'],
 )
-def test_a_damaged_lookup_export_leaves_its_table_alone(spark, exports, warehouse, tmp_path, damaged):
+def test_a_damaged_lookup_leaves_its_table_alone(spark, exports, warehouse, tmp_path, damaged):
     warehouse.table("usuarios").replace(spark.range(2))
     (tmp_path / "usuarios.json").write_text(damaged)
     with pytest.raises(Exception, match="usuarios.json"):
@@ -79,7 +79,8 @@ def test_the_last_value_of_a_repeated_key_wins_at_any_depth(spark):
         '{ "a" : {"a":1}, "b":[{"c":1,"d":"\\"c\\":","c":[3]}], "\\u0061" : "}", "a":null}',
         '{"ab":1,"a":"\\"a\\":1,","b":{"a":0},"b":true,"a":"ñ😀"}',
     ]
-    parsed = frame(spark, "doc string", list(zip(texts))).select(F.to_json(parse_object(F.col("doc"))))
+    raw = frame(spark, "doc string", list(zip(texts)))
+    parsed = raw.select(F.to_json(parse_object(F.col("doc"))))
     assert [json.loads(text) for (text,) in parsed.collect()] == [*map(json.loads, texts)]
 
 
@@ -96,7 +97,7 @@ def test_patch_values_keep_their_digits_and_characters(spark, warehouse):
         "list": '["😀 x",1.10,{"e":1e3}]',
         "price": "1.10",
     }
-    members = "".join(f', "{name}" : {value.replace(",", " , ")}' for name, value in written.items())
+    members = "".join(f', "{key}" : {text.replace(",", " , ")}' for key, text in written.items())
     patch = '{"id_unico":"k","price":"first"' + members + "}"
     apply_patches(warehouse, "registro", frame(spark, SCHEMAS["parches"], [(1, patch)]))
     fields = list_fields(warehouse.read("registro"))

@@ -105,7 +105,8 @@ def test_an_entry_waits_for_its_request_across_restarts(spark, warehouse, tmp_pa
     drain(progress.pair_timely_follow_ups(requests.deliver(urgent), entries.deliver(), warehouse))
     pairs = tuples(warehouse.read(progress.TIMELY_FOLLOW_UPS), "avance_id", "wait_seconds")
     assert pairs == [("at once", 0), ("just in time", 48 * 3600)]
-    state = spark.read.load(warehouse.folder("checkpoints", progress.TIMELY_FOLLOW_UPS), "statestore")
+    checkpoint = warehouse.folder("checkpoints", progress.TIMELY_FOLLOW_UPS)
+    state = spark.read.load(checkpoint, "statestore")
     assert (state.count(), warehouse.read(progress.WAITING_ENTRIES).count()) == (1, 0)
 
 

@@ -98,7 +98,8 @@ def test_keyed_writes_replace_and_remove_groups_and_are_folded(spark, warehouse,
     for step in range(1, 6):
         rows = [(draw.randrange(5), step) for _ in range(3)]
         removed = [(key,) for key in draw.sample(range(5), 2)]
-        table.replace_keys(frame(spark, "key int, n int", rows), "key", frame(spark, "key int", removed))
+        gone = frame(spark, "key int", removed)
+        table.replace_keys(frame(spark, "key int, n int", rows), "key", gone)
         replaced = {row[0] for row in [*rows, *removed]}
         expected = sorted([row for row in expected if row[0] not in replaced] + rows)
         assert tuples(table.read()) == expected and len(table.folders()) <= 3

@@ -87,7 +87,12 @@ EXPECTED = {
     "frequent_metadata_values": (
         "true",
         "tipo detalle occurrences type_total",
-        [("m0", BENEFIT, 1, 1), ("m1", "Favorable", 1, 1), ("m6", "17", 1, 1), ("m7", "Unidad 9", 1, 1)],
+        [
+            ("m0", BENEFIT, 1, 1),
+            ("m1", "Favorable", 1, 1),
+            ("m6", "17", 1, 1),
+            ("m7", "Unidad 9", 1, 1),
+        ],
     ),
     "institution_mentions": (
         "true",
@@ -121,7 +126,11 @@ EXPECTED = {
     "orphan_reference_audit": (
         "orphan_refs > 0",
         "campo refs null_refs orphan_refs distinct_orphans",
-        [("responsables", 6, 1, 2, 1), ("tipoIdentificacionId", 3, 0, 1, 1), ("usuario", 4, 0, 1, 1)],
+        [
+            ("responsables", 6, 1, 2, 1),
+            ("tipoIdentificacionId", 3, 0, 1, 1),
+            ("usuario", 4, 0, 1, 1),
+        ],
     ),
     "reconcile_warehouse": (
         "true",
@@ -142,7 +151,11 @@ EXPECTED = {
             ("r2", 1, "T1", None, None, True),
         ],
     ),
-    "shared_attribute_ids": ("true", "_id kept_under values_from entries", [("v1-2", "v1", "v2", 2)]),
+    "shared_attribute_ids": (
+        "true",
+        "_id kept_under values_from entries",
+        [("v1-2", "v1", "v2", 2)],
+    ),
     "status_transitions": (
         "true",
         "from_state to_state transitions probability mean_seconds",
