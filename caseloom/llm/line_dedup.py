@@ -141,43 +141,42 @@ def _near_copies(texts: DataFrame, originals: DataFrame, jaccard: Fraction) -> D
         .withColumn("rest", F.col("size") - F.col("position"))
         .select("token", *_POSTING)
     )
-    others = _as_other(postings).withColumnRenamed("token", "other_token")
-    elsewhere = (F.col("doc_id") != F.col("other_doc_id")) | (
-        F.col("line_no") != F.col("other_line_no")
-    )
-    plausible = (F.col("token") == F.col("other_token")) & _may_match(jaccard) & elsewhere
-    suspects = materialize(postings.join(others.hint("merge"), plausible, "semi"), "suspects")
+    # The two sides differ in nothing but their alias, so they share one shuffle.
+    line, other = postings.alias("line"), postings.alias("other").hint("merge")
+    elsewhere = F.expr("line.doc_id != other.doc_id OR line.line_no != other.line_no")
+    plausible = F.expr("line.token = other.token") & _may_match(jaccard) & elsewhere
+    suspects = materialize(line.join(other, plausible, "semi"), "suspects")
     lines = materialize(_texts_of(suspects, texts), "suspect-lines")
 
-    earliest = suspects.groupBy("token").agg(F.min(F.struct(*_POSTING)).alias("first"))
-    with_earliest = spread_join(suspects, _as_other(earliest.select("token", "first.*")), "token")
+    def as_side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("token", F.struct(*_POSTING).alias(name))
+
+    holders = as_side(suspects, "other")
+    earliest = holders.groupBy("token").agg(F.min("other").alias("other"))
+    with_earliest = spread_join(as_side(suspects, "line"), earliest, "token")
     settled = materialize(_verified(with_earliest, lines, jaccard), "settled-lines")
-    with_the_rest = suspects.join(settled, _LINE, "anti").join(_as_other(suspects), "token")
+    with_the_rest = as_side(suspects.join(settled, _LINE, "anti"), "line").join(holders, "token")
     return settled.union(_verified(with_the_rest, lines, jaccard))
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[name if name == "token" else f"other_{name}" for name in rows.columns])
-
-
 def _is_enough(shared: Column, sizes: Column, jaccard: Fraction) -> Column:
     """Whether two sets whose sizes add up to `sizes` match if they share so many words."""
     return shared * (jaccard.denominator + jaccard.numerator) >= sizes * jaccard.numerator
 
 
 def _may_match(jaccard: Fraction) -> Column:
-    """The three filters, each an upper bound on the words that two lines can share.
+    """The three filters, each an upper bound on the words that `line` and `other` can share.
 
     `rest` counts a line's words from the shared one on, which bounds the overlap if that is the
     rarest word they share. Each bit in which the bitmaps differ stands for an unshared word.
     """
-    sizes = F.col("size") + F.col("other_size")
+    sizes = F.col("line.size") + F.col("other.size")
     low, high = (
-        F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}")))
+        F.bit_count(F.col(f"line.{half}").bitwiseXOR(F.col(f"other.{half}")))
         for half in ("parity_low", "parity_high")
     )
-    by_length = _is_enough(F.least("size", "other_size"), sizes, jaccard)
-    by_position = _is_enough(F.least("rest", "other_rest"), sizes, jaccard)
+    by_length = _is_enough(F.least("line.size", "other.size"), sizes, jaccard)
+    by_position = _is_enough(F.least("line.rest", "other.rest"), sizes, jaccard)
     by_bitmap = _is_enough(F.shiftright(sizes - low - high, 1), sizes, jaccard)
     return by_bitmap & by_length & by_position
 
@@ -190,14 +189,15 @@ def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataFrame:
     """The lines that truly match an earlier line among those they meet."""
+    ours, theirs = ([F.col(f"{side}.{name}") for name in _LINE] for side in ("line", "other"))
+    plausible = meetings.where(_may_match(jaccard) & (F.struct(*theirs) < F.struct(*ours)))
     other_line = [f"other_{name}" for name in _LINE]
-    earlier = F.struct(*other_line) < F.struct(*_LINE)
-    pairs = meetings.where(earlier & _may_match(jaccard)).select(*_LINE, *other_line).distinct()
+    pairs = plausible.select(*ours, *theirs).toDF(*_LINE, *other_line).distinct()
 
     def match(ours: Column, theirs: Column) -> Column:
         sizes = F.size(ours).cast("long") + F.size(theirs)
         return _is_enough(F.size(F.array_intersect(ours, theirs)).cast("long"), sizes, jaccard)
 
     sets = F.array(*[F.array_distinct(_words(F.col(name))) for name in ("line", "other_line")])
-    both = pairs.join(_as_other(lines), other_line).join(lines, _LINE)
+    both = pairs.join(lines.toDF(*other_line, "other_line"), other_line).join(lines, _LINE)
     return both.where(let(sets, lambda pair: match(pair[0], pair[1]))).select(_LINE)
