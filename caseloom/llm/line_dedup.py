@@ -6,24 +6,27 @@ Melo, "Bitmap filter", 2017). No filter can lose a match, and what passes them i
 words themselves. Only built-in functions are used.
 
 A line goes as soon as one earlier match is known, so a group of copies is never expanded into
-pairs: equal word sets collapse first, and every other line tries the earliest holder of each of
+pairs: equal lines collapse first, and every other line tries the earliest holder of each of
 its rare words before it tries the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.corpus import for_join_with_texts, free_name
-from caseloom.llm.expressions import WORD, indexes, let, words_of
+from caseloom.llm.expressions import WORD, indexes, let, split_words
 from caseloom.operators.skew import spread_join
 from caseloom.sources.scratch import materialize
 
 # Words are counted in this many hash slots, so the table of rarities has a fixed size.
 _RARITY_SLOTS = 1 << 20
+# A token is a word's frequency level followed by this many bits of its hash.
+_HASH_BITS = 25
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_low", "parity_high"]
 
@@ -46,7 +49,7 @@ def remove_duplicate_lines(
         raise ValueError("The threshold must be above 0 and at most 1")
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    originals = materialize(_first_of_each_word_set(texts, jaccard), "lines")
+    originals = materialize(_distinct_lines(texts, jaccard), "lines")
     staying = originals.select(_LINE).join(_near_copies(texts, originals, jaccard), _LINE, "anti")
 
     kept, removed = free_name(docs, "_kept"), free_name(docs, "_removed")
@@ -68,70 +71,64 @@ def _join_but(lines: Column, removed: str) -> Column:
     return F.array_join(F.transform(staying, lambda n: lines[n]), "\n")
 
 
-def _words(text: Column) -> Column:
-    return words_of(F.lower(text))
-
-
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
+def _distinct_words(line: Column) -> Column:
+    return F.array_distinct(split_words(F.lower(line)))
 
 
 def _rarities(texts: DataFrame) -> Column:
-    """One byte per hash slot: how often the whole corpus uses its words, on a log scale.
+    """One byte per hash slot: how often the whole corpus uses its words, as a binary logarithm.
 
     Any fixed order of the words keeps the join exact, so shared slots cost only a little speed.
     """
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    level = F.least(F.ceil(3 * F.log2("count")), F.lit(127))
-    pages = counts.groupBy(F.col("slot") % 1024).agg(F.collect_list(F.col("slot") * 128 + level))
+    words = texts.select(F.explode(split_words(F.lower("text"))).alias("word"))
+    counts = words.groupBy(F.hash("word").bitwiseAND(_RARITY_SLOTS - 1).alias("slot")).count()
+    entry = F.col("slot") * 64 + F.floor(F.log2("count"))
     table = bytearray(_RARITY_SLOTS)
-    for _, entries in pages.collect():
-        for entry in entries:
-            table[entry // 128] = entry % 128
+    for _, entries in counts.groupBy(F.col("slot") % 1024).agg(F.collect_list(entry)).collect():
+        for found in entries:
+            table[found // 64] = found % 64
     return F.lit(bytes(table))
 
 
-def _first_of_each_word_set(texts: DataFrame, jaccard: Fraction) -> DataFrame:
-    """The earliest line with each set of words, with the set's size, bitmap and rarest words."""
-    rarities = _rarities(texts)
+def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
+    """The first copy of each line, with its number of distinct words, bitmap and rarest tokens.
+
+    Words whose tokens clash stay separate items, so a clash can only add candidates.
+    """
+    rarities, one = _rarities(texts), F.lit(1).cast("long")
 
-    def rank(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(rarities, _slot(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    def token(word_hash: Column) -> Column:
+        level = F.substring(rarities, word_hash.bitwiseAND(_RARITY_SLOTS - 1) + 1, 1)
+        high = F.shiftleft(F.ascii(level.cast("string")), _HASH_BITS)
+        return high.bitwiseOR(word_hash.bitwiseAND((1 << _HASH_BITS) - 1))
 
-    def parity(half: int) -> Column:
+    def parity(counts: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
-            in_half = (token.bitwiseAND(64) == 64 * half).cast("long")
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), token))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+        return F.aggregate("tokens", one - 1, flip)
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    sets = lines.where(F.col("line").rlike(WORD)).select(
-        *_LINE, F.sort_array(F.transform(hashes, rank)).alias("tokens")
+    hashes = F.transform(_distinct_words(F.col("line")), lambda word: F.hash(word))
+    sets = _lines(texts).where(F.col("line").rlike(WORD)).select(
+        *_LINE,
+        F.struct(F.xxhash64("line"), F.hash("line")).alias("digest"),
+        F.sort_array(F.transform(hashes, token)).alias("tokens"),
     )
     size = F.size("tokens").cast("long")
     may_miss = F.floor(size * (jaccard.denominator - jaccard.numerator) / jaccard.denominator)
-    prefix = F.slice("tokens", 1, (may_miss + 1).cast("int"))
     summary = F.struct(
         *_LINE,
-        F.transform(prefix, lambda token: token.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
-    )
-    identity = {
-        "digest": F.xxhash64("tokens"),
-        "size": size,
-        "parity_low": parity(0),
-        "parity_high": parity(1),
-    }
-    return (
-        sets.withColumns({**identity, "summary": summary})
-        .groupBy(*identity)
-        .agg(F.min("summary").alias("first"))
-        .select("first.*", "size", "parity_low", "parity_high")
+        size.alias("size"),
+        parity(lambda _: one).alias("parity_low"),
+        parity(lambda token: F.getbit(token, F.lit(6)).cast("long")).alias("parity_high"),
+        F.slice("tokens", 1, (may_miss + 1).cast("int")).alias("prefix"),
     )
+    firsts = sets.withColumn("summary", summary).groupBy("digest").agg(F.min("summary").alias("it"))
+    return firsts.select("it.*").withColumn("parity_low", F.expr("parity_low ^ parity_high"))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def _near_copies(texts: DataFrame, originals: DataFrame, jaccard: Fraction) -> DataFrame:
@@ -183,8 +180,7 @@ def _may_match(jaccard: Fraction) -> Column:
 
 def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = for_join_with_texts(lines.select(_LINE).distinct(), "wanted-lines")
-    every = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return every.join(wanted, _LINE, "semi").distinct()
+    return _lines(texts).join(wanted, _LINE, "semi").distinct()
 
 
 def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataFrame:
@@ -198,6 +194,6 @@ def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataF
         sizes = F.size(ours).cast("long") + F.size(theirs)
         return _is_enough(F.size(F.array_intersect(ours, theirs)).cast("long"), sizes, jaccard)
 
-    sets = F.array(*[F.array_distinct(_words(F.col(name))) for name in ("line", "other_line")])
+    sets = F.array(*[_distinct_words(F.col(name)) for name in ("line", "other_line")])
     both = pairs.join(lines.toDF(*other_line, "other_line"), other_line).join(lines, _LINE)
     return both.where(let(sets, lambda pair: match(pair[0], pair[1]))).select(_LINE)
