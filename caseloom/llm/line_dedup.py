@@ -7,7 +7,7 @@ words themselves. Only built-in functions are used.
 
 A line goes as soon as one earlier match is known, so a group of copies is never expanded into
 pairs: equal lines collapse first, and every other line tries the earliest holder of each of
-its rare words before it tries the rest.
+its keys before it tries the rest.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from caseloom.sources.scratch import materialize
 _RARITY_SLOTS = 1 << 20
 # A token is a word's frequency level followed by this many bits of its hash.
 _HASH_BITS = 25
+# Words from this level on, with 256 uses or more, are too common to be join keys by themselves.
+_COMMON_LEVEL = 8
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_low", "parity_high"]
 
@@ -115,13 +117,15 @@ def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
         F.sort_array(F.transform(hashes, token)).alias("tokens"),
     )
     size = F.size("tokens").cast("long")
-    may_miss = F.floor(size * (jaccard.denominator - jaccard.numerator) / jaccard.denominator)
+    rarest = F.slice("tokens", 1, _may_miss(size, jaccard) + 1)
+    sets = sets.withColumn("rare", F.size(F.filter(rarest, lambda token: _is_rare(token, jaccard))))
     summary = F.struct(
         *_LINE,
         size.alias("size"),
         parity(lambda _: one).alias("parity_low"),
         parity(lambda token: F.getbit(token, F.lit(6)).cast("long")).alias("parity_high"),
-        F.slice("tokens", 1, (may_miss + 1).cast("int")).alias("prefix"),
+        "rare",
+        F.slice("tokens", 1, _key_count(size, jaccard) + 1).alias("prefix"),
     )
     firsts = sets.withColumn("summary", summary).groupBy("digest").agg(F.min("summary").alias("it"))
     return firsts.select("it.*").withColumn("parity_low", F.expr("parity_low ^ parity_high"))
@@ -131,29 +135,62 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _may_miss(size: Column, jaccard: Fraction) -> Column:
+    """How many of a line's words a matching line may lack."""
+    spare = jaccard.denominator - jaccard.numerator
+    return F.floor(size * spare / jaccard.denominator).cast("int")
+
+
+def _is_rare(token: Column, jaccard: Fraction) -> Column:
+    return (token < _COMMON_LEVEL << _HASH_BITS) | F.lit(2 * jaccard <= 1)
+
+
+def _key_count(size: Column, jaccard: Fraction) -> Column:
+    classic = _may_miss(size, jaccard) + 1
+    longer = _may_miss(2 * size, jaccard) + 1 - F.col("rare")
+    return F.when(F.col("rare") < classic, longer).otherwise(classic)
+
+
+def _postings(originals: DataFrame, jaccard: Fraction) -> DataFrame:
+    """Each line under the `key`s of its prefix, one of which any matching line has too.
+
+    A rare word is a key by itself. A common one would bring ever more lines together as the corpus
+    grows, so its key includes the next word in the order. That is still exact: above a threshold of
+    one half, matching lines share more words than they do not, so somewhere two shared words, or
+    one and the end, are neighbours in both. Each unshared word puts that off by two places at most.
+    """
+    count, token, size = _key_count(F.col("size"), jaccard), F.col("step.token"), F.col("size")
+    steps = F.arrays_zip(
+        F.slice("prefix", 1, count).alias("token"), F.slice("prefix", 2, count).alias("next")
+    )
+    rows = originals.select("*", F.posexplode(steps).alias("position", "step"))
+    alone = _is_rare(token, jaccard)
+    paired = F.shiftleft(token.cast("long"), 32) + F.coalesce("step.next", F.lit(-1))
+    key = F.when(alone, token).otherwise(paired).alias("key")
+    rest = size - F.when(alone, F.col("position")).otherwise(F.col("rare"))
+    return rows.withColumn("rest", rest).select(key, *_POSTING)
+
+
 def _near_copies(texts: DataFrame, originals: DataFrame, jaccard: Fraction) -> DataFrame:
     """The lines of `originals` that match an earlier one of them."""
-    postings = (
-        originals.select("*", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("rest", F.col("size") - F.col("position"))
-        .select("token", *_POSTING)
-    )
+    postings = _postings(originals, jaccard)
     # The two sides differ in nothing but their alias, so they share one shuffle.
     line, other = postings.alias("line"), postings.alias("other").hint("merge")
     elsewhere = F.expr("line.doc_id != other.doc_id OR line.line_no != other.line_no")
-    plausible = F.expr("line.token = other.token") & _may_match(jaccard) & elsewhere
+    plausible = F.expr("line.key = other.key") & _may_match(jaccard) & elsewhere
     suspects = materialize(line.join(other, plausible, "semi"), "suspects")
     lines = materialize(_texts_of(suspects, texts), "suspect-lines")
 
     def as_side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("token", F.struct(*_POSTING).alias(name))
+        return rows.select("key", F.struct(*_POSTING).alias(name))
 
     holders = as_side(suspects, "other")
-    earliest = holders.groupBy("token").agg(F.min("other").alias("other"))
-    with_earliest = spread_join(as_side(suspects, "line"), earliest, "token")
+    earliest = holders.groupBy("key").agg(F.min("other").alias("other"))
+    earlier = F.expr("(other.doc_id, other.line_no) < (line.doc_id, line.line_no)")
+    with_earliest = spread_join(as_side(suspects, "line"), earliest, "key").where(earlier)
     settled = materialize(_verified(with_earliest, lines, jaccard), "settled-lines")
-    with_the_rest = as_side(suspects.join(settled, _LINE, "anti"), "line").join(holders, "token")
-    return settled.union(_verified(with_the_rest, lines, jaccard))
+    unsettled = as_side(suspects.join(settled, _LINE, "anti"), "line")
+    return settled.union(_verified(unsettled.join(holders, "key").where(earlier), lines, jaccard))
 
 
 def _is_enough(shared: Column, sizes: Column, jaccard: Fraction) -> Column:
@@ -164,8 +201,8 @@ def _is_enough(shared: Column, sizes: Column, jaccard: Fraction) -> Column:
 def _may_match(jaccard: Fraction) -> Column:
     """The three filters, each an upper bound on the words that `line` and `other` can share.
 
-    `rest` counts a line's words from the shared one on, which bounds the overlap if that is the
-    rarest word they share. Each bit in which the bitmaps differ stands for an unshared word.
+    `rest` counts a line's words from the rarest that can be shared if this key is the first they
+    share. Each bit in which the bitmaps differ stands for an unshared word.
     """
     sizes = F.col("line.size") + F.col("other.size")
     low, high = (
@@ -184,11 +221,10 @@ def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataFrame:
-    """The lines that truly match an earlier line among those they meet."""
-    ours, theirs = ([F.col(f"{side}.{name}") for name in _LINE] for side in ("line", "other"))
-    plausible = meetings.where(_may_match(jaccard) & (F.struct(*theirs) < F.struct(*ours)))
+    """The lines that truly match one of the lines they meet."""
+    ids = [f"{side}.{name}" for side in ("line", "other") for name in _LINE]
     other_line = [f"other_{name}" for name in _LINE]
-    pairs = plausible.select(*ours, *theirs).toDF(*_LINE, *other_line).distinct()
+    pairs = meetings.where(_may_match(jaccard)).select(ids).toDF(*_LINE, *other_line).distinct()
 
     def match(ours: Column, theirs: Column) -> Column:
         sizes = F.size(ours).cast("long") + F.size(theirs)

@@ -54,6 +54,19 @@ def test_equals_brute_force_at_other_thresholds(spark, threshold):
     assert cleaned_texts(spark, texts, float(exact)) == brute_force(texts, exact)
 
 
+@pytest.mark.parametrize(("level", "threshold"), [(0, "4/5"), (5, "4/5"), (5, "3/5")])
+def test_pairing_common_words_loses_no_match(spark, monkeypatch, level, threshold):
+    monkeypatch.setattr(line_dedup, "_COMMON_LEVEL", level)
+    lot, exact, lines = Prose(3), Fraction(threshold), []
+    for _ in range(600):
+        words = lot.sample(range(lot.choice([150, 600])), lot.randint(1, 25))
+        apart = int(len(words) * (1 - exact)) + lot.randint(0, 1)
+        cut = lot.randint(0, apart)
+        lines += [words[cut:], words[: len(words) - apart + cut]]
+    texts = [" ".join(map(str, words)) for words in lines]
+    assert cleaned_texts(spark, texts, float(exact)) == brute_force(texts, exact)
+
+
 def test_a_tie_with_the_threshold_matches_and_a_removed_line_still_removes_others(spark):
     texts = ["a b c d", "a b c d e", "a b c d e f\nnew", "a b c"]
     assert cleaned_texts(spark, texts) == ["a b c d", "", "new", "a b c"]
