@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -30,6 +31,7 @@ RECOMMENDED_SETTINGS = {
     **STATE_SETTINGS,
 }
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _JOBS_AT_ONCE = 8
 
 
@@ -56,6 +58,21 @@ def separate_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkS
     return session
 
 
+def freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """`rows` in a separate session, where each job's shuffle files go as soon as it has ended.
+
+    Spark otherwise keeps them until the driver happens to collect its garbage. A series of steps
+    that each store their result needs none of them again, even if an executor is lost.
+    """
+    spark, name = rows.sparkSession, f"caseloom_{uuid.uuid4().hex}"
+    session = separate_session(spark, {_FREE_SHUFFLES_SETTING: "true"})
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
