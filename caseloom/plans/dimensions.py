@@ -35,9 +35,7 @@ def reload_dimensions(
     the new ids. No other table changes.
     """
 
-    def reload(dimension: Dimension) -> None:
-        folder = warehouse.folder("snapshots", dimension.collection)
-        documents = take_snapshot(source.read(dimension.collection), folder)
+    def store(dimension: Dimension, documents: DataFrame) -> None:
         rows = conform_columns(documents, dimension.columns)
         if dimension.parent:
             placed = walk_hierarchy(rows, dimension.parent)
@@ -46,7 +44,19 @@ def reload_dimensions(
             rows = rows.join(placed, "_id").orderBy(*order, "_id").select(rows.columns)
         warehouse.table(dimension.table).replace(lower_case_columns(rows))
 
-    run_together(source.spark, [partial(reload, dimension) for dimension in dimensions])
+    def reload(dimension: Dimension) -> None:
+        folder = warehouse.folder("snapshots", dimension.collection)
+        store(dimension, take_snapshot(source.read(dimension.collection), folder))
+
+    def reload_catalogued() -> None:
+        name, folder = F.col("coleccion"), warehouse.folder("snapshots", "catalogos")
+        restored = take_snapshot(source.read("catalogos"), folder, partition_by="coleccion")
+        stores = [partial(store, d, restored.where(name == d.collection)) for d in catalogued]
+        run_together(source.spark, stores)
+
+    catalogued = [one for one in dimensions if source.is_catalogued(one.collection)]
+    jobs = [partial(reload, one) for one in dimensions if one not in catalogued]
+    run_together(source.spark, [*jobs, reload_catalogued] if catalogued else jobs)
     for table in map(warehouse.table, dependents):
         if table.exists():
             table.update(lambda rows: no_rows(source.spark, rows.schema))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from caseloom.model.dimensions import DIMENSIONS
 from caseloom.model.entities import AFFECTED, KEYED_TABLES, PROGRESS, REQUESTS
-from caseloom.model.schemas import CATALOG_COLLECTIONS
 from caseloom.operators.lookup import among
 from caseloom.plans.people import Role, claims_of
 from caseloom.sources import files
@@ -32,8 +31,8 @@ class Mark:
 
 def lookups_digest(source: Source) -> str:
     """A text that changes whenever a row of the source's lookup collections does."""
-    shared = set(CATALOG_COLLECTIONS) - source.declared.keys()
-    names = {"catalogos" if d.collection in shared else d.collection for d in DIMENSIONS}
+    collections = [dimension.collection for dimension in DIMENSIONS]
+    names = {"catalogos" if source.is_catalogued(name) else name for name in collections}
     hashes = [
         source.read(name).select(F.xxhash64(F.lit(name), F.to_json(F.struct("*"))).alias("hash"))
         for name in [*names, "unidades"]

@@ -44,6 +44,10 @@ class Source:
             raise ValueError(f"Unknown collection: {collection!r}")
         return schemas[collection]
 
+    def is_catalogued(self, collection: str) -> bool:
+        """Whether the collection is kept inside `catalogos` rather than on its own."""
+        return collection in CATALOG_COLLECTIONS and collection not in self.declared
+
     def read(self, collection: str) -> DataFrame:
         """All documents of a collection, also of one that is kept inside `catalogos`.
 
@@ -51,7 +55,7 @@ class Source:
         is merged; see `refused`. In any other it fails the read, as a table must not be replaced
         by a part of its collection.
         """
-        if collection in CATALOG_COLLECTIONS and collection not in self.declared:
+        if self.is_catalogued(collection):
             return self.read("catalogos").where(F.col("coleccion") == collection).drop("coleccion")
         schema = self.schema(collection)
         if self.file_format != "json":

@@ -14,21 +14,21 @@ from caseloom.sources import files
 _OPENS_ARRAY = r"\A\s*\["
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
+def write_json_lines(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Replace `folder` with UTF-8 JSON, one document per line, nulls and microseconds kept.
 
     Lines rather than one array, because an array can be neither written nor read in parallel.
     """
-    rows.write.mode("overwrite").options(
+    rows.write.mode("overwrite").partitionBy(*filter(None, [partition_by])).options(
         ignoreNullFields=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).json(folder, encoding="UTF-8")
 
 
-def take_snapshot(rows: DataFrame, folder: str) -> DataFrame:
+def take_snapshot(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Replace a collection's JSON snapshot and return the documents as restored from it."""
-    write_json_lines(rows, folder)
+    write_json_lines(rows, folder, partition_by)
     return _reader(rows.sparkSession, rows.schema).json(folder)
 
 
