@@ -5,7 +5,7 @@ readable throughout. Writes are labelled with the run's id: running a stopped ru
 same id skips what it had finished and ends with the tables of an unbroken run.
 
 After the first run, a night writes only the rows it changes, and links and labels only the rows
-that depend on those. If a lookup collection has changed, everything is derived again.
+that depend on those. If a lookup has changed, all are reloaded and everything is derived again.
 """
 
 from __future__ import annotations
@@ -58,30 +58,31 @@ def refresh_warehouse(
 ) -> None:
     """Run the job on a full reading of the source's collections, or on raw `readings`.
 
-    An `incremental` run gives the same tables, but rebuilds only the mart rows of the requests
-    that it touches, and reloads the lookup tables only if they have changed.
+    An `incremental` run gives the same marts, but rebuilds only the touched requests' rows.
     """
     check_label(run_id)
     if has_finished(warehouse, run_id):
         return
     mark = last_mark(warehouse)
 
-    def reload_lookups() -> str:
+    def refresh_lookups() -> tuple[str, Touched | None]:
         digest = lookups_digest(source)
-        if not (incremental and mark and mark.lookups == digest):
-            reload_dimensions(source, warehouse)
-            store_departments(warehouse, warehouse.read)
-        return digest
+        if mark and mark.has_same_lookups(warehouse, digest):
+            return digest, Touched(warehouse, mark)
+        reload_dimensions(source, warehouse)
+        store_departments(warehouse, warehouse.read)
+        return digest, None
 
     stage = partial(stage_documents, source, warehouse, readings)
-    lookups, staged = run_together(source.spark, [reload_lookups, stage])
+    (lookups, touched), staged = run_together(source.spark, [refresh_lookups, stage])
     merge_staged(warehouse, staged, f"{run_id}-load")
-    touched = Touched(warehouse, mark) if mark and mark.lookups == lookups else None
-    _enrich(warehouse, source.read("unidades"), touched, f"{run_id}-enrich", is_first=not mark)
+    # What a stopped run derived from other lookups must not count as done.
+    label = f"{run_id}-derived-{lookups}"
+    _enrich(warehouse, source.read("unidades"), touched, label, is_first=not mark)
     if not (incremental and touched):
-        rebuild_marts(warehouse, f"{run_id}-marts")
+        rebuild_marts(warehouse, label)
     elif (request_ids := touched.requests_in_marts()) is not None:
-        rebuild_marts(warehouse, f"{run_id}-marts", request_ids)
+        rebuild_marts(warehouse, label, request_ids)
     leave_mark(warehouse, run_id, lookups)
 
 
@@ -146,12 +147,19 @@ def rebuild_marts(warehouse: Warehouse, label: str = "", only: DataFrame | None
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows and distinct requests in each table as it is stored now."""
-    sizes = []
-    for table, request_id in REQUEST_ID_COLUMNS.items():
-        requests = F.count_distinct(request_id) if request_id else F.lit(None).cast("long")
-        counts = [F.count("*").alias("row_count"), requests.alias("request_count")]
-        sizes.append(warehouse.read(table).agg(F.lit(table).alias("tabla"), *counts))
-    return reduce(DataFrame.unionByName, sizes)
+    tables = [
+        warehouse.read(name).select(F.lit(name), F.lit(True), column or F.lit(None).cast("string"))
+        for name, column in REQUEST_ID_COLUMNS.items()
+    ]
+    # One row that does not count stands for each table, so that an empty one is listed too.
+    names = F.explode(F.lit(list(REQUEST_ID_COLUMNS)))
+    listed = warehouse.spark.range(1, numPartitions=1).select(names, F.lit(False), F.lit(None))
+    rows = reduce(DataFrame.union, [*tables, listed]).toDF("tabla", "is_stored", "request")
+    has_requests = F.col("tabla").isin([name for name, key in REQUEST_ID_COLUMNS.items() if key])
+    return rows.groupBy("tabla").agg(
+        F.count_if("is_stored").alias("row_count"),
+        F.when(has_requests, F.count_distinct("request")).alias("request_count"),
+    )
 
 
 def all_mart_rows(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,7 @@
 """What has changed in a warehouse since its last finished run, and which rows depend on that.
 
-A finished run leaves a mark: each loaded table's version and a digest of the lookups. Going by the
-mark rather than by what one run staged also catches the writes of a run that was abandoned.
+A finished run leaves a mark: each table's version and a digest of the source's lookups. Going by
+the mark rather than by what one run staged also catches the writes of an abandoned run.
 """
 
 from __future__ import annotations
@@ -22,12 +22,19 @@ from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
 
+_LOOKUPS = [dimension.table for dimension in DIMENSIONS]
+
 
 @dataclass(frozen=True)
 class Mark:
     lookups: str
     versions: dict[str, int]
 
+    def has_same_lookups(self, warehouse: Warehouse, digest: str) -> bool:
+        """Whether neither the source's lookups nor the stored ones have changed since."""
+        unwritten = (warehouse.table(name).version() == self.versions[name] for name in _LOOKUPS)
+        return digest == self.lookups and all(unwritten)
+
 
 def lookups_digest(source: Source) -> str:
     """A text that changes whenever a row of the source's lookup collections does."""
@@ -38,7 +45,7 @@ def lookups_digest(source: Source) -> str:
         for name in [*names, "unidades"]
     ]
     rows = reduce(DataFrame.union, hashes)
-    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).first())
+    return rows.agg(F.hex(F.xxhash64(F.sum(F.col("hash").cast("decimal(28)"))))).first()[0]
 
 
 def last_mark(warehouse: Warehouse) -> Mark | None:
@@ -49,10 +56,10 @@ def last_mark(warehouse: Warehouse) -> Mark | None:
 
 
 def leave_mark(warehouse: Warehouse, run_id: str, lookups: str) -> None:
-    mark = Mark(lookups, {name: warehouse.table(name).version() for name in KEYED_TABLES})
+    versions = {name: warehouse.table(name).version() for name in [*KEYED_TABLES, *_LOOKUPS]}
     number = 1 + max((int(name.split("-")[0]) for name in _mark_files(warehouse)), default=0)
     path = warehouse.folder("runs", f"{number:06d}-{run_id}.json")
-    files.publish_text(warehouse.spark, path, json.dumps(asdict(mark)))
+    files.publish_text(warehouse.spark, path, json.dumps(asdict(Mark(lookups, versions))))
 
 
 def has_finished(warehouse: Warehouse, run_id: str) -> bool:

@@ -78,8 +78,8 @@ def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
 def _array_files(spark: SparkSession, path: str, **options: str) -> list[str]:
     """The files that begin with an array that their first line does not close.
 
-    Only each file's first split is read. The names are a part of the list that Spark itself keeps
-    on the driver for the scan.
+    Only each file's first split is read. The names are some of those that Spark itself holds in
+    memory for any scan.
     """
     line = F.col("value")
     heads = spark.read.options(**options).text(path)

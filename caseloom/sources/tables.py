@@ -109,15 +109,16 @@ class Table:
             return self.spark.read.schema(schema).parquet(*folders)
 
         keyed = list(takewhile(_is_keyed, folders))
-        changes = newest = self.spark.read.schema(schema).parquet(*keyed)
+        changes = self.spark.read.schema(schema).parquet(*keyed)
+        written = changes.select(F.col(key).alias("_written_key"), F.col(_WRITE).alias("_written"))
+        written = broadcast_if_small(written if key == self.key else written.distinct())
+        same_key, rows = F.col(key) == F.col("_written_key"), changes.where(~F.col(_GONE))
         if len(keyed) > 1:
-            last_writes = changes.groupBy(key).agg(F.max(_WRITE).alias(_WRITE))
-            newest = changes.join(broadcast_if_small(last_writes), [key, _WRITE], "left_semi")
-        rows = newest.where(~F.col(_GONE)).drop(_WRITE, _GONE)
+            rows = rows.join(written, same_key & (F.col(_WRITE) < F.col("_written")), "left_anti")
+        rows = rows.drop(_WRITE, _GONE)
         if earlier := folders[len(keyed) :]:
-            hidden = broadcast_if_small(changes.select(key))
-            rows = self.read_folders(earlier).join(hidden, key, "left_anti").unionByName(rows)
-        return rows.select([name for name in schema.names if name not in (_WRITE, _GONE)])
+            return self.read_folders(earlier).join(written, same_key, "left_anti").unionByName(rows)
+        return rows
 
     def version(self) -> int:
         """A number that grows with every finished write; 0 before the first."""

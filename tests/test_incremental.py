@@ -55,7 +55,7 @@ def test_nights_equal_deriving_everything_each_time(spark, make_source, tmp_path
     touched, whole = (Warehouse(spark, str(tmp_path / name)) for name in ("touched", "whole"))
     for warehouse in (touched, whole):
         refresh_warehouse(source, warehouse, "first")
-    stops = ["tables/metadatos", "-enrich", f"tables/{demographics.TABLE}"]
+    stops = ["tables/metadatos", "-derived", f"tables/{demographics.TABLE}"]
     for (night, readings), marker in zip(nights_of(source.read("relecturas")), stops, strict=True):
         stop_at(marker)
         with pytest.raises(Stop):

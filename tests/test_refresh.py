@@ -92,6 +92,7 @@ def test_a_reload_clears_no_label_link_or_attribute(runs):
 
 def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(runs, source, warehouse, stop_at):
     refresh_warehouse(source, warehouse, "first")
+    warehouse.table("canal").update(lambda rows: rows.limit(0))
     marts_before = warehouse.table(benefits.TABLE).folders()
     for table in ("canal", "avances", "responsable", "solicitudes/000004"):
         stop_at(f"tables/{table}")
