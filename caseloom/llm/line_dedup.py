@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from caseloom.llm.corpus import for_join_with_texts, free_name
 from caseloom.llm.expressions import WORD, indexes, let, split_words
 from caseloom.operators.skew import spread_join
+from caseloom.session import freeing_shuffles
 from caseloom.sources.scratch import materialize
 
 # Words are counted in this many hash slots, so the table of rarities has a fixed size.
@@ -50,7 +51,7 @@ def remove_duplicate_lines(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     jaccard = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    texts = freeing_shuffles(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
     originals = materialize(_distinct_lines(texts, jaccard), "lines")
     staying = originals.select(_LINE).join(_near_copies(texts, originals, jaccard), _LINE, "anti")
 
