@@ -17,7 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.expressions import indexes, let, lower_ascii, text_or_empty, words_of
+from caseloom.functions.binding import let
+from caseloom.llm.expressions import indexes, lower_ascii, text_or_empty, words_of
 from caseloom.sources.scratch import materialize
 
 # A word, once A to Z are lower-cased: ASCII letters, digits and anything beyond ASCII.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.corpus import for_join_with_texts, free_name
 from caseloom.llm.expressions import WORD, indexes, text_or_empty
+from caseloom.operators.sequences import number_rows
 from caseloom.operators.skew import spread_join
 from caseloom.session import shuffle_tasks
 from caseloom.sources.scratch import materialize
@@ -25,9 +26,10 @@ _COPIES = "decimal(20,14)"
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: the `cycle` dealt out over the sources by code point, null last."""
-    sources = docs.select("source").distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit([float(w) for w in cycle])[place % len(cycle)])
+    sources = docs.select("source", F.col("source").isNull().alias("is_null")).distinct()
+    numbered = number_rows(sources, ["is_null", "source"], "place")
+    weight = F.lit([float(w) for w in cycle])[(F.col("place") - 1) % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.expressions import WORD, indexes, let, text_or_empty, words_of
+from caseloom.functions.binding import let
+from caseloom.llm.expressions import WORD, indexes, text_or_empty, words_of
 from caseloom.sources.scratch import materialize
 
 BAD, ABSTAIN, GOOD = VOTES = (0, 1, 2)
@@ -187,7 +188,7 @@ def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
 
 
 def fit_label_model(
-    patterns: Mapping[tuple[int, ...], int], n_rules: int, rounds: int = 100
+    patterns: Mapping[tuple[int, ...], int], n_rules: int, max_steps: int = 100
 ) -> LabelModel:
     """Expectation-maximisation over the number of documents with each pattern of votes.
 
@@ -206,7 +207,7 @@ def fit_label_model(
         return [[mass / sum(tally) for mass in tally] for tally in tallies]
 
     beliefs = [0.5 ** votes.count(BAD) for votes, _ in seen]
-    for _ in range(rounds):
+    for _ in range(max_steps):
         good = [count * belief for (_, count), belief in zip(seen, beliefs)]
         bad = [count - mass for (_, count), mass in zip(seen, good)]
         model = LabelModel(

@@ -17,7 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.llm.expressions import let, text_or_empty, words_of
+from caseloom.functions.binding import let
+from caseloom.llm.expressions import text_or_empty, words_of
 from caseloom.sources.scratch import materialize
 
 # A value of 8 or more characters after `=` or `:`, or any 16 or more characters of a key alphabet.
@@ -39,7 +40,7 @@ _SETTINGS_PATHS = r"\.env|config|setting|credential|secret|deploy"
 
 @dataclass(frozen=True)
 class SecretForest:
-    """One SQL expression per tree on the array `features`, and the dictionary it was fitted with."""
+    """One SQL expression per tree on the array `features`, and the dictionary behind those."""
 
     trees: tuple[str, ...]
     dictionary: DataFrame

@@ -115,6 +115,7 @@ def _recurring(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     enough = F.when(inside, recurrence.min_article_pages).otherwise(recurrence.min_pages)
 
     hosts = hashed.groupBy("host").agg(F.count_distinct("story").alias("host_pages"))
+    hosts = materialize(hosts, "hosts")
     slots = counts.groupBy("slot").agg(
         (F.sum(F.when(pages >= enough, pages)) / F.sum(pages)).alias("recurring_share")
     )

@@ -81,7 +81,8 @@ def test_models_are_accurate_on_held_out_labels_and_never_see_them(spark, tmp_pa
 
     flipped = F.when(is_held_out(), 1 - F.col(label)).otherwise(F.col(label))
     misled = copy_corpus(spark, tmp_path, labels=lambda rows: rows.withColumn(label, flipped))
-    scores = [dict(tuples(query(spark, f), "doc_id", "score")) for f in (misled, data_folder("sf0.001"))]
+    folders = misled, data_folder("sf0.001")
+    scores = [dict(tuples(query(spark, folder), "doc_id", "score")) for folder in folders]
     assert scores[0] == pytest.approx(scores[1])
 
 

@@ -26,7 +26,7 @@ PIECES = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <tr> <nav> <article>
         ("<nav>m</nav><header>h</header><p>a</p><aside>s</aside><form>f</form><footer>z", ["a"]),
         ("<div class='top-ad'>x</div><div id=cookieNotice>y</div><p class='lead shadow'>a", ["a"]),
         ("<div>x</div><article><h1>t</h1><p><b>a<br><p>b</b>c</p></article>y", ["t", "a", "bc"]),
-        ("<article><header><h1>t</h1>by me</header>a<div id=comments>c</div></article>", ["t", "a"]),
+        ("<article><header><h1>t</h1>by X</header>a<div id=comments>c</div></article>", ["t", "a"]),
         ("<main>a</main><section class=comments><article>c c c</article></section>", ["a"]),
         ("<form><div class='has-sidebar'><main><p>a</main></div></form>", ["a"]),
         ("<article>a long story told</article><article>next</article>", ["a long story told"]),
@@ -65,7 +65,8 @@ def unmarked_site(host: str, first_id: int, count: int) -> tuple[list[tuple], di
 
 @pytest.mark.usefixtures("any_corpus_size")
 def test_recurrence_alone_leaves_exactly_the_articles(spark):
-    (big, big_texts), (small, texts) = unmarked_site("a.test", 0, 60), unmarked_site("b.test", 99, 16)
+    big, big_texts = unmarked_site("a.test", 0, 60)
+    small, texts = unmarked_site("b.test", 99, 16)
     copies = [(1000 + n, *big[1][1:]) for n in range(300)]
     alone = (2000, "http://c.test/", "<body><div class=b>Offer 1</div></body>")
     pages = frame(spark, PAGES, [*big, *small, *copies, alone])
