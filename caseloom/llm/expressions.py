@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,17 +19,6 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def split_words(text: Column) -> Column:
-    """What `words_of` gives, three times as fast: splitting at one character needs no pattern."""
-
-    def split(spaced: Column) -> Column:
-        has_others = reduce(or_, [spaced.contains(blank) for blank in "\t\v\f\r"])
-        plain = F.when(has_others, F.regexp_replace(spaced, r"[\x09-\x0D]", " ")).otherwise(spaced)
-        return F.array_remove(F.split(plain, " "), "")
-
-    return let(F.concat_ws(" ", F.split(text, "\n")), split)
-
-
 def lower_ascii(text: Column) -> Column:
     """`text` with A to Z lower-cased and every other letter as it is."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -42,11 +28,3 @@ def lower_ascii(text: Column) -> Column:
 def indexes(count: Column) -> Column:
     """The numbers from 0 up to but not including `count`; none if it is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once per row.
-
-    An expression used inside a lambda is otherwise computed again for every array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -14,12 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.binding import let
 from caseloom.llm.corpus import for_join_with_texts, free_name
-from caseloom.llm.expressions import WORD, indexes, let, split_words
+from caseloom.llm.expressions import WORD, indexes
 from caseloom.operators.skew import spread_join
 from caseloom.session import freeing_shuffles
 from caseloom.sources.scratch import materialize
@@ -74,8 +77,11 @@ def _join_but(lines: Column, removed: str) -> Column:
     return F.array_join(F.transform(staying, lambda n: lines[n]), "\n")
 
 
-def _distinct_words(line: Column) -> Column:
-    return F.array_distinct(split_words(F.lower(line)))
+def _words(line: Column) -> Column:
+    """A line's lower-cased words. Splitting at one character is far faster than any pattern."""
+    has_other_blanks = reduce(or_, [line.contains(blank) for blank in "\t\v\f\r"])
+    spaced = F.when(has_other_blanks, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def _rarities(texts: DataFrame) -> Column:
@@ -83,14 +89,13 @@ def _rarities(texts: DataFrame) -> Column:
 
     Any fixed order of the words keeps the join exact, so shared slots cost only a little speed.
     """
-    words = texts.select(F.explode(split_words(F.lower("text"))).alias("word"))
-    counts = words.groupBy(F.hash("word").bitwiseAND(_RARITY_SLOTS - 1).alias("slot")).count()
-    entry = F.col("slot") * 64 + F.floor(F.log2("count"))
-    table = bytearray(_RARITY_SLOTS)
-    for _, entries in counts.groupBy(F.col("slot") % 1024).agg(F.collect_list(entry)).collect():
-        for found in entries:
-            table[found // 64] = found % 64
-    return F.lit(bytes(table))
+    slot = F.hash("word").bitwiseAND(_RARITY_SLOTS - 1).cast("long").alias("slot")
+    used = _lines(texts).select(F.explode(_words(F.col("line"))).alias("word")).select(slot)
+    counts = used.union(texts.sparkSession.range(_RARITY_SLOTS)).groupBy("slot").count()
+    entry = F.struct("slot", F.char(F.floor(F.log2("count"))).alias("level"))
+    levels = F.array_join(F.sort_array(F.collect_list(entry))["level"], "")
+    pages = sorted(counts.groupBy(F.shiftright("slot", 13)).agg(levels).collect())
+    return F.lit("".join(page for _, page in pages).encode())
 
 
 def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
@@ -111,7 +116,7 @@ def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
 
         return F.aggregate("tokens", one - 1, flip)
 
-    hashes = F.transform(_distinct_words(F.col("line")), lambda word: F.hash(word))
+    hashes = F.transform(F.array_distinct(_words(F.col("line"))), lambda word: F.hash(word))
     sets = _lines(texts).where(F.col("line").rlike(WORD)).select(
         *_LINE,
         F.struct(F.xxhash64("line"), F.hash("line")).alias("digest"),
@@ -231,6 +236,6 @@ def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataF
         sizes = F.size(ours).cast("long") + F.size(theirs)
         return _is_enough(F.size(F.array_intersect(ours, theirs)).cast("long"), sizes, jaccard)
 
-    sets = F.array(*[_distinct_words(F.col(name)) for name in ("line", "other_line")])
+    sets = F.array(*[F.array_distinct(_words(F.col(name))) for name in ("line", "other_line")])
     both = pairs.join(lines.toDF(*other_line, "other_line"), other_line).join(lines, _LINE)
     return both.where(let(sets, lambda pair: match(pair[0], pair[1]))).select(_LINE)
