@@ -197,11 +197,11 @@ def _enrich(
             )
 
     if is_first:
-        jobs = [partial(store_people, warehouse, lookups, label=label)]
-        jobs.append(partial(table.update, labelled, label))
+        store_people(warehouse, lookups, label=label)
+        table.update(labelled, label)
     else:
-        jobs = [*[partial(relink, role) for role in ROLES], relabel]
-    run_together(warehouse.spark, jobs)
+        run_together(warehouse.spark, [partial(relink, role) for role in ROLES])
+        relabel()
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
