@@ -6,7 +6,7 @@ Melo, "Bitmap filter", 2017). No filter can lose a match, and what passes them i
 words themselves. Only built-in functions are used.
 
 A line goes as soon as one earlier match is known, so a group of copies is never expanded into
-pairs: equal lines collapse first, and every other line tries the earliest holder of each of
+pairs: equal lines collapse first, and every other line tries a few early holders of each of
 its keys before it tries the rest.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.binding import let
 from caseloom.llm.corpus import for_join_with_texts, free_name
 from caseloom.llm.expressions import WORD, indexes
-from caseloom.operators.skew import spread_join
+from caseloom.operators.skew import broadcast_if_small
 from caseloom.session import freeing_shuffles
 from caseloom.sources.scratch import materialize
 
@@ -33,6 +33,8 @@ _RARITY_SLOTS = 1 << 20
 _HASH_BITS = 25
 # Words from this level on, with 256 uses or more, are too common to be join keys by themselves.
 _COMMON_LEVEL = 8
+# How many early holders of each key a line tries, step by step, before it tries them all.
+_FIRST_TRIES = (1, 16)
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_low", "parity_high"]
 
@@ -190,13 +192,19 @@ def _near_copies(texts: DataFrame, originals: DataFrame, jaccard: Fraction) -> D
     def as_side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("key", F.struct(*_POSTING).alias(name))
 
-    holders = as_side(suspects, "other")
-    earliest = holders.groupBy("key").agg(F.min("other").alias("other"))
+    holders, settled = as_side(suspects, "other"), suspects.select(_LINE).limit(0)
     earlier = F.expr("(other.doc_id, other.line_no) < (line.doc_id, line.line_no)")
-    with_earliest = spread_join(as_side(suspects, "line"), earliest, "key").where(earlier)
-    settled = materialize(_verified(with_earliest, lines, jaccard), "settled-lines")
-    unsettled = as_side(suspects.join(settled, _LINE, "anti"), "line")
-    return settled.union(_verified(unsettled.join(holders, "key").where(earlier), lines, jaccard))
+    for partners in [*[_earliest(holders, lots) for lots in _FIRST_TRIES], holders]:
+        unsettled = as_side(suspects.join(broadcast_if_small(settled), _LINE, "anti"), "line")
+        matched = _verified(unsettled.join(partners, "key").where(earlier), lines, jaccard)
+        settled = materialize(settled.union(matched).distinct(), "settled-lines")
+    return settled
+
+
+def _earliest(holders: DataFrame, lots: int) -> DataFrame:
+    """Each key's holders dealt into so many lots, and the earliest of each lot."""
+    lot = F.pmod(F.hash("key", "other"), F.lit(lots)).alias("lot")
+    return holders.groupBy("key", lot).agg(F.min("other").alias("other")).drop("lot")
 
 
 def _is_enough(shared: Column, sizes: Column, jaccard: Fraction) -> Column:
