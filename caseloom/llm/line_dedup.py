@@ -27,8 +27,8 @@ from caseloom.operators.skew import broadcast_if_small
 from caseloom.session import freeing_shuffles
 from caseloom.sources.scratch import materialize
 
-# Words are counted in this many hash slots, so the table of rarities has a fixed size.
-_RARITY_SLOTS = 1 << 20
+# Words are counted by this many bits of their hash, so the table of rarities has a fixed size.
+_SLOT_BITS = 20
 # A token is a word's frequency level followed by this many bits of its hash.
 _HASH_BITS = 25
 # Words from this level on, with 256 uses or more, are too common to be join keys by themselves.
@@ -91,15 +91,24 @@ def _rarities(texts: DataFrame) -> Column:
 
     Any fixed order of the words keeps the join exact, so shared slots cost only a little speed.
     """
-    slot = F.hash("word").bitwiseAND(_RARITY_SLOTS - 1).cast("long").alias("slot")
-    used = _lines(texts).select(F.explode(_words(F.col("line"))).alias("word")).select(slot)
-    counts = used.union(texts.sparkSession.range(_RARITY_SLOTS)).groupBy("slot").count()
-    entry = F.struct("slot", F.char(F.floor(F.log2("count"))).alias("level"))
-    levels = F.array_join(F.sort_array(F.collect_list(entry))["level"], "")
-    pages = sorted(counts.groupBy(F.shiftright("slot", 13)).agg(levels).collect())
+    words = _lines(texts).select(F.explode(_words(F.col("line"))).alias("word"))
+    used = words.groupBy(_slot(_short_hash(F.col("word"))).alias("slot")).count()
+    every = texts.sparkSession.range(1, 1 << _SLOT_BITS).toDF("slot").join(used, "slot", "left")
+    level = F.char(F.floor(F.log2(F.coalesce("count", F.lit(1))))).alias("level")
+    levels = F.array_join(F.sort_array(F.collect_list(F.struct("slot", level)))["level"], "")
+    pages = sorted(every.groupBy(F.shiftright("slot", 13)).agg(levels).collect())
     return F.lit("".join(page for _, page in pages).encode())
 
 
+def _short_hash(word: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS)
+
+
+def _slot(word_hash: Column) -> Column:
+    """A place in the table of rarities, from 1. `substring` reads the rare 0 as 1."""
+    return F.shiftright(word_hash, _HASH_BITS - _SLOT_BITS)
+
+
 def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
     """The first copy of each line, with its number of distinct words, bitmap and rarest tokens.
 
@@ -108,9 +117,8 @@ def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
     rarities, one = _rarities(texts), F.lit(1).cast("long")
 
     def token(word_hash: Column) -> Column:
-        level = F.substring(rarities, word_hash.bitwiseAND(_RARITY_SLOTS - 1) + 1, 1)
-        high = F.shiftleft(F.ascii(level.cast("string")), _HASH_BITS)
-        return high.bitwiseOR(word_hash.bitwiseAND((1 << _HASH_BITS) - 1))
+        level = F.ascii(F.substring(rarities, _slot(word_hash), 1).cast("string"))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash)
 
     def parity(counts: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
@@ -118,7 +126,7 @@ def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
 
         return F.aggregate("tokens", one - 1, flip)
 
-    hashes = F.transform(F.array_distinct(_words(F.col("line"))), lambda word: F.hash(word))
+    hashes = F.transform(F.array_distinct(_words(F.col("line"))), _short_hash)
     sets = _lines(texts).where(F.col("line").rlike(WORD)).select(
         *_LINE,
         F.struct(F.xxhash64("line"), F.hash("line")).alias("digest"),
