@@ -60,9 +60,10 @@ def remove_duplicate_lines(
     originals = materialize(_distinct_lines(texts, jaccard), "lines")
     staying = originals.select(_LINE).join(_near_copies(texts, originals, jaccard), _LINE, "anti")
 
-    kept, removed = free_name(docs, "_kept"), free_name(docs, "_removed")
-    lists = staying.groupBy("doc_id").agg(F.collect_list("line_no").alias(kept))
-    rows = docs.join(for_join_with_texts(lists, "kept-lines"), "doc_id", "left")
+    owner, kept, removed = (free_name(docs, name) for name in ("_owner", "_kept", "_removed"))
+    lists = staying.groupBy("doc_id").agg(F.collect_list("line_no")).toDF(owner, kept)
+    lists = for_join_with_texts(lists, "kept-lines")
+    rows = docs.join(lists, F.col("doc_id") == F.col(owner), "left")
     lines = F.split("text", "\n")
     worded = F.array_compact(F.transform(lines, lambda line, n: F.when(line.rlike(WORD), n)))
     gone = F.when(F.col("doc_id").isNotNull(), F.array_except(worded, F.coalesce(kept, F.array())))
@@ -71,7 +72,7 @@ def remove_duplicate_lines(
     rows = rows.withColumn("text", F.coalesce(shortened, "text"))
     if report_as:
         rows = rows.withColumn(report_as, F.col(removed))
-    return rows.drop(kept, removed)
+    return rows.drop(owner, kept, removed)
 
 
 def _join_but(lines: Column, removed: str) -> Column:
