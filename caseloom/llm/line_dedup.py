@@ -28,11 +28,11 @@ from caseloom.session import freeing_shuffles
 from caseloom.sources.scratch import materialize
 
 # Words are counted by this many bits of their hash, so the table of rarities has a fixed size.
-_SLOT_BITS = 20
+_SLOT_BITS = 18
 # A token is a word's frequency level followed by this many bits of its hash.
 _HASH_BITS = 25
-# Words from this level on, with 256 uses or more, are too common to be join keys by themselves.
-_COMMON_LEVEL = 8
+# Words from this level on, with 1,024 uses in their slot, are too common to be keys by themselves.
+_COMMON_LEVEL = 10
 # How many early holders of each key a line tries, step by step, before it tries them all.
 _FIRST_TRIES = (1, 16)
 _LINE = ["doc_id", "line_no"]
