@@ -64,7 +64,7 @@ def separate_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkS
 def freeing_shuffles(rows: DataFrame) -> DataFrame:
     """`rows` in a separate session, where each job's shuffle files go as soon as it has ended.
 
-    Spark otherwise keeps them until the driver happens to collect its garbage. A series of steps
+    Spark otherwise keeps them until a garbage collection happens to find them. A series of steps
     that each store their result needs none of them again, even if an executor is lost.
     """
     spark, name = rows.sparkSession, f"caseloom_{uuid.uuid4().hex}"
