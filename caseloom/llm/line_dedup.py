@@ -12,7 +12,6 @@ its keys before it tries the rest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -57,7 +56,7 @@ def remove_duplicate_lines(
         raise ValueError("The threshold must be above 0 and at most 1")
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = freeing_shuffles(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
-    originals = materialize(_distinct_lines(texts, jaccard), "lines")
+    originals = materialize(_distinct_lines(texts), "lines")
     staying = originals.select(_LINE).join(_near_copies(texts, originals, jaccard), _LINE, "anti")
 
     owner, kept, removed = (free_name(docs, name) for name in ("_owner", "_kept", "_removed"))
@@ -87,65 +86,66 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
-def _rarities(texts: DataFrame) -> Column:
-    """One byte per hash slot: how often the whole corpus uses its words, as a binary logarithm.
-
-    Any fixed order of the words keeps the join exact, so shared slots cost only a little speed.
-    """
-    words = _lines(texts).select(F.explode(_words(F.col("line"))).alias("word"))
-    used = words.groupBy(_slot(_short_hash(F.col("word"))).alias("slot")).count()
-    every = texts.sparkSession.range(1, 1 << _SLOT_BITS).toDF("slot").join(used, "slot", "left")
-    level = F.char(F.floor(F.log2(F.coalesce("count", F.lit(1))))).alias("level")
-    levels = F.array_join(F.sort_array(F.collect_list(F.struct("slot", level)))["level"], "")
-    pages = sorted(every.groupBy(F.shiftright("slot", 13)).agg(levels).collect())
-    return F.lit("".join(page for _, page in pages).encode())
-
-
 def _short_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS)
 
 
 def _slot(word_hash: Column) -> Column:
-    """A place in the table of rarities, from 1. `substring` reads the rare 0 as 1."""
     return F.shiftright(word_hash, _HASH_BITS - _SLOT_BITS)
 
 
-def _distinct_lines(texts: DataFrame, jaccard: Fraction) -> DataFrame:
-    """The first copy of each line, with its number of distinct words, bitmap and rarest tokens.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The first copy of each line, with the `hashes` of its distinct words.
 
-    Words whose tokens clash stay separate items, so a clash can only add candidates.
+    Words whose hashes clash stay separate items, so a clash can only add candidates.
     """
-    rarities, one = _rarities(texts), F.lit(1).cast("long")
+    hashes = F.transform(F.array_distinct(_words(F.col("line"))), _short_hash)
+    lines = _lines(texts).where(F.col("line").rlike(WORD)).select(
+        F.xxhash64("line").alias("digest_high"),
+        F.hash("line").alias("digest_low"),
+        F.struct(*_LINE, hashes.alias("hashes")).alias("copy"),
+    )
+    firsts = lines.groupBy("digest_high", "digest_low").agg(F.min("copy").alias("first"))
+    return firsts.select("first.*")
+
+
+def _levels(originals: DataFrame) -> Column:
+    """An array with each hash slot's level: the binary logarithm of how many lines use its words.
+
+    Any fixed order of the words keeps the join exact, so shared slots cost only a little speed.
+    """
+    words = originals.select(F.explode("hashes").alias("hash"))
+    used = words.groupBy(_slot(F.col("hash")).alias("slot")).count()
+    every = originals.sparkSession.range(1 << _SLOT_BITS).toDF("slot").join(used, "slot", "left")
+    level = F.floor(F.log2(F.coalesce("count", F.lit(1)))).cast("int").alias("level")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
+    return materialize(every.agg(in_order.alias("levels")), "word-levels").scalar()
+
+
+def _ranked(originals: DataFrame, jaccard: Fraction) -> DataFrame:
+    """Each line's size, bitmap and `tokens`, rarest first, and how many of its prefix are `rare`."""
+    one = F.lit(1).cast("long")
 
     def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(rarities, _slot(word_hash), 1).cast("string"))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash)
+        return F.shiftleft(F.col("levels")[_slot(word_hash)], _HASH_BITS).bitwiseOR(word_hash)
 
-    def parity(counts: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), token))
+    def parity(hashes: Column) -> Column:
+        def flip(bits: Column, word_hash: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, word_hash))
 
-        return F.aggregate("tokens", one - 1, flip)
+        # Were it nullable, the join would compute it a second time just to test for null.
+        return F.coalesce(F.aggregate(hashes, one - 1, flip), one - 1)
 
-    hashes = F.transform(F.array_distinct(_words(F.col("line"))), _short_hash)
-    sets = _lines(texts).where(F.col("line").rlike(WORD)).select(
-        *_LINE,
-        F.struct(F.xxhash64("line"), F.hash("line")).alias("digest"),
-        F.sort_array(F.transform(hashes, token)).alias("tokens"),
-    )
-    size = F.size("tokens").cast("long")
-    rarest = F.slice("tokens", 1, _may_miss(size, jaccard) + 1)
-    sets = sets.withColumn("rare", F.size(F.filter(rarest, lambda token: _is_rare(token, jaccard))))
-    summary = F.struct(
+    lines = originals.withColumn("levels", _levels(originals)).select(
         *_LINE,
-        size.alias("size"),
-        parity(lambda _: one).alias("parity_low"),
-        parity(lambda token: F.getbit(token, F.lit(6)).cast("long")).alias("parity_high"),
-        "rare",
-        F.slice("tokens", 1, _key_count(size, jaccard) + 1).alias("prefix"),
+        F.size("hashes").cast("long").alias("size"),
+        parity(F.col("hashes")).alias("parity"),
+        parity(F.filter("hashes", lambda it: it >= 1 << (_HASH_BITS - 1))).alias("parity_high"),
+        F.sort_array(F.transform("hashes", token)).alias("tokens"),
     )
-    firsts = sets.withColumn("summary", summary).groupBy("digest").agg(F.min("summary").alias("it"))
-    return firsts.select("it.*").withColumn("parity_low", F.expr("parity_low ^ parity_high"))
+    prefix = F.slice("tokens", 1, _may_miss(F.col("size"), jaccard) + 1)
+    rare = F.size(F.filter(prefix, lambda token: _is_rare(token, jaccard)))
+    return lines.withColumns({"parity_low": F.expr("parity ^ parity_high"), "rare": rare})
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -178,9 +178,9 @@ def _postings(originals: DataFrame, jaccard: Fraction) -> DataFrame:
     """
     count, token, size = _key_count(F.col("size"), jaccard), F.col("step.token"), F.col("size")
     steps = F.arrays_zip(
-        F.slice("prefix", 1, count).alias("token"), F.slice("prefix", 2, count).alias("next")
+        F.slice("tokens", 1, count).alias("token"), F.slice("tokens", 2, count).alias("next")
     )
-    rows = originals.select("*", F.posexplode(steps).alias("position", "step"))
+    rows = _ranked(originals, jaccard).select("*", F.posexplode(steps).alias("position", "step"))
     alone = _is_rare(token, jaccard)
     paired = F.shiftleft(token.cast("long"), 32) + F.coalesce("step.next", F.lit(-1))
     key = F.when(alone, token).otherwise(paired).alias("key")
