@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +29,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(root, application, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them from there.
+def materialize(
+    rows: DataFrame,
+    purpose: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Compute `rows` once into the shared folder, with these Parquet `options`, and reread them.
 
     This cuts the lineage in a way that survives lost executors. Unlike a cache, it also lets later
     steps prune columns and see the true size of the data when they choose a join.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
