@@ -227,14 +227,15 @@ def _may_match(jaccard: Fraction) -> Column:
     `rest` counts a line's words from the rarest that can be shared if this key is the first they
     share. Each bit in which the bitmaps differ stands for an unshared word.
     """
-    sizes = F.col("line.size") + F.col("other.size")
+    # Doubles hold these whole numbers exactly, and spare each comparison the checks for overflow.
+    sizes = F.col("line.size").cast("double") + F.col("other.size")
     low, high = (
         F.bit_count(F.col(f"line.{half}").bitwiseXOR(F.col(f"other.{half}")))
         for half in ("parity_low", "parity_high")
     )
     by_length = _is_enough(F.least("line.size", "other.size"), sizes, jaccard)
     by_position = _is_enough(F.least("line.rest", "other.rest"), sizes, jaccard)
-    by_bitmap = _is_enough(F.shiftright(sizes - low - high, 1), sizes, jaccard)
+    by_bitmap = _is_enough((sizes - low - high) * 0.5, sizes, jaccard)
     return by_bitmap & by_length & by_position
 
 
