@@ -30,7 +30,7 @@ from caseloom.sources.scratch import materialize
 _SLOT_BITS = 18
 # A token is a word's frequency level followed by this many bits of its hash.
 _HASH_BITS = 25
-# Words from this level on, with 1,024 uses in their slot, are too common to be keys by themselves.
+# Words from this level on, with 1,024 lines in their slot, are too common to be keys alone.
 _COMMON_LEVEL = 10
 # How many early holders of each key a line tries, step by step, before it tries them all.
 _FIRST_TRIES = (1, 16)
@@ -123,11 +123,13 @@ def _levels(originals: DataFrame) -> Column:
 
 
 def _ranked(originals: DataFrame, jaccard: Fraction) -> DataFrame:
-    """Each line's size, bitmap and `tokens`, rarest first, and how many of its prefix are `rare`."""
+    """Each line's size, bitmap and `tokens`, rarest first, and how many in front are `rare`."""
     one = F.lit(1).cast("long")
 
     def token(word_hash: Column) -> Column:
-        return F.shiftleft(F.col("levels")[_slot(word_hash)], _HASH_BITS).bitwiseOR(word_hash)
+        level = F.col("levels")[_slot(word_hash)]
+        # Spark sorts an array without boxing only if it cannot hold a null.
+        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(word_hash), F.lit(0))
 
     def parity(hashes: Column) -> Column:
         def flip(bits: Column, word_hash: Column) -> Column:
@@ -144,7 +146,8 @@ def _ranked(originals: DataFrame, jaccard: Fraction) -> DataFrame:
         F.sort_array(F.transform("hashes", token)).alias("tokens"),
     )
     prefix = F.slice("tokens", 1, _may_miss(F.col("size"), jaccard) + 1)
-    rare = F.size(F.filter(prefix, lambda token: _is_rare(token, jaccard)))
+    bound = _first_common_token(jaccard)
+    rare = F.array_position(F.sort_array(F.concat(prefix, F.array(bound))), bound).cast("int") - 1
     return lines.withColumns({"parity_low": F.expr("parity ^ parity_high"), "rare": rare})
 
 
@@ -158,8 +161,9 @@ def _may_miss(size: Column, jaccard: Fraction) -> Column:
     return F.floor(size * spare / jaccard.denominator).cast("int")
 
 
-def _is_rare(token: Column, jaccard: Fraction) -> Column:
-    return (token < _COMMON_LEVEL << _HASH_BITS) | F.lit(2 * jaccard <= 1)
+def _first_common_token(jaccard: Fraction) -> Column:
+    """Smaller tokens are rare. Up to a threshold of one half, all have to count as rare."""
+    return F.lit(_COMMON_LEVEL << _HASH_BITS if 2 * jaccard > 1 else 2**31 - 1)
 
 
 def _key_count(size: Column, jaccard: Fraction) -> Column:
@@ -181,7 +185,7 @@ def _postings(originals: DataFrame, jaccard: Fraction) -> DataFrame:
         F.slice("tokens", 1, count).alias("token"), F.slice("tokens", 2, count).alias("next")
     )
     rows = _ranked(originals, jaccard).select("*", F.posexplode(steps).alias("position", "step"))
-    alone = _is_rare(token, jaccard)
+    alone = token < _first_common_token(jaccard)
     paired = F.shiftleft(token.cast("long"), 32) + F.coalesce("step.next", F.lit(-1))
     key = F.when(alone, token).otherwise(paired).alias("key")
     rest = size - F.when(alone, F.col("position")).otherwise(F.col("rare"))

@@ -12,7 +12,7 @@ from caseloom.llm import line_dedup
 from caseloom.llm.expressions import WORD
 from caseloom.llm.line_dedup import remove_duplicate_lines
 from tests.llm.texts import DOCS, ODD_TEXTS, Prose, by_id, documents
-from tests.support import frame, in_order, tuples
+from tests.support import frame, in_order, plan_of, tuples
 
 
 def brute_force(texts: list[str | None], threshold: Fraction) -> list[str | None]:
@@ -93,6 +93,12 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(met) < 20 * len(texts)
 
 
+def test_the_table_of_word_levels_is_not_copied_into_every_row(spark):
+    originals = line_dedup._distinct_lines(documents(spark, ["a b", "b c"]))
+    plan = plan_of(line_dedup._postings(originals, Fraction(4, 5)))
+    assert "Subquery" in plan and " AS levels#" not in plan
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (1, "a b\nc"), (1, "a b\nc"), (2, "c\nd")]
     extra = {name: F.lit(7) for name in ("_kept", "_removed", "line_no", "line", "size", "a.b")}
