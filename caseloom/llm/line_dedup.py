@@ -34,6 +34,8 @@ _HASH_BITS = 25
 _COMMON_LEVEL = 10
 # How many early holders of each key a line tries, step by step, before it tries them all.
 _FIRST_TRIES = (1, 16)
+# Hashes are too varied for Parquet's dictionaries to repay the time it takes to build them.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_low", "parity_high"]
 
@@ -56,7 +58,7 @@ def remove_duplicate_lines(
         raise ValueError("The threshold must be above 0 and at most 1")
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = freeing_shuffles(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
-    originals = materialize(_distinct_lines(texts), "lines")
+    originals = materialize(_distinct_lines(texts), "lines", options=_NO_DICTIONARY)
     staying = originals.select(_LINE).join(_near_copies(texts, originals, jaccard), _LINE, "anti")
 
     owner, kept, removed = (free_name(docs, name) for name in ("_owner", "_kept", "_removed"))
