@@ -260,6 +260,11 @@ def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataF
         sizes = F.size(ours).cast("long") + F.size(theirs)
         return _is_enough(F.size(F.array_intersect(ours, theirs)).cast("long"), sizes, jaccard)
 
-    sets = F.array(*[F.array_distinct(_words(F.col(name))) for name in ("line", "other_line")])
-    both = pairs.join(lines.toDF(*other_line, "other_line"), other_line).join(lines, _LINE)
-    return both.where(let(sets, lambda pair: match(pair[0], pair[1]))).select(_LINE)
+    def with_text(rows: DataFrame, side: str, line: list[str]) -> DataFrame:
+        same = [F.col(f"pair.{name}") == F.col(f"{side}.{key}") for name, key in zip(line, _LINE)]
+        return rows.join(lines.alias(side), same)
+
+    both = with_text(with_text(pairs.alias("pair"), "theirs", other_line), "ours", _LINE)
+    sets = F.array(*[F.array_distinct(_words(F.col(it))) for it in ("ours.line", "theirs.line")])
+    matching = both.where(let(sets, lambda pair: match(pair[0], pair[1])))
+    return matching.select([f"pair.{name}" for name in _LINE])
