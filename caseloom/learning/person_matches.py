@@ -1,12 +1,12 @@
 """Proposing duplicates for affected people who have no identity number.
 
 Records that agree in every compared field and in their paper are one profile. Combinations of name,
-address and birth year serve as clues, and all profiles that share a clue are compared. Where very
-many share one, further fields subdivide them.
+address and birth year serve as clues, and all profiles that share a clue are compared, however
+many they are.
 
 The numbered records teach the model. They are matched in the same way, and their papers then tell
 whether each match was right. A logistic regression learns from those matches how much agreement or
-disagreement in each field counts.
+disagreement in each field counts, and how much less it means among a crowd of namesakes.
 """
 
 from __future__ import annotations
@@ -59,18 +59,8 @@ CLUES = (
 )
 _COMPARED = (*TEXT_FIELDS, "nacimiento")
 _AGREEMENTS = ("same", "near", "different")
-# A clue that more profiles than this share is subdivided by these fields, the steadiest first.
-_MAX_BLOCK = 64
-_FINER = (
-    "genero",
-    "nacionalidad",
-    "localidad",
-    "nacimiento",
-    "nombre",
-    "apellido",
-    "direccion",
-    "ocupacion",
-)
+# A pair's `crowding` is how often this must double to hold all profiles with its rarest clue.
+_CROWD = 64
 
 
 def propose_matches(
@@ -137,20 +127,26 @@ def _fit(labelled: DataFrame) -> PipelineModel:
     """Pairs are counted per pattern of agreement, so the iterations do not grow with the data.
 
     One blank example of each outcome keeps the fit defined when the data shows only one, or none.
+    Spark charges the penalty once per pair. Strangers in a crowd are exempt from it, as their
+    number grows with the square of the crowd and would flatten every weight.
     """
-    patterns = labelled.groupBy("label", *_COMPARED).count()
+    patterns = labelled.groupBy("label", "crowding", *_COMPARED).count()
     blanks = labelled.sparkSession.range(2, numPartitions=1)
     blanks = blanks.select(F.col("id").alias("label"), F.lit(1).alias("count"))
     examples = materialize(patterns.unionByName(blanks, allowMissingColumns=True), "patterns")
+    is_exempt = (F.col("crowding") > 0) & (F.col("label") == 0)
+    charged = F.sum(F.when(is_exempt, 0).otherwise(F.col("count"))) / F.sum("count")
+    share = examples.agg(charged).first()[0]
     regression = LogisticRegression(
-        weightCol="count", regParam=1e-3, standardization=False, tol=1e-3
+        weightCol="count", regParam=1e-3 * share, standardization=False, tol=1e-3 * share
     )
     return Pipeline(stages=[regression]).fit(_with_features(examples))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     flags = [F.col(field).eqNullSafe(agreement) for field in _COMPARED for agreement in _AGREEMENTS]
-    return pairs.withColumn("features", array_to_vector(F.array(*flags).cast("array<double>")))
+    numbers = [feature.cast("double") for feature in [*flags, F.coalesce("crowding", F.lit(0))]]
+    return pairs.withColumn("features", array_to_vector(F.array(*numbers)))
 
 
 def _standardise(people: DataFrame) -> DataFrame:
@@ -179,11 +175,11 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     }
     texts = {name: F.concat(F.lit("|"), part.cast("string")) for name, part in parts.items()}
     clues = F.array(*[F.concat(F.lit(str(n)), *clue) for n, clue in enumerate(CLUES)])
-    held = profiles.withColumns(texts).select("_id", *_FINER, F.explode(clues).alias("block"))
+    held = profiles.withColumns(texts).select("_id", F.explode(clues).alias("block"))
     held = held.where(not_null("block")).withColumn("block", F.xxhash64("block"))
     has_clue = F.exists(clues, lambda clue: clue.isNotNull())
     copied = profiles.withColumns(texts).where((F.col("records") > 1) & has_clue)
-    return pairs_within_blocks(held, _FINER, _MAX_BLOCK).union(copied.select("_id", "_id"))
+    return pairs_within_blocks(held).union(copied.select("_id", "_id", F.lit(1)))
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -210,6 +206,7 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         "a.number",
         b["number"].alias("candidate_number"),
         (a["paper"] == b["paper"]).cast("double").alias("label"),
+        F.ceil(F.log2(F.ceil(F.col("block_size") / _CROWD))).alias("crowding"),
         *map(agreement, _COMPARED),
     )
 

@@ -1,10 +1,7 @@
-"""Pairing the records that share a clue, without letting a common clue pair everybody."""
+"""Pairing all records that share a clue, with the pairs of a common clue dealt over many tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +9,18 @@ from caseloom.operators.skew import spread_join
 from caseloom.sources.scratch import materialize
 
 
-def pairs_within_blocks(held: DataFrame, finer: Sequence[str], max_block: int) -> DataFrame:
-    """Distinct ordered pairs (`_id`, `candidate_id`) of the records in each `block` of `held`.
+def pairs_within_blocks(held: DataFrame) -> DataFrame:
+    """Every ordered pair (`_id`, `candidate_id`) of records that share a `block` of `held`, once.
 
-    A block of more than `max_block` records is subdivided by the `finer` columns, one after the
-    other, until its parts are that small. Records of a part that is large even then are alike in
-    everything, and are each paired with its first record.
+    `block_size` is the size of the smallest block that holds both. No pair is left out, so the
+    work grows with the square of a block's size.
     """
-    pairs = []
-    for column in [*finer, None]:
-        sizes = held.groupBy("block").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-        sized = materialize(spread_join(held, sizes.where(F.col("size") > 1), "block"), "blocks")
-        small = sized.where(F.col("size") <= max_block).select("block", "_id")
-        pairs.append(small.join(small.toDF("block", "candidate_id"), "block").drop("block"))
-        large = sized.where(F.col("size") > max_block)
-        if large.isEmpty():
-            break
-        if column:
-            held = large.drop("size", "first").withColumn("block", F.xxhash64("block", column))
-        else:
-            pairs += [large.select("_id", "first"), large.select("first", "_id")]
-    return reduce(DataFrame.union, pairs).where(F.col("_id") != F.col("candidate_id")).distinct()
+    sizes = held.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sized = materialize(spread_join(held.select("block", "_id"), sizes, "block"), "blocks")
+    others = sized.withColumnRenamed("_id", "candidate_id")
+    return (
+        spread_join(sized.drop("size"), others, "block", partners="size")
+        .where(F.col("_id") != F.col("candidate_id"))
+        .groupBy("_id", "candidate_id")
+        .agg(F.min("size").alias("block_size"))
+    )

@@ -181,6 +181,27 @@ def test_an_identical_twin_is_proposed_behind_any_number_of_namesakes(spark, mak
     assert tuples(found, "_id", "candidate_id") == [("100", "099")]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_gaps_and_typos_do_not_hide_a_duplicate_among_namesakes(spark, make_source):
+    def person(home: int, number: int | None, typo: str = "", **details: str) -> dict:
+        return {
+            "nombre": "Ana",
+            "apellido": "Paz",
+            "domicilio": {"localidad": "Azul" + typo, "direccion": f"{home}-" * 6 + typo},
+            "infoDemografica": details,
+            "tipoIdentificacionId": "I",
+            "identificacion": number and str(number),
+        }
+
+    # Made-up people; each second record has two typos and lacks gender and nationality.
+    people = [person(n, n, generoId="F", nacionalidad="a") for n in range(100, 200)]
+    people += [person(n, n, "x") for n in range(100, 120)] + [person(199, None, "x")]
+    documents = [{"_id": f"{n:03d}", "createdAt": EARLY, **p} for n, p in enumerate(people)]
+    source = make_source(personaafectadas=documents)
+    found = person_matches.probable_person_matches(spark, source.folder)
+    assert tuples(found, "_id", "candidate_id") == [("120", "099")]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_many_copies_of_one_person_give_one_proposal_each(spark, make_source):
     def person(name: str, surname: str, number: int | None) -> dict:
