@@ -8,6 +8,7 @@ learning", 2020). The forest is turned into SQL, so scanning uses built-in funct
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.binding import let
-from caseloom.llm.expressions import text_or_empty, words_of
+from caseloom.llm.expressions import indexes, text_or_empty, words_of
 from caseloom.sources.scratch import materialize
 
 # A value of 8 or more characters after `=` or `:`, or any 16 or more characters of a key alphabet.
@@ -27,6 +28,8 @@ _CANDIDATE = (
     r"""|[\w+/-]{16,}+(?:={1,2}+(?![\w"']))?)"""
 )
 _CONTEXT_CHARS = 40
+# Gaps and candidates alternate and a candidate has 8 characters or more, so these fill a context.
+_CONTEXT_PIECES = 2 * math.ceil(_CONTEXT_CHARS / 8)
 _GRAMS = "(?=([a-z]{4}))"
 
 # Words that announce a credential, words that announce a harmless value, and signs of a stand-in.
@@ -68,21 +71,29 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
     text = text_or_empty()
 
-    def described(gaps: Column) -> Column:
-        return F.transform(
-            words_of(text, _CANDIDATE),
-            lambda value, n: F.struct(
+    def described(pieces: Column) -> Column:
+        def joined(first: Column, after: Column) -> Column:
+            first = F.greatest(first, F.lit(0))
+            return F.array_join(F.slice(pieces, first + 1, after - first), "")
+
+        def candidate(n: Column) -> Column:
+            at, width = 2 * n + 1, F.lit(_CONTEXT_CHARS)
+            return F.struct(
                 n.alias("n"),
-                (F.length(gaps[n]) + F.length(value)).alias("advance"),
-                value.alias("value"),
-                F.right(gaps[n], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+                (F.length(pieces[at - 1]) + F.length(pieces[at])).alias("advance"),
+                pieces[at].alias("value"),
+                F.right(joined(at - _CONTEXT_PIECES, at), width).alias("before"),
+                F.left(joined(at + 1, at + 1 + _CONTEXT_PIECES), width).alias("after"),
+            )
+
+        return F.transform(indexes((F.size(pieces) / 2).cast("int") - 1), candidate)
 
+    # Cutting a context out of the text by position would walk the text anew for each candidate.
+    gaps, values = F.split(text, _CANDIDATE), words_of(text, _CANDIDATE)
+    in_turn = F.flatten(F.zip_with(gaps, values, lambda gap, value: F.array(gap, value)))
     located = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
     rows = docs.select("doc_id", "text", located, F.xxhash64("text").alias("text_hash"))
-    found = rows.select("*", F.inline(let(F.split(text, _CANDIDATE), described))).drop("text")
+    found = rows.select("*", F.inline(let(in_turn, described))).drop("text")
     in_text = Window.partitionBy("doc_id", "path", "text_hash").orderBy("n")
     start = (F.sum("advance").over(in_text) - F.length("value")).alias("start")
     return found.distinct().select("doc_id", start, "value", "before", "after", "path")

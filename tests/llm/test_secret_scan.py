@@ -67,6 +67,22 @@ def test_candidates_point_at_their_place_in_the_text(spark):
         assert whole[: row.start].endswith(row.before) and whole[end:].startswith(row.after)
 
 
+def test_context_reaches_across_neighbouring_candidates(spark):
+    text = "😀 DATABASE_PASSWORD=s3cr!t-word " + ",".join(f"={n:08d}" for n in range(12))
+    found = find_candidates(documents(spark, [text])).collect()
+    assert len(found) == 14
+    for row in found:
+        assert row.before == text[: row.start][-40:]
+        assert row.after == text[row.start + len(row.value) :][:40]
+
+
+def test_a_long_key_name_announces_a_secret_as_a_short_one_does(spark, forest):
+    made_up = "0f3a9c1e7b" * 4
+    texts = [f'{name} = "{made_up}"' for name in ("token", "github_access_token")]
+    found = by_id(scan_secrets(documents(spark, texts), forest).where(F.col("value") == made_up))
+    assert found[1].is_secret and found[1].probability == found[0].probability
+
+
 def test_the_dictionary_holds_the_grams_of_repeated_words(spark):
     dictionary = build_dictionary(documents(spark, ["Planet planet, planet rare ab12cdef", None]))
     assert tuples(dictionary) == [("anet",), ("lane",), ("plan",)]
