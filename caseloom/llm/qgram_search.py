@@ -24,13 +24,14 @@ _ALIGNMENTS_AT_ONCE = 4096
 class Tolerance:
     """What counts as a match: a `window` of an item, with at most `error_rate` edits a character.
 
-    Windows begin every `stride` characters, and the last one ends with the item. A shorter item
+    Windows begin every `stride` characters, and the last one ends with the item. Only a stride of
+    1 gives every excerpt its whole allowance of edits, wherever it begins. A shorter item
     is one window, and one under `min_chars` is too short to tell from chance and never matches.
     `q` is the length of the grams; edits are limited so that a match keeps at least one of them.
     """
 
     window: int = 100
-    stride: int = 10
+    stride: int = 1
     error_rate: float = 0.1
     min_chars: int = 24
     q: int = 8
@@ -168,13 +169,16 @@ class GramIndex:
         inside = (at >= haystack.begins[texts]) & (at < haystack.ends[texts])
         found = haystack.chars.take(at, mode="clip") * inside
 
-        costs = np.zeros((width, len(windows)), np.int32)
-        lanes, edits = np.arange(width, dtype=np.int32)[:, None], np.zeros(len(windows), np.int64)
+        costs = np.zeros((width, len(windows)), np.min_scalar_type(self.tolerance.window + width))
+        # Any run of insertions within the band is a sum of these powers of two.
+        jumps = [1 << bit for bit in range((width - 1).bit_length())]
+        edits = np.zeros(len(windows), np.int64)
         for row in range(lengths.max()):
             after_deletion = costs[1:] + 1
             costs += found[row : row + width] != wanted[row]
             np.minimum(costs[:-1], after_deletion, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - lanes, axis=0) + lanes
+            for inserted in jumps:
+                np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
             ended = lengths == row + 1
             edits[ended] = costs[:, ended].min(axis=0)
         return edits

@@ -72,6 +72,17 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     assert any(edits > 4 for edits, _ in actual.values())
 
 
+def test_an_excerpt_may_use_all_its_edits_wherever_it_begins():
+    item = "".join(random.Random(6).choices("abcdefghijklmnop", k=160))
+    # Deliberately corrupted excerpts, made up for the test: every tenth character is replaced.
+    texts = [
+        "".join("z" if n % 10 == 5 else letter for n, letter in enumerate(item[start:][:100]))
+        for start in range(61)
+    ]
+    found = GramIndex([item], Tolerance()).search(texts)
+    assert dict(zip(found["text"], found["edits"])) == dict.fromkeys(range(61), 10)
+
+
 @pytest.mark.parametrize("block_chars", [300, 10**6])
 def test_quotations_are_found_and_placed_whatever_the_blocks(spark, block_chars):
     prose = Prose(4)
