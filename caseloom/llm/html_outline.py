@@ -68,7 +68,7 @@ class Block(NamedTuple):
 class Subtree(NamedTuple):
     slot: int  # A hash of the host and the path of tags and classes from the root.
     digest: int  # A hash of the slot and of all elements and text below.
-    in_article: bool
+    in_article: bool  # False for a whole side article, which may be template like any box.
     blocks: range
 
 
@@ -87,7 +87,11 @@ class _Element:
 
 
 class Outline(HTMLParser):
-    """The `blocks` and block-level `subtrees` of a page, however broken its markup."""
+    """The `blocks` and block-level `subtrees` of a page, however broken its markup.
+
+    An article under a third as long as the page's longest is a side article: a short post or a
+    teaser. It stays unless it is mostly links or template. `side_articles` has their digests.
+    """
 
     def __init__(self, html: str | None, host: str = "") -> None:
         super().__init__()
@@ -101,6 +105,9 @@ class Outline(HTMLParser):
         self.close()
         self._close_from(1)
         self._end_block()
+        self.side_articles: set[int] = set()
+        self._posts: set[int] = set()
+        self._weigh_articles()
 
     def main_text(self, template: Collection[int] = (), trust_markup: bool = True) -> str:
         """The blocks outside the subtrees with these digests, joined by blank lines."""
@@ -113,15 +120,32 @@ class Outline(HTMLParser):
         staying = zip(self.blocks, marked, accumulate(cover))
         return "\n\n".join(block.text for block, content, gone in staying if content and not gone)
 
-    def _marked_as_content(self) -> list[bool]:
-        """The page's articles but for short teasers; else its main element; else all but links."""
+    def _weigh_articles(self) -> None:
+        """Note the articles that are not link teasers, and give side articles hashes of their own,
+        so that one which recurs beside others still stays on the page where it leads."""
         lengths: Counter[int] = Counter()
+        linked: Counter[int] = Counter()
         for block in self.blocks:
             if block.article and not block.is_frame:
                 lengths[block.article] += len(block.text)
-        if lengths:
-            least = max(lengths.values()) / 3
-            return [not b.is_frame and lengths[b.article] >= least for b in self.blocks]
+                linked[block.article] += len(block.text) * block.is_links
+        longest = max(lengths.values(), default=0)
+        short = {article for article, length in lengths.items() if 3 * length < longest}
+        self._posts = set(lengths) - {n for n in short if 2 * linked[n] > lengths[n]}
+        if not short:
+            return
+        sizes = Counter(block.article for block in self.blocks)
+        for place, (slot, digest, in_article, blocks) in enumerate(self.subtrees):
+            article = self.blocks[blocks.start].article
+            if in_article and article in short and len(blocks) == sizes[article]:
+                side = Subtree(_hash("side", slot), _hash("side", digest), False, blocks)
+                self.subtrees[place] = side
+                self.side_articles.add(side.digest)
+
+    def _marked_as_content(self) -> list[bool]:
+        """The page's articles but for link teasers; else its main element; else all but links."""
+        if self._posts:
+            return [not b.is_frame and b.article in self._posts for b in self.blocks]
         has_main = any(b.in_main and not b.is_frame for b in self.blocks)
         return [not (b.is_frame or b.is_links) and b.in_main == has_main for b in self.blocks]
 

@@ -36,6 +36,7 @@ class Recurrence:
     It must stand in the same place on `min_pages` pages. Then it is template if it is on `share`
     of the host's pages, or if recurring subtrees fill `share` of that place, as rotating adverts
     do. Inside an `article` only the first counts, and it takes `min_article_pages` pages.
+    A short article beside a much longer one is, as a whole, judged like a subtree outside.
     """
 
     min_pages: int = 3
@@ -84,8 +85,10 @@ def extract_main_text(
 
 def _page_hashes(html: str | None, host: str) -> dict:
     outline = Outline(html, host)
+    # Copies of a page tell one story, whichever teasers rotate beside it.
+    story = outline.main_text(outline.side_articles)
     return {
-        "story": xxhash.xxh3_64_intdigest(outline.main_text().encode()) >> 1,
+        "story": xxhash.xxh3_64_intdigest(story.encode()) >> 1,
         "subtrees": sorted({(s.slot, s.digest, s.in_article) for s in outline.subtrees}),
     }
 

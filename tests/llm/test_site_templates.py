@@ -29,14 +29,18 @@ PIECES = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <tr> <nav> <article>
         ("<article><header><h1>t</h1>by X</header>a<div id=comments>c</div></article>", ["t", "a"]),
         ("<main>a</main><section class=comments><article>c c c</article></section>", ["a"]),
         ("<form><div class='has-sidebar'><main><p>a</main></div></form>", ["a"]),
-        ("<article>a long story told</article><article>next</article>", ["a long story told"]),
+        (
+            "<article>a long story told</article><article>next</article>",
+            ["a long story told", "next"],
+        ),
+        ("<article>a long story told</article><article><a>next</article>", ["a long story told"]),
         ("<ul><li><a>x</a><li><a>y</a></ul><p>see <a>this</a> as well", ["see this as well"]),
         ("<p>a<span hidden>x</span><span class=ad>y</span> b<p style='display: none'>z", ["a b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<ul><li>e</ul>f</ul>", [*"abcdef"]),
         ("<![odd[ x ]]><p>a&#" + "9" * 5000 + ";", ["a�"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_blocks_of_one_page(html, blocks):
     assert Outline(html).main_text() == "\n\n".join(blocks)
@@ -86,6 +90,20 @@ def test_inside_an_article_only_what_nearly_every_page_has_is_template(spark):
     assert found[15].text == "story 15 of small.test\n\nSign up today."
 
 
+def test_a_short_article_stays_unless_it_recurs_on_its_host(spark):
+    prose = Prose(7)
+    stories = [prose.line(40) for _ in range(30)]
+    posts = [f"Teaser {n % 3}" for n in range(28)] + ["A short post.", "Another one."]
+    rows = [
+        (n, "http://a.test/", f"<article>{story}</article><article>{post}</article>")
+        for n, (story, post) in enumerate(zip(stories, posts))
+    ]
+    rows.append((30, "http://a.test/", "<article>Teaser 0</article>"))
+    found = by_id(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    with_posts = [f"{stories[n]}\n\n{posts[n]}" for n in (28, 29)]
+    assert [found[n].text for n in range(31)] == [*stories[:28], *with_posts, "Teaser 0"]
+
+
 def test_odd_pages_each_give_a_row(spark):
     long_page = "<p>😀 é</p>" * 30_000
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "no host", "b"), (2, "http://x/", None)]
