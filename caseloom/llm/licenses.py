@@ -82,7 +82,9 @@ def scan_licenses(
     """The licences that each document names or carries a notice of.
 
     A block begins every `block_stride` words and is twice that long. It matches a notice (label,
-    text) if it has at least `threshold` of the notice's distinct words. Returns per row:
+    text) if it has at least `threshold` of the notice's distinct words. A notice too long to be
+    sure of lying in one block gets the least multiple of the stride that is enough, while shorter
+    ones keep their narrower blocks. Returns per row:
 
     - `doc_id` and `n_words`;
     - `n_base`, the places where one of `phrases` stands, with `first_word` and `last_word` (their
@@ -103,8 +105,9 @@ def scan_licenses(
     vocabulary = sorted({word for _, words in [*notice_words, *phrase_words] for word in words})
     known = materialize(_known_words(docs, vocabulary), "licence-words")
 
-    match = F.struct((F.col("block") * block_stride).alias("block_start"), "label", "containment")
-    found = _matching_blocks(known, notice_words, threshold, block_stride).groupBy("key")
+    strides = [_stride_for(text, block_stride) for _, text in notices]
+    match = F.struct("block_start", "label", "containment")
+    found = _matching_blocks(known, notice_words, threshold, strides).groupBy("key")
     found = found.agg(F.sort_array(F.collect_set(match)).alias("notices"))
     named = known.select("key", "doc_id", "n_words", _phrase_places(phrase_words).alias("named"))
     rows = named.join(found, "key", "left").withColumn("notices", F.coalesce("notices", F.array()))
@@ -130,6 +133,11 @@ def _split(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
+def _stride_for(notice: str, least: int) -> int:
+    """Wherever a run of words begins, one block holds it if it is at most a stride and a word."""
+    return least * max(1, math.ceil((len(_split(notice)) - 1) / least))
+
+
 def _known_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each text cut down to its `words` from `vocabulary` and their `places`; no other counts."""
 
@@ -168,33 +176,35 @@ def _phrase_places(phrases: list[tuple[str, list[str]]]) -> Column:
 
 
 def _matching_blocks(
-    known: DataFrame, notices: list[tuple[str, set[str]]], threshold: float, stride: int
+    known: DataFrame, notices: list[tuple[str, set[str]]], threshold: float, strides: list[int]
 ) -> DataFrame:
-    """`key`, `block`, `label` and `containment` for each block and notice that match."""
+    """`key`, `block_start`, `label` and `containment` for each block and notice that match."""
     uses = dict(known.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     by_rarity = sorted({w for _, ws in notices for w in ws}, key=lambda w: (uses.get(w, 0), w))
     ranks = {word: rank for rank, word in enumerate(by_rarity)}
 
-    prefixes = []
-    for label, words in notices:
+    prefixes, sought = [], set()
+    for (label, words), stride in zip(notices, strides):
+        sought |= {(word, stride) for word in words}
         wanted, needed = sorted(map(ranks.get, words)), math.ceil(threshold * len(words) - 1e-9)
-        for token in wanted[: len(wanted) - needed + 1]:
-            prefixes.append({"token": token, "label": label, "wanted": wanted, "needed": needed})
+        notice = {"stride": stride, "label": label, "wanted": wanted, "needed": needed}
+        prefixes += [{"token": token, **notice} for token in wanted[: len(wanted) - needed + 1]]
     rare = [by_rarity[token] for token in sorted({prefix["token"] for prefix in prefixes})]
 
     def constant(rows: list[dict], fields: str) -> DataFrame:
         parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
         return F.broadcast(known.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)))
 
-    tokens = constant([{"word": w, "token": r} for w, r in ranks.items()], "word string, token int")
-    index = constant(prefixes, "token int, label string, wanted array<int>, needed int")
-    latest = F.floor(F.col("place") / stride)
+    ranked = [{"word": w, "token": ranks[w], "stride": stride} for w, stride in sorted(sought)]
+    tokens = constant(ranked, "word string, token int, stride int")
+    index = constant(prefixes, "token int, stride int, label string, wanted array<int>, needed int")
+    latest = F.floor(F.col("place") / F.col("stride"))
     blocks = (
         known.where(F.exists("words", lambda word: word.isin(rare)))
         .select("key", F.inline(F.arrays_zip("places", "words")).alias("place", "word"))
         .join(tokens, "word")
         .withColumn("block", F.explode(F.sequence(F.greatest(latest - 1, F.lit(0)), latest)))
-        .groupBy("key", "block")
+        .groupBy("key", "stride", "block")
         .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
     )
     by_length = F.size("tokens") >= F.col("needed")
@@ -202,7 +212,8 @@ def _matching_blocks(
     shared = F.size(F.array_intersect("tokens", "wanted"))
     return (
         blocks.select("*", F.posexplode("tokens").alias("position", "token"))
-        .join(index, "token")
+        .join(index, ["token", "stride"])
         .where(by_length & by_position & (shared >= F.col("needed")))
-        .select("key", "block", "label", (shared / F.size("wanted")).alias("containment"))
+        .withColumn("block_start", F.col("block") * F.col("stride"))
+        .select("key", "block_start", "label", (shared / F.size("wanted")).alias("containment"))
     )

@@ -66,6 +66,16 @@ def test_a_wrapped_notice_is_labelled_although_it_names_no_licence(spark):
     assert (row.base_labels, row.labels) == ("", "bsd") and 0.9 <= row.score < 1
 
 
+def test_long_notices_are_found_anywhere_and_do_not_loosen_short_ones(spark):
+    long = [(f"of-{size}", " ".join(f"w{size}x{n}" for n in range(size))) for size in (40, 97)]
+    cases = [(label, "pad " * lead + notice) for label, notice in long for lead in range(100)]
+    cases += [("short", "all rights reserved"), ("", "all rights " + "pad " * 70 + "reserved")]
+    docs = documents(spark, [text for _, text in cases])
+    found = scan_licenses(docs, [*long, ("short", "all rights reserved")])
+    expected = [(n, label, float(bool(label))) for n, (label, _) in enumerate(cases)]
+    assert sorted(tuples(found, "doc_id", "labels", "score")) == expected
+
+
 def test_rows_with_null_and_repeated_ids_are_judged_by_their_own_text(spark):
     reserved = "All rights reserved."
     docs = frame(spark, DOCS, [(None, reserved), (1, reserved), (1, reserved), (1, "none")])
