@@ -33,11 +33,15 @@ def report_measure(
     measure: str,
     model: Column,
     baseline: Column,
+    rows: Column | None = None,
 ) -> Row:
-    """Aggregate a measure for the model and its baseline; log it and store it as report `name`."""
+    """Aggregate a measure for the model and its baseline; log it and store it as report `name`.
+
+    If `held_out` is aggregated already, `rows` sums up how many rows it stands for.
+    """
     scores = held_out.agg(
         F.lit(measure).alias("measure"),
-        F.count("*").alias("held_out_rows"),
+        (F.count("*") if rows is None else rows).alias("held_out_rows"),
         model.alias("model"),
         baseline.alias("baseline"),
     )

@@ -2,7 +2,8 @@
 
 Records that agree in every compared field and in their paper are one profile. Combinations of name,
 address and birth year serve as clues, and all profiles that share a clue are compared, however
-many they are.
+many they are. Pairs far outnumber profiles, so they are counted or scored as they are made, and only
+the likely ones are stored.
 
 The numbered records teach the model. They are matched in the same way, and their papers then tell
 whether each match was right. A logistic regression learns from those matches how much agreement or
@@ -12,6 +13,8 @@ disagreement in each field counts, and how much less it means among a crowd of n
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,9 +27,8 @@ from caseloom.functions.nulls import not_null
 from caseloom.functions.text import fold, paper_number
 from caseloom.learning.models import TRAIN_UNTIL, report_measure, store_model, stored_model
 from caseloom.linkage.identities import PLACEHOLDERS, paper_identity
-from caseloom.operators.blocking import pairs_within_blocks
-from caseloom.operators.lookup import look_up
-from caseloom.operators.skew import reusable, spread_join
+from caseloom.operators.blocking import as_candidate, block_members, candidate, pairs_within_blocks
+from caseloom.operators.skew import spread_join
 from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
@@ -78,24 +80,28 @@ def propose_matches(
     profiles = records.groupBy("profile", "number", "paper", *_COMPARED).agg(
         F.min("_id").alias("_id"), F.min("created").alias("created"), F.count("*").alias("records")
     )
-    profiles = materialize(profiles, "profiles")
-    pairs = materialize(_compare(reusable(_candidates(profiles), "pairs"), profiles), "pairs")
-    is_known = F.col("label").isNotNull()
     is_early = F.coalesce(F.col("created") < moment(train_until), F.lit(False))
-    store_model(warehouse, NAME, _fit(pairs.where(is_known & is_early)))
+    profiles = _with_clue_parts(profiles).withColumn("early", is_early).drop("created")
+    profiles = materialize(profiles, "profiles")
+    members = block_members(profiles, CLUES)
+    patterns = materialize(_known_patterns(profiles, members), "patterns")
+    store_model(warehouse, NAME, _fit(patterns))
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        rows = stored_model(warehouse, NAME).transform(_with_features(pairs))
+        return rows.withColumn("probability", vector_to_array("probability")[1])
 
-    scored = stored_model(warehouse, NAME).transform(_with_features(pairs))
-    scored = scored.withColumn("probability", vector_to_array("probability")[1])
     proposed = F.col("probability") > min_probability
-    held_out = scored.where(is_known & ~is_early)
-    _report(warehouse, held_out, proposed, _true_pairs(profiles, ~is_early))
+    _report(warehouse, scored(patterns), proposed, _true_pairs(profiles, ~F.col("early")))
 
     agrees_on = F.concat_ws(",", *[F.when(F.col(field) == "same", field) for field in _COMPARED])
     proposal = F.struct("probability", "candidate_id", agrees_on.alias("agrees_on"))
     number = F.col("candidate_number")
-    likely = scored.where(F.col("number").isNull() & proposed)
+    lacks_number = F.col("number").isNull()
+    pairs = _candidates(profiles.where(lacks_number), members.where(lacks_number), members)
+    likely = scored(_compare(pairs)).where(proposed)
     likely = materialize(likely.select("profile", number, proposal.alias("proposal")), "proposals")
-    unnumbered = records.where(F.col("number").isNull()).select("_id", "profile")
+    unnumbered = records.where(lacks_number).select("_id", "profile")
     return (
         spread_join(unnumbered, likely, "profile")
         .where(F.col("_id") != F.col("proposal.candidate_id"))
@@ -112,15 +118,34 @@ def _true_pairs(profiles: DataFrame, held_out: Column) -> int:
     return counts.agg(F.sum("pairs")).first()[0] or 0
 
 
-def _report(warehouse: Warehouse, held_out: DataFrame, proposed: Column, true_pairs: int) -> None:
+def _known_patterns(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """The `training` and `held_out` pairs of profiles with papers, per pattern of agreement.
+
+    Agreement is mutual, so two profiles are compared once and the outcome counts for each of them.
+    """
+    known = members.where(not_null("paper"))
+    pairs = _candidates(profiles.where(not_null("paper")), known, known)
+    pairs = _compare(pairs.where(F.col("_id") <= candidate("_id")))
+    is_copy = F.col("_id") == candidate("_id")
+    first, second = F.col("early").cast("int"), candidate("early").cast("int")
+    return pairs.groupBy("label", "crowding", *_COMPARED).agg(
+        F.sum(F.when(is_copy, first).otherwise(first + second)).alias("training"),
+        F.sum(F.when(is_copy, 0).otherwise(2 - first - second)).alias("held_out"),
+    )
+
+
+def _report(warehouse: Warehouse, patterns: DataFrame, proposed: Column, true_pairs: int) -> None:
     """Measure the model beside a baseline that takes the same full name for the same human."""
+
+    def pairs(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("held_out"))), F.lit(0))
+
     same_name = F.col("nombre").eqNullSafe("same") & F.col("apellido").eqNullSafe("same")
-    label, guesses = F.col("label") == 1, (proposed, same_name)
-    held_out = held_out.where(F.col("_id") != F.col("candidate_id"))
-    accuracies = [F.avg((guess == label).cast("int")) for guess in guesses]
-    report_measure(warehouse, NAME, held_out, "accuracy", *accuracies)
-    recalls = [F.try_divide(F.count_if(guess & label), F.lit(true_pairs)) for guess in guesses]
-    report_measure(warehouse, f"{NAME}_recall", held_out, "recall", *recalls)
+    label, guesses, total = F.col("label") == 1, (proposed, same_name), pairs(F.lit(True))
+    accuracies = [F.try_divide(pairs(guess == label), total) for guess in guesses]
+    report_measure(warehouse, NAME, patterns, "accuracy", *accuracies, rows=total)
+    recalls = [F.try_divide(pairs(guess & label), F.lit(true_pairs)) for guess in guesses]
+    report_measure(warehouse, f"{NAME}_recall", patterns, "recall", *recalls, rows=total)
 
 
 def _fit(labelled: DataFrame) -> PipelineModel:
@@ -130,7 +155,9 @@ def _fit(labelled: DataFrame) -> PipelineModel:
     Spark charges the penalty once per pair. Strangers in a crowd are exempt from it, as their
     number grows with the square of the crowd and would flatten every weight.
     """
-    patterns = labelled.groupBy("label", "crowding", *_COMPARED).count()
+    count = F.col("training")
+    patterns = labelled.where(count > 0)
+    patterns = patterns.select("label", "crowding", *_COMPARED, count.alias("count"))
     blanks = labelled.sparkSession.range(2, numPartitions=1)
     blanks = blanks.select(F.col("id").alias("label"), F.lit(1).alias("count"))
     examples = materialize(patterns.unionByName(blanks, allowMissingColumns=True), "patterns")
@@ -165,47 +192,44 @@ def _standardise(people: DataFrame) -> DataFrame:
     return known.withColumn("profile", F.md5(F.to_json(F.struct("number", "paper", *_COMPARED))))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs of profiles that share a clue, and each profile of several records with itself."""
+def _with_clue_parts(profiles: DataFrame) -> DataFrame:
     born, letters = F.col("nacimiento"), F.array_distinct(F.split("apellido", ""))
-    parts = {name: F.col(name) for name in TEXT_FIELDS} | {
+    parts = {
         "cohort": F.floor(born / 4),
         "next_cohort": F.floor((born + 2) / 4),
         "surname_letters": F.array_join(F.sort_array(letters), ""),
     }
-    texts = {name: F.concat(F.lit("|"), part.cast("string")) for name, part in parts.items()}
-    clues = F.array(*[F.concat(F.lit(str(n)), *clue) for n, clue in enumerate(CLUES)])
-    held = profiles.withColumns(texts).select("_id", F.explode(clues).alias("block"))
-    held = held.where(not_null("block")).withColumn("block", F.xxhash64("block"))
-    has_clue = F.exists(clues, lambda clue: clue.isNotNull())
-    copied = profiles.withColumns(texts).where((F.col("records") > 1) & has_clue)
-    return pairs_within_blocks(held).union(copied.select("_id", "_id", F.lit(1)))
+    return profiles.withColumns(parts)
+
+
+def _candidates(profiles: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of `members` and `others`, and each profile of several records with itself."""
+    has_clue = reduce(or_, [not_null(*clue) for clue in CLUES])
+    copied = profiles.where((F.col("records") > 1) & has_clue)
+    copied = copied.select("*", *map(as_candidate, profiles.columns), F.lit(1).alias("block_size"))
+    return pairs_within_blocks(members, others, CLUES).unionByName(copied)
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame) -> DataFrame:
     """Each compared field as 'same', 'near' or 'different'; null if either side lacks it."""
-    whole = F.struct(*records.columns)
-    pairs = pairs.join(records.select("_id", whole.alias("a")), "_id")
-    pairs = look_up(pairs, "candidate_id", records, {"b": whole})
-    a, b = F.col("a"), F.col("b")
 
     def agreement(field: str) -> Column:
+        a, b = F.col(field), candidate(field)
         if field in TEXT_FIELDS:
-            apart = F.levenshtein(a[field], b[field], 2)
-            same, near = apart == 0, apart > 0
+            same, near = a == b, F.levenshtein(a, b, 2) > 0
         else:
-            apart = F.abs(a[field] - b[field])
-            same, near = apart <= 1, apart <= 3
-        return F.when(same, "same").when(near, "near").when(~near, "different").alias(field)
+            same, near = F.abs(a - b) <= 1, F.abs(a - b) <= 3
+        return F.when(same, "same").when(near, "near").when(~same, "different").alias(field)
 
     return pairs.select(
         "_id",
         "candidate_id",
-        "a.created",
-        "a.profile",
-        "a.number",
-        b["number"].alias("candidate_number"),
-        (a["paper"] == b["paper"]).cast("double").alias("label"),
+        "early",
+        "candidate_early",
+        "profile",
+        "number",
+        "candidate_number",
+        (F.col("paper") == candidate("paper")).cast("double").alias("label"),
         F.ceil(F.log2(F.ceil(F.col("block_size") / _CROWD))).alias("crowding"),
         *map(agreement, _COMPARED),
     )

@@ -1,26 +1,77 @@
-"""Pairing all records that share a clue, with the pairs of a common clue dealt over many tasks."""
+"""Pairing all records that share a clue, with the pairs of a common clue dealt over many tasks.
+
+A clue is a set of columns, and the records that are equal in them are a block. Only records are
+shuffled and stored. Each pair comes out of one block alone, with the columns of both its records,
+so the task that makes a pair can also count or discard it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.nulls import not_null
 from caseloom.operators.skew import spread_join
 from caseloom.sources.scratch import materialize
 
+Clues = Sequence[Sequence[str]]
+
+
+def candidate(name: str) -> Column:
+    """A column of a pair's second record."""
+    return F.col(_candidate_name(name))
 
-def pairs_within_blocks(held: DataFrame) -> DataFrame:
-    """Every ordered pair (`_id`, `candidate_id`) of records that share a `block` of `held`, once.
 
+def as_candidate(name: str) -> Column:
+    """A record's column under the name that it has in a pair's second record."""
+    return F.col(name).alias(_candidate_name(name))
+
+
+def block_members(records: DataFrame, clues: Clues) -> DataFrame:
+    """Each record, stored once for every block in which it has to meet others.
+
+    A clue that only narrows another brings no further pairs, so its blocks are merely counted.
+    """
+    keys = [F.when(not_null(*clue), F.xxhash64(F.lit(n), *clue)) for n, clue in enumerate(clues)]
+    blocks = F.posexplode(F.array(*keys)).alias("_clue", "_block")
+    held = records.select("_id", blocks).where(not_null("_block"))
+    sizes = held.groupBy("_block").agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    by_clue = [F.max(F.when(F.col("_clue") == n, F.col("_size"))) for n in range(len(clues))]
+    # Spark takes exploded rows for as few as their source's, and would broadcast them.
+    sized = spread_join(held.hint("merge"), sizes, "_block").groupBy("_id")
+    sized = sized.agg(F.array(*by_clue).cast("array<int>").alias("_sizes"))
+    members = records.join(sized.hint("merge"), "_id").select("*", blocks)
+    members = members.withColumn("_size", F.col("_sizes")[F.col("_clue")])
+    is_needed = not_null("_size") & F.col("_clue").isin(_widest(clues))
+    return materialize(members.where(is_needed), "blocks")
+
+
+def pairs_within_blocks(members: DataFrame, candidates: DataFrame, clues: Clues) -> DataFrame:
+    """Every pair of one of `members` and another record of `candidates` that share a clue, once.
+
+    Both are records from one call of `block_members`; see `candidate` for the second one's columns.
     `block_size` is the size of the smallest block that holds both. No pair is left out, so the
-    work grows with the square of a block's size.
+    time grows with the square of a block's size. Reduce the pairs before storing or joining them.
     """
-    sizes = held.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(spread_join(held.select("block", "_id"), sizes, "block"), "blocks")
-    others = sized.withColumnRenamed("_id", "candidate_id")
-    return (
-        spread_join(sized.drop("size"), others, "block", partners="size")
-        .where(F.col("_id") != F.col("candidate_id"))
-        .groupBy("_id", "candidate_id")
-        .agg(F.min("size").alias("block_size"))
+    columns = [n for n in members.columns if n not in ("_clue", "_block", "_size", "_sizes")]
+    others = candidates.select("_block", "_size", *map(as_candidate, columns))
+    met = spread_join(members.drop("_size"), others, "_block", spread_by=["_id"], partners="_size")
+    shared = [reduce(and_, [F.col(name) == candidate(name) for name in clue]) for clue in clues]
+    first_shared = F.coalesce(*[F.when(shared[n], n) for n in _widest(clues)])
+    sizes = [F.when(is_shared, F.col("_sizes")[n]) for n, is_shared in enumerate(shared)]
+    return met.where((F.col("_id") != candidate("_id")) & (F.col("_clue") == first_shared)).select(
+        *columns, *map(candidate, columns), F.array_min(F.array(*sizes)).alias("block_size")
     )
+
+
+def _candidate_name(name: str) -> str:
+    return f"candidate_{name.lstrip('_')}"
+
+
+def _widest(clues: Clues) -> list[int]:
+    """The positions of the clues that do not narrow another."""
+    return [n for n, clue in enumerate(clues) if not any(set(c) < set(clue) for c in clues)]

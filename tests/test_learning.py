@@ -6,9 +6,12 @@ The people and identity numbers here are made up for the tests.
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from caseloom.learning import (
     person_matches,
     request_type,
 )
+from caseloom.operators.blocking import block_members, pairs_within_blocks
 from caseloom.sources.collections import Source
 from tests.scenarios import Untidy, catalog
 from tests.support import assert_same_rows, data_folder, expected_rows, frame, rows_of, tuples
@@ -216,6 +220,38 @@ def test_many_copies_of_one_person_give_one_proposal_each(spark, make_source):
     assert tuples(found, "_id", "candidate_id") == [(f"{n:03d}", "020") for n in range(21, 320)]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_records_that_share_clues_are_paired_once_with_their_smallest_block(spark):
+    draw, clues = random.Random(2), [("a",), ("a", "b"), ("b", "c"), ("c", "d")]
+    values = [None, 1, 1, 2, 3]
+    records = [{"_id": n, **{name: draw.choice(values) for name in "abcd"}} for n in range(60)]
+    expected = {}
+    for one in records:
+        for clue in clues:
+            block = [r for r in records if all(r[name] and r[name] == one[name] for name in clue)]
+            for pair in [(one["_id"], other["_id"]) for other in block if other is not one]:
+                expected[pair] = min(len(block), expected.get(pair, len(block)))
+    members = block_members(frame(spark, "_id int, a int, b int, c int, d int", records), clues)
+    pairs = pairs_within_blocks(members, members, clues)
+    found = tuples(pairs, "_id", "candidate_id", "block_size")
+    assert found == sorted((*pair, size) for pair, size in expected.items())
+
+
+def test_the_pairs_of_a_crowd_are_all_counted_but_not_stored(spark, make_source, warehouse):
+    def person(n: int) -> dict:
+        paper = {"tipoIdentificacionId": "I", "identificacion": str(n + 1)}
+        created = (EARLY, LATE)[n % 2]
+        return {"_id": str(n), "nombre": "Ana", "apellido": "Paz", "createdAt": created, **paper}
+
+    people = make_source(personaafectadas=[*map(person, range(300))]).read("personaafectadas")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    person_matches.propose_matches(people, warehouse)
+    stored = set(scratch.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 10 * 300
+    assert warehouse.report(person_matches.NAME).read().first().held_out_rows == 150 * 299
+
+
 def test_planted_themes_are_found_and_every_note_is_counted(spark, make_source):
     themes = {
         "A": ["turno", "médico", "hospital", "receta"],
