@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.reshape import as_column
-from caseloom.operators.skew import broadcast_if_small, fits_broadcast, spread_join
+from caseloom.operators.sieve import sift
+from caseloom.operators.skew import fits_broadcast, spread_join
 
 _KEY = "_lookup_key"
 _MATCH = "_match"
@@ -17,10 +18,19 @@ Values = Mapping[str, Column | str]
 
 
 def among(rows: DataFrame, key: str, keys: DataFrame, their_key: str = "_id") -> DataFrame:
-    """The rows whose `key` is one of `keys`. If those are few, `rows` is not shuffled."""
-    wanted = keys.select(F.col(their_key).alias(_KEY))
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
-    return rows.join(wanted, F.col(key) == F.col(_KEY), "left_semi")
+    """The rows whose `key` is one of `keys`. Few of the other rows are shuffled, if any."""
+    sifted = sift(rows, key, keys.select(F.col(their_key).alias(_KEY)), _KEY)
+    return sifted.suspects.join(sifted.keys, F.col(key) == F.col(_KEY), "left_semi")
+
+
+def apart_from(
+    rows: DataFrame, key: str, others: DataFrame, their_key: str, condition: Column
+) -> DataFrame:
+    """The rows that meet none of `others` with the same key under `condition`."""
+    sifted = sift(rows, key, others, their_key)
+    meets = (F.col(key) == F.col(their_key)) & condition
+    kept = sifted.suspects.join(sifted.keys, meets, "left_anti")
+    return kept if sifted.cleared is None else sifted.cleared.unionByName(kept)
 
 
 def look_up(
@@ -64,5 +74,6 @@ def _match(
     keyed = rows.withColumn(_KEY, as_column(key))
     if isinstance(key, str) and key == "_id":
         # A table's own id is unique, so it cannot be a hot key.
-        return keyed.join(broadcast_if_small(offered), _KEY, "left")
+        offered = offered.hint("broadcast" if fits_broadcast(offered) else "merge")
+        return keyed.join(offered, _KEY, "left")
     return spread_join(keyed, offered, _KEY, "left", ["_id"] if "_id" in rows.columns else None)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.session import shuffle_tasks
@@ -30,7 +30,13 @@ _STREAM_PIECES = 16
 _SALT = "_salt"
 
 
-def _reads_at_most(rows: DataFrame, limit: int) -> bool:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def reads_at_most(rows: DataFrame, limit: float) -> bool:
+    """Whether all the input of `rows` is known to be within `limit` bytes."""
     size = input_bytes(rows)
     return size is not None and size <= limit
 
@@ -38,7 +44,7 @@ def _reads_at_most(rows: DataFrame, limit: int) -> bool:
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input of `rows` is so small that a hot key in it would not matter."""
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
-    return _reads_at_most(rows, int(limit))
+    return reads_at_most(rows, int(limit))
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,8 +60,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     That bounds `rows` itself as long as it is built without multiplying joins.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _reads_at_most(rows, limit)
+    return reads_at_most(rows, broadcast_limit(rows.sparkSession))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from caseloom.model.dimensions import DIMENSIONS
 from caseloom.model.entities import AFFECTED, KEYED_TABLES, PROGRESS, REQUESTS
-from caseloom.operators.lookup import among
 from caseloom.plans.people import Role, claims_of
 from caseloom.sources import files
 from caseloom.sources.collections import Source
@@ -92,16 +91,16 @@ class Touched:
     def requests_in_marts(self) -> DataFrame | None:
         owners = self._changed(PROGRESS.attributes.table, "avance_id")
         if owners is not None:
-            entries = self.warehouse.read(PROGRESS.table)
-            owners = among(entries, "_id", owners, "avance_id").select("solicitud_id")
+            owners, entries = materialize(owners, "owners"), self.warehouse.table(PROGRESS.table)
+            owners = entries.read_keys(owners, "avance_id").select("solicitud_id")
         linked = map(self._requests_of, [PROGRESS.table, AFFECTED.table])
         return _stored_ids(self._changed(REQUESTS.table), owners, *linked)
 
-    def _changes(self, table: str) -> DataFrame | None:
-        return self.warehouse.table(table).changed_since(self.mark.versions[table])
+    def _changes(self, table: str, keys_only: bool = False) -> DataFrame | None:
+        return self.warehouse.table(table).changed_since(self.mark.versions[table], keys_only)
 
     def _changed(self, table: str, column: str = "_id") -> DataFrame | None:
-        changes = self._changes(table)
+        changes = self._changes(table, keys_only=column == "_id")
         return None if changes is None else changes.select(column)
 
     def _requests_of(self, table: str) -> DataFrame | None:

@@ -69,10 +69,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def input_bytes(rows: DataFrame) -> int | None:
-    """The stored size of everything that `rows` reads; None if some source's size is unknown."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+def input_bytes(rows: DataFrame, once: bool = False) -> int | None:
+    """The stored size of everything that `rows` reads; None if some source's size is unknown.
+
+    With `once`, a source that is scanned several times counts only once.
+    """
+    found = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [found.apply(i) for i in range(found.size())]
+    if once:
+        leaves = {leaf.semanticHash(): leaf for leaf in leaves}.values()
+    total = sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
     return total if total < _UNKNOWN_SIZE else None
 
 

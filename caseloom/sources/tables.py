@@ -20,13 +20,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseloom.model.entities import KEYED_TABLES
-from caseloom.operators.lookup import among
-from caseloom.operators.skew import broadcast_if_small
+from caseloom.operators.lookup import among, apart_from
 from caseloom.sources import files
 from caseloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from caseloom.sources.scratch import scratch_folder
@@ -108,24 +107,33 @@ class Table:
         if _GONE not in schema.names:
             return self.spark.read.schema(schema).parquet(*folders)
 
-        keyed = list(takewhile(_is_keyed, folders))
-        changes = self.spark.read.schema(schema).parquet(*keyed)
+        changes, states = self._states(folders)
         written = changes.select(F.col(key).alias("_written_key"), F.col(_WRITE).alias("_written"))
-        written = broadcast_if_small(written if key == self.key else written.distinct())
-        same_key, rows = F.col(key) == F.col("_written_key"), changes.where(~F.col(_GONE))
-        if len(keyed) > 1:
-            rows = rows.join(written, same_key & (F.col(_WRITE) < F.col("_written")), "left_anti")
-        rows = rows.drop(_WRITE, _GONE)
-        if earlier := folders[len(keyed) :]:
-            return self.read_folders(earlier).join(written, same_key, "left_anti").unionByName(rows)
-        return rows
+        written = written if key == self.key else written.distinct()
+        is_older, rows = F.col(_WRITE) < F.col("_written"), states.where(~F.col(_GONE))
+        return apart_from(rows, key, written, "_written_key", is_older).drop(_WRITE, _GONE)
+
+    def read_keys(
+        self, keys: DataFrame, their_key: str, folders: list[str] | None = None
+    ) -> DataFrame:
+        """The rows whose unique key is among `keys`, without regard to what else has changed."""
+        folders = folders or self.folders()
+        if not folders or not _is_keyed(folders[0]):
+            return among(self.read_folders(folders), self.key, keys, their_key)
+        states = among(self._states(folders)[1], self.key, keys, their_key)
+        states = states.withColumn("_latest", F.max(_WRITE).over(Window.partitionBy(self.key)))
+        is_current = (F.col(_WRITE) == F.col("_latest")) & ~F.col(_GONE)
+        return states.where(is_current).drop(_WRITE, _GONE, "_latest")
 
     def version(self) -> int:
         """A number that grows with every finished write; 0 before the first."""
         return next((write.number for write in self._finished()), 0)
 
-    def changed_since(self, version: int) -> DataFrame | None:
-        """Every state, from `version` on, of the rows that were written since; None if none was."""
+    def changed_since(self, version: int, keys_only: bool = False) -> DataFrame | None:
+        """Every state, from `version` on, of the rows that were written since; None if none was.
+
+        With `keys_only`, just their keys, for which the earlier states need not be read.
+        """
         writes = list(self._finished())
         later = [w for w in writes if w.number > version and w.kind != "folded"]
         if not later:
@@ -134,9 +142,11 @@ class Table:
         schema = StructType.fromJson(self._layout(later[0].folder)["schema"])
         written = self.spark.read.schema(schema).parquet(*[write.folder for write in later])
         written = written.drop(_WRITE, _GONE)
+        if keys_only:
+            return written.select(self.key)
         if not then:
             return written
-        before = among(self.read_folders(then), self.key, written, self.key)
+        before = self.read_keys(written, self.key, then)
         return written.unionByName(before, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -165,10 +175,9 @@ class Table:
         """
         if self.has(label):
             return
-        stored = self.read()
+        stored = self.read() if keys is None else self.read_keys(keys, self.key)
         row = F.struct(*stored.columns)
-        chosen = stored if keys is None else among(stored, self.key, keys, self.key)
-        revised = change(chosen.withColumn(_BEFORE, row))
+        revised = change(stored.withColumn(_BEFORE, row))
         if set(revised.columns) == {*stored.columns, _BEFORE}:
             differing = revised.where(~row.eqNullSafe(F.col(_BEFORE))).select(stored.columns)
             self.replace_keys(differing, self.key, label=label)
@@ -212,8 +221,18 @@ class Table:
         latest = next((write.number for write in self._finished() if write.replaces), 0)
         return [write.folder for write in self._writes() if write.number < latest]
 
+    def _states(self, folders: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keyed writes in `folders`, and those together with the rows beneath."""
+        keyed = list(takewhile(_is_keyed, folders))
+        schema = StructType.fromJson(self._layout(keyed[0])["schema"])
+        changes = self.spark.read.schema(schema).parquet(*keyed)
+        if not (earlier := folders[len(keyed) :]):
+            return changes, changes
+        beneath = self.read_folders(earlier).withColumns({_GONE: F.lit(False), _WRITE: F.lit(-1)})
+        return changes, beneath.unionByName(changes)
+
     def _buckets_for(self, rows: DataFrame) -> int:
-        return bucket_count(self.spark, files.input_bytes(rows) or 0) if self.key else 0
+        return bucket_count(self.spark, files.input_bytes(rows, once=True) or 0) if self.key else 0
 
     def _layout(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, files.join_path(folder, _LAYOUT_FILE)))
