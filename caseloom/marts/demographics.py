@@ -12,13 +12,13 @@ from caseloom.marts.activity import embedded_activity
 from caseloom.model.dimensions import Dimensions
 from caseloom.model.entities import AFFECTED, PROGRESS, REQUESTS
 from caseloom.operators.lookup import look_up, update_from
-from caseloom.operators.skew import reusable, spread_join
+from caseloom.operators.skew import pieces_per_key, reusable, spread_join
 from caseloom.plans.load import load_table
 from caseloom.plans.people import AS_AFFECTED, enrich_people
 from caseloom.plans.requests import with_classification, with_state
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
-from caseloom.sources.scratch import materialize
+from caseloom.sources.scratch import COMPACT, materialize
 from caseloom.sources.tables import Warehouse
 
 TABLE = "da_afectadaedadgenero"
@@ -61,16 +61,13 @@ def build_timeline(
     """One row per linked person, entry of their request and attribute of that entry.
 
     `requests` has `id_solicitud` and any columns to repeat on each row. Everything is labelled
-    before the one join that multiplies rows. People whose request has no entries bypass that join,
-    so it is an inner one and a request with many entries or people can be spread over many tasks.
+    before the one join that multiplies rows. Requests, people and steps are each shuffled once;
+    only a request with too many rows for one task takes a longer way.
     """
     person = [F.col(field).alias(name) for name, field in PERSON_COLUMNS.items()]
     linked = people.select(F.col("solicitud_id").alias("id_solicitud"), *person)
-    linked = linked.where(not_null("id_solicitud"))
-    entries = progress.groupBy(F.col("solicitud_id").alias("id_solicitud"))
-    sized = requests.join(entries.agg(F.count("*").alias("entries")), "id_solicitud", "left")
-    subjects = spread_join(reusable(linked, "people"), sized, "id_solicitud")
-    subjects = materialize(subjects, "subjects")
+    linked = reusable(linked.where(not_null("id_solicitud")), "people")
+    entries = progress.select(F.col("solicitud_id").alias("id_solicitud")).dropna()
 
     steps = activity.withColumnsRenamed({"solicitud_id": "id_solicitud", "detalle": "metadato"})
     states, types = dimensions("avanceestados"), dimensions("tipometadato")
@@ -78,12 +75,43 @@ def build_timeline(
     steps = look_up(steps, "tipometadato_id", types, {"tipo_metadato": "nombre"})
     steps = steps.select("id_solicitud", "avance_id", *STEP_COLUMNS)
 
+    pieces = pieces_per_key(_rows_per_request(linked, entries), ["id_solicitud"], "rows")
+    if pieces is None:
+        timeline = _plain_timeline(requests, linked, steps)
+    else:
+        ordinary = [rows.where(pieces == 1) for rows in (requests, linked, steps)]
+        hot = [rows.where(pieces > 1) for rows in (requests, linked, steps, entries)]
+        timeline = _plain_timeline(*ordinary).unionByName(_spread_timeline(*hot))
+    repeated = [name for name in requests.columns if name != "id_solicitud"]
+    return timeline.select("id_solicitud", *STEP_COLUMNS, *PERSON_COLUMNS, *repeated)
+
+
+def _rows_per_request(linked: DataFrame, entries: DataFrame) -> DataFrame:
+    people = linked.select("id_solicitud", F.lit(True).alias("is_person"))
+    both = people.union(entries.select("id_solicitud", F.lit(False))).groupBy("id_solicitud")
+    is_person, one = F.col("is_person"), F.lit(1)
+    rows = F.greatest(F.count_if(is_person), one) * F.greatest(F.count_if(~is_person), one)
+    return both.agg(rows.alias("rows"))
+
+
+def _plain_timeline(requests: DataFrame, linked: DataFrame, steps: DataFrame) -> DataFrame:
+    """Both joins merge on the request, so the second finds the rows of the first in place."""
+    subjects = requests.join(linked.hint("merge"), "id_solicitud")
+    return subjects.join(steps.hint("merge"), "id_solicitud", "left")
+
+
+def _spread_timeline(
+    requests: DataFrame, linked: DataFrame, steps: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """People whose request has no entries bypass the last join, so that it can be spread."""
+    counts = entries.groupBy("id_solicitud").agg(F.count("*").alias("entries"))
+    subjects = spread_join(linked, requests.join(counts, "id_solicitud", "left"), "id_solicitud")
+    subjects = materialize(subjects, "subjects", options=COMPACT)
     started = F.col("entries").isNotNull()
     timeline = spread_join(
         steps, subjects.where(started), "id_solicitud", spread_by=["avance_id"], partners="entries"
-    ).unionByName(subjects.where(~started), allowMissingColumns=True)
-    repeated = [name for name in requests.columns if name != "id_solicitud"]
-    return timeline.select("id_solicitud", *STEP_COLUMNS, *PERSON_COLUMNS, *repeated)
+    )
+    return timeline.unionByName(subjects.where(~started), allowMissingColumns=True).drop("entries")
 
 
 def request_attributes(requests: DataFrame, dimensions: Dimensions) -> DataFrame:

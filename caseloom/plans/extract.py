@@ -38,6 +38,7 @@ def stage_collections(
     collections: Sequence[str | Entity] = entities.ENTITIES,
     rows_per_file: int = ROWS_PER_FILE,
     where: Column | str | None = None,
+    compression: str = "snappy",
 ) -> None:
     """Replace the staged files of the given main collections, by default of all five.
 
@@ -50,7 +51,7 @@ def stage_collections(
 
     def stage(entity: Entity) -> None:
         flat = entity.flatten(source.find(entity.collection, where))
-        write_parquet(flat, _folder(warehouse, entity), rows_per_file)
+        write_parquet(flat, _folder(warehouse, entity), rows_per_file, compression=compression)
         report_refused(source, warehouse, entity.collection)
 
     run_together(source.spark, [partial(stage, entity) for entity in chosen])

@@ -21,8 +21,10 @@ from caseloom.model.entities import (
     Entity,
 )
 from caseloom.operators.clean import scrub_missing
+from caseloom.operators.lookup import among, apart_from
 from caseloom.operators.merge import upsert
 from caseloom.operators.reshape import derive_columns
+from caseloom.operators.skew import is_small
 from caseloom.plans.extract import Staged, report_refused
 from caseloom.plans.nightly import stage_readings, staged_readings
 from caseloom.session import run_together
@@ -77,8 +79,16 @@ def merge_into(
     def merged(stored: DataFrame | None) -> DataFrame:
         return upsert(stored, incoming, "_id", order, version, insert_only)
 
+    def first_rows() -> DataFrame:
+        """Only ids that come several times have to be shuffled and merged."""
+        counts = incoming.groupBy(F.col("_id").alias("_repeated")).count()
+        repeated = materialize(counts.where("count > 1").drop("count"), "repeated")
+        several = among(incoming, "_id", repeated, "_repeated")
+        single = apart_from(incoming, "_id", repeated, "_repeated", F.lit(True)).drop(*order)
+        return upsert(None, several, "_id", order, version, insert_only).unionByName(single)
+
     if not table.exists():
-        table.replace(merged(None), label)
+        table.replace(merged(None) if is_small(incoming) else first_rows(), label)
     elif not incoming.isEmpty():
         table.revise(incoming, merged, label)
 

@@ -29,7 +29,7 @@ from caseloom.plans.requests import label_requests, store_departments
 from caseloom.plans.touched import Touched, has_finished, last_mark, leave_mark, lookups_digest
 from caseloom.session import run_together
 from caseloom.sources.collections import Source
-from caseloom.sources.scratch import materialize
+from caseloom.sources.scratch import COMPACT, materialize
 from caseloom.sources.tables import Warehouse, check_label
 
 MARTS = (demographics.TABLE, interventions.TABLE, benefits.TABLE)
@@ -48,6 +48,14 @@ REQUEST_ID_COLUMNS = {
     benefits.TABLE: "solicitud_id",
 }
 
+# Long columns that no mart shows, which need not be carried along when touched rows are picked.
+_NOT_IN_MARTS = (
+    *("caratula", "descripcion", "lugar_detalle", "mongo_created_at", "mongo_updated_at"),
+    *("afectadas", "afectadas_ids", "afectada_id_single", "solicitante_id"),
+    *("responsables", "responsables_ids", "responsable_id_single", "usuario_carga", "area_carga"),
+    *("nombre", "apellido", "identificacion", "localidad", "direccion"),
+)
+
 
 def refresh_warehouse(
     source: Source,
@@ -91,7 +99,7 @@ def stage_documents(
 ) -> list[Staged]:
     """Stage a full reading, or raw `readings`; give what there is to merge or to start a table."""
     if readings is None:
-        stage_collections(source, warehouse)
+        stage_collections(source, warehouse, **COMPACT)
         return [staged_full_reading(warehouse, entity) for entity in ENTITIES]
     accounts = stage_readings(readings, warehouse)
     brought = F.when(F.col("staged") > 0, F.col("coleccion"))
@@ -121,14 +129,15 @@ def rebuild_marts(warehouse: Warehouse, label: str = "", only: DataFrame | None
         stored = warehouse.read(table)
         if only is None:
             return stored
-        return materialize(among(stored, REQUEST_ID_COLUMNS[table], only), "touched-rows")
+        chosen = among(stored.drop(*_NOT_IN_MARTS), REQUEST_ID_COLUMNS[table], only)
+        return materialize(chosen, "touched-rows", options=COMPACT)
 
     tables = [partial(rows, entity.table) for entity in (REQUESTS, AFFECTED, PROGRESS)]
     requests, people, progress = run_together(warehouse.spark, tables)
     attributes = warehouse.read(PROGRESS.attributes.table)
     if only is not None:
         attributes = among(attributes, "avance_id", progress)
-    activity = materialize(stored_activity(progress, attributes), "activity")
+    activity = materialize(stored_activity(progress, attributes), "activity", options=COMPACT)
     builders = {
         demographics.TABLE: partial(demographics.build_demographics, requests, people, progress),
         interventions.TABLE: partial(interventions.build_interventions, requests),
@@ -147,19 +156,15 @@ def rebuild_marts(warehouse: Warehouse, label: str = "", only: DataFrame | None
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows and distinct requests in each table as it is stored now."""
-    tables = [
-        warehouse.read(name).select(F.lit(name), F.lit(True), column or F.lit(None).cast("string"))
-        for name, column in REQUEST_ID_COLUMNS.items()
-    ]
-    # One row that does not count stands for each table, so that an empty one is listed too.
-    names = F.explode(F.lit(list(REQUEST_ID_COLUMNS)))
-    listed = warehouse.spark.range(1, numPartitions=1).select(names, F.lit(False), F.lit(None))
-    rows = reduce(DataFrame.union, [*tables, listed]).toDF("tabla", "is_stored", "request")
-    has_requests = F.col("tabla").isin([name for name, key in REQUEST_ID_COLUMNS.items() if key])
-    return rows.groupBy("tabla").agg(
-        F.count_if("is_stored").alias("row_count"),
-        F.when(has_requests, F.count_distinct("request")).alias("request_count"),
-    )
+
+    def size(name: str, column: str | None) -> DataFrame:
+        requests = F.count_distinct(column) if column else F.lit(None).cast("long")
+        counts = warehouse.read(name).agg(F.lit(name), F.count("*"), requests)
+        # Stored singly, as every task of one plan for all tables would report on the whole plan.
+        return materialize(counts.toDF("tabla", "row_count", "request_count"), "size")
+
+    sizes = [partial(size, *table) for table in REQUEST_ID_COLUMNS.items()]
+    return reduce(DataFrame.union, run_together(warehouse.spark, sizes))
 
 
 def all_mart_rows(warehouse: Warehouse) -> DataFrame:

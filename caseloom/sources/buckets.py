@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from caseloom.session import shuffle_tasks
 from caseloom.sources.files import absolute
+from caseloom.sources.scratch import COMPACT
 
 BUCKET_BYTES_SETTING = "spark.caseloom.table.bucketBytes"
 _BUCKET_BYTES = 256 * 1024 * 1024
@@ -36,7 +37,8 @@ def bucket_count(spark: SparkSession, table_bytes: int) -> int:
 def write_bucketed(rows: DataFrame, folder: str, key: str, count: int) -> None:
     location = absolute(rows.sparkSession, folder)
     with _borrowed_name(rows.sparkSession) as name:
-        rows.write.bucketBy(count, key).sortBy(key).saveAsTable(name, "parquet", path=location)
+        writer = rows.write.options(**COMPACT).bucketBy(count, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=location)
 
 
 def read_bucketed(

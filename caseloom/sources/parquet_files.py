@@ -22,8 +22,9 @@ def write_parquet(
     folder: str,
     rows_per_file: int = ROWS_PER_FILE,
     partition_by: Sequence[str] = (),
+    compression: str = "snappy",
 ) -> None:
-    """Replace `folder` with Snappy files of at most `rows_per_file` rows, even if there are none.
+    """Replace `folder` with files of at most `rows_per_file` rows, even if there are none.
 
     With `partition_by`, only the sub-folders that `rows` has values for are replaced.
     """
@@ -32,7 +33,7 @@ def write_parquet(
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, compression="snappy")
+    writer.parquet(folder, compression=compression)
 
 
 def read_parquet(

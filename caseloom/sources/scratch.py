@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.sources.files import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Parquet options for rows that are mostly hexadecimal ids, which Snappy does little to shorten.
+COMPACT = {"compression": "zstd"}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -28,7 +28,7 @@ from caseloom.model.entities import KEYED_TABLES
 from caseloom.operators.lookup import among, apart_from
 from caseloom.sources import files
 from caseloom.sources.buckets import bucket_count, read_bucketed, write_bucketed
-from caseloom.sources.scratch import scratch_folder
+from caseloom.sources.scratch import COMPACT, scratch_folder
 
 _LAYOUT_FILE = "_layout.json"
 _LABEL = r"[\w.-]*"
@@ -247,7 +247,7 @@ class Table:
             # One file per bucket. Spark drops the shuffle if the rows are in their buckets already.
             write_bucketed(rows.repartition(buckets, self.key), folder, self.key, buckets)
         else:
-            rows.write.parquet(folder)
+            rows.write.options(**COMPACT).parquet(folder)
         layout = {"schema": rows.schema.jsonValue(), "key": key or self.key, "buckets": buckets}
         files.publish_text(self.spark, files.join_path(folder, _LAYOUT_FILE), json.dumps(layout))
 
