@@ -110,6 +110,12 @@ def count_mart_rows(deletions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     deletions, read = materialize(deletions, "deletions"), warehouse.read
 
+    def held_in(table: str, rows: DataFrame) -> DataFrame:
+        """The `rows` whose request is in a table. They are few, so the table is cut down first."""
+        key = REQUEST_ID_COLUMNS[table]
+        held = among(read(table).select(key), key, rows, "solicitud_id").distinct()
+        return among(rows, "solicitud_id", materialize(held, "held"), key)
+
     def counted(entity: Entity, mart: str, rows: DataFrame, key: str, each: str = "") -> DataFrame:
         own = deletions.where(F.col("coleccion") == entity.collection)
         size = (F.sum(each) if each else F.count("*")).alias("mart_rows")
@@ -118,14 +124,15 @@ def count_mart_rows(deletions: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     entries = deletions.where(F.col("coleccion") == PROGRESS.collection)
     attributes = among(read(PROGRESS.attributes.table), "avance_id", entries)
-    steps = stored_activity(among(read(PROGRESS.table), "_id", entries), attributes)
-    steps = materialize(among(steps, "solicitud_id", read(REQUESTS.table)), "steps")
-    people = read(AFFECTED.table).groupBy("solicitud_id").agg(F.count("*").alias("people"))
+    steps = stored_activity(warehouse.table(PROGRESS.table).read_keys(entries, "_id"), attributes)
+    steps = held_in(REQUESTS.table, materialize(steps, "steps"))
+    people = among(read(AFFECTED.table), "solicitud_id", steps, "solicitud_id")
+    people = people.groupBy("solicitud_id").agg(F.count("*").alias("people"))
     shown = spread_join(steps, people, "solicitud_id")
     events = of_types(steps, read, F.col("type_name").isin(REMINDER_EVENT, REPORT_EVENT))
-    events = among(events, "solicitud_id", read(interventions.TABLE), "id_solicitud")
+    events = held_in(interventions.TABLE, events)
     asked = of_types(steps, read, benefits.is_benefit()).dropDuplicates(["avance_id", "detalle"])
-    asked = among(asked, "solicitud_id", read(benefits.TABLE), "solicitud_id")
+    asked = held_in(benefits.TABLE, asked)
     counts = [
         *[counted(REQUESTS, mart, read(mart), REQUEST_ID_COLUMNS[mart]) for mart in MARTS],
         counted(AFFECTED, demographics.TABLE, read(demographics.TABLE), "id_afectada"),

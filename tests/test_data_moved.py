@@ -7,15 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from caseloom.audits.loads import count_mart_rows
 from caseloom.marts.demographics import person_timeline
 from caseloom.operators.merge import upsert
 from caseloom.operators.skew import SMALL_INPUT_SETTING
 from caseloom.plans.load import merge_into
+from caseloom.plans.refresh import refresh_warehouse
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Table
 from tests.metrics import operator_metrics
 from tests.scenarios import three_requests
-from tests.support import assert_same_rows, expected_rows, rows_of, tuples
+from tests.support import assert_same_rows, expected_rows, frame, rows_of, tuples
 
 
 def test_a_first_load_shuffles_only_repeated_ids(spark, configure, warehouse, monkeypatch):
@@ -38,6 +40,19 @@ def test_a_timeline_without_hot_requests_stores_nothing(spark, make_source, writ
     assert not written_plans
 
 
+def test_only_the_people_of_deleted_entries_are_counted(spark, make_source, warehouse):
+    refresh_warehouse(make_source(**three_requests()), warehouse, "first")
+    deletions = frame(spark, "coleccion string, _id string", [("avances", "v1")])
+    expected = tuples(count_mart_rows(deletions, warehouse))
+    name = F.col("id").cast("string")
+    others = spark.range(2000).select(name.alias("_id"), name.alias("solicitud_id"))
+    people = warehouse.table("afectada")
+    people.update(lambda rows: rows.unionByName(others, allowMissingColumns=True))
+    counts = count_mart_rows(deletions, warehouse)
+    assert tuples(counts) == expected != []
+    assert sum(operator_metrics(counts, "Aggregate", "numOutputRows")) < 100
+
+
 def test_tables_are_stored_compactly(spark, warehouse):
     table = warehouse.table("t")
     table.replace(spark.range(3, numPartitions=1))
