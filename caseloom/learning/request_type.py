@@ -8,6 +8,7 @@ is a table of words and types, learnt in one aggregation and never collected.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,9 @@ from caseloom.functions.dates import moment
 from caseloom.functions.text import words
 from caseloom.learning.models import TRAIN_UNTIL, report_measure
 from caseloom.operators.lookup import look_up
+from caseloom.operators.sequences import number_rows
 from caseloom.operators.skew import spread_join
+from caseloom.session import shuffle_tasks
 from caseloom.sources.collections import Source
 from caseloom.sources.scratch import materialize
 from caseloom.sources.tables import Warehouse
@@ -27,6 +30,9 @@ MODEL = "tipo_sugerido_modelo"
 # A word votes for a type once it has this much evidence for it, and is taken to have this much
 # more evidence for no type at all, so that people's names count for little.
 _MIN_EVIDENCE = _SMOOTHING = 2.0
+# The votes for this many types share a row, and a task adds up about this many of those rows.
+_BALLOT_TYPES = 64
+_BALLOTS_PER_TASK = 100_000
 
 
 def suggest_types(
@@ -77,9 +83,35 @@ def _word_votes(train: DataFrame) -> DataFrame:
 
 
 def _winners(titles: DataFrame, model: DataFrame) -> DataFrame:
-    cast = spread_join(titles.select("_id", F.explode("words").alias("word")), model, "word")
-    totals = cast.groupBy("_id", "tipo").agg(F.sum("vote").alias("votes"))
-    return totals.groupBy("_id").agg(F.max(F.struct("votes", "tipo"))["tipo"].alias("tipo"))
+    """The `tipo` with the most votes for each title that has any; a tie goes to the greatest id.
+
+    Common words vote for nearly every type, so a row per title and type would be many times the
+    input. Votes are added side by side instead, and more titles make more tasks, not larger ones.
+    """
+    types = materialize(number_rows(model.select("tipo").distinct(), ["tipo"], "place"), "types")
+    needed = titles.count() * (types.count() // _BALLOT_TYPES + 1) / _BALLOTS_PER_TASK
+    tasks = max(shuffle_tasks(titles.sparkSession), math.ceil(needed))
+    voters = titles.repartition(tasks, "_id").select("_id", F.explode("words").alias("word"))
+    # Spark drops the second shuffle if the ballots were broadcast and the titles stayed in place.
+    cast = spread_join(voters, _ballots(model, types), "word").repartition(tasks, "_id")
+    sums = [F.sum(F.col("votes")[slot]) * _BALLOT_TYPES + slot for slot in range(_BALLOT_TYPES)]
+    leaders = cast.groupBy("_id", "ballot").agg(F.greatest(*sums).alias("leader"))
+    slot = F.col("leader") % _BALLOT_TYPES
+    votes, place = F.col("leader") - slot, F.col("ballot") * _BALLOT_TYPES + slot
+    best = F.max(F.struct(votes.alias("votes"), place.alias("place")))["place"]
+    winners = leaders.groupBy("_id").agg(best.alias("place"))
+    return look_up(winners, "place", types, {"tipo": "tipo"}, "place").select("_id", "tipo")
+
+
+def _ballots(model: DataFrame, types: DataFrame) -> DataFrame:
+    """Each `word`'s `votes` for the types on one `ballot`, as whole numbers; null for no vote."""
+    ballot, slot = F.floor(F.col("place") / _BALLOT_TYPES), F.col("place") % _BALLOT_TYPES
+    vote = F.struct(slot.cast("int"), (F.col("vote") * 10**8).cast("int"))
+    marked = spread_join(model, types, "tipo").groupBy("word", ballot.alias("ballot"))
+    marked = marked.agg(F.map_from_entries(F.collect_list(vote)).alias("votes"))
+    slots = F.sequence(F.lit(0), F.lit(_BALLOT_TYPES - 1))
+    votes = F.transform(slots, lambda one: F.try_element_at("votes", one))
+    return materialize(marked.withColumn("votes", votes), "ballots")
 
 
 def suggest_request_type(spark: SparkSession, source_dir: str) -> DataFrame:

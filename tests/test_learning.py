@@ -25,6 +25,7 @@ from caseloom.learning import (
 )
 from caseloom.operators.blocking import block_members, pairs_within_blocks
 from caseloom.sources.collections import Source
+from tests.metrics import operator_metrics
 from tests.scenarios import Untidy, catalog
 from tests.support import assert_same_rows, data_folder, expected_rows, frame, rows_of, tuples
 
@@ -97,6 +98,22 @@ def test_a_rare_type_stays_right_beside_many_other_titles(spark, make_source):
     assert suggested.where("actual_tipo = suggested_tipo").count() == len(titles)
 
 
+@pytest.mark.usefixtures("any_size")
+def test_votes_for_many_types_are_added_without_a_row_per_title_and_type(spark):
+    draw, words, kinds = random.Random(1), list("abcdefgh"), [f"T{n:03d}" for n in range(150)]
+    votes = {(w, kind): draw.randrange(8) / 8 for w in words for kind in draw.sample(kinds, 120)}
+    titles = [(f"{n:03d}", draw.sample(words, 3)) for n in range(200)]
+
+    def winner(title: list[str]) -> str:
+        return max(kinds, key=lambda kind: (sum(votes.get((w, kind), 0) for w in title), kind))
+
+    model = frame(spark, "word string, tipo string, vote double", [(*k, votes[k]) for k in votes])
+    model = model.withColumn("vote", F.col("vote").cast("decimal(9,8)"))
+    winners = request_type._winners(frame(spark, "_id string, words array<string>", titles), model)
+    assert tuples(winners) == [(name, winner(title)) for name, title in titles]
+    assert max(operator_metrics(winners, "Aggregate", "numOutputRows")) <= 3 * len(titles)
+
+
 def test_closing_times_beat_the_mean_and_ignore_held_out_outcomes(sample, warehouse):
     inputs = map(sample.read, ["peticions", "avances", "avanceestados"])
     cases = closing_time.with_days_to_close(*inputs)
