@@ -40,12 +40,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
 
 
 def for_join_with_texts(facts: DataFrame, purpose: str) -> DataFrame:
-    """Store `facts`, which hold numbers and arrays of numbers, and broadcast them if they are few.
+    """Store `facts`, which hold numbers and arrays of numbers, and broadcast them if few."""
+    return broadcast_if_few(materialize(facts, purpose))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark stored facts for broadcast if they hold few values.
 
     The values are counted, as stored bytes say little about memory. Larger facts are left to a
     shuffle join, with the same result.
     """
-    stored = materialize(facts, purpose)
     values = F.lit(len(stored.columns))
     for field in stored.schema:
         if isinstance(field.dataType, ArrayType):

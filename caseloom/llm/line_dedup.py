@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.binding import let
-from caseloom.llm.corpus import for_join_with_texts, free_name
-from caseloom.llm.expressions import WORD, indexes
-from caseloom.operators.skew import broadcast_if_small
+from caseloom.llm.corpus import broadcast_if_few, for_join_with_texts, free_name
+from caseloom.llm.expressions import indexes
 from caseloom.session import freeing_shuffles
 from caseloom.sources.scratch import materialize
 
@@ -34,10 +33,16 @@ _HASH_BITS = 25
 _COMMON_LEVEL = 10
 # How many early holders of each key a line tries, step by step, before it tries them all.
 _FIRST_TRIES = (1, 16)
-# Hashes are too varied for Parquet's dictionaries to repay the time it takes to build them.
-_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+# From this many words on, a line's bitmap has 128 bits. Shorter lines are told apart by 64.
+_LONG_LINE = 64
+# A task hands on a count for most slots however little it reads, so it reads up to this many files.
+_FILES_PER_COUNT = 8
+# The binary logarithm of how many groups fit into the faster of an aggregate's two hash maps.
+_FAST_GROUPS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# Hashes are too varied for Parquet's dictionaries and statistics to repay the time they take.
+_PLAIN = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 _LINE = ["doc_id", "line_no"]
-_POSTING = [*_LINE, "size", "rest", "parity_low", "parity_high"]
+_POSTING = [*_LINE, "size", "rest", "parity", "parity_high"]
 
 
 def remove_duplicate_lines(
@@ -58,22 +63,36 @@ def remove_duplicate_lines(
         raise ValueError("The threshold must be above 0 and at most 1")
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = freeing_shuffles(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
-    originals = materialize(_distinct_lines(texts), "lines", options=_NO_DICTIONARY)
-    staying = originals.select(_LINE).join(_near_copies(texts, originals, jaccard), _LINE, "anti")
+    texts.sparkSession.conf.set(_FAST_GROUPS_SETTING, _SLOT_BITS)
+    originals = materialize(_distinct_lines(texts), "lines", options=_PLAIN)
+    staying = _staying(originals, _near_copies(texts, originals, jaccard))
 
-    owner, kept, removed = (free_name(docs, name) for name in ("_owner", "_kept", "_removed"))
-    lists = staying.groupBy("doc_id").agg(F.collect_list("line_no")).toDF(owner, kept)
-    lists = for_join_with_texts(lists, "kept-lines")
+    names = [free_name(docs, name) for name in ("_owner", "_kept", "_lines", "_removed")]
+    owner, kept, lines, removed = names
+    lists = for_join_with_texts(staying.toDF(owner, kept), "kept-lines")
     rows = docs.join(lists, F.col("doc_id") == F.col(owner), "left")
-    lines = F.split("text", "\n")
-    worded = F.array_compact(F.transform(lines, lambda line, n: F.when(line.rlike(WORD), n)))
-    gone = F.when(F.col("doc_id").isNotNull(), F.array_except(worded, F.coalesce(kept, F.array())))
+    rows = rows.withColumn(lines, F.split("text", "\n"))
+    gone = F.when(F.col("doc_id").isNotNull(), let(F.col(lines), lambda it: _worded_but(it, kept)))
     rows = rows.withColumn(removed, F.coalesce(gone, F.array()))
-    shortened = F.when(F.size(removed) > 0, let(lines, lambda all_: _join_but(all_, removed)))
+    shortened = F.when(F.size(removed) > 0, let(F.col(lines), lambda it: _join_but(it, removed)))
     rows = rows.withColumn("text", F.coalesce(shortened, "text"))
     if report_as:
         rows = rows.withColumn(report_as, F.col(removed))
-    return rows.drop(owner, kept, removed)
+    return rows.drop(*names)
+
+
+def _staying(originals: DataFrame, near_copies: DataFrame) -> DataFrame:
+    """Each `doc_id` with the numbers of its original lines that are no near copies."""
+    copies = near_copies.withColumnRenamed("line_no", "copy_no")
+    both = originals.select(_LINE).unionByName(copies, allowMissingColumns=True)
+    # A document's lines are scattered, so gathering them before the shuffle would save nothing.
+    by_document = both.repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.array_except(F.collect_list("line_no"), F.collect_list("copy_no")))
+
+
+def _worded_but(lines: Column, kept: str) -> Column:
+    others = F.array_except(indexes(F.size(lines)), F.coalesce(kept, F.array()))
+    return F.filter(others, lambda n: _has_word(lines[n]))
 
 
 def _join_but(lines: Column, removed: str) -> Column:
@@ -81,11 +100,16 @@ def _join_but(lines: Column, removed: str) -> Column:
     return F.array_join(F.transform(staying, lambda n: lines[n]), "\n")
 
 
+def _has_word(line: Column) -> Column:
+    """Unlike a pattern, trimming need not decode the line."""
+    return F.octet_length(F.ltrim(line, F.lit(" \t\v\f\r"))) > 0
+
+
 def _words(line: Column) -> Column:
-    """A line's lower-cased words. Splitting at one character is far faster than any pattern."""
+    """A line's distinct lower-cased words. Splitting at one character beats any pattern by far."""
     has_other_blanks = reduce(or_, [line.contains(blank) for blank in "\t\v\f\r"])
     spaced = F.when(has_other_blanks, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def _short_hash(word: Column) -> Column:
@@ -101,8 +125,8 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
     Words whose hashes clash stay separate items, so a clash can only add candidates.
     """
-    hashes = F.transform(F.array_distinct(_words(F.col("line"))), _short_hash)
-    lines = _lines(texts).where(F.col("line").rlike(WORD)).select(
+    hashes = F.transform(_words(F.col("line")), _short_hash)
+    lines = _lines(texts).where(_has_word(F.col("line"))).select(
         F.xxhash64("line").alias("digest_high"),
         F.hash("line").alias("digest_low"),
         F.struct(*_LINE, hashes.alias("hashes")).alias("copy"),
@@ -116,9 +140,11 @@ def _levels(originals: DataFrame) -> Column:
 
     Any fixed order of the words keeps the join exact, so shared slots cost only a little speed.
     """
-    words = originals.select(F.explode("hashes").alias("hash"))
+    spark, files = originals.sparkSession, len(originals.inputFiles())
+    tasks = max(spark.sparkContext.defaultParallelism, files // _FILES_PER_COUNT)
+    words = originals.coalesce(tasks).select(F.explode("hashes").alias("hash"))
     used = words.groupBy(_slot(F.col("hash")).alias("slot")).count()
-    every = originals.sparkSession.range(1 << _SLOT_BITS).toDF("slot").join(used, "slot", "left")
+    every = spark.range(1 << _SLOT_BITS).toDF("slot").join(used, "slot", "left")
     level = F.floor(F.log2(F.coalesce("count", F.lit(1)))).cast("int").alias("level")
     in_order = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
     return materialize(every.agg(in_order.alias("levels")), "word-levels").scalar()
@@ -137,20 +163,20 @@ def _ranked(originals: DataFrame, jaccard: Fraction) -> DataFrame:
         def flip(bits: Column, word_hash: Column) -> Column:
             return bits.bitwiseXOR(F.call_function("shiftleft", one, word_hash))
 
-        # Were it nullable, the join would compute it a second time just to test for null.
-        return F.coalesce(F.aggregate(hashes, one - 1, flip), one - 1)
+        return F.aggregate(hashes, one - 1, flip)
 
+    high = F.filter("hashes", lambda it: it >= 1 << (_HASH_BITS - 1))
     lines = originals.withColumn("levels", _levels(originals)).select(
         *_LINE,
         F.size("hashes").cast("long").alias("size"),
         parity(F.col("hashes")).alias("parity"),
-        parity(F.filter("hashes", lambda it: it >= 1 << (_HASH_BITS - 1))).alias("parity_high"),
+        F.when(F.size("hashes") >= _LONG_LINE, parity(high)).otherwise(0).alias("parity_high"),
         F.sort_array(F.transform("hashes", token)).alias("tokens"),
     )
     prefix = F.slice("tokens", 1, _may_miss(F.col("size"), jaccard) + 1)
     bound = _first_common_token(jaccard)
     rare = F.array_position(F.sort_array(F.concat(prefix, F.array(bound))), bound).cast("int") - 1
-    return lines.withColumns({"parity_low": F.expr("parity ^ parity_high"), "rare": rare})
+    return lines.withColumn("rare", rare)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -182,16 +208,24 @@ def _postings(originals: DataFrame, jaccard: Fraction) -> DataFrame:
     one half, matching lines share more words than they do not, so somewhere two shared words, or
     one and the end, are neighbours in both. Each unshared word puts that off by two places at most.
     """
-    count, token, size = _key_count(F.col("size"), jaccard), F.col("step.token"), F.col("size")
-    steps = F.arrays_zip(
-        F.slice("tokens", 1, count).alias("token"), F.slice("tokens", 2, count).alias("next")
-    )
-    rows = _ranked(originals, jaccard).select("*", F.posexplode(steps).alias("position", "step"))
+    token, size = F.col("token"), F.col("size")
+    prefix = F.posexplode(F.slice("tokens", 1, _key_count(size, jaccard)))
+    rows = _ranked(originals, jaccard).select("*", prefix.alias("position", "token"))
+    following = F.coalesce(F.get("tokens", F.col("position") + 1), F.lit(-1))
     alone = token < _first_common_token(jaccard)
-    paired = F.shiftleft(token.cast("long"), 32) + F.coalesce("step.next", F.lit(-1))
+    paired = F.shiftleft(token.cast("long"), 32) + following
     key = F.when(alone, token).otherwise(paired).alias("key")
     rest = size - F.when(alone, F.col("position")).otherwise(F.col("rare"))
-    return rows.withColumn("rest", rest).select(key, *_POSTING)
+    # The join compares a posting with many others. Doubles hold these whole numbers exactly, and
+    # spare each comparison a conversion and the checks for overflow.
+    rows = rows.withColumns({"size": size.cast("double"), "rest": rest.cast("double")})
+    return _never_null(rows.select(key, *_POSTING))
+
+
+def _never_null(rows: DataFrame) -> DataFrame:
+    """`rows`, which hold no null, in a form that lets Spark leave out its tests for one."""
+    filled = {name: F.coalesce(name, F.lit(0).cast(kind)) for name, kind in rows.dtypes}
+    return rows.withColumns(filled)
 
 
 def _near_copies(texts: DataFrame, originals: DataFrame, jaccard: Fraction) -> DataFrame:
@@ -201,19 +235,32 @@ def _near_copies(texts: DataFrame, originals: DataFrame, jaccard: Fraction) -> D
     line, other = postings.alias("line"), postings.alias("other").hint("merge")
     elsewhere = F.expr("line.doc_id != other.doc_id OR line.line_no != other.line_no")
     plausible = F.expr("line.key = other.key") & _may_match(jaccard) & elsewhere
-    suspects = materialize(line.join(other, plausible, "semi"), "suspects")
+    suspects = materialize(line.join(other, plausible, "semi"), "suspects", options=_PLAIN)
     lines = materialize(_texts_of(suspects, texts), "suspect-lines")
 
     def as_side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("key", F.struct(*_POSTING).alias(name))
 
-    holders, settled = as_side(suspects, "other"), suspects.select(_LINE).limit(0)
-    earlier = F.expr("(other.doc_id, other.line_no) < (line.doc_id, line.line_no)")
-    for partners in [*[_earliest(holders, lots) for lots in _FIRST_TRIES], holders]:
-        unsettled = as_side(suspects.join(broadcast_if_small(settled), _LINE, "anti"), "line")
+    def try_holders(settled: DataFrame, rows: DataFrame, lots: int | None = None) -> DataFrame:
+        holders = as_side(rows, "other")
+        partners = _earliest(holders, lots) if lots else holders
+        unsettled = as_side(rows.join(broadcast_if_few(settled), _LINE, "anti"), "line")
+        earlier = F.expr("(other.doc_id, other.line_no) < (line.doc_id, line.line_no)")
         matched = _verified(unsettled.join(partners, "key").where(earlier), lines, jaccard)
-        settled = materialize(settled.union(matched).distinct(), "settled-lines")
-    return settled
+        return materialize(settled.union(matched).distinct(), "settled-lines")
+
+    settled = suspects.select(_LINE).limit(0)
+    for lots in _FIRST_TRIES:
+        settled = try_holders(settled, _crowded(suspects, lots), lots)
+    return try_holders(settled, suspects)
+
+
+def _crowded(suspects: DataFrame, lots: int) -> DataFrame:
+    """The suspects under keys with more holders than lots, where trying a few saves work."""
+    if lots == 1:
+        return suspects
+    keys = suspects.groupBy("key").count().where(F.col("count") > lots).select("key")
+    return suspects.join(broadcast_if_few(materialize(keys, "crowded-keys")), "key", "semi")
 
 
 def _earliest(holders: DataFrame, lots: int) -> DataFrame:
@@ -233,21 +280,31 @@ def _may_match(jaccard: Fraction) -> Column:
     `rest` counts a line's words from the rarest that can be shared if this key is the first they
     share. Each bit in which the bitmaps differ stands for an unshared word.
     """
-    # Doubles hold these whole numbers exactly, and spare each comparison the checks for overflow.
-    sizes = F.col("line.size").cast("double") + F.col("other.size")
-    low, high = (
-        F.bit_count(F.col(f"line.{half}").bitwiseXOR(F.col(f"other.{half}")))
-        for half in ("parity_low", "parity_high")
-    )
-    by_length = _is_enough(F.least("line.size", "other.size"), sizes, jaccard)
+    sizes = F.col("line.size") + F.col("other.size")
+    shorter = F.least("line.size", "other.size")
+    whole, high = (F.expr(f"line.{name} ^ other.{name}") for name in ("parity", "parity_high"))
+    in_halves = F.bit_count(whole.bitwiseXOR(high)) + F.bit_count(high)
+
+    def despite(unshared: Column) -> Column:
+        return _is_enough((sizes - unshared) * 0.5, sizes, jaccard)
+
+    by_length = _is_enough(shorter, sizes, jaccard)
     by_position = _is_enough(F.least("line.rest", "other.rest"), sizes, jaccard)
-    by_bitmap = _is_enough((sizes - low - high) * 0.5, sizes, jaccard)
+    by_bitmap = despite(F.bit_count(whole)) & ((shorter < _LONG_LINE) | despite(in_halves))
     return by_bitmap & by_length & by_position
 
 
 def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = for_join_with_texts(lines.select(_LINE).distinct(), "wanted-lines")
-    return _lines(texts).join(wanted, _LINE, "semi").distinct()
+    """The `line` at each of these places. Only the texts that hold one are split."""
+    places = lines.select(_LINE).distinct()
+    wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+
+    def picked(all_: Column) -> Column:
+        return F.transform("wanted", lambda n: F.struct(n, F.get(all_, n)))
+
+    rows = texts.join(for_join_with_texts(wanted, "wanted-lines"), "doc_id")
+    found = F.inline(let(F.split("text", "\n"), picked)).alias("line_no", "line")
+    return rows.select("doc_id", found).where(F.col("line").isNotNull()).distinct()
 
 
 def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataFrame:
@@ -265,6 +322,6 @@ def _verified(meetings: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataF
         return rows.join(lines.alias(side), same)
 
     both = with_text(with_text(pairs.alias("pair"), "theirs", other_line), "ours", _LINE)
-    sets = F.array(*[F.array_distinct(_words(F.col(it))) for it in ("ours.line", "theirs.line")])
+    sets = F.array(*[_words(F.col(it)) for it in ("ours.line", "theirs.line")])
     matching = both.where(let(sets, lambda pair: match(pair[0], pair[1])))
     return matching.select([f"pair.{name}" for name in _LINE])

@@ -12,6 +12,7 @@ from caseloom.llm import line_dedup
 from caseloom.llm.expressions import WORD
 from caseloom.llm.line_dedup import remove_duplicate_lines
 from tests.llm.texts import DOCS, ODD_TEXTS, Prose, by_id, documents
+from tests.metrics import operator_metrics
 from tests.support import frame, in_order, plan_of, tuples
 
 
@@ -93,6 +94,44 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(met) < 20 * len(texts)
 
 
+def test_short_and_long_lines_match_each_other(spark):
+    texts = []
+    for size in range(line_dedup._LONG_LINE - 2, line_dedup._LONG_LINE + 20):
+        for missing in (size // 5, size // 5 + 1):
+            words = [f"w{size}-{missing}-{n}" for n in range(size)]
+            texts += sorted([" ".join(words), " ".join(words[missing:])], reverse=size % 2 == 0)
+    assert cleaned_texts(spark, texts) == brute_force(texts, Fraction(4, 5)) != texts
+
+
+def test_keys_with_few_holders_go_from_the_earliest_straight_to_all(spark, monkeypatch):
+    met, verify = [], line_dedup._verified
+
+    def counting(meetings, lines, jaccard):
+        met.append(meetings.count())
+        return verify(meetings, lines, jaccard)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    base = " ".join(f"w{n}" for n in range(20))
+    # These make the letters common, so that the other three lines have the same keys.
+    fillers = [f"a b c d e f g h x{n} y{n} z{n}" for n in range(3)]
+    texts = [*fillers, f"{base} a b c d", f"{base} e f g h", base]
+    assert cleaned_texts(spark, texts) == [*texts[:-1], ""]
+    assert [count > 0 for count in met] == [True, False, True]
+
+
+def test_only_wanted_lines_are_taken_out_of_the_texts(spark):
+    texts = frame(spark, DOCS, [(1, "a\nb\nc"), (1, "d"), (1, None), (2, "e\n" * 100)])
+    found = line_dedup._texts_of(frame(spark, "doc_id long, line_no int", [(1, 2)]), texts)
+    assert [tuple(row) for row in found.collect()] == [(1, 2, "c")]
+    assert sum(operator_metrics(found, "Generate", "numOutputRows")) <= 3
+
+
+def test_postings_are_compared_without_tests_for_null(spark):
+    originals = line_dedup._distinct_lines(documents(spark, ["a b", "b c"]))
+    postings = line_dedup._postings(originals, Fraction(4, 5))
+    assert not any(field.nullable for field in postings.schema)
+
+
 def test_the_table_of_word_levels_is_not_copied_into_every_row(spark):
     originals = line_dedup._distinct_lines(documents(spark, ["a b", "b c"]))
     plan = plan_of(line_dedup._postings(originals, Fraction(4, 5)))
